@@ -152,8 +152,9 @@ def surrogate_key_assignment(spark: SparkSession, data_dir: str, cutover: date =
 def fact_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact, and return it with the natural keys that its stored surrogate keys lead to."""
     star = StarLoad(_new_star(spark), open_silver(spark, data_dir)).run(_FACT_AND_DIMENSIONS)
-    columns = [NATURAL_KEYS.get(name, name) for name in FACT_SHIPMENTS.columns]
-    return star.shipments(*NATURAL_KEYS.values()).select(*columns)
+    own_keys = ["shipment_key", "shipment_id", "tender_id"]
+    others = [NATURAL_KEYS.get(name, name) for name in FACT_SHIPMENTS.columns if name not in own_keys]
+    return star.shipments(*NATURAL_KEYS.values()).select(*own_keys, *others)
 
 
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

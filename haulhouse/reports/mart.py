@@ -90,4 +90,4 @@ class GoldMart(Mart):
 
 def sums(*measures: str) -> list[Column]:
     """The exact sum of each measure, under the measure's name."""
-    return [F.sum(measure).alias(measure) for measure in measures]
+    return [F.expr(f"CAST(sum({measure}) AS decimal(20,2)) AS {measure}") for measure in measures]
