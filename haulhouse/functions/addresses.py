@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.text import decode
 
-_TAIL = r", ([^,]++), ([A-Z]{2}) (\d{5}(?:-\d{4})?)\z"
+_TAIL = r", (([^,]++), ([A-Z]{2})) (\d{5}(?:-\d{4})?)\z"
 
 # Common postal abbreviations of street types and compass points.
 _ABBREVIATIONS = {
@@ -37,10 +37,16 @@ _BASE_LETTERS = {
 
 def address_parts(address: Column) -> dict[str, Column]:
     """``city``, ``state`` and ``zip_code`` as written; null unless the address ends in all three."""
-    return {
-        name: F.nullif(F.regexp_extract(address, _TAIL, group), F.lit(""))
-        for group, name in enumerate(("city", "state", "zip_code"), start=1)
-    }
+    return {"city": _part(address, 2), "state": _part(address, 3), "zip_code": _part(address, 4)}
+
+
+def address_place(address: Column) -> Column:
+    """City and state of ``address_parts`` in one search, as ``city, ST``."""
+    return _part(address, 1)
+
+
+def _part(address: Column, group: int) -> Column:
+    return F.nullif(F.regexp_extract(address, _TAIL, group), F.lit(""))
 
 
 def plain_address(address: Column) -> Column:

@@ -63,6 +63,14 @@ class Feed:
         """The Silver columns and their types."""
         return {entry.target: entry.transform.data_type for entry in self.mapping}
 
+    def deciding(self, *wanted: str) -> list[str]:
+        """The Silver columns that are needed to choose the wanted ones among rows of one key and day.
+
+        Ties are decided column by column, so columns after the last wanted one cannot change its value.
+        """
+        names = list(self.columns)
+        return names[: max(map(names.index, wanted)) + 1]
+
     def clean(self, raw: DataFrame) -> DataFrame:
         """Silver rows from raw rows, in a batch or a stream, each with its ``load_date``."""
         return apply_mapping(enforce(raw, self.rules), self.mapping, carry=[LOAD_DATE])

@@ -22,7 +22,7 @@ _AMOUNT = "decimal(10,2)"
 
 @dataclass(frozen=True)
 class Field:
-    """A Gold column. ``origin`` lists the Silver columns behind it as ``table.column``, between spaces."""
+    """A Gold column. ``origin`` lists the Silver columns behind it as ``table.column``; ``default`` is SQL."""
 
     name: str
     data_type: str
@@ -30,6 +30,7 @@ class Field:
     required: bool = False
     max_length: int | None = None
     refers_to: str | None = None
+    default: str | None = None
 
     @property
     def sources(self) -> list[tuple[str, ...]]:
@@ -94,7 +95,7 @@ def _link(name: str, dimension: str, origin: str, required: bool = False) -> Fie
 _VALIDITY = (
     Field("effective_date", "date", required=True),
     Field("expiry_date", "date"),
-    Field("is_current", "boolean", required=True),
+    Field("is_current", "boolean", required=True, default="true"),
 )
 _OVERWRITTEN = (Field(SOURCE_DATE, "date"),)
 
@@ -242,7 +243,7 @@ FACT_SHIPMENTS = GoldTable(
         _copy("internal_shipment.fuel_cost_usd", _AMOUNT),
         _copy("brokered_shipment.rate_usd", _AMOUNT),
         _copy("brokered_shipment.profit_margin_usd", _AMOUNT),
-        Field("etl_load_timestamp", "timestamp", required=True),
+        Field("etl_load_timestamp", "timestamp", required=True, default="current_timestamp()"),
     ),
     null_when={
         "shipment_type = 'Internal'": ("carrier_key", "rate_usd", "profit_margin_usd"),

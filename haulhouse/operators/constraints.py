@@ -14,7 +14,7 @@ from haulhouse.operators.summaries import summarize
 
 
 def _count_by(rows: DataFrame, key: Sequence[Column | str], name: str, *aggregates: Column) -> DataFrame:
-    return rows.groupBy(*key).agg(F.count("*").alias(name), *aggregates)
+    return rows.groupBy(*key).agg(F.expr(f"count(1) AS {name}"), *aggregates)
 
 
 def duplicate_keys(rows: DataFrame, key: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.text import quoted
 
+_LOOKUP_KEY = "_lookup_key"
 _COPIES_PER_ROW = 1024
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
-    """Join many rows to a table with one row per key, where one key may hold most of the rows.
+    """Join many rows to a table with one or a few rows per key, where one key may hold most of the rows.
 
     Adaptive execution broadcasts the table if it turns out to be small, and otherwise splits the
     hot key over many tasks. It splits only a join whose two sides both come straight from a
     shuffle, and a table that was just grouped by the key would skip its shuffle. Recomputing the
     key hides that grouping from the planner.
     """
-    same_key = F.greatest(quoted(key), quoted(key))
-    return rows.join(table.withColumn(key, same_key), key, how)
+    same_key = F.expr(f"{quoted(key)} = greatest({_LOOKUP_KEY}, {_LOOKUP_KEY})")
+    return rows.join(table.withColumnRenamed(key, _LOOKUP_KEY), same_key, how).drop(_LOOKUP_KEY)
 
 
 def among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """The rows whose key is in a one-column table of distinct keys."""
-    return lookup(rows, keys.toDF(key), key, "left_semi").select(*map(quoted, rows.columns))
+    return lookup(rows, keys.toDF(key), key, "left_semi")
 
 
 def swap_key(rows: DataFrame, dimension: DataFrame, given: str, wanted: str) -> DataFrame:
@@ -84,4 +85,4 @@ def repeat_rows(rows: DataFrame, copies: Column) -> DataFrame:
         pieces = pieces.withColumn(f"_start_{level}", F.expr(f"explode(sequence(0, _copies - 1, {size}))"))
         pieces = pieces.withColumn("_copies", F.expr(f"least(_copies - _start_{level}, {size})"))
     spread = pieces.repartition(*map(quoted, pieces.columns))
-    return spread.withColumn("_copy", F.expr("explode(sequence(1, _copies))")).select(*map(quoted, rows.columns))
+    return spread.withColumn("_copy", F.expr("explode(sequence(1, _copies))")).selectExpr(*map(quoted, rows.columns))

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
-from functools import partial
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ class Kind(StrEnum):
     SURROGATE_KEY = "surrogate key"
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Transform:
     """A way to make a target value from source values, with its description for readers."""
 
@@ -101,14 +101,15 @@ def apply_mapping(
     """Run a mapping: all row-wise entries in one projection, then aggregations, then surrogate keys.
 
     With a ``grain`` or with aggregations, the result has one row per value of the grain and only
-    those columns. ``carry`` names input columns that pass through beside the mapping.
+    those columns. ``carry`` names input columns that pass through beside the mapping. Conversions
+    read text strictly, and just cast a source that already has another type.
     """
     aggregations = [entry for entry in entries if entry.transform.kind is Kind.AGGREGATION]
     surrogates = [entry for entry in entries if entry.transform.kind is Kind.SURROGATE_KEY]
     row_wise = [entry for entry in entries if entry not in aggregations + surrogates]
 
-    targets = [value.alias(name) for name, value in target_values(rows, row_wise).items()]
-    mapped = rows.select(*targets, *carry)
+    targets = target_values(rows, row_wise)
+    mapped = rows.select(*targets.values(), *carry).toDF(*targets, *carry)
     if aggregations:
         mapped = mapped.groupBy(*grain).agg(*map(_over_targets, aggregations))
     elif grain:
@@ -116,21 +117,43 @@ def apply_mapping(
     return mapped.select(*map(_over_targets, surrogates), "*") if surrogates else mapped
 
 
+def describe(entries: Sequence[Entry], source_table: str, target_table: str) -> list[dict[str, str | None]]:
+    """The mapping as lineage records, one per entry."""
+    return [
+        {
+            "source_table": source_table,
+            "source_column": ", ".join(entry.sources),
+            "target_table": target_table,
+            "target_column": entry.target,
+            "transformation_rule": entry.transform.description,
+            "data_type": entry.transform.data_type,
+            "notes": entry.notes,
+        }
+        for entry in entries
+    ]
+
+
 def target_values(rows: DataFrame, entries: Sequence[Entry]) -> dict[str, Column]:
     """The expression over ``rows`` for each target of row-wise entries."""
-    input_types = {name.lower(): data_type for name, data_type in rows.dtypes}
-    values: dict[str, Column] = {}
+    typed_inputs = frozenset(name.lower() for name, data_type in rows.dtypes if data_type != "string")
+    return dict(_compose(tuple(entries), typed_inputs))
 
-    def is_text(name: str) -> bool:
-        data_type = rows.select(values[name]).dtypes[0][1] if name in values else input_types.get(name.lower())
-        return data_type == "string"
 
+@lru_cache(maxsize=256)
+def _compose(entries: tuple[Entry, ...], typed_inputs: frozenset[str]) -> Mapping[str, Column]:
+    """Build the expressions, once: each takes dozens of calls into the JVM, and streams ask per increment."""
+    values: dict[str, Column] = {}
+    typed = set(typed_inputs)
     for entry in entries:
+        kind, from_typed = entry.transform.kind, entry.sources[0].lower() in typed
         inputs = [values[name] if name in values else F.col(quoted(name)) for name in entry.sources]
-        if entry.transform.kind is Kind.CONVERSION and not is_text(entry.source):
+        if kind is Kind.CONVERSION and from_typed:
             values[entry.target] = inputs[0].try_cast(entry.transform.data_type)
         else:
             values[entry.target] = entry.transform.build(*inputs)
+        typed.discard(entry.target.lower())
+        if kind is Kind.CONVERSION or (from_typed and kind in (Kind.DIRECT, Kind.NULL_HANDLING)):
+            typed.add(entry.target.lower())
     return values
 
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haulhouse.functions.text import quoted
 from haulhouse.operators.keys import fresh_key
 from haulhouse.sources.versioned import CHANGE, DELETE, INSERT, UPDATE, Version, VersionedTable
 
@@ -12,23 +13,23 @@ from haulhouse.sources.versioned import CHANGE, DELETE, INSERT, UPDATE, Version,
 def compare(
     before: DataFrame, after: DataFrame, key: Sequence[str], ignore: Sequence[str] = (), how: str = "full"
 ) -> DataFrame:
-    """Pair two states of a table by key, as the structs ``before`` and ``after``.
+    """Pair two states of a table by key, under the aliases ``before`` and ``after``.
 
     ``_change`` is insert, update or delete, or null for an unchanged row. The columns of ``after``
     are compared, except those in ``ignore``; null equals only null.
     """
-    same = [f"before.`{name}` <=> after.`{name}`" for name in after.columns if name not in (*key, *ignore)]
-    change = F.expr(
-        f"""CASE WHEN before IS NULL THEN '{INSERT}'
-                 WHEN after IS NULL THEN '{DELETE}'
-                 WHEN NOT ({" AND ".join(same) or "true"}) THEN '{UPDATE}' END"""
-    )
+    compared = [quoted(name) for name in after.columns if name not in (*key, *ignore)]
+    same = " AND ".join(f"before.{name} <=> after.{name}" for name in compared) or "true"
+    change = f"""CASE WHEN before._exists IS NULL THEN '{INSERT}'
+                      WHEN after._exists IS NULL THEN '{DELETE}'
+                      WHEN NOT ({same}) THEN '{UPDATE}' END AS {CHANGE}"""
+    before, after = before.selectExpr("*", "true AS _exists"), after.selectExpr("*", "true AS _exists")
+    return after.alias("after").join(before.alias("before"), list(key), how).selectExpr("*", change)
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        values = [column for column in rows.columns if column not in key]
-        return rows.select(*key, F.struct(*values).alias(name))
 
-    return packed(after, "after").join(packed(before, "before"), list(key), how).withColumn(CHANGE, change)
+def last_known(column: str) -> str:
+    """In the result of ``compare``, SQL for a column's new value, or its old one if the row is deleted."""
+    return f"if(after._exists, after.{quoted(column)}, before.{quoted(column)})"
 
 
 def merge(
@@ -37,26 +38,31 @@ def merge(
     key: Sequence[str],
     load: int,
     replacing: DataFrame | None = None,
-    defaults: Mapping[str, Column] | None = None,
+    defaults: Mapping[str, str] | None = None,
 ) -> Version:
     """Insert and update so that the table holds ``wanted``, which has one row per non-null ``key``.
 
     ``replacing`` is the part of the stored table that ``wanted`` restates in full; those of its
     rows that aren't wanted any more are deleted. Stored rows keep their surrogate key and new rows
-    get a fresh one. ``defaults`` fill the columns that ``wanted`` lacks, in written rows only.
+    get a fresh one. In written rows, a column that ``wanted`` lacks is null or its SQL ``defaults``.
     """
-    stored = table.read() if replacing is None else replacing
-    if table.surrogate:
-        # Lower keys mark special members, whose made-up natural key a real member may share.
-        stored = stored.where(F.col(table.surrogate) > 0)
-    paired = compare(stored, wanted, key, how="left" if replacing is None else "full")
-
-    given = wanted.columns
-    values = dict(defaults or {})
-    for name in given:
-        values[name] = F.expr(f"`{name}`" if name in key else f"if(after IS NULL, before.`{name}`, after.`{name}`)")
-    if table.surrogate:
-        new_key = fresh_key(*key, after=table.version().last_key, among=F.col(CHANGE) == INSERT)
-        values[table.surrogate] = F.coalesce(f"before.{table.surrogate}", new_key)
-    row = [values[field.name].cast(field.dataType).alias(field.name) for field in table.fields]
-    return table.apply(paired.where(F.col(CHANGE).isNotNull()).select(*row, CHANGE), load)
+    version, surrogate = table.version(), table.surrogate
+    values = {**(defaults or {}), **{name: quoted(name) for name in wanted.columns}}
+    if version.is_empty:
+        changed = wanted.selectExpr("*", f"'{INSERT}' AS {CHANGE}")
+    else:
+        stored = table.read(version) if replacing is None else replacing
+        if surrogate:
+            # Lower keys mark special members, whose made-up natural key a real member may share.
+            stored = stored.where(f"{surrogate} > 0")
+            values[surrogate] = f"before.{surrogate}"
+        values |= {name: last_known(name) for name in wanted.columns if name not in key}
+        paired = compare(stored, wanted, key, how="left" if replacing is None else "full")
+        changed = paired.where(f"{CHANGE} IS NOT NULL")
+
+    row = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {quoted(name)}" for name, kind in table.columns.items()]
+    changed = changed.selectExpr(*row, CHANGE)
+    if surrogate:
+        new_key = fresh_key(*key, after=version.last_key, among=F.isnull(surrogate))
+        changed = changed.withColumn(surrogate, F.coalesce(surrogate, new_key))
+    return table.apply(changed, load)

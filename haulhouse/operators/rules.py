@@ -8,13 +8,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from enum import StrEnum
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.numbers import is_negative, is_not_positive
+from haulhouse.functions.numbers import is_negative, is_not_positive, read_double
 from haulhouse.functions.text import quoted
 from haulhouse.functions.times import read_date
 from haulhouse.operators.summaries import summarize
@@ -38,12 +38,12 @@ class Rule:
     offends: Callable[[Column], Column]
     final: bool = False
 
-    @property
+    @cached_property
     def cell(self) -> Column:
         """The tested column."""
         return F.col(quoted(self.column))
 
-    @property
+    @cached_property
     def broken(self) -> Column:
         """Whether the row breaks the rule; never null, so it is safe to negate."""
         return F.coalesce(self.offends(self.cell), F.lit(False))
@@ -69,6 +69,11 @@ def positive(column: str, action: Action) -> Rule:
     return Rule(column, "non_positive", action, is_not_positive)
 
 
+def within(column: str, low: float, high: float, action: Action) -> Rule:
+    """Act on numbers outside a closed range."""
+    return Rule(column, "out_of_range", action, lambda cell: ~read_double(cell).between(low, high))
+
+
 def not_before(column: str, year: int, action: Action) -> Rule:
     """Act on days before the start of a year."""
     return Rule(column, f"before_{year}", action, lambda cell: read_date(cell) < F.lit(date(year, 1, 1)))

@@ -18,4 +18,4 @@ def summarize(rows: DataFrame, lines: Sequence[Mapping[str, object]], by: Sequen
 
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     """The rows with constant columns in front, which tell the parts of a stacked report apart."""
-    return rows.select(*(F.lit(value).alias(name) for name, value in labels.items()), "*")
+    return rows.select(*map(F.lit, labels.values()), "*").toDF(*labels, *rows.columns)

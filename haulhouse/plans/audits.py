@@ -13,7 +13,7 @@ from haulhouse.operators import constraints
 from haulhouse.operators.joins import merge_subtypes
 from haulhouse.operators.summaries import labelled
 from haulhouse.plans.silver import current
-from haulhouse.sources.tables import Layer, union_all
+from haulhouse.sources.tables import LOAD_DATE, Layer, union_all
 
 # Amounts that must be above zero as stored, and amounts that may also be zero.
 _POSITIVE = ("capacity_lbs", "weight_lbs", "distance_miles", "rate_usd")
@@ -45,6 +45,34 @@ def foreign_keys(silver: Layer) -> DataFrame:
     )
 
 
+def late_parents(silver: Layer) -> DataFrame:
+    """Per reference: how many keys were used before their parent arrived, and how long they had to wait.
+
+    The waits tell for how long a rejected row is worth retrying before anyone should look into it.
+    """
+    first_days = []
+    for name, feed in FEEDS.items():
+        for column, parent in feed.parents.items():
+            uses = silver[name].selectExpr(f"string({column}) AS key", f"{LOAD_DATE} AS used")
+            keys = silver[parent].selectExpr(f"string({FEEDS[parent].key[0]}) AS key", f"{LOAD_DATE} AS known")
+            first_days.append(labelled(union_all([uses, keys]), child_table=name, child_column=column))
+    reference = ["child_table", "child_column"]
+    return (
+        union_all(first_days)
+        .groupBy(*reference, "key")
+        .agg(F.expr("min(used) AS used"), F.expr("datediff(min(known), min(used)) AS wait"))
+        .where("key IS NOT NULL AND used IS NOT NULL")
+        .groupBy(*reference)
+        .agg(
+            F.expr("count(1) AS used_keys"),
+            F.expr("count_if(wait > 0) AS late_keys"),
+            F.expr("count_if(wait IS NULL) AS missing_keys"),
+            F.expr("avg(if(wait > 0, wait, NULL)) AS avg_wait_days"),
+            F.expr("max(if(wait > 0, wait, NULL)) AS max_wait_days"),
+        )
+    )
+
+
 def required_columns(silver: Layer) -> DataFrame:
     """Null and empty cells in the Silver columns that feed a required Gold column."""
     feeding = _feeding(lambda field, _: field.required)

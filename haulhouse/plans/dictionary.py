@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.model.feeds import FEEDS, Feed
-from haulhouse.operators.mapping import Entry
+from haulhouse.operators.mapping import describe
 from haulhouse.operators.profile import (
     estimate_distinct,
     estimate_frequent_values,
@@ -25,8 +25,8 @@ _SKEWED_COLUMNS = {
 }
 
 
-def write_dictionary(spark: SparkSession, silver_dir: str, path: str) -> DataFrame:
-    """Store one row per Silver column with its type, nulls, distinct count, samples and description."""
+def write_dictionary(spark: SparkSession, silver_dir: str, output_dir: str) -> DataFrame:
+    """Store ``data_dictionary``: each Silver column's type, nulls, distinct count, samples and description."""
     notes = [
         {"table_name": name, "column_name": entry.target, "description": entry.notes}
         for name, feed in FEEDS.items()
@@ -35,14 +35,14 @@ def write_dictionary(spark: SparkSession, silver_dir: str, path: str) -> DataFra
     descriptions = literal_table(spark, notes, "table_name string, column_name string, description string")
     profile = profile_columns(_as_stored(spark, silver_dir))
     described = profile.join(descriptions, ["table_name", "column_name"], "left").fillna({"description": ""})
-    return write_table(described, path)
+    return write_table(described, f"{output_dir}/data_dictionary", overwrite=True)
 
 
-def write_index(spark: SparkSession, silver_dir: str, path: str) -> DataFrame:
-    """Store one row per Silver table with its size and shape."""
+def write_index(spark: SparkSession, silver_dir: str, output_dir: str) -> DataFrame:
+    """Store ``dictionary_index``: each Silver table's size and shape."""
     tables = enumerate(_as_stored(spark, silver_dir).items(), start=1)
     shapes = [labelled(table_shape(rows), ordinal=ordinal, table_name=name) for ordinal, (name, rows) in tables]
-    return write_table(union_all(shapes), path)
+    return write_table(union_all(shapes), f"{output_dir}/dictionary_index", overwrite=True)
 
 
 def _as_stored(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:
@@ -69,19 +69,7 @@ def hot_keys(silver: Layer, share: float = 0.01) -> DataFrame:
 
 def lineage(bronze: Layer, silver: Layer) -> DataFrame:
     """Where each Silver column comes from and by which rule, with the nulls before and after."""
-    records = [
-        {
-            "source_table": f"raw_{name}",
-            "source_column": entry.source,
-            "target_table": name,
-            "target_column": entry.target,
-            "transformation_rule": _rule_text(feed, entry),
-            "data_type": entry.transform.data_type,
-            "notes": entry.notes,
-        }
-        for name, feed in FEEDS.items()
-        for entry in feed.mapping
-    ]
+    records = [record for feed in FEEDS.values() for record in _lineage_records(feed)]
     declared = literal_table(bronze.spark, records, schema_of(dict.fromkeys(records[0], "string")))
     before = union_all(
         labelled(null_counts(bronze[name], feed.raw_columns), table=name) for name, feed in FEEDS.items()
@@ -96,6 +84,11 @@ def lineage(bronze: Layer, silver: Layer) -> DataFrame:
     )
 
 
-def _rule_text(feed: Feed, entry: Entry) -> str:
-    checks = [f"{rule.action} if {rule.name.replace('_', ' ')}" for rule in feed.rules if rule.column == entry.source]
-    return "; ".join([entry.transform.description, *checks])
+def _lineage_records(feed: Feed) -> list[dict]:
+    """A feed's mapping, with the quality rules of each source column added to its rule text."""
+    records = describe(feed.mapping, f"raw_{feed.name}", feed.name)
+    for record in records:
+        for rule in feed.rules:
+            if rule.column == record["source_column"]:
+                record["transformation_rule"] += f"; {rule.action} if {rule.name.replace('_', ' ')}"
+    return records

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.operators.ordered import number_rows
 from haulhouse.sources.scratch import Scratch
-from haulhouse.sources.versioned import CHANGE, INSERT, VersionedTable
+from haulhouse.sources.versioned import VersionedTable
 
 
 class KeyMap:
@@ -13,8 +13,8 @@ class KeyMap:
 
     def __init__(self, spark: SparkSession, path: str, natural_key: str, surrogate_key: str):
         self.natural_key = natural_key
-        schema = f"{natural_key} bigint, {surrogate_key} bigint, run_number int"
-        self.table = VersionedTable(spark, path, schema, [surrogate_key], surrogate_key)
+        columns = {natural_key: "bigint", surrogate_key: "bigint", "run_number": "int"}
+        self.table = VersionedTable(spark, path, columns, [surrogate_key], surrogate_key)
 
     def extend(self, rows: DataFrame) -> None:
         """Number the unseen ids of the rows in ascending order, after the largest key so far."""
@@ -24,7 +24,7 @@ class KeyMap:
         unseen = ids.join(self.table.read(before), self.natural_key, "left_anti")
         with Scratch(rows.sparkSession) as scratch:
             numbered = number_rows(unseen, [self.natural_key], self.table.surrogate, scratch, before.last_key)
-            self.table.apply(numbered.withColumns({"run_number": F.lit(run), CHANGE: F.lit(INSERT)}), run)
+            self.table.insert(numbered.withColumn("run_number", F.lit(run)), run)
 
     def read(self) -> DataFrame:
         """The whole map."""

@@ -1,11 +1,10 @@
 """Loading the star from Silver, in full or by increments, in steps that can be resumed."""
 
 import logging
-from collections.abc import Callable, Collection
-from datetime import UTC, datetime
+from collections.abc import Collection
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.model.feeds import FEEDS
@@ -41,8 +40,7 @@ from haulhouse.plans.gold.store import (
 )
 from haulhouse.session import run_concurrently
 from haulhouse.sources.scratch import Scratch
-from haulhouse.sources.tables import LOAD_DATE, Layer, literal_table, union_all
-from haulhouse.sources.versioned import CHANGE, INSERT
+from haulhouse.sources.tables import LOAD_DATE, Layer, literal_table, schema_of, union_all
 
 log = logging.getLogger(__name__)
 
@@ -74,50 +72,49 @@ class StarLoad:
         number: int | None = None,
         unknown_members: bool = False,
     ):
-        self.spark: SparkSession = star.spark
+        self.spark = star.spark
         self.star = star
         self.silver = silver
         self.is_increment = arrivals is not None
         self.arrivals = arrivals or silver
         self.number = number or star.begin_load()
         self.unknown_members = unknown_members
-        self.load_time = datetime.now(UTC)
 
     def run(self, tables: Collection[str] = GOLD_TABLES) -> Star:
-        """Create and load the tables, each after those that it refers to and otherwise side by side."""
-        self._run_steps(
-            tables,
-            {
+        """Create and load the tables, each after those that it refers to and otherwise side by side.
+
+        The fact and the service events need the dimensions for their keys only, so their rows are
+        already worked out while the dimensions load.
+        """
+        for name in tables:
+            self.star.tables[name].create()
+        pending = [name for name in tables if not self.star.tables[_WRITTEN_LAST.get(name, name)].has_load(self.number)]
+        with Scratch(self.spark) as scratch:
+            first_steps = {
                 DIM_DATE.name: self._load_calendar,
                 DIM_DRIVER.name: partial(self._overwrite_members, DIM_DRIVER, "driver"),
                 DIM_CLIENT.name: partial(self._overwrite_members, DIM_CLIENT, "client"),
                 DIM_CARRIER.name: partial(self._overwrite_members, DIM_CARRIER, "third_party_carrier"),
-                DIM_VEHICLE.name: self._load_vehicles,
                 DIM_LOCATION.name: self._load_locations,
-            },
-        )
-        if self.unknown_members:
-            run_concurrently(self.spark, [partial(self._add_unknown_member, name) for name in FACT_DIMENSIONS])
-        self._run_steps(tables, {DIM_VEHICLE_SERVICE.name: self._load_services, FACT_SHIPMENTS.name: self._load_fact})
+                DIM_VEHICLE.name: partial(self._load_vehicles, scratch),
+                DIM_VEHICLE_SERVICE.name: partial(self._unseen_events, scratch),
+                FACT_SHIPMENTS.name: partial(self._assess_shipments, scratch),
+            }
+            last_steps = {DIM_VEHICLE_SERVICE.name: self._load_events, FACT_SHIPMENTS.name: self._load_fact}
+
+            prepared = run_concurrently(self.spark, [first_steps[name] for name in pending])
+            if self.unknown_members and FACT_SHIPMENTS.name in pending:
+                run_concurrently(self.spark, [partial(self._add_unknown_member, name) for name in FACT_DIMENSIONS])
+            remaining = [partial(last_steps[name], rows) for name, rows in zip(pending, prepared) if name in last_steps]
+            run_concurrently(self.spark, remaining)
         return self.star
 
-    def _run_steps(self, tables: Collection[str], steps: dict[str, Callable[[], None]]) -> None:
-        def run_step(name: str) -> None:
-            self.star.tables[name].create()
-            if self.star.tables[_WRITTEN_LAST.get(name, name)].has_load(self.number):
-                log.info("%s: already has load %d", name, self.number)
-            else:
-                steps[name]()
-
-        run_concurrently(self.spark, [partial(run_step, name) for name in steps if name in tables])
-
     def _merge(self, table: GoldTable, wanted: DataFrame, replacing: DataFrame | None = None) -> None:
         stored = self.star.tables[table.name]
-        if stored.has_load(self.number):
-            return
-        defaults = {"expiry_date": F.lit(None), "is_current": F.lit(True), "etl_load_timestamp": F.lit(self.load_time)}
-        version = merge(stored, wanted, table.natural_key, self.number, replacing, defaults)
-        log.info("%s: %d inserted, %d updated, %d deleted", table.name, version.inserted, version.updated, version.deleted)
+        if not stored.has_load(self.number):
+            defaults = {field.name: field.default for field in table.fields if field.default}
+            now = merge(stored, wanted, table.natural_key, self.number, replacing, defaults)
+            log.info("%s: %d inserted, %d updated, %d deleted", table.name, now.inserted, now.updated, now.deleted)
 
     def _load_calendar(self) -> None:
         self._merge(DIM_DATE, calendar(self.spark, FIRST_DAY, LAST_DAY))
@@ -130,11 +127,12 @@ class StarLoad:
         stored = self.star.members(table.name)
         self._merge(table, overwritten_members(stored, self.arrivals[feed], key, table.attributes))
 
-    def _load_vehicles(self) -> None:
-        """Restate the whole history of each touched vehicle, so a late day is no special case."""
+    def _load_vehicles(self, scratch: Scratch) -> None:
+        """Restate the whole history of each touched vehicle, so that a late day is no special case."""
         history, stored = self.silver, self.star.members(DIM_VEHICLE.name)
         if self.is_increment:
-            touched = union_all(self.arrivals[name].select("vehicle_id") for name in VEHICLE_FEEDS).distinct()
+            mentioned = union_all(self.arrivals[name].select("vehicle_id") for name in VEHICLE_FEEDS)
+            touched = scratch.keep(mentioned.distinct())
             history = history.map(lambda _, rows: among(rows, "vehicle_id", touched))
             stored = among(stored, "vehicle_id", touched)
         wanted = merged_versions(stored, vehicle_states(history), "vehicle_id", TRACKED_VEHICLE_COLUMNS)
@@ -142,40 +140,36 @@ class StarLoad:
 
     def _add_unknown_member(self, name: str) -> None:
         table, stored = GOLD_TABLES[name], self.star.tables[name]
-        values = {field.name: UNKNOWN_VALUES[field.data_type] for field in table.fields if field.required}
-        member = literal_table(self.spark, [values | {"is_current": True}], stored.schema)
-        present = stored.read().where(F.col(table.primary_key) == UNKNOWN_KEY)
-        missing = member.join(present, table.primary_key, "left_anti")
-        stored.apply(missing.withColumn(CHANGE, F.lit(INSERT)), stored.version().load)
-
-    def _load_services(self) -> None:
-        """Insert unseen events under their vehicle's current version, and hold back the others."""
-        stored = self.star.read(DIM_VEHICLE_SERVICE.name)
+        if stored.read().where(f"{table.primary_key} = {UNKNOWN_KEY}").isEmpty():
+            values = {field.name: UNKNOWN_VALUES[field.data_type] for field in table.fields if field.required}
+            member = literal_table(self.spark, [values | {"is_current": True}], schema_of(stored.columns))
+            stored.insert(member, stored.version().load)
+
+    def _unseen_events(self, scratch: Scratch) -> DataFrame:
+        """The arriving and the held service events that the dimension lacks, each as it was first sent."""
         held = self.star.read(HELD_SERVICE_EVENTS).drop("reason")
         events = earliest_rows(self.arrivals["service_event"].unionByName(held), "service_event_id")
-        unseen = events.join(stored, "service_event_id", "left_anti")
-        stranded = self._on_removed_versions(DIM_VEHICLE_SERVICE).drop("service_key", "vehicle_key")
-        vehicles = self._current_members("vehicle_key")
-
-        with Scratch(self.spark) as scratch:
-            placed = scratch.keep(lookup(union_all([unseen, stranded]), vehicles, "vehicle_id"))
-            self._merge(DIM_VEHICLE_SERVICE, placed.where("vehicle_key IS NOT NULL").drop("vehicle_id", LOAD_DATE))
-            reason = F.expr("if(vehicle_id IS NULL, 'no_vehicle_id', 'unknown_vehicle')")
-            waiting = placed.where("vehicle_key IS NULL").select(*held.columns, reason.alias("reason"))
-            self.star.tables[HELD_SERVICE_EVENTS].overwrite(waiting, self.number)
-
-    def _load_fact(self) -> None:
-        """Assess shipments once, then store those that pass in the fact and the others as rejects."""
-        history, stored = self.silver, self.star.read(FACT_SHIPMENTS.name)
-        with Scratch(self.spark) as scratch:
-            if self.is_increment:
-                touched = scratch.keep(self._touched_shipments())
-                history = self._history_of(touched)
-                stored = among(stored, "shipment_id", touched)
-            assessed = facts.assess_shipments(history, with_dispatch=True)
-            assessed = scratch.keep(assessed.drop("delivery_date", "expected_delivery_date"))
-            self._merge(FACT_SHIPMENTS, self._with_surrogate_keys(facts.accepted(assessed), stored), stored)
-            self.star.tables[REJECTED_SHIPMENTS].overwrite(facts.rejected(assessed, self.silver), self.number)
+        return scratch.keep(events.join(self.star.read(DIM_VEHICLE_SERVICE.name), "service_event_id", "left_anti"))
+
+    def _load_events(self, unseen: DataFrame) -> None:
+        """Insert events under their vehicle's current version, and hold back those without one."""
+        self._leave_removed_versions(DIM_VEHICLE_SERVICE)
+        placed = lookup(unseen, self._current_members("vehicle_key"), "vehicle_id")
+        self._merge(DIM_VEHICLE_SERVICE, placed.where("vehicle_key IS NOT NULL").drop("vehicle_id", LOAD_DATE))
+        reason = "if(vehicle_id IS NULL, 'no_vehicle_id', 'unknown_vehicle') AS reason"
+        waiting = placed.where("vehicle_key IS NULL").selectExpr(*unseen.columns, reason)
+        self.star.tables[HELD_SERVICE_EVENTS].overwrite(waiting, self.number)
+
+    def _assess_shipments(self, scratch: Scratch) -> DataFrame:
+        """Assess all shipments, or those that the arrivals touch, once for both the fact and the rejects."""
+        narrowed = {}
+        if self.is_increment:
+            touched = scratch.keep(self._touched_shipments())
+            narrowed = {name: among(self.silver[name], FEEDS[name].key[0], touched) for name in _SHIPMENT_FEEDS}
+            tenders = scratch.keep(narrowed["shipment"].select("tender_id").distinct())
+            narrowed["tender"] = among(self.silver["tender"], "tender_id", tenders)
+        assessed = facts.assess_shipments(self.silver.map(narrowed.get), with_dispatch=True)
+        return scratch.keep(assessed.drop("delivery_date", "expected_delivery_date"))
 
     def _touched_shipments(self) -> DataFrame:
         """The shipments whose fact row may change: by their own rows, their tender or a late member."""
@@ -184,33 +178,41 @@ class StarLoad:
         waiting = self.star.read(FACT_SHIPMENTS.name).where(
             "if(shipment_type = 'Internal', driver_key > 0 AND vehicle_key > 0, carrier_key > 0) IS NOT TRUE"
         )
-        retried = [amended, waiting, self.star.read(REJECTED_SHIPMENTS), self._on_removed_versions(FACT_SHIPMENTS)]
-        return union_all(resent + [rows.select("shipment_id") for rows in retried]).dropna().distinct()
+        retried = [rows.select("shipment_id") for rows in (amended, waiting, self.star.read(REJECTED_SHIPMENTS))]
+        return union_all(resent + retried).dropna().distinct()
 
-    def _history_of(self, shipment_ids: DataFrame) -> Layer:
-        """Silver, narrowed to what bears on these shipments."""
-        narrowed = {name: among(self.silver[name], FEEDS[name].key[0], shipment_ids) for name in _SHIPMENT_FEEDS}
-        tender_ids = narrowed["shipment"].select("tender_id").distinct()
-        narrowed["tender"] = among(self.silver["tender"], "tender_id", tender_ids)
-        return Layer(self.spark, lambda name: narrowed[name] if name in narrowed else self.silver[name])
+    def _load_fact(self, assessed: DataFrame) -> None:
+        """Store the shipments that pass in the fact, and the others, which include all earlier ones, as rejects."""
+        self._leave_removed_versions(FACT_SHIPMENTS)
+        stored = self.star.read(FACT_SHIPMENTS.name)
+        if self.is_increment:
+            stored = among(stored, "shipment_id", assessed.select("shipment_id"))
+        self._merge(FACT_SHIPMENTS, self._with_surrogate_keys(facts.accepted(assessed), stored), replacing=stored)
+        self.star.tables[REJECTED_SHIPMENTS].overwrite(facts.rejected(assessed, self.silver), self.number)
 
     def _with_surrogate_keys(self, shipments: DataFrame, stored: DataFrame) -> DataFrame:
         """Resolve natural keys. A stored fact keeps its vehicle version for as long as it keeps its truck."""
-        versions = key_pairs(self.star.members(DIM_VEHICLE.name), "vehicle_key")
-        kept = lookup(stored.select("shipment_id", "vehicle_key"), versions, "vehicle_key", "inner")
-        kept = kept.withColumnRenamed("vehicle_key", "kept_key")
-        shipments = shipments.join(kept, ["shipment_id", "vehicle_id"], "left")
         for key, natural in NATURAL_KEYS.items():
-            shipments = swap_key(shipments, self._current_members(key), natural, key)
-        shipments = shipments.withColumn("vehicle_key", F.coalesce("kept_key", "vehicle_key")).drop("kept_key")
-        return shipments.fillna(UNKNOWN_KEY, list(NATURAL_KEYS)) if self.unknown_members else shipments
+            shipments = lookup(shipments, self._current_members(key), natural)
+        versions = self.star.members(DIM_VEHICLE.name).selectExpr("vehicle_key AS kept_key", "vehicle_id AS kept_id")
+        kept = lookup(stored.selectExpr("shipment_id", "vehicle_key AS kept_key"), versions, "kept_key", "inner")
+        resolved = (
+            shipments.join(kept, "shipment_id", "left")
+            .withColumn("vehicle_key", F.expr("if(kept_id = vehicle_id, kept_key, vehicle_key)"))
+            .drop("kept_key", "kept_id", *NATURAL_KEYS.values())
+        )
+        return resolved.fillna(UNKNOWN_KEY, list(NATURAL_KEYS)) if self.unknown_members else resolved
 
     def _current_members(self, fact_key: str) -> DataFrame:
         members = self.star.members(DIMENSION_OF[fact_key])
         return key_pairs(members.where("is_current") if "is_current" in members.columns else members, fact_key)
 
-    def _on_removed_versions(self, table: GoldTable) -> DataFrame:
-        """The table's rows, with their ``vehicle_id``, that point at a version which a late day has undone."""
+    def _leave_removed_versions(self, table: GoldTable) -> None:
+        """Move rows from a vehicle version that a late day has undone to the vehicle's current version."""
         stored = self.star.tables[table.name]
-        removed = self.star.tables[DIM_VEHICLE.name].deleted_since(stored.version().load)
-        return lookup(stored.read(), removed.select("vehicle_key", "vehicle_id"), "vehicle_key", "inner")
+        last_load = stored.version().load
+        removed = self.star.tables[DIM_VEHICLE.name].deleted_since(last_load)
+        if removed is not None:
+            stranded = lookup(stored.read(), key_pairs(removed, "vehicle_key"), "vehicle_key", "inner")
+            current = self._current_members("vehicle_key")
+            stored.upsert(swap_key(stranded.drop("vehicle_key"), current, "vehicle_id", "vehicle_key"), last_load)

@@ -45,14 +45,14 @@ class Star:
         self.folder = folder
         self.tables = {name: self._open(table) for name, table in GOLD_TABLES.items()}
         for name, columns in _SET_ASIDE.items():
-            self.tables[name] = VersionedTable(spark, f"{folder}/{name}", schema_of(columns), list(columns)[:1])
+            self.tables[name] = VersionedTable(spark, f"{folder}/{name}", columns, key=list(columns)[:1])
         self._loads = Ledger(spark, f"{folder}/loads")
 
     def _open(self, table: GoldTable) -> VersionedTable:
-        schema = schema_of({field.name: field.data_type for field in table.fields + table.bookkeeping})
+        columns = {field.name: field.data_type for field in table.fields + table.bookkeeping}
         surrogate = table.primary_key if table.generated_key else None
         path = f"{self.folder}/{table.name}"
-        return VersionedTable(self.spark, path, schema, [table.primary_key], surrogate, table.sort_by)
+        return VersionedTable(self.spark, path, columns, [table.primary_key], surrogate, table.sort_by)
 
     def begin_load(self, silver_run: int | None = None) -> int:
         """Number a load. Beginning again for the same Silver run resumes that run's load."""
@@ -70,19 +70,22 @@ class Star:
     def read(self, name: str) -> DataFrame:
         """A table's declared columns, as they are now; later loads don't affect the returned DataFrame."""
         rows = self.tables[name].read()
-        return rows.select(*GOLD_TABLES[name].columns) if name in GOLD_TABLES else rows
+        return rows.selectExpr(*GOLD_TABLES[name].columns) if name in GOLD_TABLES else rows
 
     def members(self, name: str) -> DataFrame:
         """All stored columns of a dimension, without its N/A member."""
         return self.tables[name].read().where(f"{GOLD_TABLES[name].primary_key} != {UNKNOWN_KEY}")
 
-    def shipments(self, *natural_keys: str) -> DataFrame:
-        """The fact, widened with the given ``NATURAL_KEYS`` as its surrogate keys lead to them."""
-        facts = self.read(FACT_SHIPMENTS.name)
+    def shipments(self, *natural_keys: str, show_unknown: bool = False) -> DataFrame:
+        """The fact, widened with the given ``NATURAL_KEYS`` as its surrogate keys lead to them.
+
+        An N/A member gives null unless ``show_unknown``, since a real member may have the same natural key.
+        """
+        facts, dimension = self.read(FACT_SHIPMENTS.name), self.read if show_unknown else self.members
         # Addresses come last, so that the widest columns pass through the fewest joins.
         for key, natural in reversed(NATURAL_KEYS.items()):
             if natural in natural_keys:
-                facts = lookup(facts, key_pairs(self.read(DIMENSION_OF[key]), key), key)
+                facts = lookup(facts, key_pairs(dimension(DIMENSION_OF[key]), key), key)
         return facts
 
     def service_history(self, vehicle_key: int) -> DataFrame:

@@ -63,8 +63,8 @@ TENDER_SUMMARY = (
 def load_orders(orders: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Overwrite ``fact_orders``, add new customers to ``dim_customer``, and return both as stored."""
     spark = configure(orders.sparkSession)
-    schema = "customer_key bigint, customer_id bigint"
-    dimension = VersionedTable(spark, f"{folder}/dim_customer", schema, ["customer_key"], "customer_key")
+    columns = {"customer_key": "bigint", "customer_id": "bigint"}
+    dimension = VersionedTable(spark, f"{folder}/dim_customer", columns, ["customer_key"], "customer_key")
     seen = apply_mapping(orders, CUSTOMER, grain=["customer_id"]).dropna()
     merge(dimension, seen, ["customer_id"], load=dimension.version().load + 1)
 

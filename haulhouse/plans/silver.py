@@ -49,9 +49,8 @@ def current(silver: Layer, name: str, *columns: str) -> DataFrame:
     """The current row per key of a Silver table: the key and the given columns, or else all of them."""
     key, *values = FEEDS[name].columns
     wanted = columns or values
-    # Columns after the last wanted one only break ties between rows that agree in all wanted ones.
-    deciding = values[: max(map(values.index, wanted)) + 1]
-    return current_rows(silver[name].select(key, *deciding, LOAD_DATE), key).select(key, *wanted)
+    history = silver[name].selectExpr(*FEEDS[name].deciding(*wanted), LOAD_DATE)
+    return current_rows(history, key).selectExpr(key, *wanted)
 
 
 def write_silver_table(feed: Feed, bronze: Layer, folder: str) -> TableResult:

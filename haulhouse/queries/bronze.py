@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haulhouse.model.feeds import SERVICE_EVENT
+from haulhouse.model.feeds import DISPATCH, SERVICE_EVENT
+from haulhouse.operators.inference import with_inferred_types
 from haulhouse.plans import deliveries
 from haulhouse.plans.archive import export_csv, open_archive
-from haulhouse.plans.bronze import day_counts, ingest
+from haulhouse.plans.bronze import day_counts, ingest, source_columns
 from haulhouse.sources.landing import INGESTION_TIMESTAMP, SOURCE_FILENAME, Landing
 from haulhouse.sources.scratch import new_folder
 from haulhouse.sources.tables import LOAD_DATE, write_table
@@ -36,6 +37,14 @@ def file_existence_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendar
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the dispatch feed from CSV files without a schema, with types inferred from all of its cells."""
+    folder = new_folder(spark, "landing")
+    export_csv(open_archive(spark, data_dir), folder, [DISPATCH.name], by_day=False)
+    records = Landing(spark, folder).read(DISPATCH.name)
+    return with_inferred_types(records.select(*source_columns(records)))
+
+
 def csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type of each column in each daily delivery."""
     return deliveries.daily_types(open_archive(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from haulhouse.functions.text import decode
 from haulhouse.model.star import DIM_DRIVER, DIM_VEHICLE, FACT_SHIPMENTS, GOLD_TABLES, UNKNOWN_KEY
 from haulhouse.operators.dimensions import change_log
 from haulhouse.operators.joins import lookup
-from haulhouse.operators.merge import compare
+from haulhouse.operators.merge import compare, last_known
 from haulhouse.plans import orders
 from haulhouse.plans.archive import BATCH_DATE, export_csv, open_archive
 from haulhouse.plans.gold.audit import audit_star, key_stability
@@ -41,16 +42,21 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_restart(spark: SparkSession, data_dir: str, cutover: date = CUTOVER) -> DataFrame:
     """Stop the second of two runs between dimensions and fact, restart it, and audit rows and keys."""
     folder, raw = new_folder(spark, "warehouse"), open_archive(spark, data_dir)
+    days = cache(lambda name: days_of(raw[name]))
 
-    def run(bronze: Layer, gold_tables: Collection[str] = GOLD_TABLES) -> Star:
-        return Warehouse(spark, folder).catch_up(bronze, lambda name: dict.fromkeys(days_of(bronze[name]), 1), gold_tables)
+    def run(until: date, gold_tables: Collection[str] = GOLD_TABLES) -> Star:
+        def deliveries(name: str) -> dict[date, int]:
+            return {day: 1 for day in days(name) if day < until}
 
-    star = run(split_at(raw, cutover)[0])
+        return Warehouse(spark, folder).catch_up(raw, deliveries, gold_tables)
+
+    star = run(until=cutover)
     first = {name: star.read(name) for name in GOLD_TABLES}
-    run(raw, gold_tables=DIMENSIONS)
-    star = run(raw)
+    run(until=date.max, gold_tables=DIMENSIONS)
+    star = run(until=date.max)
     audited = key_stability(first, star).join(audit_star(star), "table_name")
-    return audited.selectExpr("table_name", "earlier_rows AS rows_first", "row_count AS rows_final", "rekeyed_rows", "orphan_rows")
+    counts = ("earlier_rows AS rows_first", "row_count AS rows_final", "rekeyed_rows", "orphan_rows")
+    return audited.selectExpr("table_name", *counts)
 
 
 def gold_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,10 +135,9 @@ def vehicle_history_backfill(spark: SparkSession, data_dir: str, missed: tuple[d
     before = StarLoad(star, silver.where(~is_missed)).run(["dim_vehicle"]).read("dim_vehicle")
     after = StarLoad(star, silver, arrivals=silver.where(is_missed)).run(["dim_vehicle"]).read("dim_vehicle")
     action = F.coalesce(decode(F.col(CHANGE), {INSERT: "added", UPDATE: "changed", DELETE: "removed"}), F.lit("kept"))
-    paired = compare(before, after, DIM_VEHICLE.natural_key).withColumn("row", F.coalesce("after", "before"))
-    return paired.select(
-        *DIM_VEHICLE.natural_key, "row.vehicle_key", action.alias("action"), "row.vehicle_status", "row.expiry_date"
-    )
+    key, status, expiry = (f"{last_known(name)} AS {name}" for name in ("vehicle_key", "vehicle_status", "expiry_date"))
+    paired = compare(before, after, DIM_VEHICLE.natural_key).withColumn("action", action)
+    return paired.selectExpr(*DIM_VEHICLE.natural_key, key, "action", status, expiry)
 
 
 def driver_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +162,19 @@ def fact_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.shipments(*NATURAL_KEYS.values()).select(*own_keys, *others)
 
 
+def star_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the fact, and total it by quarter and by the states of its pickup and delivery locations."""
+    star = StarLoad(_new_star(spark), open_silver(spark, data_dir)).run(_FACT_AND_DIMENSIONS)
+    return star.totals(
+        {
+            "year": "delivery_date.year",
+            "quarter": "delivery_date.quarter",
+            "pickup_state": "pickup_location.state",
+            "delivery_state": "delivery_location.state",
+        }
+    )
+
+
 def fact_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the shipments that cannot enter the fact, each with its reason."""
     silver = open_silver(spark, data_dir)
@@ -189,7 +207,8 @@ def fact_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     optional = ("driver_key", "vehicle_key", "carrier_key")
     ids = [NATURAL_KEYS[key] for key in optional]
     na_keys = " + ".join(f"int({key} = {UNKNOWN_KEY})" for key in optional)
-    return star.shipments(*ids).selectExpr("shipment_id", "shipment_type", *ids, f"{na_keys} AS na_keys")
+    resolved = star.shipments(*ids, show_unknown=True)
+    return resolved.selectExpr("shipment_id", "shipment_type", *ids, f"{na_keys} AS na_keys")
 
 
 def orders_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

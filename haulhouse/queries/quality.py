@@ -71,6 +71,11 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.foreign_keys(open_silver(spark, data_dir))
 
 
+def late_arriving_parents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often, and by how many days, each kind of parent arrives after the rows that refer to it."""
+    return audits.late_parents(open_silver(spark, data_dir))
+
+
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values in the Silver columns that Gold requires."""
     return audits.required_columns(open_silver(spark, data_dir))

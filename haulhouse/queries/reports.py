@@ -59,6 +59,11 @@ def driver_workload(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch.driver_workload(open_mart(spark, data_dir))
 
 
+def dispatch_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments that a plain join to their dispatches would multiply."""
+    return dispatch.dispatch_fanout(open_mart(spark, data_dir))
+
+
 def trailer_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each dispatch names a real truck and a real trailer."""
     return dispatch.vehicle_roles(open_mart(spark, data_dir))

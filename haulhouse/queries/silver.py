@@ -23,6 +23,13 @@ def silver_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return SilverLog(spark, f"{folder}/logs").reconciliation()
 
 
+def reconciliation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all Silver tables, and return how many of them kept every Bronze row."""
+    folder = new_folder(spark, "silver")
+    refresh_silver(open_archive(spark, data_dir), f"{folder}/silver", f"{folder}/logs")
+    return SilverLog(spark, f"{folder}/logs").totals()
+
+
 def silver_incremental_load(spark: SparkSession, data_dir: str, cutover: date = CUTOVER) -> DataFrame:
     """Clean Bronze in two runs, the second stopped halfway and resumed, and return the log per table and day."""
     folder = new_folder(spark, "silver")
@@ -117,14 +124,14 @@ def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver, then profile and describe each of its columns."""
     folder = new_folder(spark, "dictionary")
     write_silver(open_archive(spark, data_dir), f"{folder}/silver")
-    return dictionary.write_dictionary(spark, f"{folder}/silver", f"{folder}/dictionary")
+    return dictionary.write_dictionary(spark, f"{folder}/silver", folder)
 
 
 def dictionary_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver, then list the size and shape of each of its tables."""
     folder = new_folder(spark, "dictionary")
     write_silver(open_archive(spark, data_dir), f"{folder}/silver")
-    return dictionary.write_index(spark, f"{folder}/silver", f"{folder}/index")
+    return dictionary.write_index(spark, f"{folder}/silver", folder)
 
 
 def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,6 +38,17 @@ def driver_workload(mart: Mart) -> DataFrame:
     )
 
 
+def dispatch_fanout(mart: Mart) -> DataFrame:
+    """The shipments with several pairs of driver and truck, and the one pair that the fact shows for each."""
+    pairs = mart.silver["dispatch"].groupBy("shipment_id", "driver_id", "truck_id").count()
+    shipments = pairs.groupBy("shipment_id").agg(
+        F.expr("sum(count) AS dispatch_rows"),
+        F.expr("count(1) AS pairs"),
+        F.expr("min(struct(driver_id, truck_id)) AS shown"),
+    )
+    return shipments.where("pairs > 1").select("shipment_id", "dispatch_rows", "pairs", "shown.*")
+
+
 def vehicle_roles(mart: Mart) -> DataFrame:
     """Whether each distinct dispatch names a real truck and a real trailer, or has the two swapped."""
     dispatches = mart.silver["dispatch"].drop(LOAD_DATE).distinct()

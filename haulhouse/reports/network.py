@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.functions.addresses import address_parts
+from haulhouse.functions.addresses import address_place
 from haulhouse.operators.graph import fewest_hops
 from haulhouse.plans.silver import current
 from haulhouse.reports.mart import Mart
@@ -11,16 +11,20 @@ from haulhouse.reports.mart import Mart
 
 def top_lanes(mart: Mart, lanes: int = 5) -> DataFrame:
     """The busiest destinations from each pickup city. Addresses without a city and state are left out."""
-    places = {}
-    for role in ("pickup", "delivery"):
-        parts = address_parts(F.col(f"{role}_address"))
-        places |= {f"{role}_city": parts["city"], f"{role}_state": parts["state"]}
+    roles = ("pickup", "delivery")
+    ends = {
+        f"{role}_{part}": F.split_part(role, F.lit(", "), F.lit(position))
+        for role in roles
+        for position, part in enumerate(("city", "state"), start=1)
+    }
+    # Testing a count, and not the places, keeps the optimizer from parsing every address twice.
     traffic = (
         mart.facts("pickup_address", "delivery_address")
-        .withColumns(places)
-        .groupBy(*places)
-        .agg(F.count("*").alias("shipments"), F.expr("avg(double(distance_miles)) AS avg_distance_miles"))
-        .dropna(subset=list(places))
+        .withColumns({role: address_place(F.col(f"{role}_address")) for role in roles})
+        .groupBy(*roles)
+        .agg(F.expr("count(pickup, delivery) AS shipments"), F.expr("avg(double(distance_miles)) AS avg_distance_miles"))
+        .where("shipments > 0")
+        .withColumns(ends)
     )
     # A filter on the rank makes each task keep only its own best lanes before the window's shuffle.
     busiest = Window.partitionBy("pickup_city", "pickup_state").orderBy(

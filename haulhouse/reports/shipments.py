@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from haulhouse.model.feeds import SHIPMENT
 from haulhouse.model.star import MEASURES
 from haulhouse.model.vocabulary import UNDELIVERED
 from haulhouse.operators.joins import lookup
@@ -31,13 +32,13 @@ def calendar_rollup(mart: Mart) -> DataFrame:
     )
     periods = ["year", "quarter", "month"]
     groupings = [periods[:depth] + types for depth in range(4) for types in ([], ["shipment_type"])]
-    totals = ("shipments", "delivered", *MEASURES)
+    counts = ("shipments", "delivered")
     level = """CASE WHEN year IS NULL THEN 'total' WHEN quarter IS NULL THEN 'year'
                     WHEN month IS NULL THEN 'quarter' ELSE 'month' END AS level"""
     return (
         monthly.groupingSets(groupings, *periods, "shipment_type")
-        .agg(*sums(*totals))
-        .selectExpr(level, *periods, "coalesce(shipment_type, 'All') AS shipment_type", *totals)
+        .agg(*(F.sum(name).alias(name) for name in counts), *sums(*MEASURES))
+        .selectExpr(level, *periods, "coalesce(shipment_type, 'All') AS shipment_type", *counts, *MEASURES)
     )
 
 
@@ -95,7 +96,7 @@ def daily_backlog(mart: Mart, received: DataFrame | None = None) -> DataFrame:
     takes one off when it ends, and the daily balances are accumulated.
     """
     history = mart.silver["shipment"]
-    states = daily_rows(history.drop("temp_requirements", "assigned_driver_id", "distance_miles", "tender_id"), "shipment_id")
+    states = daily_rows(history.select(*SHIPMENT.deciding("delivery_status", "delivery_date"), LOAD_DATE), "shipment_id")
     status = F.col("delivery_status")
     counter = F.coalesce(*(F.when(status == word, name) for word, name in _BACKLOG_STATES.items()), F.lit("other"))
     due = F.when(status.isin(*UNDELIVERED), F.to_date("delivery_date"))

@@ -11,8 +11,12 @@ from pyspark.sql import SparkSession
 DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a hot join key even when the next step then needs a shuffle of its own.
+    # Split a hot join key early, and even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets a generated method above this size, which is slower than not fusing its operators.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the INT96 default, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A few months of day folders are listed faster directly than by a listing job.

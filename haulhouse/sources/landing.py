@@ -21,9 +21,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.functions.text import quoted
 from haulhouse.sources.files import Location
-from haulhouse.sources.tables import LOAD_DATE, literal_table, schema_of, union_all
+from haulhouse.sources.tables import LOAD_DATE, empty_table, schema_of, union_all
 
 SOURCE_FILENAME = "source_filename"
 INGESTION_TIMESTAMP = "ingestion_timestamp"
@@ -31,12 +30,22 @@ MALFORMED_RECORD = "malformed_record"
 HEADER_FIELDS = "header_fields"
 ADDED_COLUMNS = (LOAD_DATE, SOURCE_FILENAME, INGESTION_TIMESTAMP, MALFORMED_RECORD, HEADER_FIELDS)
 
-# RFC 4180: quotes inside a cell are doubled, and white space is data.
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# SQL for the name of the file that a row was read from, which Spark reports URL-encoded.
+FILE_NAME = """if(contains(_metadata.file_name, '%'),
+                  url_decode(replace(_metadata.file_name, '+', '%2B')),
+                  _metadata.file_name)"""
 
-# Spark reads a quoted empty cell as null unless null has another spelling. Unicode reserves
-# U+FFFF for private use inside a program, so no feed holds this one.
-_NULL_SPELLING = "\uffffnull\uffff"
+# Unicode reserves this character for use inside a program, so no feed holds it.
+_NO_CHARACTER = "\uffff"
+
+# RFC 4180: quotes inside a cell are doubled, nothing else is escaped, and white space is data.
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": _NO_CHARACTER,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 _PLACE = re.compile(rf"(?P<dataset>[^/]+?)(?:(?:/{LOAD_DATE}=(?P<day>\d{{4}}-\d\d-\d\d))?/[^/]+)?\.csv")
 
@@ -115,7 +124,7 @@ class Landing:
         """
         columns = columns or {}
         added = {MALFORMED_RECORD: "string", LOAD_DATE: "date", SOURCE_FILENAME: "string", HEADER_FIELDS: "int"}
-        parts = [literal_table(self.spark, [], schema_of({**columns, **added}))]
+        parts = [empty_table(self.spark, {**columns, **added})]
         for header, files in self.layouts(dataset, days).items():
             by_root = defaultdict(list)
             for file in files:
@@ -130,11 +139,12 @@ class Landing:
         reader = self.spark.read.options(
             **_DIALECT,
             multiLine=True,
-            nullValue="" if empty_as_null else _NULL_SPELLING,
+            # Spark reads a quoted empty cell as null unless null has another spelling.
+            nullValue="" if empty_as_null else f"{_NO_CHARACTER}null",
             columnNameOfCorruptRecord=MALFORMED_RECORD,
         )
         schema = schema_of({**layout, MALFORMED_RECORD: "string"})
-        added = [f"_metadata.file_name AS {SOURCE_FILENAME}", f"{len(layout)} AS {HEADER_FIELDS}"]
+        added = [f"{FILE_NAME} AS {SOURCE_FILENAME}", f"{len(layout)} AS {HEADER_FIELDS}"]
         if root:
             reader = reader.schema(f"{schema}, {LOAD_DATE} date").option("basePath", root)
         else:

@@ -26,7 +26,7 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class Scratch:
+class Scratch(Location):
     """A new folder for one job's intermediate tables.
 
     As a context manager it removes that folder on exit, so leave the block only after everything
@@ -34,11 +34,11 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
-        self._folder = Location(spark, new_folder(spark, "scratch"))
+        super().__init__(spark, new_folder(spark, "scratch"))
 
     def new_path(self) -> str:
         """An unused path inside the folder."""
-        return f"{self._folder.path}/{uuid4().hex}"
+        return f"{self.path}/{uuid4().hex}"
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as a table, with their lineage cut and their size known."""
@@ -48,4 +48,4 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        self._folder._file_system.delete(self._folder._path, True)
+        self._file_system.delete(self._path, True)

@@ -47,6 +47,11 @@ def literal_table(spark: SparkSession, records: Iterable[Mapping], schema: str)
     return rows if records else rows.limit(0)
 
 
+def empty_table(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
+    """A table with these columns and no rows."""
+    return literal_table(spark, [], schema_of(columns))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables, matching their columns by name; a column that a table lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
@@ -57,9 +62,9 @@ def read_dated(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Da
     return spark.read.schema(schema_of({**columns, LOAD_DATE: "date"})).parquet(path)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a Parquet table and return its stored rows."""
-    rows.write.mode("overwrite").parquet(path)
+def write_table(rows: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
+    """Write a Parquet table and return its stored rows. The path must be new unless ``overwrite`` is set."""
+    rows.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -84,9 +89,8 @@ def replace_days(rows: DataFrame, path: str, days: Collection[date]) -> None:
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(LOAD_DATE).parquet(path)
     if stored:
-        nothing = spark.createDataFrame([], rows.drop(LOAD_DATE).schema).limit(0)
         for day in set(stored) - set(written.get["days"]):
-            write_table(nothing, _day_folder(path, day))
+            write_table(rows.drop(LOAD_DATE).limit(0), _day_folder(path, day), overwrite=True)
 
 
 def _day_folder(path: str, day: date) -> str:

@@ -5,17 +5,17 @@ wasteful. So each load writes only its changed rows to a new folder, then adds a
 lists the table's folders. Readers follow the last record and never see a half-written load.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import takewhile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
+from haulhouse.functions.text import quoted
 from haulhouse.sources.ledger import Ledger
-from haulhouse.sources.tables import counted, literal_table
+from haulhouse.sources.tables import counted, empty_table, schema_of
 
 CHANGE = "_change"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
@@ -39,6 +39,11 @@ class Version:
     updated: int = 0
     deleted: int = 0
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether no row has been written yet."""
+        return not self.base and not self.changes
+
     def successor(self, **fields) -> "Version":
         """The next state, with the same folders and no changed rows unless ``fields`` say otherwise."""
         return replace(Version(self.number + 1, self.load, self.base, self.changes, self.last_key), **fields)
@@ -55,24 +60,19 @@ class VersionedTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: str,
+        columns: Mapping[str, str],
         key: Sequence[str],
         surrogate: str | None = None,
         sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
-        self.schema = schema
+        self.columns = dict(columns)
         self.key = list(key)
         self.surrogate = surrogate
         self.sort_by = list(sort_by)
         self._ledger = Ledger(spark, f"{path}/versions")
 
-    @property
-    def fields(self) -> list[StructField]:
-        """The declared columns."""
-        return StructType.fromDDL(self.schema).fields
-
     def create(self) -> None:
         """Record the table, empty, unless it exists."""
         if not self._ledger.count():
@@ -94,21 +94,23 @@ class VersionedTable:
     def read(self, version: Version | None = None) -> DataFrame:
         """The rows of the latest or the given state. Later loads don't affect the returned DataFrame."""
         version = version or self.version()
-        base = self._scan(version.base, self.schema)
+        base = self._scan(version.base, self.columns)
         if not version.changes:
             return base
-        changes = self._scan_changes(version.changes)
-        untouched = base.join(changes.select(*self.key), self.key, "left_anti")
+        changes, names = self._scan_changes(version.changes), [quoted(name) for name in self.columns]
+        untouched = base.join(changes, self.key, "left_anti")
         if len(version.changes) > 1:
-            latest = F.max_by(F.struct(*base.columns, CHANGE), _VERSION)
-            changes = changes.groupBy(*self.key).agg(latest.alias("row")).select("row.*")
-        return changes.where(F.col(CHANGE) != DELETE).select(*base.columns).unionByName(untouched)
+            latest = F.expr(f"max_by(struct({', '.join(names)}, {CHANGE}), {_VERSION}) AS latest")
+            changes = changes.groupBy(*self.key).agg(latest).select("latest.*")
+        return changes.where(f"{CHANGE} != '{DELETE}'").selectExpr(*names).unionByName(untouched)
 
-    def deleted_since(self, load: int) -> DataFrame:
-        """The rows that loads after the given one have deleted."""
+    def deleted_since(self, load: int) -> DataFrame | None:
+        """The rows that loads after the given one have deleted, or None if there are none."""
         later = takewhile(lambda version: version.load > load, self.history())
         folders = [version.changes[-1] for version in later if version.deleted]
-        return self._scan_changes(folders).where(F.col(CHANGE) == DELETE).drop(CHANGE, _VERSION)
+        if not folders:
+            return None
+        return self._scan_changes(folders).where(f"{CHANGE} = '{DELETE}'").drop(CHANGE, _VERSION)
 
     def apply(self, changes: DataFrame, load: int) -> Version:
         """Store rows marked in ``_change`` as inserted, updated or deleted, at most one per key."""
@@ -132,9 +134,13 @@ class VersionedTable:
             self.compact()
         return after
 
+    def insert(self, rows: DataFrame, load: int) -> Version:
+        """Store rows whose keys are not in the table."""
+        return self.apply(rows.withColumn(CHANGE, F.lit(INSERT)), load)
+
     def upsert(self, rows: DataFrame, load: int) -> Version:
         """Store rows in place of any with the same key, without looking whether there are such rows."""
-        return self.apply(rows.withColumn(CHANGE, F.lit(UPDATE)), load)
+        return self.apply(rows.withColumn(CHANGE, F.lit(INSERT if self.version().is_empty else UPDATE)), load)
 
     def overwrite(self, rows: DataFrame, load: int) -> Version:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
@@ -150,13 +156,13 @@ class VersionedTable:
             version = self._publish(version.successor(base=[folder], changes=[]))
         return f"{self.path}/{version.base[0]}"
 
-    def _scan(self, folders: Sequence[str], schema: str) -> DataFrame:
+    def _scan(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         if not folders:
-            return literal_table(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{folder}" for folder in folders))
+            return empty_table(self.spark, columns)
+        return self.spark.read.schema(schema_of(columns)).parquet(*(f"{self.path}/{folder}" for folder in folders))
 
     def _scan_changes(self, folders: Sequence[str]) -> DataFrame:
-        return self._scan(folders, f"{self.schema}, {CHANGE} string, {_VERSION} int")
+        return self._scan(folders, {**self.columns, CHANGE: "string", _VERSION: "int"})
 
     def _write(self, rows: DataFrame, *metrics: Column) -> tuple[str, dict]:
         folder = f"data/{uuid4().hex}"
@@ -167,5 +173,5 @@ class VersionedTable:
         return folder, observation.get
 
     def _publish(self, version: Version) -> Version:
-        self._ledger.append({"schema": self.schema, "version": asdict(version)}, version.number)
+        self._ledger.append({"columns": self.columns, "version": asdict(version)}, version.number)
         return version

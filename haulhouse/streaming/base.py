@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from haulhouse.model.feeds import Feed
 from haulhouse.session import configure
 from haulhouse.sources.files import Location
-from haulhouse.sources.tables import LOAD_DATE, counted, literal_table, schema_of
+from haulhouse.sources.tables import LOAD_DATE, counted, empty_table, schema_of
 
 
 def read_inbox(spark: SparkSession, feed: Feed, folder: str, max_files: int | None = None) -> DataFrame:
@@ -75,7 +75,12 @@ class Increments:
 
     def read(self, load: int | None = None) -> DataFrame:
         """The rows of all increments, or of one."""
-        path = self.path if load is None else f"{self.path}/increment={load}"
-        if not Location(self.spark, path).exists():
-            return literal_table(self.spark, [], schema_of(self.columns))
-        return self.spark.read.schema(schema_of(self.columns)).parquet(path).select(*self.columns)
+        rows = self.numbered()
+        return (rows if load is None else rows.where(f"increment = {load}")).drop("increment")
+
+    def numbered(self) -> DataFrame:
+        """All rows, each with the number of its ``increment``."""
+        columns = {**self.columns, "increment": "bigint"}
+        if not Location(self.spark, self.path).exists():
+            return empty_table(self.spark, columns)
+        return self.spark.read.schema(schema_of(columns)).parquet(self.path)

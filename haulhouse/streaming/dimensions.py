@@ -46,8 +46,14 @@ class VehicleStatusStream(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._history = Increments(spark, f"{folder}/history", {**VEHICLE.columns, LOAD_DATE: "date"})
-        schema = "vehicle_id string, vehicle_status string, effective_date date, expiry_date date, is_current boolean"
-        self._periods = VersionedTable(spark, f"{folder}/status_periods", schema, ["vehicle_id", "effective_date"])
+        columns = {
+            "vehicle_id": "string",
+            "vehicle_status": "string",
+            "effective_date": "date",
+            "expiry_date": "date",
+            "is_current": "boolean",
+        }
+        self._periods = VersionedTable(spark, f"{folder}/status_periods", columns, ["vehicle_id", "effective_date"])
 
     def read(self) -> DataFrame:
         return self._periods.read()

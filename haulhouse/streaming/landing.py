@@ -9,7 +9,7 @@ from haulhouse.model.feeds import Feed
 from haulhouse.operators.rules import dropped_rows
 from haulhouse.plans.silver import reconciliation_status
 from haulhouse.session import run_concurrently
-from haulhouse.sources.landing import INGESTION_TIMESTAMP, SOURCE_FILENAME
+from haulhouse.sources.landing import FILE_NAME, INGESTION_TIMESTAMP, SOURCE_FILENAME
 from haulhouse.sources.ledger import Ledger
 from haulhouse.sources.tables import LOAD_DATE, read_dated
 from haulhouse.streaming.base import Increments, MergingJob, StreamJob
@@ -29,7 +29,7 @@ class BronzeStream(StreamJob):
 
     def _sink(self, *streams: DataFrame) -> DataStreamWriter:
         audited = streams[0].selectExpr(
-            "*", f"_metadata.file_name AS {SOURCE_FILENAME}", f"current_timestamp() AS {INGESTION_TIMESTAMP}"
+            "*", f"{FILE_NAME} AS {SOURCE_FILENAME}", f"current_timestamp() AS {INGESTION_TIMESTAMP}"
         )
         return audited.writeStream.format("parquet").partitionBy(LOAD_DATE).option("path", self._path)
 

@@ -1,5 +1,7 @@
 """Streams that follow shipments: their status, the deliveries per day, and their dispatches."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -7,10 +9,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from haulhouse.model.feeds import DISPATCH, SHIPMENT
 from haulhouse.operators.joins import among
 from haulhouse.operators.latest import current_rows
+from haulhouse.operators.summaries import labelled
 from haulhouse.sources.scratch import Scratch
-from haulhouse.sources.tables import LOAD_DATE, schema_of
+from haulhouse.sources.tables import LOAD_DATE, days_of, on_days, union_all
 from haulhouse.sources.versioned import VersionedTable
-from haulhouse.streaming.base import MergingJob, StreamJob
+from haulhouse.streaming.base import Increments, MergingJob
 
 # A delivery that is first reported more than this many days after it took place is reported late.
 REPORTING_DAYS = 3
@@ -23,14 +26,13 @@ class ShipmentStatusStream(MergingJob):
 
     feeds = (SHIPMENT,)
 
-    # The Silver columns up to the last one that is reported; ties are decided on them.
-    _DECIDING = ("shipment_id", "pickup_point", "delivery_point", "delivery_status", "delivery_date")
+    _DECIDING = SHIPMENT.deciding("delivery_status", "delivery_date")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         columns = {name: SHIPMENT.columns[name] for name in self._DECIDING}
         days = dict.fromkeys((LOAD_DATE, "first_seen", "first_delivered"), "date")
-        self._status = VersionedTable(spark, f"{folder}/shipment_status", schema_of(columns | days), ["shipment_id"])
+        self._status = VersionedTable(spark, f"{folder}/shipment_status", columns | days, ["shipment_id"])
 
     def read(self) -> DataFrame:
         return self._status.read().selectExpr(
@@ -66,15 +68,10 @@ class DailyDeliveriesStream(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._reports = VersionedTable(
-            spark,
-            f"{folder}/reports",
-            "shipment_id bigint, delivery_day date, is_late boolean",
-            ["shipment_id", "delivery_day"],
-        )
-        self._counts = VersionedTable(
-            spark, f"{folder}/daily_counts", "delivery_day date, shipments bigint, reported_late bigint", ["delivery_day"]
-        )
+        report = {"shipment_id": "bigint", "delivery_day": "date", "is_late": "boolean"}
+        count = {"delivery_day": "date", "shipments": "bigint", "reported_late": "bigint"}
+        self._reports = VersionedTable(spark, f"{folder}/reports", report, ["shipment_id", "delivery_day"])
+        self._counts = VersionedTable(spark, f"{folder}/daily_counts", count, ["delivery_day"])
 
     def read(self) -> DataFrame:
         return self._counts.read()
@@ -97,39 +94,62 @@ class DailyDeliveriesStream(MergingJob):
 
     def _news(self, raw: DataFrame) -> DataFrame:
         """The reports that are new, or that turn out to have been made in time after all."""
+        delivered = SHIPMENT.clean(raw).where("delivery_status = 'Delivered' AND shipment_id IS NOT NULL")
         reports = (
-            SHIPMENT.clean(raw)
-            .where("delivery_status = 'Delivered' AND shipment_id IS NOT NULL")
-            .groupBy("shipment_id", F.to_date("delivery_date").alias("delivery_day"))
+            delivered.groupBy("shipment_id", F.to_date("delivery_date").alias("delivery_day"))
             .agg(F.min(LOAD_DATE).alias("reported_on"))
             .selectExpr(*self._reports.key, f"datediff(reported_on, delivery_day) > {REPORTING_DAYS} AS is_late")
             .where("is_late IS NOT NULL")
         )
-        known = self._reports.read().withColumnRenamed("is_late", "was_late")
-        return reports.join(known, self._reports.key, "left").where("was_late IS NULL OR (was_late AND NOT is_late)")
+        known = among(self._reports.read(), "shipment_id", raw.select("shipment_id").distinct())
+        paired = reports.join(known.withColumnRenamed("is_late", "was_late"), self._reports.key, "left")
+        return paired.where("was_late IS NULL OR (was_late AND NOT is_late)")
 
 
-class DispatchMatchStream(StreamJob):
-    """Pairs of a shipment row and a dispatch row, to see whether the assigned driver is the one sent."""
+class DispatchMatchStream(MergingJob):
+    """Pairs of a shipment row and a dispatch row, to see whether the assigned driver is the one sent.
+
+    A stream-stream join would keep all rows of one shipment id in the state of one task, and drop
+    rows behind its watermark. Here arrivals are stored, and each increment is joined in batch with
+    the stored days around it, where a hot id is split and lateness costs nothing.
+    """
 
     feeds = (SHIPMENT, DISPATCH)
 
-    _SCHEMA = """shipment_id bigint, shipment_batch date, dispatch_batch date, assigned_driver_id bigint,
-                 driver_id bigint, truck_id string, driver_matches boolean"""
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        crew = {"assigned_driver_id": "bigint", "driver_id": "bigint", "truck_id": "string"}
+        arrival = {"feed": "string", "shipment_id": "bigint", LOAD_DATE: "date", **crew}
+        days = {"shipment_batch": "date", "dispatch_batch": "date"}
+        match = {"shipment_id": "bigint", **days, **crew, "driver_matches": "boolean"}
+        self._arrivals = Increments(spark, f"{folder}/arrivals", arrival)
+        self._matches = Increments(spark, f"{folder}/matches", match)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/matches")
-
-    def _sink(self, *streams: DataFrame) -> DataStreamWriter:
-        shipments, dispatches = (
-            feed.clean(stream).withColumn(f"{feed.name}_time", F.col(LOAD_DATE).cast("timestamp")).withWatermark(f"{feed.name}_time", "1 day").alias(feed.name)
-            for feed, stream in zip(self.feeds, streams)
-        )
-        close = F.expr(
-            f"""shipment.shipment_id = dispatch.shipment_id AND dispatch_time >= shipment_time - INTERVAL {MATCHING_DAYS} DAYS AND dispatch_time <= shipment_time + INTERVAL {MATCHING_DAYS} DAYS"""
+        return self._matches.read()
+
+    def process(self, rows: DataFrame, load: int) -> None:
+        self._arrivals.append(rows, load)
+        days = days_of(self._arrivals.read(load))
+        near = {day + timedelta(apart) for day in days for apart in range(-MATCHING_DAYS, MATCHING_DAYS + 1)}
+        stored = self._arrivals.numbered().where(on_days(near))
+        shipments, dispatches = (stored.where(f"feed = '{feed.name}'").alias(feed.name) for feed in self.feeds)
+        # A pair belongs to the increment in which the later of its two rows arrived.
+        pairs = shipments.join(dispatches, "shipment_id").where(
+            f"""greatest(shipment.increment, dispatch.increment) = {load}
+                AND abs(datediff(shipment.{LOAD_DATE}, dispatch.{LOAD_DATE})) <= {MATCHING_DAYS}"""
         )
-        matches = shipments.join(dispatches, close).selectExpr(
-            "shipment.shipment_id", "date(shipment_time) AS shipment_batch", "date(dispatch_time) AS dispatch_batch",
-            "assigned_driver_id", "driver_id", "truck_id", "assigned_driver_id = driver_id AS driver_matches",
+        matches = pairs.selectExpr(
+            "shipment_id",
+            f"shipment.{LOAD_DATE} AS shipment_batch",
+            f"dispatch.{LOAD_DATE} AS dispatch_batch",
+            "shipment.assigned_driver_id",
+            "dispatch.driver_id",
+            "dispatch.truck_id",
+            "shipment.assigned_driver_id = dispatch.driver_id AS driver_matches",
         )
-        return matches.writeStream.format("parquet").option("path", f"{self.folder}/matches")
+        self._matches.append(matches, load)
+
+    def _sink(self, *streams: DataFrame) -> DataStreamWriter:
+        cleaned = [labelled(feed.clean(stream), feed=feed.name) for feed, stream in zip(self.feeds, streams)]
+        return super()._sink(union_all(cleaned).select(*self._arrivals.columns))

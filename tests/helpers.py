@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.types import StructType
 
+from haulhouse.model.feeds import FEEDS
 from haulhouse.queries.sql import statement
-from haulhouse.sources.tables import literal_table
+from haulhouse.sources.tables import LOAD_DATE, Layer, literal_table, schema_of
 
 
 def day(number: int) -> date:
@@ -26,6 +27,16 @@ def table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return literal_table(spark, [dict(zip(names, row, strict=True)) for row in rows], schema)
 
 
+def raw_feeds(spark: SparkSession, **feeds: Iterable[tuple[date, dict]]) -> Layer:
+    """Raw feeds from pairs of a day and some cells; other cells are null, and other feeds empty."""
+
+    def open_feed(name: str) -> DataFrame:
+        records = [{**cells, LOAD_DATE: sent} for sent, cells in feeds.get(name, ())]
+        return literal_table(spark, records, schema_of({**FEEDS[name].raw_columns, LOAD_DATE: "date"}))
+
+    return Layer(spark, open_feed)
+
+
 def run_sql(archive: str, sql: str, where: str = "true") -> list[Row]:
     """Run DuckDB SQL on an archive, whose feeds are first filtered by ``where``."""
     with duckdb.connect() as connection:
@@ -43,7 +54,7 @@ def stated(archive: str, name: str, where: str = "true") -> list[Row]:
 
 
 def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
-    """Both hold the same rows equally often, in any order; floats may differ by rounding."""
+    """Both hold the same rows, of the same types, equally often and in any order; floats may differ slightly."""
     actual = list(map(tuple, actual.collect() if isinstance(actual, DataFrame) else actual))
     expected = list(map(tuple, expected))
     extra, missing = Counter(actual) - Counter(expected), Counter(expected) - Counter(actual)
@@ -57,6 +68,7 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     extra, missing = in_order(extra), in_order(missing)
     same = extra == list(map(loosely, missing))
     assert same, f"{len(extra)} unexpected rows, as {extra[:3]}; {len(missing)} missing rows, as {missing[:3]}"
+    assert {tuple(map(type, row)) for row in actual} == {tuple(map(type, row)) for row in expected}
 
 
 def assert_matches(actual: DataFrame, expected: list[Row]) -> None:

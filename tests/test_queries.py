@@ -14,8 +14,10 @@ EARLY = "batch_date < DATE '2026-02-01'"
 
 FULLY_STATED = [
     bronze.file_existence_check,
+    bronze.csv_scan,
     bronze.csv_type_inference,
     bronze.schema_drift_log,
+    silver.reconciliation_summary,
     silver.silver_incremental_load,
     silver.silver_vehicle,
     silver.silver_trucks,
@@ -42,6 +44,7 @@ FULLY_STATED = [
     quality.layer_control_totals,
     quality.check_unique,
     quality.check_foreign_keys,
+    quality.late_arriving_parents,
     quality.check_not_null,
     quality.check_domain,
     quality.check_length,
@@ -51,6 +54,7 @@ FULLY_STATED = [
     gold.dim_date,
     gold.driver_change_log,
     gold.surrogate_key_assignment,
+    gold.star_aggregate,
     gold.fact_rejects,
     gold.fact_unknown_members,
     reports.shipment_calendar_rollup,
@@ -61,6 +65,7 @@ FULLY_STATED = [
     reports.carrier_scorecard,
     reports.duplicate_client_groups,
     reports.driver_workload,
+    reports.dispatch_fanout,
     reports.trailer_cross_check,
     reports.dispatch_compliance,
     reports.truck_operating_cost,
