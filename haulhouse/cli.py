@@ -17,7 +17,7 @@ from haulhouse.plans.warehouse import Warehouse, load_gold
 from haulhouse.reports import dispatch, fleet, locations, network, partners, shipments
 from haulhouse.reports.mart import GoldMart, Mart
 from haulhouse.session import open_session, run_concurrently
-from haulhouse.sources.landing import Landing, MissingFeedError
+from haulhouse.sources.landing import Dialect, Landing, MissingFeedError, write_csv
 from haulhouse.sources.tables import Layer, write_table
 from haulhouse.streaming.dimensions import DriverDimensionStream, VehicleStatusStream
 from haulhouse.streaming.landing import BronzeStream, SilverStream
@@ -96,21 +96,24 @@ _FOLDERS = {
 }
 _SWITCHES = {
     "csv": "Bronze is a folder of CSV files",
+    "empty-as-null": "read a quoted empty CSV cell as null",
+    "single-line": "no CSV cell holds a line break, so large files can be split",
     "partial": "don't insist on a file for each of the twelve feeds",
     "skip-unchanged": "don't land days again whose files haven't changed",
     "unknown-members": "give dimensions an N/A member, and store its key in place of null",
     "keep-running": "wait for more files instead of stopping when all are processed",
 }
+_CSV_SWITCHES = ("empty-as-null", "single-line")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Land CSV files in Bronze."""
-    bronze.ingest(spark, args.landing, args.bronze, () if args.partial else FEEDS, args.skip_unchanged)
+    bronze.ingest(spark, args.landing, args.bronze, () if args.partial else FEEDS, args.skip_unchanged, _dialect(args))
 
 
 def _check_deliveries(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report missing files, malformed records and changed headers in a new folder."""
-    landing = Landing(spark, args.landing)
+    landing = Landing(spark, args.landing, dialect=_dialect(args))
     deliveries.log_missing_deliveries(deliveries.delivery_calendar(landing), f"{args.output}/missing_deliveries")
     write_table(deliveries.header_changes(landing), f"{args.output}/header_changes")
 
@@ -127,9 +130,11 @@ def _refresh_silver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _write_dictionary(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Profile Silver into a data dictionary and its index."""
-    dictionary.write_dictionary(spark, args.silver, args.output)
-    dictionary.write_index(spark, args.silver, args.output)
+    """Profile Silver into a data dictionary and its index, as Parquet and as CSV for spreadsheets."""
+    columns = dictionary.write_dictionary(spark, args.silver, args.output).orderBy("table_name", "ordinal")
+    tables = dictionary.write_index(spark, args.silver, args.output).orderBy("ordinal")
+    write_csv(columns.coalesce(1), f"{args.output}/data_dictionary_csv", overwrite=True)
+    write_csv(tables.coalesce(1), f"{args.output}/dictionary_index_csv", overwrite=True)
 
 
 def _load_gold(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -139,12 +144,12 @@ def _load_gold(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take all CSV files through Bronze, Silver and Gold."""
-    Warehouse(spark, args.warehouse, args.unknown_members).rebuild(args.landing)
+    Warehouse(spark, args.warehouse, args.unknown_members, _dialect(args)).rebuild(args.landing)
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     """Take only new and changed CSV files through the layers, resuming a stopped run."""
-    Warehouse(spark, args.warehouse, args.unknown_members).update(args.landing)
+    Warehouse(spark, args.warehouse, args.unknown_members, _dialect(args)).update(args.landing)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -176,8 +181,14 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     (writer if args.keep_running else writer.trigger(availableNow=True)).start().awaitTermination()
 
 
+def _dialect(args: argparse.Namespace) -> Dialect:
+    return Dialect(args.empty_as_null, args.single_line)
+
+
 def _open_bronze(spark: SparkSession, args: argparse.Namespace) -> Layer:
-    return bronze.csv_tables(spark, args.bronze) if args.csv else bronze.Bronze(spark, args.bronze).tables()
+    if args.csv:
+        return bronze.csv_tables(spark, args.bronze, dialect=_dialect(args))
+    return bronze.Bronze(spark, args.bronze).tables()
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -195,15 +206,16 @@ def build_parser() -> argparse.ArgumentParser:
                 added.add_argument(f"--{option}", action="store_true", help=_SWITCHES[option])
         return added
 
-    command("update", _update, "landing", "warehouse", "unknown-members")
-    command("rebuild", _rebuild, "landing", "warehouse", "unknown-members")
-    command("ingest", _ingest, "landing", "bronze", "partial", "skip-unchanged")
-    command("silver", _refresh_silver, "bronze", "silver", "logs", "csv")
+    command("update", _update, "landing", "warehouse", "unknown-members", *_CSV_SWITCHES)
+    command("rebuild", _rebuild, "landing", "warehouse", "unknown-members", *_CSV_SWITCHES)
+    command("ingest", _ingest, "landing", "bronze", "partial", "skip-unchanged", *_CSV_SWITCHES)
+    command("silver", _refresh_silver, "bronze", "silver", "logs", "csv", *_CSV_SWITCHES)
     command("gold", _load_gold, "silver", "gold", "unknown-members")
     command("publish", _publish, "gold").add_argument("--database", required=True)
     command("dictionary", _write_dictionary, "silver", "output")
-    command("deliveries", _check_deliveries, "landing", "output")
-    command("quality", _check_bronze, "bronze", "output", "csv").add_argument("name", choices=BRONZE_CHECKS)
+    command("deliveries", _check_deliveries, "landing", "output", *_CSV_SWITCHES)
+    check = command("quality", _check_bronze, "bronze", "output", "csv", *_CSV_SWITCHES)
+    check.add_argument("name", choices=BRONZE_CHECKS)
     command("audit", _audit_silver, "silver", "output").add_argument("name", choices=SILVER_AUDITS)
     report = command("report", _report, "silver", "output")
     report.add_argument("name", choices=REPORTS)

@@ -75,12 +75,16 @@ def area_under_curve(rows: DataFrame, label: str, scores: dict[str, Column]) ->
 
     Scores are counted in bars of a logarithmic histogram, whose size doesn't depend on the rows.
     """
-    bars = [F.struct(F.lit(name).alias("score"), F.floor(F.log(score) / _SCORE_PRECISION).alias("bar")) for name, score in scores.items()]
+    bars = [
+        F.struct(F.lit(name).alias("score"), F.floor(F.log(score) / _SCORE_PRECISION).alias("bar"))
+        for name, score in scores.items()
+    ]
     histogram = (
         rows.select(label, F.inline(F.array(*bars)))
         .groupBy("score", "bar")
         .agg(F.expr(f"double(count_if({label})) AS yes"), F.expr(f"double(count_if(NOT {label})) AS no"))
     )
     beaten = F.sum("no").over(Window.partitionBy("score").orderBy("bar")) - F.col("no") / 2
-    areas = histogram.withColumn("beaten", beaten).groupBy("score")
-    return dict.fromkeys(scores) | dict(areas.agg(F.expr("try_divide(sum(yes * beaten), sum(yes) * sum(no))")).collect())
+    area = F.expr("try_divide(sum(yes * beaten), sum(yes) * sum(no))")
+    areas = histogram.withColumn("beaten", beaten).groupBy("score").agg(area)
+    return dict.fromkeys(scores) | dict(areas.collect())

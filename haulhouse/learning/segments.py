@@ -41,7 +41,7 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
     scaled = [(F.col(name) - mean) / (spread or 1.0) for name, (mean, spread) in zip(FEATURES, moments)]
     points = profiles.withColumn("features", array_to_vector(F.array(*scaled)))
     for seed in _SEEDS:
-        model = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100, tol=0.01).fit(points)
+        model = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
     return model.transform(points).select(*profiles.columns, F.expr("prediction + 1 AS segment"))

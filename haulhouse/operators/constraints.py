@@ -86,6 +86,25 @@ def values_outside(rows: DataFrame, domains: Mapping[str, tuple[str, Callable[[C
     return _count_by(offending, offending.columns, "row_count")
 
 
+def count_disagreements(child: DataFrame, parent: DataFrame, key: str, column: str) -> DataFrame:
+    """One row with the sum of ``pairs`` in ``disagreements``: per key, all pairs less the agreeing ones.
+
+    A key that is hot on both sides can have more pairs than a ``bigint`` holds; the count is then null.
+    """
+    both = child.selectExpr(key, column, "true AS is_child").union(parent.selectExpr(key, column, "false"))
+    return (
+        both.dropna()
+        .groupBy(key, column)
+        .agg(
+            F.expr("CAST(count_if(is_child) AS decimal(15,0)) AS children"),
+            F.expr("count_if(NOT is_child) AS parents"),
+        )
+        .groupBy(key)
+        .agg(F.expr("sum(children) * sum(parents) - sum(children * parents) AS pairs"))
+        .selectExpr("try_cast(coalesce(sum(pairs), 0) AS bigint) AS pairs")
+    )
+
+
 def disagreements(
     child: DataFrame, parent: DataFrame, key: str, column: str, detail: Sequence[str] = ()
 ) -> DataFrame:

@@ -46,23 +46,39 @@ def merge(
     rows that aren't wanted any more are deleted. Stored rows keep their surrogate key and new rows
     get a fresh one. In written rows, a column that ``wanted`` lacks is null or its SQL ``defaults``.
     """
-    version, surrogate = table.version(), table.surrogate
-    values = {**(defaults or {}), **{name: quoted(name) for name in wanted.columns}}
+    version = table.version()
     if version.is_empty:
-        changed = wanted.selectExpr("*", f"'{INSERT}' AS {CHANGE}")
-    else:
-        stored = table.read(version) if replacing is None else replacing
-        if surrogate:
-            # Lower keys mark special members, whose made-up natural key a real member may share.
-            stored = stored.where(f"{surrogate} > 0")
-            values[surrogate] = f"before.{surrogate}"
-        values |= {name: last_known(name) for name in wanted.columns if name not in key}
-        paired = compare(stored, wanted, key, how="left" if replacing is None else "full")
-        changed = paired.where(f"{CHANGE} IS NOT NULL")
+        return insert_unseen(table, wanted, key, load, defaults)
+    stored = _regular_rows(table, table.read(version) if replacing is None else replacing)
+    paired = compare(stored, wanted, key, how="left" if replacing is None else "full")
 
+    values = {name: quoted(name) if name in key else last_known(name) for name in wanted.columns}
+    if table.surrogate:
+        values[table.surrogate] = f"before.{table.surrogate}"
+    return _store(table, paired.where(f"{CHANGE} IS NOT NULL"), {**(defaults or {}), **values}, key, load)
+
+
+def insert_unseen(
+    table: VersionedTable, rows: DataFrame, key: Sequence[str], load: int, defaults: Mapping[str, str] | None = None
+) -> Version:
+    """Like ``merge``, for a table whose rows never change: add only the rows whose ``key`` it lacks."""
+    unseen = rows.join(_regular_rows(table, table.read()), list(key), "left_anti")
+    values = {**(defaults or {}), **{name: quoted(name) for name in rows.columns}}
+    return _store(table, unseen.withColumn(CHANGE, F.lit(INSERT)), values, key, load)
+
+
+def _regular_rows(table: VersionedTable, stored: DataFrame) -> DataFrame:
+    """Keys below 1 mark special members, whose made-up natural key a real member may share."""
+    return stored.where(f"{table.surrogate} > 0") if table.surrogate else stored
+
+
+def _store(
+    table: VersionedTable, changed: DataFrame, values: Mapping[str, str], key: Sequence[str], load: int
+) -> Version:
+    """Write changed rows in the table's layout, given SQL for their columns, and number those without a key."""
     row = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {quoted(name)}" for name, kind in table.columns.items()]
     changed = changed.selectExpr(*row, CHANGE)
-    if surrogate:
-        new_key = fresh_key(*key, after=version.last_key, among=F.isnull(surrogate))
-        changed = changed.withColumn(surrogate, F.coalesce(surrogate, new_key))
+    if table.surrogate:
+        new_key = fresh_key(*key, after=table.version().last_key, among=F.isnull(table.surrogate))
+        changed = changed.withColumn(table.surrogate, F.coalesce(table.surrogate, new_key))
     return table.apply(changed, load)

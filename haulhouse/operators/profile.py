@@ -143,18 +143,13 @@ def estimate_frequent_values(rows: DataFrame, columns: Sequence[str], share: flo
     if share / 4 < 3.5 / _TRACKED_VALUES:
         raise ValueError(f"a share of {share} is below what the sketch can tell apart")
     places = int(1 / threshold) + 1
-    reports = [
-        rows.where(f"{quoted(name)} IS NOT NULL").agg(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("filled_rows"),
-            F.expr(f"approx_top_k({quoted(name)}, {places}, {_TRACKED_VALUES})")
-            .cast("array<struct<key_value string, estimated_rows bigint>>")
-            .alias("frequent"),
-        )
-        for name in columns
-    ]
+    lines = []
+    for name in columns:
+        top = f"approx_top_k({quoted(name)}, {places}, {_TRACKED_VALUES}) FILTER (WHERE {quoted(name)} IS NOT NULL)"
+        frequent = F.expr(top).cast("array<struct<key_value string, estimated_rows bigint>>")
+        lines.append({"column_name": name, "filled_rows": F.count(quoted(name)), "frequent": frequent})
     return (
-        union_all(reports)
+        summarize(rows, lines)
         .select("column_name", "filled_rows", F.inline("frequent"))
         .where(F.col("estimated_rows") >= F.col("filled_rows") * threshold)
         .select("column_name", "key_value", "filled_rows", "estimated_rows")

@@ -44,6 +44,6 @@ def restore_bronze(raw: Layer, bronze: Bronze, feeds: Iterable[str] = FEEDS) ->
     """Land archived rows in Bronze without the detour through CSV, replacing the days that they are from."""
 
     def restore(name: str) -> None:
-        bronze.store(name, raw[name].hint("rebalance", LOAD_DATE), days_of(raw[name]))
+        bronze.store(name, raw[name], days_of(raw[name]))
 
     run_concurrently(raw.spark, [partial(restore, name) for name in feeds])

@@ -1,6 +1,5 @@
 """Loading the star from Silver, in full or by increments, in steps that can be resumed."""
 
-import logging
 from collections.abc import Collection
 from functools import partial
 
@@ -27,7 +26,7 @@ from haulhouse.model.star import (
 from haulhouse.operators.dimensions import calendar, merged_versions, overwritten_members
 from haulhouse.operators.joins import among, lookup, swap_key
 from haulhouse.operators.latest import earliest_rows
-from haulhouse.operators.merge import merge
+from haulhouse.operators.merge import insert_unseen, merge
 from haulhouse.plans.gold import facts
 from haulhouse.plans.gold.members import TRACKED_VEHICLE_COLUMNS, VEHICLE_FEEDS, locations, vehicle_states
 from haulhouse.plans.gold.store import (
@@ -42,8 +41,6 @@ from haulhouse.session import run_concurrently
 from haulhouse.sources.scratch import Scratch
 from haulhouse.sources.tables import LOAD_DATE, Layer, literal_table, schema_of, union_all
 
-log = logging.getLogger(__name__)
-
 DIMENSIONS = tuple(name for name in GOLD_TABLES if name != FACT_SHIPMENTS.name)
 FACT_DIMENSIONS = tuple(dict.fromkeys(DIMENSION_OF.values()))
 
@@ -113,14 +110,18 @@ class StarLoad:
         stored = self.star.tables[table.name]
         if not stored.has_load(self.number):
             defaults = {field.name: field.default for field in table.fields if field.default}
-            now = merge(stored, wanted, table.natural_key, self.number, replacing, defaults)
-            log.info("%s: %d inserted, %d updated, %d deleted", table.name, now.inserted, now.updated, now.deleted)
+            merge(stored, wanted, table.natural_key, self.number, replacing, defaults)
+
+    def _insert(self, table: GoldTable, rows: DataFrame) -> None:
+        stored = self.star.tables[table.name]
+        if not stored.has_load(self.number):
+            insert_unseen(stored, rows, table.natural_key, self.number)
 
     def _load_calendar(self) -> None:
-        self._merge(DIM_DATE, calendar(self.spark, FIRST_DAY, LAST_DAY))
+        self._insert(DIM_DATE, calendar(self.spark, FIRST_DAY, LAST_DAY))
 
     def _load_locations(self) -> None:
-        self._merge(DIM_LOCATION, locations(self.arrivals["shipment"]))
+        self._insert(DIM_LOCATION, locations(self.arrivals["shipment"]))
 
     def _overwrite_members(self, table: GoldTable, feed: str) -> None:
         (key,) = table.natural_key
@@ -154,8 +155,8 @@ class StarLoad:
     def _load_events(self, unseen: DataFrame) -> None:
         """Insert events under their vehicle's current version, and hold back those without one."""
         self._leave_removed_versions(DIM_VEHICLE_SERVICE)
-        placed = lookup(unseen, self._current_members("vehicle_key"), "vehicle_id")
-        self._merge(DIM_VEHICLE_SERVICE, placed.where("vehicle_key IS NOT NULL").drop("vehicle_id", LOAD_DATE))
+        placed = lookup(unseen, self._current_keys("vehicle_key"), "vehicle_id")
+        self._insert(DIM_VEHICLE_SERVICE, placed.where("vehicle_key IS NOT NULL").drop("vehicle_id", LOAD_DATE))
         reason = "if(vehicle_id IS NULL, 'no_vehicle_id', 'unknown_vehicle') AS reason"
         waiting = placed.where("vehicle_key IS NULL").selectExpr(*unseen.columns, reason)
         self.star.tables[HELD_SERVICE_EVENTS].overwrite(waiting, self.number)
@@ -168,7 +169,8 @@ class StarLoad:
             narrowed = {name: among(self.silver[name], FEEDS[name].key[0], touched) for name in _SHIPMENT_FEEDS}
             tenders = scratch.keep(narrowed["shipment"].select("tender_id").distinct())
             narrowed["tender"] = among(self.silver["tender"], "tender_id", tenders)
-        assessed = facts.assess_shipments(self.silver.map(narrowed.get), with_dispatch=True)
+        history = self.silver.map(lambda name, all_rows: narrowed.get(name, all_rows))
+        assessed = facts.assess_shipments(history, with_dispatch=True)
         return scratch.keep(assessed.drop("delivery_date", "expected_delivery_date"))
 
     def _touched_shipments(self) -> DataFrame:
@@ -193,7 +195,7 @@ class StarLoad:
     def _with_surrogate_keys(self, shipments: DataFrame, stored: DataFrame) -> DataFrame:
         """Resolve natural keys. A stored fact keeps its vehicle version for as long as it keeps its truck."""
         for key, natural in NATURAL_KEYS.items():
-            shipments = lookup(shipments, self._current_members(key), natural)
+            shipments = lookup(shipments, self._current_keys(key), natural)
         versions = self.star.members(DIM_VEHICLE.name).selectExpr("vehicle_key AS kept_key", "vehicle_id AS kept_id")
         kept = lookup(stored.selectExpr("shipment_id", "vehicle_key AS kept_key"), versions, "kept_key", "inner")
         resolved = (
@@ -203,9 +205,8 @@ class StarLoad:
         )
         return resolved.fillna(UNKNOWN_KEY, list(NATURAL_KEYS)) if self.unknown_members else resolved
 
-    def _current_members(self, fact_key: str) -> DataFrame:
-        members = self.star.members(DIMENSION_OF[fact_key])
-        return key_pairs(members.where("is_current") if "is_current" in members.columns else members, fact_key)
+    def _current_keys(self, fact_key: str) -> DataFrame:
+        return key_pairs(self.star.current_members(DIMENSION_OF[fact_key]), fact_key)
 
     def _leave_removed_versions(self, table: GoldTable) -> None:
         """Move rows from a vehicle version that a late day has undone to the vehicle's current version."""
@@ -214,5 +215,5 @@ class StarLoad:
         removed = self.star.tables[DIM_VEHICLE.name].deleted_since(last_load)
         if removed is not None:
             stranded = lookup(stored.read(), key_pairs(removed, "vehicle_key"), "vehicle_key", "inner")
-            current = self._current_members("vehicle_key")
+            current = self._current_keys("vehicle_key")
             stored.upsert(swap_key(stranded.drop("vehicle_key"), current, "vehicle_id", "vehicle_key"), last_load)

@@ -51,8 +51,9 @@ class Star:
     def _open(self, table: GoldTable) -> VersionedTable:
         columns = {field.name: field.data_type for field in table.fields + table.bookkeeping}
         surrogate = table.primary_key if table.generated_key else None
-        path = f"{self.folder}/{table.name}"
-        return VersionedTable(self.spark, path, columns, [table.primary_key], surrogate, table.sort_by)
+        # Loads join on the natural key, so using it here saves them a shuffle; but an N/A member may share it.
+        key = [table.primary_key] if table.name in DIMENSION_OF.values() else table.natural_key
+        return VersionedTable(self.spark, f"{self.folder}/{table.name}", columns, key, surrogate, table.sort_by)
 
     def begin_load(self, silver_run: int | None = None) -> int:
         """Number a load. Beginning again for the same Silver run resumes that run's load."""
@@ -76,6 +77,11 @@ class Star:
         """All stored columns of a dimension, without its N/A member."""
         return self.tables[name].read().where(f"{GOLD_TABLES[name].primary_key} != {UNKNOWN_KEY}")
 
+    def current_members(self, name: str) -> DataFrame:
+        """The ``members`` of a dimension, each in its current version only."""
+        members = self.members(name)
+        return members.where("is_current") if "is_current" in members.columns else members
+
     def shipments(self, *natural_keys: str, show_unknown: bool = False) -> DataFrame:
         """The fact, widened with the given ``NATURAL_KEYS`` as its surrogate keys lead to them.
 

@@ -22,7 +22,7 @@ from haulhouse.operators.mapping import (
     derived,
     one_of,
 )
-from haulhouse.operators.merge import merge
+from haulhouse.operators.merge import insert_unseen
 from haulhouse.session import configure
 from haulhouse.sources.tables import write_table
 from haulhouse.sources.versioned import VersionedTable
@@ -66,7 +66,7 @@ def load_orders(orders: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     columns = {"customer_key": "bigint", "customer_id": "bigint"}
     dimension = VersionedTable(spark, f"{folder}/dim_customer", columns, ["customer_key"], "customer_key")
     seen = apply_mapping(orders, CUSTOMER, grain=["customer_id"]).dropna()
-    merge(dimension, seen, ["customer_id"], load=dimension.version().load + 1)
+    insert_unseen(dimension, seen, ["customer_id"], load=dimension.version().load + 1)
 
     customers = dimension.read()
     facts = swap_key(apply_mapping(orders, ORDER), customers, "customer_id", "customer_key")

@@ -9,7 +9,7 @@ from haulhouse.functions.times import date_key, iso_date, read_timestamp, read_u
 from haulhouse.model.feeds import DISPATCH, FEEDS, SHIPMENT, Feed
 from haulhouse.model.vocabulary import TEMPERATURE
 from haulhouse.operators import rules
-from haulhouse.operators.constraints import disagreements, duplicate_keys
+from haulhouse.operators.constraints import count_disagreements, disagreements, duplicate_keys
 from haulhouse.operators.joins import repeat_rows
 from haulhouse.operators.mapping import DECIMAL, ID, INTEGER, Entry, Kind, target_values
 from haulhouse.operators.rules import Action
@@ -39,9 +39,9 @@ def duplicate_counts(feed: Feed, bronze: Layer) -> list[DataFrame]:
 def mismatch_counts(feed: Feed, bronze: Layer, silver: Layer) -> list[DataFrame]:
     """The rule report's lines for raw values that differ from the parent's Silver value."""
     lines = []
-    for column in feed.same_as_parent:
-        pairs = _mismatches(feed, column, bronze, silver).selectExpr("coalesce(sum(pairs), 0) AS violations")
-        lines.append(_flag_line(pairs, feed, column, "mismatch"))
+    for column, link in feed.same_as_parent.items():
+        pairs = count_disagreements(_kept_with_ids(feed, bronze), silver[feed.parents[link]], link, column)
+        lines.append(_flag_line(pairs.toDF("violations"), feed, column, "mismatch"))
     return lines
 
 
@@ -49,11 +49,10 @@ def _flag_line(count: DataFrame, feed: Feed, column: str, rule: str) -> DataFram
     return labelled(count, table_name=feed.name, column_name=column, rule=rule, action=Action.FLAG.value)
 
 
-def _mismatches(feed: Feed, column: str, bronze: Layer, silver: Layer, *detail: str) -> DataFrame:
-    link = feed.same_as_parent[column]
+def _kept_with_ids(feed: Feed, bronze: Layer) -> DataFrame:
+    """The raw rows that Silver keeps, as received except that their ids are read as numbers."""
     kept = bronze[feed.name].where(rules.is_kept(feed.rules))
-    keys = target_values(kept, [entry for entry in feed.mapping if entry.target in (link, *detail)])
-    return disagreements(kept.withColumns(keys), silver[feed.parents[link]], link, column, detail)
+    return kept.withColumns(target_values(kept, [entry for entry in feed.mapping if entry.transform is ID]))
 
 
 def temperature_conflicts(bronze: Layer, silver: Layer) -> DataFrame:
@@ -61,7 +60,8 @@ def temperature_conflicts(bronze: Layer, silver: Layer) -> DataFrame:
 
     The shipment's value is taken as received. ``real_conflict`` is false where only its spelling differs.
     """
-    found = _mismatches(SHIPMENT, "temp_requirements", bronze, silver, "shipment_id").select(
+    shipments = _kept_with_ids(SHIPMENT, bronze)
+    found = disagreements(shipments, silver["tender"], "tender_id", "temp_requirements", ["shipment_id"]).select(
         "shipment_id",
         "tender_id",
         F.col("child_value").alias("shipment_temp"),

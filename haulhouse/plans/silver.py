@@ -1,12 +1,12 @@
 """Silver: the feeds cleaned and typed, with every row that the rules let through and its ``load_date``."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from haulhouse.model.feeds import FEEDS, Feed
 from haulhouse.operators.latest import current_rows
@@ -85,11 +85,16 @@ def refresh_silver(bronze: Layer, folder: str, log_dir: str, tables: Collection[
     # Opening all inputs first means that a missing feed stops the job before it overwrites anything.
     run_concurrently(spark, [partial(bronze.__getitem__, name) for name in tables])
 
+    def mismatches(feed: Feed) -> list[Callable[[], Row]]:
+        return [count.first for count in mismatch_counts(feed, bronze, parents)]
+
+    waiting = [feed for feed in feeds if any(parent in tables for parent in feed.parents.values())]
     writes = [partial(write_silver_table, feed, bronze, folder) for feed in feeds]
-    duplicates = [count.first for feed in feeds for count in duplicate_counts(feed, bronze)]
-    outcomes = run_concurrently(spark, writes + duplicates)
+    checks = [count.first for feed in feeds for count in duplicate_counts(feed, bronze)]
+    checks += [check for feed in feeds if feed not in waiting for check in mismatches(feed)]
+    outcomes = run_concurrently(spark, writes + checks)
     results, findings = outcomes[: len(writes)], outcomes[len(writes) :]
-    findings += [count.first() for feed in feeds for count in mismatch_counts(feed, bronze, parents)]
+    findings += run_concurrently(spark, [check for feed in waiting for check in mismatches(feed)])
 
     SilverLog(spark, log_dir).write(results, [finding.asDict() for finding in findings])
     return stored

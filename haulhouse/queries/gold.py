@@ -23,7 +23,7 @@ from haulhouse.plans.silver import write_silver
 from haulhouse.plans.warehouse import Warehouse, load_gold
 from haulhouse.queries.inputs import CUTOVER, open_silver, split_at
 from haulhouse.sources.scratch import new_folder
-from haulhouse.sources.tables import LOAD_DATE, Layer, days_of, write_table
+from haulhouse.sources.tables import LOAD_DATE, days_of, write_table
 from haulhouse.sources.versioned import CHANGE, DELETE, INSERT, UPDATE
 
 MISSED_WEEK = (date(2026, 1, 12), date(2026, 1, 18))
@@ -123,7 +123,7 @@ def dim_vehicle_service(spark: SparkSession, data_dir: str, cutover: date = CUTO
     """Load service events in two runs, and return each with the vehicle version that it points at."""
     star = _load_in_two_runs(spark, data_dir, cutover, "dim_vehicle", "dim_vehicle_service")
     events = star.read("dim_vehicle_service")
-    versions = star.read("dim_vehicle").selectExpr("vehicle_key", "vehicle_id", "effective_date AS vehicle_effective_date")
+    versions = star.read("dim_vehicle").withColumnRenamed("effective_date", "vehicle_effective_date")
     keys, details = events.columns[:3], events.columns[3:]
     return lookup(events, versions, "vehicle_key").select(*keys, "vehicle_id", "vehicle_effective_date", *details)
 

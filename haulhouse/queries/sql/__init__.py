@@ -31,9 +31,8 @@ _MACROS = {
 
 def statement(name: str) -> str:
     """One self-contained statement for a file, with the files that it selects from as ``WITH`` clauses."""
-    texts = {
-        file.name.removesuffix(".sql"): file.read_text() for file in files(__name__).iterdir() if file.name.endswith(".sql")
-    }
+    sql_files = [file for file in files(__name__).iterdir() if file.name.endswith(".sql")]
+    texts = {file.name.removesuffix(".sql"): file.read_text() for file in sql_files}
     needs, pending = {}, [name]
     while pending:
         part = pending.pop()

@@ -1,35 +1,35 @@
 WITH dropped (table_name, record_key, batch_date, column_name, rule, bad_value) AS (
-    SELECT 'vehicle', vehicle_id::VARCHAR, batch_date, 'vehicle_id', 'missing', vehicle_id::VARCHAR
+    SELECT 'vehicle', vehicle_id::VARCHAR, batch_date, 'vehicle_id', 'missing', NULL
     FROM raw_vehicle WHERE vehicle_id IS NULL
     UNION ALL
-    SELECT 'trucks', truck_id::VARCHAR, batch_date, 'truck_id', 'missing', truck_id::VARCHAR
+    SELECT 'trucks', truck_id::VARCHAR, batch_date, 'truck_id', 'missing', NULL
     FROM raw_trucks WHERE truck_id IS NULL
     UNION ALL
-    SELECT 'trailers', trailer_id::VARCHAR, batch_date, 'trailer_id', 'missing', trailer_id::VARCHAR
+    SELECT 'trailers', trailer_id::VARCHAR, batch_date, 'trailer_id', 'missing', NULL
     FROM raw_trailers WHERE trailer_id IS NULL
     UNION ALL
-    SELECT 'service_event', service_event_id::VARCHAR, batch_date, 'service_event_id', 'missing', service_event_id::VARCHAR
+    SELECT 'service_event', service_event_id::VARCHAR, batch_date, 'service_event_id', 'missing', NULL
     FROM raw_service_event WHERE service_event_id IS NULL
     UNION ALL
-    SELECT 'driver', driver_id::VARCHAR, batch_date, 'driver_id', 'missing', driver_id::VARCHAR
+    SELECT 'driver', driver_id::VARCHAR, batch_date, 'driver_id', 'missing', NULL
     FROM raw_driver WHERE driver_id IS NULL
     UNION ALL
-    SELECT 'client', client_id::VARCHAR, batch_date, 'client_id', 'missing', client_id::VARCHAR
+    SELECT 'client', client_id::VARCHAR, batch_date, 'client_id', 'missing', NULL
     FROM raw_client WHERE client_id IS NULL
     UNION ALL
-    SELECT 'third_party_carrier', carrier_id::VARCHAR, batch_date, 'carrier_id', 'missing', carrier_id::VARCHAR
+    SELECT 'third_party_carrier', carrier_id::VARCHAR, batch_date, 'carrier_id', 'missing', NULL
     FROM raw_third_party_carrier WHERE carrier_id IS NULL
     UNION ALL
-    SELECT 'tender', tender_id::VARCHAR, batch_date, 'tender_id', 'missing', tender_id::VARCHAR
+    SELECT 'tender', tender_id::VARCHAR, batch_date, 'tender_id', 'missing', NULL
     FROM raw_tender WHERE tender_id IS NULL
     UNION ALL
-    SELECT 'dispatch', shipment_id::VARCHAR, batch_date, 'shipment_id', 'missing', shipment_id::VARCHAR
+    SELECT 'dispatch', shipment_id::VARCHAR, batch_date, 'shipment_id', 'missing', NULL
     FROM raw_dispatch WHERE shipment_id IS NULL
     UNION ALL
-    SELECT 'dispatch', shipment_id::VARCHAR, batch_date, 'driver_id', 'missing', driver_id::VARCHAR
+    SELECT 'dispatch', shipment_id::VARCHAR, batch_date, 'driver_id', 'missing', NULL
     FROM raw_dispatch WHERE shipment_id IS NOT NULL AND driver_id IS NULL
     UNION ALL
-    SELECT 'dispatch', shipment_id::VARCHAR, batch_date, 'truck_id', 'missing', truck_id::VARCHAR
+    SELECT 'dispatch', shipment_id::VARCHAR, batch_date, 'truck_id', 'missing', NULL
     FROM raw_dispatch WHERE shipment_id IS NOT NULL AND driver_id IS NOT NULL AND truck_id IS NULL
     UNION ALL
     SELECT 'service_event', service_event_id::VARCHAR, batch_date, 'mechanic_cost', 'negative', mechanic_cost::VARCHAR

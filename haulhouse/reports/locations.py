@@ -52,7 +52,7 @@ def merge_spellings(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     spellings = scratch.keep(plain.withColumns(parts).withColumn("street", whole).drop("plain"))
     spellings = scratch.keep(_correct_typos(spellings))
 
-    placed = _complete_zip(spellings).selectExpr("full_address", "mentions", "struct(house, street, town, zip) AS place")
+    placed = _complete_zip(spellings).select("full_address", "mentions", F.struct(*parts).alias("place"))
     locations = placed.groupBy("place").agg(
         F.expr("min(struct(-mentions, full_address)).full_address AS canonical_address"),
         F.expr("sum(mentions) AS location_mentions"),

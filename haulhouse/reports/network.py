@@ -22,7 +22,10 @@ def top_lanes(mart: Mart, lanes: int = 5) -> DataFrame:
         mart.facts("pickup_address", "delivery_address")
         .withColumns({role: address_place(F.col(f"{role}_address")) for role in roles})
         .groupBy(*roles)
-        .agg(F.expr("count(pickup, delivery) AS shipments"), F.expr("avg(double(distance_miles)) AS avg_distance_miles"))
+        .agg(
+            F.expr("count(pickup, delivery) AS shipments"),
+            F.expr("avg(double(distance_miles)) AS avg_distance_miles"),
+        )
         .where("shipments > 0")
         .withColumns(ends)
     )

@@ -77,4 +77,4 @@ def client_groups(mart: Mart) -> DataFrame:
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg(F.expr("count(1) + 1 AS group_size"))
     grouped = tokens.select("node").distinct().join(roots, "node", "left")
     grouped = grouped.selectExpr("node AS client_id", "coalesce(root, node) AS group_id")
-    return lookup(grouped, sizes, "group_id").selectExpr("client_id", "group_id", "coalesce(group_size, 1) AS group_size")
+    return lookup(grouped, sizes, "group_id").fillna(1, "group_size")

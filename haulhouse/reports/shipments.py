@@ -95,8 +95,8 @@ def daily_backlog(mart: Mart, received: DataFrame | None = None) -> DataFrame:
     shipments. No shipment is paired with every day: each of its states adds one when it begins and
     takes one off when it ends, and the daily balances are accumulated.
     """
-    history = mart.silver["shipment"]
-    states = daily_rows(history.select(*SHIPMENT.deciding("delivery_status", "delivery_date"), LOAD_DATE), "shipment_id")
+    history = mart.silver["shipment"].select(*SHIPMENT.deciding("delivery_status", "delivery_date"), LOAD_DATE)
+    states = daily_rows(history, "shipment_id")
     status = F.col("delivery_status")
     counter = F.coalesce(*(F.when(status == word, name) for word, name in _BACKLOG_STATES.items()), F.lit("other"))
     due = F.when(status.isin(*UNDELIVERED), F.to_date("delivery_date"))

@@ -38,8 +38,8 @@ FILE_NAME = """if(contains(_metadata.file_name, '%'),
 # Unicode reserves this character for use inside a program, so no feed holds it.
 _NO_CHARACTER = "\uffff"
 
-# RFC 4180: quotes inside a cell are doubled, nothing else is escaped, and white space is data.
-_DIALECT = {
+# Quotes inside a cell are doubled, nothing else is escaped, and white space is data.
+_RFC_4180 = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": _NO_CHARACTER,
@@ -59,6 +59,31 @@ class MissingFeedError(FileNotFoundError):
     """A dataset that the job needs has not been delivered."""
 
 
+@dataclass(frozen=True)
+class Dialect:
+    """What is known about how a source writes its cells.
+
+    Attributes:
+        empty_as_null: A quoted empty cell means null, like an unquoted one, and not empty text.
+        single_line: No cell holds a line break. Only then can Spark split a large file over tasks.
+    """
+
+    empty_as_null: bool = False
+    single_line: bool = False
+
+    def reader_options(self) -> dict[str, str | bool]:
+        """The options for Spark's CSV reader."""
+        return {
+            **_RFC_4180,
+            "multiLine": not self.single_line,
+            # Spark reads a quoted empty cell as null unless null has another spelling.
+            "nullValue": "" if self.empty_as_null else f"{_NO_CHARACTER}null",
+            "columnNameOfCorruptRecord": MALFORMED_RECORD,
+            # A parser that skips the unneeded fields doesn't notice that there are too few or too many.
+            "columnPruning": False,
+        }
+
+
 @dataclass(frozen=True)
 class LandedFile:
     """A CSV file and the day it belongs to."""
@@ -71,9 +96,10 @@ class LandedFile:
 class Landing:
     """The files in a landing folder at the moment it is opened."""
 
-    def __init__(self, spark: SparkSession, folder: str, run_date: date | None = None):
+    def __init__(self, spark: SparkSession, folder: str, run_date: date | None = None, dialect: Dialect = Dialect()):
         self.spark = spark
         self.folder = folder
+        self.dialect = dialect
         self.files = _discover(spark, folder, run_date or datetime.now(UTC).date())
 
     def require(self, datasets: Iterable[str]) -> None:
@@ -109,18 +135,14 @@ class Landing:
         return dict(layouts)
 
     def read(
-        self,
-        dataset: str,
-        columns: Mapping[str, str] | None = None,
-        empty_as_null: bool = False,
-        days: Collection[date] | None = None,
+        self, dataset: str, columns: Mapping[str, str] | None = None, days: Collection[date] | None = None
     ) -> DataFrame:
         """The records of a dataset, with ``load_date``, ``source_filename`` and the file's ``header_fields``.
 
         Cells are bound by the header of their own file, so columns may move, come and go. They
         stay text unless ``columns`` gives a type; a column listed there is present even if no file
         has it. ``malformed_record`` is the text of a record that doesn't fit its header or those
-        types, and null otherwise. A quoted empty cell is empty text unless ``empty_as_null``.
+        types, and null otherwise.
         """
         columns = columns or {}
         added = {MALFORMED_RECORD: "string", LOAD_DATE: "date", SOURCE_FILENAME: "string", HEADER_FIELDS: "int"}
@@ -130,19 +152,12 @@ class Landing:
             for file in files:
                 by_root[file.path.rsplit("/", 2)[0] if file.in_day_folder else None].append(file)
             layout = {name: columns.get(name, "string") for name in header}
-            parts += [self._read_alike(alike, layout, root, empty_as_null) for root, alike in by_root.items()]
+            parts += [self._read_alike(alike, layout, root) for root, alike in by_root.items()]
         return union_all(parts)
 
-    def _read_alike(
-        self, files: Sequence[LandedFile], layout: Mapping[str, str], root: str | None, empty_as_null: bool
-    ) -> DataFrame:
-        reader = self.spark.read.options(
-            **_DIALECT,
-            multiLine=True,
-            # Spark reads a quoted empty cell as null unless null has another spelling.
-            nullValue="" if empty_as_null else f"{_NO_CHARACTER}null",
-            columnNameOfCorruptRecord=MALFORMED_RECORD,
-        )
+    def _read_alike(self, files: Sequence[LandedFile], layout: Mapping[str, str], root: str | None) -> DataFrame:
+        """Read files with one header that lie in the day folders of ``root``, or in no day folder."""
+        reader = self.spark.read.options(**self.dialect.reader_options())
         schema = schema_of({**layout, MALFORMED_RECORD: "string"})
         added = [f"{FILE_NAME} AS {SOURCE_FILENAME}", f"{len(layout)} AS {HEADER_FIELDS}"]
         if root:
@@ -153,9 +168,9 @@ class Landing:
         return reader.csv(_literal_paths(files)).selectExpr("*", *added)
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows to a new folder as headered CSV that reads back unchanged."""
-    rows.write.options(**_DIALECT).csv(folder)
+def write_csv(rows: DataFrame, folder: str, overwrite: bool = False) -> None:
+    """Write rows as headered CSV that reads back unchanged. The folder must be new unless ``overwrite`` is set."""
+    rows.write.mode("overwrite" if overwrite else "errorifexists").options(**_RFC_4180).csv(folder)
 
 
 def write_daily_csv(rows: DataFrame, folder: str) -> None:
@@ -164,9 +179,9 @@ def write_daily_csv(rows: DataFrame, folder: str) -> None:
     A file with quoted line breaks is read by a single task, so a large day is split over many
     files. A feed without rows leaves a file with just its header, which shows that it was sent.
     """
-    rows.hint("rebalance", LOAD_DATE).write.options(**_DIALECT).partitionBy(LOAD_DATE).csv(folder)
+    rows.hint("rebalance", LOAD_DATE).write.options(**_RFC_4180).partitionBy(LOAD_DATE).csv(folder)
     if not Location(rows.sparkSession, folder).count_matches(f"{LOAD_DATE}=*"):
-        rows.drop(LOAD_DATE).limit(0).write.mode("append").options(**_DIALECT).csv(folder)
+        rows.drop(LOAD_DATE).limit(0).write.mode("append").options(**_RFC_4180).csv(folder)
 
 
 def _list_csv_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ wasteful. So each load writes only its changed rows to a new folder, then adds a
 lists the table's folders. Readers follow the last record and never see a half-written load.
 """
 
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from itertools import takewhile
@@ -17,6 +18,8 @@ from haulhouse.functions.text import quoted
 from haulhouse.sources.ledger import Ledger
 from haulhouse.sources.tables import counted, empty_table, schema_of
 
+log = logging.getLogger(__name__)
+
 CHANGE = "_change"
 INSERT, UPDATE, DELETE = "insert", "update", "delete"
 _VERSION = "_version"
@@ -130,6 +133,7 @@ class VersionedTable:
         elif after.inserted:
             after = replace(after, base=[*before.base, folder])
         self._publish(after)
+        log.info("%s: %d inserted, %d updated, %d deleted", self.path, after.inserted, after.updated, after.deleted)
         if len(after.changes) > MAX_CHANGE_FOLDERS or len(after.base) > MAX_BASE_FOLDERS:
             self.compact()
         return after

@@ -11,7 +11,7 @@ from haulhouse.plans.silver import reconciliation_status
 from haulhouse.session import run_concurrently
 from haulhouse.sources.landing import FILE_NAME, INGESTION_TIMESTAMP, SOURCE_FILENAME
 from haulhouse.sources.ledger import Ledger
-from haulhouse.sources.tables import LOAD_DATE, read_dated
+from haulhouse.sources.tables import LOAD_DATE, counted, read_dated
 from haulhouse.streaming.base import Increments, MergingJob, StreamJob
 
 
@@ -52,12 +52,14 @@ class SilverStream(MergingJob):
         if self.reconciliation.count() >= load:
             return
         (feed,) = self.feeds
+        measured, received = counted(raw)
         kept, dropped = run_concurrently(
             self.spark,
             [
-                partial(self.silver.append, feed.clean(raw), load),
+                partial(self.silver.append, feed.clean(measured), load),
                 partial(self.quarantine.append, dropped_rows(raw, feed.rules), load),
             ],
         )
-        counts = {"bronze_count": kept + dropped, "silver_count": kept}
-        self.reconciliation.append({"increment": load, **counts, "status": reconciliation_status(**counts)}, load)
+        counts = {"bronze_count": received.get["rows"], "silver_count": kept}
+        record = {"increment": load, **counts, "quarantined": dropped, "status": reconciliation_status(**counts)}
+        self.reconciliation.append(record, load)

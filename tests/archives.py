@@ -51,8 +51,8 @@ _ODD_TIMES = [
     "TBD",
     "",
 ]
-_TEXTS = ["ash", " Ash ", "port ash-VALE", "a\t", "", "  ", 'say "hi", \\ twice', "two\nlines\r\nor three\r", "é", "e\u0301"]
-_TEXTS += ["～", "\U0001f69a", "N/A", "#1", '"']
+_TEXTS = ["ash", " Ash ", "port ash-VALE", "a\t", "", "  ", 'say "hi", \\ twice', "two\nlines\r\nor three\r"]
+_TEXTS += ["é", "e\u0301", "～", "\U0001f69a", "N/A", "#1", '"']
 _ADDRESSES = [
     "1 Elm Rd, Ashby, AB 01234",
     " 1 Elm Rd, Ashby, AB 01234 ",

@@ -90,7 +90,7 @@ def final_plan(rows: DataFrame) -> str:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+def spark_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for a block."""
     before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():

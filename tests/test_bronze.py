@@ -11,10 +11,11 @@ from haulhouse.model.feeds import DISPATCH
 from haulhouse.plans import deliveries
 from haulhouse.plans.bronze import file_counts, ingest, redeliver
 from haulhouse.sources import landing
-from haulhouse.sources.landing import Landing, MissingFeedError, write_csv
-from tests.helpers import assert_rows, day, table
+from haulhouse.sources.landing import Dialect, Landing, MissingFeedError, write_csv
+from tests.helpers import assert_rows, day, spark_settings, table
 
 RUN_TIME = datetime(2026, 1, 9, 6, tzinfo=UTC)
+CELLS = st.none() | st.text('",\\\r\n\t #a\0\xa0\u2028🚚', max_size=6)
 
 
 @pytest.fixture
@@ -54,7 +55,7 @@ def test_cells_land_verbatim_with_audit_columns(spark, folder):
 
 
 @settings(max_examples=4, deadline=None, database=None)
-@given(st.lists(st.tuples(*[st.none() | st.text('",\\\r\n\t #a\0\xa0\u2028🚚', max_size=6)] * 2), min_size=50, max_size=99))
+@given(st.lists(st.tuples(CELLS, CELLS), min_size=50, max_size=99))
 def test_any_text_survives_the_way_through_csv(spark, tmp_path_factory, rows):
     folder = tmp_path_factory.mktemp("landing")
     write_csv(table(spark, "a string, b string", rows), str(folder / "texts"))
@@ -74,7 +75,12 @@ def test_each_file_is_read_by_its_own_header(spark, folder, monkeypatch, files_o
     found = Landing(spark, deliver(folder, files))
     assert_rows(
         found.read("d", {"id": "int"}).select("id", "name", "fax", "mail", "load_date"),
-        [(1, "a", "f", None, day(1)), (2, "b", "g", None, day(1)), (3, "c", None, None, day(2)), (4, "d", None, "m", day(4))],
+        [
+            (1, "a", "f", None, day(1)),
+            (2, "b", "g", None, day(1)),
+            (3, "c", None, None, day(2)),
+            (4, "d", None, "m", day(4)),
+        ],
     )
     assert_rows(
         deliveries.header_changes(found, ["d"]).select("load_date", "column_name", "change"),
@@ -82,8 +88,17 @@ def test_each_file_is_read_by_its_own_header(spark, folder, monkeypatch, files_o
     )
 
 
-def test_malformed_records_are_kept_in_bronze_but_not_passed_on(spark, folder):
-    bronze = land(spark, folder, {"d.csv": "a,b\n1,2\n3\n4,5,6\n"})
+def test_a_large_file_without_quoted_line_breaks_is_split_over_tasks(spark, folder):
+    deliver(folder, {"d.csv": "a,b\n" + "".join(f"{number},x\n" for number in range(2000))})
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        records = Landing(spark, str(folder), dialect=Dialect(single_line=True)).read("d", {"a": "int"})
+        assert records.selectExpr("spark_partition_id()").distinct().count() > 4
+        assert_rows(records.select("a"), zip(range(2000)))
+
+
+@pytest.mark.parametrize("single_line", [False, True])
+def test_malformed_records_are_kept_in_bronze_but_not_passed_on(spark, folder, single_line):
+    bronze = land(spark, folder, {"d.csv": "a,b\n1,2\n3\n4,5,6\n"}, dialect=Dialect(single_line=single_line))
     assert_rows(bronze.records("d").select("malformed_record"), [(None,), ("3",), ("4,5,6",)])
     assert_rows(bronze.tables()["d"], [("1", "2", day(9))])
     assert_rows(file_counts(bronze, ["d"]).select("source_filename", "row_count"), [("d.csv", 3)])
@@ -112,7 +127,8 @@ def test_a_rerun_replaces_only_its_days_even_by_nothing(spark, folder, tmp_path)
 
 
 def test_unchanged_days_can_be_skipped(spark, folder):
-    land(spark, folder, {f"d/load_date=2026-01-0{number}/a.csv": "a,b\n1,1\n" for number in (1, 2)}, skip_unchanged=True)
+    first = {f"d/load_date=2026-01-0{number}/a.csv": "a,b\n1,1\n" for number in (1, 2)}
+    land(spark, folder, first, skip_unchanged=True)
     changes = {"d/load_date=2026-01-02/a.csv": "a,b\n1,1\n2,2\n", "d/load_date=2026-01-03/a.csv": "a,b\n3,3\n"}
     land(spark, folder, changes, skip_unchanged=True)
     bronze = land(spark, folder, {}, skip_unchanged=True)

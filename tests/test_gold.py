@@ -95,8 +95,8 @@ def test_published_tables_can_be_queried_in_sql(spark, star):
 def test_the_audit_finds_planted_faults(spark, tmp_path):
     star = StarLoad(Star(spark, str(tmp_path)), cleaned(raw_feeds(spark, **small_company()))).run()
     faults = {"shipment_key": 0, "driver_key": 98, "carrier_key": 99, "tender_id": None}
-    copy = star.read("fact_shipments").withColumns({name: F.lit(value).cast("bigint") for name, value in faults.items()})
-    star.tables["fact_shipments"].insert(copy, load=1)
+    cells = {name: F.lit(value).cast("bigint") for name, value in faults.items()}
+    star.tables["fact_shipments"].insert(star.read("fact_shipments").withColumns(cells), load=1)
 
     fact = audit_star(star).where("table_name = 'fact_shipments'")
     assert_rows(fact.drop("table_name", "constraints"), [(2, 2, 1, 1)])

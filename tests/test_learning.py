@@ -25,7 +25,7 @@ def hauls(spark):
     """Costs and lateness that follow the distance, with a few null and absurd inputs."""
     return spark.range(600, numPartitions=2).selectExpr(
         "id AS shipment_id",
-        "CAST(CASE id % 101 WHEN 1 THEN 99999999 WHEN 2 THEN NULL ELSE 100 + id END AS decimal(10,2)) AS distance_miles",
+        "CAST(CASE id % 101 WHEN 1 THEN 9.9e7 WHEN 2 THEN NULL ELSE 100 + id END AS decimal(10,2)) AS distance_miles",
         "CAST(CASE id % 103 WHEN 1 THEN 99999999 WHEN 2 THEN NULL ELSE 9000 END AS decimal(10,2)) AS weight_lbs",
         "CAST(if(id = 7, 99999999, 70 + id / 2) AS decimal(10,2)) AS fuel_cost_usd",
         "if(id % 2 = 0, 'Frozen', NULL) AS temp_requirements",
@@ -114,7 +114,8 @@ def test_late_risk_exists_when_there_is_nothing_to_learn(hauls, label, probabili
 def test_area_under_curve_counts_ties_half(spark):
     scores, labels = [0.0, 0.2, 0.2, 0.7, 0.9, 0.0], [True, True, False, False, True, False]
     rows = table(spark, "score double, late boolean", zip([None, *scores[1:]], labels))
-    assert area_under_curve(rows, "late", {"auc": F.col("score")}) == {"auc": pytest.approx(pairwise_auc(scores, labels))}
+    areas = area_under_curve(rows, "late", {"auc": F.col("score")})
+    assert areas == {"auc": pytest.approx(pairwise_auc(scores, labels))}
 
 
 def test_clients_lie_nearest_to_their_own_segment(spark, sample):

@@ -40,7 +40,8 @@ def test_spellings_merge_only_where_there_is_no_doubt(spark):
 
 
 def test_every_mention_in_the_feeds_is_accounted_for(spark, archive):
-    routes = [row[2:4] for row in stated(archive, "silver_tender")] + [row[1:3] for row in stated(archive, "silver_shipment")]
+    routes = [row[2:4] for row in stated(archive, "silver_tender")]
+    routes += [row[1:3] for row in stated(archive, "silver_shipment")]
     mentions = Counter(address for route in routes for address in route if address is not None)
     matched = location_spelling_match(spark, archive).collect()
     assert_rows([(row.full_address, row.mentions) for row in matched], mentions.items())

@@ -9,12 +9,23 @@ from itertools import accumulate, pairwise
 import pytest
 from pyspark.sql import functions as F
 
-from haulhouse.operators import constraints, dimensions, graph, inference, joins, latest, mapping, ordered, profile, rules
+from haulhouse.operators import (
+    constraints,
+    dimensions,
+    graph,
+    inference,
+    joins,
+    latest,
+    mapping,
+    ordered,
+    profile,
+    rules,
+)
 from haulhouse.operators.keys import fresh_key
 from haulhouse.operators.mapping import Entry
 from haulhouse.operators.rules import Action
 from haulhouse.sources.scratch import Scratch
-from tests.helpers import assert_rows, day, settings, table
+from tests.helpers import assert_rows, day, spark_settings, table
 
 # Keeps the slices of a small table apart, as they would be in a large one.
 MANY_SLICES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -138,7 +149,11 @@ class TestDimensions:
         states = [(1, day(1), None, 1), (1, day(2), None, 2), (1, day(4), "on", 3), (1, day(6), None, None)]
         assert_rows(
             dimensions.versions(table(spark, self.STATES, states), "id", ["status"]),
-            [(1, None, 2, day(1), day(4), False), (1, "on", 3, day(4), day(6), False), (1, None, None, day(6), None, True)],
+            [
+                (1, None, 2, day(1), day(4), False),
+                (1, "on", 3, day(4), day(6), False),
+                (1, None, None, day(6), None, True),
+            ],
         )
 
     def test_type_2_gives_the_same_versions_batch_by_batch_and_on_replay(self, spark):
@@ -171,7 +186,7 @@ class TestKeysAndOrder:
 
     def test_rows_are_numbered_consecutively_across_slices(self, spark, scratch):
         squares = spark.range(1000, numPartitions=5).selectExpr("(999 - id) * (999 - id) AS value")
-        with settings(spark, MANY_SLICES):
+        with spark_settings(spark, MANY_SLICES):
             numbered = ordered.number_rows(squares, ["value"], "number", scratch, after=10)
         assert_rows(numbered, [(root * root, root + 11) for root in range(1000)])
 
@@ -188,7 +203,7 @@ class TestKeysAndOrder:
             expected += [(*row, total, last) for row, total, last in zip(members, totals, [None, *amounts])]
 
         visits, amount = table(spark, "owner string, time int, amount int", rows), F.col("amount")
-        with settings(spark, MANY_SLICES):
+        with spark_settings(spark, MANY_SLICES):
             result = ordered.running_values(visits, "owner", ["time"], scratch, {"total": amount}, {"last": amount})
         assert_rows(result, expected)
 
@@ -213,8 +228,9 @@ class TestJoins:
 
     def test_disagreeing_pairs_are_counted_without_being_formed(self, spark):
         children = spark.range(100_000).selectExpr("7 AS id", "'cold' AS need")
-        parents = spark.range(90_000).selectExpr("7 AS id", "element_at(array('cold', 'warm', NULL), int(id % 3) + 1) AS need")
+        parents = spark.range(90_000).selectExpr("7 AS id", "array('cold', 'warm', NULL)[id % 3] AS need")
         assert_rows(constraints.disagreements(children, parents, "id", "need"), [(7, "cold", "warm", 3 * 10**9)])
+        assert_rows(constraints.count_disagreements(children, parents, "id", "need"), [(3 * 10**9,)])
 
 
 class TestGraphs:
@@ -226,7 +242,8 @@ class TestGraphs:
         assert_rows(roots, [*expected, (2, 1), (3, 1)])
 
     def test_fewest_hops_beat_a_shorter_detour(self, spark, scratch):
-        edges = [("a", "b", 1), ("b", "c", 1), ("a", "c", 9), ("c", "d", 1), ("b", "d", 20), ("d", "a", 1), ("x", "a", 1)]
+        edges = [("a", "b", 1), ("b", "c", 1), ("a", "c", 9), ("c", "d", 1), ("b", "d", 20)]
+        edges += [("d", "a", 1), ("unreachable", "a", 1)]
         routes = table(spark, "origin string, destination string, length int", edges)
         reached = graph.fewest_hops(routes, table(spark, "node string", [("a",)]), scratch)
         assert_rows(reached, [("a", 0, 0), ("b", 1, 1), ("c", 1, 9), ("d", 2, 10)])

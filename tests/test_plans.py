@@ -11,7 +11,7 @@ from haulhouse.queries import quality, reports, silver
 from haulhouse.queries.inputs import open_silver
 from haulhouse.reports.mart import Mart
 from haulhouse.reports.shipments import tender_fulfilment
-from tests.helpers import final_plan, settings
+from tests.helpers import final_plan, spark_settings
 
 # Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes count as skew.
 AS_IF_LARGE = {
@@ -36,19 +36,19 @@ def one_hot_tender(spark, data_dir):
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
     rows = spark.range(30_000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, id) AS key", "hash(id) AS payload")
     grouped = spark.range(30_000).groupBy(F.expr("id DIV 2 AS key")).count()
-    with settings(spark, AS_IF_LARGE):
+    with spark_settings(spark, AS_IF_LARGE):
         assert "skew=true" not in final_plan(rows.join(grouped, "key", "left"))
         assert "skew=true" in final_plan(lookup(rows, grouped, "key"))
 
 
 @pytest.mark.parametrize("job", [assess_shipments, lambda tables: tender_fulfilment(Mart(tables))])
 def test_a_standing_tender_is_split_over_tasks(spark, one_hot_tender, job):
-    with settings(spark, AS_IF_LARGE):
+    with spark_settings(spark, AS_IF_LARGE):
         assert re.search(r"Join\(skew=true\) \[tender_id", final_plan(job(one_hot_tender)))
 
 
 def test_each_feed_of_the_fact_is_shuffled_by_shipment_only_once(spark, data_dir):
-    with settings(spark, AS_IF_LARGE):
+    with spark_settings(spark, AS_IF_LARGE):
         plan = final_plan(assess_shipments(open_silver(spark, str(data_dir / "sf0.001")), with_dispatch=True))
     assert len(re.findall(r"Exchange hashpartitioning\(\w*shipment_id", plan)) == 4
     assert plan.count("FileScan") == 6

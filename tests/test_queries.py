@@ -151,20 +151,21 @@ def test_backfill_leads_to_the_history_of_all_rows(spark, archive):
         {(row.vehicle_id, row.effective_date): row for row in stated(archive, "dim_vehicle", where)}
         for where in (without_week, "true")
     )
-    expected = [
-        (*key, _action(before.get(key), after.get(key), "added removed changed kept"), row.vehicle_status, row.expiry_date)
-        for key, row in (before | after).items()
-    ]
+    expected = []
+    for key, row in (before | after).items():
+        action = _action(before.get(key), after.get(key), "added removed changed kept")
+        expected.append((*key, action, row.vehicle_status, row.expiry_date))
     result = gold.vehicle_history_backfill(spark, archive)
     assert_rows(result.drop("vehicle_key"), expected)
     assert_surrogate(result, "vehicle_key")
 
 
 def test_upsert_leads_to_the_fact_of_all_rows(spark, archive):
-    before, after = ({row.shipment_id: row for row in stated(archive, "fact_shipments", run)} for run in (EARLY, "true"))
+    runs = (EARLY, "true")
+    before, after = ({row.shipment_id: row for row in stated(archive, "fact_shipments", run)} for run in runs)
     version_before, version_after = (
         {row.vehicle_id: row.effective_date for row in stated(archive, "dim_vehicle", run) if row.is_current}
-        for run in (EARLY, "true")
+        for run in runs
     )
 
     def version(old, new) -> date | None:

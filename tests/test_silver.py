@@ -25,7 +25,8 @@ def test_a_refresh_logs_every_rule_and_table(spark, archive, tmp_path):
     refresh_silver(open_archive(spark, archive), str(tmp_path / "silver"), str(tmp_path / "logs"))
     assert_rows(SilverLog(spark, str(tmp_path / "logs")).violations(), stated(archive, "quality_rule_counts"))
     logged = json.loads((tmp_path / "logs/reconciliation.json").read_text())
-    assert [list(record) for record in logged] == [["table", "bronze_count", "silver_count", "status", "timestamp"]] * 12
+    assert [record["table"] for record in logged] == list(FEEDS)
+    assert list(logged[0]) == ["table", "bronze_count", "silver_count", "status", "timestamp"]
 
 
 def test_a_refresh_from_flat_csv_files_overwrites_tables_and_logs(spark, tmp_path):

@@ -46,7 +46,8 @@ def test_silver_increment_that_fails_after_its_writes_is_not_doubled(spark, tmp_
     assert_rows(job.read().select("tender_id"), [(1,)])
     assert_rows(job.quarantine.read().select("tender_id", "weight", "rule"), [(2, "0", "non_positive")])
     (logged,) = (tmp_path / "job/reconciliation").glob("0*.json")
-    assert json.loads(logged.read_text()) == {"increment": 1, "bronze_count": 2, "silver_count": 1, "status": "FAIL"}
+    counts = {"bronze_count": 2, "silver_count": 1, "quarantined": 1}
+    assert json.loads(logged.read_text()) == {"increment": 1, **counts, "status": "FAIL"}
 
 
 def test_a_late_driver_row_moves_the_start_but_not_the_key_or_the_values(spark, tmp_path):
