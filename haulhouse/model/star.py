@@ -249,6 +249,8 @@ FACT_SHIPMENTS = GoldTable(
         "shipment_type = 'Internal'": ("carrier_key", "rate_usd", "profit_margin_usd"),
         "shipment_type = 'Brokered'": ("driver_key", "vehicle_key", "fuel_cost_usd"),
     },
+    # Whether the shipment names a driver, truck or carrier that its dimension doesn't have yet.
+    bookkeeping=(Field("awaits_member", "boolean"),),
     sort_by=("delivery_date_key",),
 )
 

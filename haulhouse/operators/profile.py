@@ -1,6 +1,7 @@
 """Column profiles: exact ones in a single shuffle, and sketched ones without shuffling any values."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate, count
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,9 +19,11 @@ _TRACKED_VALUES = 4096
 
 
 def declared_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per column of the tables, as their schemas describe it."""
+    """One row per column of the tables, as their schemas describe it; ``column_id`` counts through all tables."""
+    ids = count()
     records = [
         {
+            "column_id": next(ids),
             "table_name": table,
             "column_name": field.name,
             "ordinal": ordinal,
@@ -30,7 +33,7 @@ def declared_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
         for table, rows in tables.items()
         for ordinal, field in enumerate(rows.schema, start=1)
     ]
-    schema = "table_name string, column_name string, ordinal int, data_type string, nullable string"
+    schema = "column_id int, table_name string, column_name string, ordinal int, data_type string, nullable string"
     return literal_table(next(iter(tables.values())).sparkSession, records, schema)
 
 
@@ -40,21 +43,20 @@ def profile_columns(tables: Mapping[str, DataFrame], samples: int = 3) -> DataFr
     Null counts as a distinct value. Each table is scanned once, and all cells are counted in one
     shuffle by value, which the counts and the samples share.
     """
-    column = ["table_name", "ordinal"]
-    cells = union_all(_cells(name, rows) for name, rows in tables.items())
-    frequencies = cells.groupBy(*column, "value").count()
-    counts = frequencies.groupBy(*column).agg(
+    first_ids = accumulate((len(rows.columns) for rows in tables.values()), initial=0)
+    frequencies = union_all(map(_cells, tables.values(), first_ids)).groupBy("column_id", "value").count()
+    counts = frequencies.groupBy("column_id").agg(
         F.expr("sum(if(value IS NULL, count, 0)) AS null_count"), F.expr("count(1) AS distinct_count")
     )
     # A filter on the rank makes each task keep only its own best values before the window's shuffle.
-    by_frequency = Window.partitionBy(*column).orderBy(F.isnull("value"), F.desc("count"), "value")
+    by_frequency = Window.partitionBy("column_id").orderBy(F.isnull("value"), F.desc("count"), "value")
     examples = (
         frequencies.withColumn("place", F.row_number().over(by_frequency))
         .where(F.col("place") <= samples)
-        .groupBy(*column)
+        .groupBy("column_id")
         .agg(F.expr("array_join(sort_array(collect_list(struct(place, value))).value, ', ') AS sample_values"))
     )
-    profile = declared_columns(tables).join(counts, column, "left").join(examples, column, "left")
+    profile = declared_columns(tables).join(counts, "column_id", "left").join(examples, "column_id", "left")
     return profile.selectExpr(
         "table_name",
         "column_name",
@@ -68,10 +70,10 @@ def profile_columns(tables: Mapping[str, DataFrame], samples: int = 3) -> DataFr
     )
 
 
-def _cells(table: str, rows: DataFrame) -> DataFrame:
-    values = ", ".join(f"CAST({quoted(name)} AS string)" for name in rows.columns)
+def _cells(rows: DataFrame, first_id: int) -> DataFrame:
+    values = ", ".join(f"string({quoted(name)})" for name in rows.columns)
     cells = rows.selectExpr(f"posexplode(array({values})) AS (position, value)")
-    return cells.select(F.lit(table).alias("table_name"), F.expr("position + 1 AS ordinal"), "value")
+    return cells.selectExpr(f"position + {first_id} AS column_id", "value")
 
 
 def table_shape(rows: DataFrame) -> DataFrame:

@@ -174,23 +174,25 @@ class StarLoad:
         return scratch.keep(assessed.drop("delivery_date", "expected_delivery_date"))
 
     def _touched_shipments(self) -> DataFrame:
-        """The shipments whose fact row may change: by their own rows, their tender or a late member."""
+        """The facts and earlier rejects that may change: by their own rows, their tender or a late member."""
         resent = [self.arrivals[name].select(FEEDS[name].key[0]).toDF("shipment_id") for name in _SHIPMENT_FEEDS]
-        amended = among(self.silver["shipment"], "tender_id", self.arrivals["tender"].select("tender_id").distinct())
-        waiting = self.star.read(FACT_SHIPMENTS.name).where(
-            "if(shipment_type = 'Internal', driver_key > 0 AND vehicle_key > 0, carrier_key > 0) IS NOT TRUE"
-        )
-        retried = [rows.select("shipment_id") for rows in (amended, waiting, self.star.read(REJECTED_SHIPMENTS))]
-        return union_all(resent + retried).dropna().distinct()
+        retried = [
+            among(self.silver["shipment"], "tender_id", self.arrivals["tender"].select("tender_id").distinct()),
+            self.star.tables[FACT_SHIPMENTS.name].read().where("awaits_member"),
+            self.star.read(REJECTED_SHIPMENTS).where("reason = 'no_client'"),
+        ]
+        return union_all(resent + [rows.select("shipment_id") for rows in retried]).dropna().distinct()
 
     def _load_fact(self, assessed: DataFrame) -> None:
-        """Store the shipments that pass in the fact, and the others, which include all earlier ones, as rejects."""
+        """Store the assessed shipments that pass in the fact, and the others among the rejects."""
         self._leave_removed_versions(FACT_SHIPMENTS)
-        stored = self.star.read(FACT_SHIPMENTS.name)
+        stored, rejects = self.star.tables[FACT_SHIPMENTS.name].read(), facts.rejected(assessed, self.silver)
         if self.is_increment:
             stored = among(stored, "shipment_id", assessed.select("shipment_id"))
+            earlier = self.star.read(REJECTED_SHIPMENTS).where("shipment_id IS NOT NULL")
+            rejects = rejects.unionByName(earlier.join(assessed, "shipment_id", "left_anti"))
         self._merge(FACT_SHIPMENTS, self._with_surrogate_keys(facts.accepted(assessed), stored), replacing=stored)
-        self.star.tables[REJECTED_SHIPMENTS].overwrite(facts.rejected(assessed, self.silver), self.number)
+        self.star.tables[REJECTED_SHIPMENTS].overwrite(rejects, self.number)
 
     def _with_surrogate_keys(self, shipments: DataFrame, stored: DataFrame) -> DataFrame:
         """Resolve natural keys. A stored fact keeps its vehicle version for as long as it keeps its truck."""
@@ -198,9 +200,11 @@ class StarLoad:
             shipments = lookup(shipments, self._current_keys(key), natural)
         versions = self.star.members(DIM_VEHICLE.name).selectExpr("vehicle_key AS kept_key", "vehicle_id AS kept_id")
         kept = lookup(stored.selectExpr("shipment_id", "vehicle_key AS kept_key"), versions, "kept_key", "inner")
+        unresolved = [f"{key} IS NULL AND {natural} IS NOT NULL" for key, natural in NATURAL_KEYS.items()]
         resolved = (
             shipments.join(kept, "shipment_id", "left")
             .withColumn("vehicle_key", F.expr("if(kept_id = vehicle_id, kept_key, vehicle_key)"))
+            .withColumn("awaits_member", F.expr(" OR ".join(unresolved)))
             .drop("kept_key", "kept_id", *NATURAL_KEYS.values())
         )
         return resolved.fillna(UNKNOWN_KEY, list(NATURAL_KEYS)) if self.unknown_members else resolved
