@@ -55,7 +55,7 @@ def read_integer(cell: Column, data_type: str = "int") -> Column:
     scale = _MAX_PRECISION - _INTEGER_DIGITS[data_type]
     in_any_notation = read_decimal(cell, _MAX_PRECISION, scale).try_cast(data_type)
     # Nearly all cells are bare digits, which read three times faster without the decimal.
-    return F.when(F.ltrim(cell, F.lit("0123456789")) == "", cell.try_cast(data_type)).otherwise(in_any_notation)
+    return F.when(F.btrim(cell, F.lit("0123456789")) == "", cell.try_cast(data_type)).otherwise(in_any_notation)
 
 
 def read_flag(cell: Column) -> Column:

@@ -23,7 +23,7 @@ from haulhouse.model.star import (
     UNKNOWN_VALUES,
     GoldTable,
 )
-from haulhouse.operators.dimensions import calendar, merged_versions, overwritten_members
+from haulhouse.operators.dimensions import SOURCE_DATE, calendar, merged_versions, overwritten_members
 from haulhouse.operators.joins import among, lookup, swap_key
 from haulhouse.operators.latest import earliest_rows
 from haulhouse.operators.merge import insert_unseen, merge
@@ -126,6 +126,9 @@ class StarLoad:
     def _overwrite_members(self, table: GoldTable, feed: str) -> None:
         (key,) = table.natural_key
         stored = self.star.members(table.name)
+        if not self.is_increment:
+            # All of Silver overrules the stored values, whose day may have been corrected since.
+            stored = stored.withColumn(SOURCE_DATE, F.lit(None).cast("date"))
         self._merge(table, overwritten_members(stored, self.arrivals[feed], key, table.attributes))
 
     def _load_vehicles(self, scratch: Scratch) -> None:

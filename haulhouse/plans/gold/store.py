@@ -57,7 +57,7 @@ class Star:
 
     def begin_load(self, silver_run: int | None = None) -> int:
         """Number a load. Beginning again for the same Silver run resumes that run's load."""
-        number = self._loads.count()
+        number = self._loads.last_number()
         if silver_run is None or not number or self._loads.read(number)["silver_run"] != silver_run:
             number += 1
             self._loads.append({"silver_run": silver_run}, number)

@@ -1,6 +1,7 @@
 """Small file operations on whatever file system the cluster uses. Table data never passes through here."""
 
 import json
+import re
 from contextlib import closing
 
 from py4j.java_gateway import JavaClass
@@ -28,12 +29,11 @@ class Location:
         """Create the folder and its parents if they are absent."""
         self._file_system.mkdirs(self._path)
 
-    def count_matches(self, pattern: str) -> int:
-        """How many entries of the folder have a name that matches the glob pattern."""
-        if not self.exists():
-            return 0
-        name_filter = self._java_class("org.apache.hadoop.fs.GlobFilter")(pattern)
-        return len(self._file_system.listStatus(self._path, name_filter))
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name in the folder that matches the glob pattern, if there is one."""
+        glob = self._java_class("org.apache.hadoop.fs.Path")(f"{escape_glob(self.path)}/{pattern}")
+        in_order = self._file_system.globStatus(glob)
+        return in_order[-1].getPath().getName() if in_order else None
 
     def move_to(self, path: str) -> None:
         """Rename, refusing to replace anything."""
@@ -63,6 +63,11 @@ class Location:
         return JavaClass(name, self.spark._jvm._gateway_client)
 
 
+def escape_glob(path: str) -> str:
+    """The path as a glob pattern that matches only itself."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def to_json(document: dict | list, indent: int | None = None) -> str:
     """Render a document that may hold dates and times."""
     return json.dumps(document, indent=indent, default=lambda moment: moment.isoformat())

@@ -21,7 +21,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.sources.files import Location
+from haulhouse.sources.files import Location, escape_glob
 from haulhouse.sources.tables import LOAD_DATE, empty_table, schema_of, union_all
 
 SOURCE_FILENAME = "source_filename"
@@ -180,13 +180,13 @@ def write_daily_csv(rows: DataFrame, folder: str) -> None:
     files. A feed without rows leaves a file with just its header, which shows that it was sent.
     """
     rows.hint("rebalance", LOAD_DATE).write.options(**_RFC_4180).partitionBy(LOAD_DATE).csv(folder)
-    if not Location(rows.sparkSession, folder).count_matches(f"{LOAD_DATE}=*"):
+    if not Location(rows.sparkSession, folder).last_match(f"{LOAD_DATE}=*"):
         rows.drop(LOAD_DATE).limit(0).write.mode("append").options(**_RFC_4180).csv(folder)
 
 
 def _list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return reader.load(_escape_glob(folder))
+    return reader.load(escape_glob(folder))
 
 
 def _discover(spark: SparkSession, folder: str, run_date: date) -> dict[str, list[LandedFile]]:
@@ -235,11 +235,7 @@ def _parse_header(line: str, path: str) -> Header:
 
 
 def _literal_paths(files: Iterable[LandedFile]) -> list[str]:
-    return [_escape_glob(file.path) for file in files]
-
-
-def _escape_glob(path: str) -> str:
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return [escape_glob(file.path) for file in files]
 
 
 def _without_scheme(path: str) -> str:

@@ -14,9 +14,10 @@ class Ledger:
         self.spark = spark
         self.folder = folder
 
-    def count(self) -> int:
-        """The number of records, which is also the number of the last one."""
-        return Location(self.spark, self.folder).count_matches("[0-9]*.json")
+    def last_number(self) -> int:
+        """The number of the latest record, 0 if there is none."""
+        name = Location(self.spark, self.folder).last_match("[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def path(self, number: int) -> str:
         """Where the record with this number, counted from 1, is kept."""
@@ -28,11 +29,11 @@ class Ledger:
 
     def last(self) -> dict:
         """The latest record, empty if there is none."""
-        number = self.count()
+        number = self.last_number()
         return self.read(number) if number else {}
 
     def append(self, record: dict, number: int | None = None) -> None:
         """Add a record. Given the ``number`` it should get, fail if another job has taken that since."""
         draft = Location(self.spark, f"{self.folder}/draft-{uuid4().hex}")
         draft.write_json(record)
-        draft.move_to(self.path(number or self.count() + 1))
+        draft.move_to(self.path(number or self.last_number() + 1))

@@ -78,12 +78,12 @@ class VersionedTable:
 
     def create(self) -> None:
         """Record the table, empty, unless it exists."""
-        if not self._ledger.count():
+        if not self._ledger.last_number():
             self._publish(Version().successor())
 
     def history(self) -> Iterator[Version]:
         """All states of the table, the latest first."""
-        for number in range(self._ledger.count(), 0, -1):
+        for number in range(self._ledger.last_number(), 0, -1):
             yield Version(**self._ledger.read(number)["version"])
 
     def version(self) -> Version:

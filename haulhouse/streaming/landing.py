@@ -49,7 +49,7 @@ class SilverStream(MergingJob):
         return self.silver.read()
 
     def process(self, raw: DataFrame, load: int) -> None:
-        if self.reconciliation.count() >= load:
+        if self.reconciliation.last_number() >= load:
             return
         (feed,) = self.feeds
         measured, received = counted(raw)

@@ -136,6 +136,12 @@ def test_unchanged_days_can_be_skipped(spark, folder):
     assert bronze.records("d").count() == 4
 
 
+def test_an_undated_file_that_stays_in_the_folder_is_landed_once(spark, folder):
+    land(spark, folder, {"d.csv": "a,b\n1,1\n"}, skip_unchanged=True)
+    bronze = land(spark, folder, {}, skip_unchanged=True, run_time=RUN_TIME.replace(day=10))
+    assert list(bronze.deliveries("d")) == [day(9)]
+
+
 def test_missing_deliveries_are_logged(spark, folder, tmp_path):
     files = ["a/load_date=2026-01-01/x.csv", "a/load_date=2026-01-02/x.tmp", "b/load_date=2026-01-02/x.csv"]
     calendar = deliveries.delivery_calendar(Landing(spark, deliver(folder, dict.fromkeys(files, ""))), ["a", "b"])

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from haulhouse.model.star import GOLD_TABLES
 from haulhouse.plans.gold.audit import audit_star
 from haulhouse.plans.gold.load import StarLoad
-from haulhouse.plans.gold.store import HELD_SERVICE_EVENTS, REJECTED_SHIPMENTS, Star
+from haulhouse.plans.gold.store import HELD_SERVICE_EVENTS, NATURAL_KEYS, REJECTED_SHIPMENTS, Star
 from haulhouse.plans.silver import cleaned
 from haulhouse.plans.warehouse import Warehouse
 from haulhouse.queries.inputs import open_silver
 from haulhouse.reports import dispatch, fleet, network, partners, shipments
 from haulhouse.reports.mart import GoldMart
+from haulhouse.sources.tables import on_days
 from haulhouse.sources.versioned import VersionedTable
-from tests.helpers import assert_rows, day, raw_feeds, stated
+from tests.archives import DAYS, awkward_rows, write_archive
+from tests.helpers import assert_matches, assert_rows, day, raw_feeds, stated
 
 
 def shipment(number: int, **cells) -> dict:
@@ -134,6 +136,28 @@ def test_daily_snapshots_without_history_still_build_vehicle_versions(spark, tmp
     assert_rows(versions, [("Active", day(1), day(3)), ("Parked", day(3), None)])
 
 
+def test_a_full_load_takes_back_an_overwrite_whose_row_was_withdrawn(spark, tmp_path):
+    star = Star(spark, str(tmp_path))
+    sent = [(day(number), {"client_id": 1, "company_name": name}) for number, name in ((1, "Ash"), (2, "Mistake"))]
+    for rows in (sent, sent[:1]):
+        StarLoad(star, cleaned(raw_feeds(spark, client=rows))).run(["dim_client"])
+    assert_rows(star.read("dim_client").select("company_name"), [("Ash",)])
+
+
+def test_days_loaded_in_any_order_give_the_same_star(spark, tmp_path):
+    archive = write_archive(tmp_path / "archive", awkward_rows(seed=6))
+    silver, star = open_silver(spark, archive), Star(spark, str(tmp_path / "gold"))
+    received = []
+    for days in (DAYS[2::3], DAYS[::3], DAYS[1::3]):
+        received += days
+        StarLoad(star, silver.where(on_days(received)), arrivals=silver.where(on_days(days))).run()
+
+    for name in ("dim_driver", "dim_client", "dim_carrier", "dim_vehicle", "dim_location"):
+        assert_matches(star.read(name), stated(archive, name))
+    assert_matches(star.shipments(*NATURAL_KEYS.values()), stated(archive, "fact_shipments"))
+    assert_rows(star.read(REJECTED_SHIPMENTS), stated(archive, "fact_rejects"))
+
+
 def test_a_warehouse_survives_a_failure_and_takes_late_members_and_corrections(spark, tmp_path, monkeypatch):
     feeds = small_company(
         shipment=[(day(5), shipment(2, tender_id=2)), (day(5), shipment(3)), (day(6), shipment(3, delivery_date=None))],

@@ -79,7 +79,15 @@ def test_a_ledger_refuses_a_second_writer(spark, tmp_path):
     ledger.append({"by": "first"}, 1)
     with pytest.raises(FileExistsError):
         ledger.append({"by": "second"}, 1)
-    assert (ledger.count(), ledger.last()) == (1, {"by": "first"})
+    assert (ledger.last_number(), ledger.last()) == (1, {"by": "first"})
+
+
+def test_a_ledger_continues_from_its_greatest_number(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "ledger [1]"))
+    for number in (9, 11, 10):
+        ledger.append({}, number)
+    ledger.append({"next": True})
+    assert (ledger.last_number(), ledger.last()) == (12, {"next": True})
 
 
 def test_scratch_space_is_shared_and_removes_only_itself(spark):
