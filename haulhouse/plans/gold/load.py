@@ -33,6 +33,7 @@ from haulhouse.plans.gold.store import (
     DIMENSION_OF,
     HELD_SERVICE_EVENTS,
     NATURAL_KEYS,
+    OPTIONAL_KEYS,
     REJECTED_SHIPMENTS,
     Star,
     key_pairs,
@@ -203,7 +204,7 @@ class StarLoad:
             shipments = lookup(shipments, self._current_keys(key), natural)
         versions = self.star.members(DIM_VEHICLE.name).selectExpr("vehicle_key AS kept_key", "vehicle_id AS kept_id")
         kept = lookup(stored.selectExpr("shipment_id", "vehicle_key AS kept_key"), versions, "kept_key", "inner")
-        unresolved = [f"{key} IS NULL AND {natural} IS NOT NULL" for key, natural in NATURAL_KEYS.items()]
+        unresolved = [f"{key} IS NULL AND {NATURAL_KEYS[key]} IS NOT NULL" for key in OPTIONAL_KEYS]
         resolved = (
             shipments.join(kept, "shipment_id", "left")
             .withColumn("vehicle_key", F.expr("if(kept_id = vehicle_id, kept_key, vehicle_key)"))

@@ -30,6 +30,7 @@ NATURAL_KEYS = {
     "vehicle_key": "vehicle_id",
 }
 DIMENSION_OF = {field.name: field.refers_to for field in FACT_SHIPMENTS.fields if field.refers_to}
+OPTIONAL_KEYS = [field.name for field in FACT_SHIPMENTS.fields if field.refers_to and not field.required]
 
 _SET_ASIDE = {
     REJECTED_SHIPMENTS: {"shipment_id": "bigint", "tender_id": "bigint", "reason": "string", "silver_rows": "bigint"},
@@ -124,18 +125,19 @@ class Star:
 
     def publish(self, database: str) -> None:
         """Compact the eight tables and point catalog tables at them, for readers that speak only SQL."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {self._location('catalog')}")
+        home = self._sql_path(f"{self.folder}/catalog")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {home}")
         run_concurrently(self.spark, [partial(self._publish, table, database) for table in GOLD_TABLES.values()])
 
     def _publish(self, table: GoldTable, database: str) -> None:
         name = f"{quoted(database)}.{table.name}"
-        location = self._location(self.tables[table.name].compact().removeprefix(f"{self.folder}/"))
+        location = self._sql_path(self.tables[table.name].compact())
         columns = schema_of({field.name: field.data_type for field in table.fields})
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
-    def _location(self, subfolder: str) -> str:
-        uri = Location(self.spark, f"{self.folder}/{subfolder}").qualified_path()
+    def _sql_path(self, path: str) -> str:
+        uri = Location(self.spark, path).qualified_path()
         return "'" + uri.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 

@@ -18,7 +18,7 @@ from haulhouse.plans.gold.audit import audit_star, key_stability
 from haulhouse.plans.gold.facts import assess_shipments, rejected
 from haulhouse.plans.gold.key_map import KeyMap
 from haulhouse.plans.gold.load import DIMENSIONS, FACT_DIMENSIONS, StarLoad
-from haulhouse.plans.gold.store import NATURAL_KEYS, Star
+from haulhouse.plans.gold.store import NATURAL_KEYS, OPTIONAL_KEYS, Star
 from haulhouse.plans.silver import write_silver
 from haulhouse.plans.warehouse import Warehouse, load_gold
 from haulhouse.queries.inputs import CUTOVER, open_silver, split_at
@@ -204,9 +204,8 @@ def fact_incremental_upsert(spark: SparkSession, data_dir: str, cutover: date =
 def fact_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star with N/A members, and return what each fact's optional keys lead to."""
     star = StarLoad(_new_star(spark), open_silver(spark, data_dir), unknown_members=True).run(_FACT_AND_DIMENSIONS)
-    optional = ("driver_key", "vehicle_key", "carrier_key")
-    ids = [NATURAL_KEYS[key] for key in optional]
-    na_keys = " + ".join(f"int({key} = {UNKNOWN_KEY})" for key in optional)
+    ids = [NATURAL_KEYS[key] for key in OPTIONAL_KEYS]
+    na_keys = " + ".join(f"int({key} = {UNKNOWN_KEY})" for key in OPTIONAL_KEYS)
     resolved = star.shipments(*ids, show_unknown=True)
     return resolved.selectExpr("shipment_id", "shipment_type", *ids, f"{na_keys} AS na_keys")
 

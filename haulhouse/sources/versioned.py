@@ -27,6 +27,8 @@ _VERSION = "_version"
 # Readers pay for every outstanding folder, so beyond these numbers a load folds them into one.
 MAX_CHANGE_FOLDERS = 8
 MAX_BASE_FOLDERS = 64
+# Changes are folded into the base, which rewrites the whole table, only once they are this share of it.
+REWRITE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -37,6 +39,8 @@ class Version:
     load: int = 0
     base: Sequence[str] = ()
     changes: Sequence[str] = ()
+    base_rows: int = 0
+    change_rows: int = 0
     last_key: int = 0
     inserted: int = 0
     updated: int = 0
@@ -49,7 +53,7 @@ class Version:
 
     def successor(self, **fields) -> "Version":
         """The next state, with the same folders and no changed rows unless ``fields`` say otherwise."""
-        return replace(Version(self.number + 1, self.load, self.base, self.changes, self.last_key), **fields)
+        return replace(self, **{"number": self.number + 1, "inserted": 0, "updated": 0, "deleted": 0, **fields})
 
 
 class VersionedTable:
@@ -100,12 +104,9 @@ class VersionedTable:
         base = self._scan(version.base, self.columns)
         if not version.changes:
             return base
-        changes, names = self._scan_changes(version.changes), [quoted(name) for name in self.columns]
-        untouched = base.join(changes, self.key, "left_anti")
-        if len(version.changes) > 1:
-            latest = F.expr(f"max_by(struct({', '.join(names)}, {CHANGE}), {_VERSION}) AS latest")
-            changes = changes.groupBy(*self.key).agg(latest).select("latest.*")
-        return changes.where(f"{CHANGE} != '{DELETE}'").selectExpr(*names).unionByName(untouched)
+        untouched = base.join(self._scan_changes(version.changes), self.key, "left_anti")
+        changed = self._latest_changes(version).where(f"{CHANGE} != '{DELETE}'").drop(CHANGE, _VERSION)
+        return changed.unionByName(untouched)
 
     def deleted_since(self, load: int) -> DataFrame | None:
         """The rows that loads after the given one have deleted, or None if there are none."""
@@ -129,13 +130,12 @@ class VersionedTable:
             deleted=seen[DELETE],
         )
         if after.updated or after.deleted or (after.inserted and before.changes):
-            after = replace(after, changes=[*before.changes, folder])
+            after = replace(after, changes=[*before.changes, folder], change_rows=before.change_rows + seen["rows"])
         elif after.inserted:
-            after = replace(after, base=[*before.base, folder])
+            after = replace(after, base=[*before.base, folder], base_rows=before.base_rows + seen["rows"])
         self._publish(after)
         log.info("%s: %d inserted, %d updated, %d deleted", self.path, after.inserted, after.updated, after.deleted)
-        if len(after.changes) > MAX_CHANGE_FOLDERS or len(after.base) > MAX_BASE_FOLDERS:
-            self.compact()
+        self._tidy(after)
         return after
 
     def insert(self, rows: DataFrame, load: int) -> Version:
@@ -148,18 +148,32 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame, load: int) -> Version:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        before = self.version()
         folder, seen = self._write(rows)
-        return self._publish(before.successor(load=load, base=[folder], changes=[], inserted=seen["rows"]))
+        contents = {"base": [folder], "base_rows": seen["rows"], "changes": [], "change_rows": 0}
+        return self._publish(self.version().successor(load=load, **contents))
 
     def compact(self) -> str:
         """Fold the table into one folder of plain Parquet, which any tool can read, and return its path."""
         version = self.version()
         if version.changes or len(version.base) != 1:
-            folder, _ = self._write(self.read(version))
-            version = self._publish(version.successor(base=[folder], changes=[]))
+            version = self.overwrite(self.read(version), version.load)
         return f"{self.path}/{version.base[0]}"
 
+    def _tidy(self, version: Version) -> None:
+        crowded = len(version.changes) > MAX_CHANGE_FOLDERS
+        if crowded and version.change_rows < REWRITE_SHARE * version.base_rows:
+            folder, seen = self._write(self._latest_changes(version))
+            self._publish(version.successor(changes=[folder], change_rows=seen["rows"]))
+        elif crowded or len(version.base) > MAX_BASE_FOLDERS:
+            self.compact()
+
+    def _latest_changes(self, version: Version) -> DataFrame:
+        changes = self._scan_changes(version.changes)
+        if len(version.changes) == 1:
+            return changes
+        latest = F.max_by(F.struct(*map(quoted, changes.columns)), _VERSION)
+        return changes.groupBy(*self.key).agg(latest.alias("latest")).select("latest.*")
+
     def _scan(self, folders: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, columns)

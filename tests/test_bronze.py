@@ -88,6 +88,16 @@ def test_each_file_is_read_by_its_own_header(spark, folder, monkeypatch, files_o
     )
 
 
+def test_headers_are_found_in_files_that_span_many_splits(spark, folder, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_FILES_OPENED", 0)
+    headers = {"1.csv": "a,b", "2.csv": "b,a", "3.csv": "a,b"}
+    deliver(folder, {f"d/{name}": header + "\n1,2" * 2000 for name, header in headers.items()})
+    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
+        layouts = Landing(spark, str(folder)).layouts("d")
+    found = [(Path(file.path).name, ",".join(header)) for header, files in layouts.items() for file in files]
+    assert_rows(found, headers.items())
+
+
 def test_a_large_file_without_quoted_line_breaks_is_split_over_tasks(spark, folder):
     deliver(folder, {"d.csv": "a,b\n" + "".join(f"{number},x\n" for number in range(2000))})
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):

@@ -63,6 +63,16 @@ def test_many_small_loads_are_folded_into_plain_parquet(spark, people, monkeypat
     assert_rows(spark.read.parquet(people.compact()), people.read().collect())
 
 
+def test_few_changes_to_a_large_table_are_folded_without_rewriting_it(people, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_CHANGE_FOLDERS", 1)
+    crowd = [(number, "same") for number in range(10, 60)]
+    base = restate(people, [(1, "a"), (2, "leaves"), *crowd]).base
+    for name in "bcd":
+        restate(people, [(1, name), *crowd])
+        assert_rows(people.read().drop("key"), [(1, name), *crowd])
+    assert (people.version().base, len(people.version().changes), people.version().change_rows) == (base, 1, 2)
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, people):
     restate(people, [(1, "a")])
     poisoned = spark.range(100, numPartitions=4).select(
