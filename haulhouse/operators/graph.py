@@ -1,11 +1,16 @@
 """Graph searches as repeated joins. Each step is written to shared storage, and none has a step limit."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.operators.joins import lookup
 from haulhouse.sources.scratch import Scratch
-from haulhouse.sources.tables import counted, write_table
+from haulhouse.sources.tables import counted
+
+# A search gathers its levels in one table this often, so that its plans don't grow with its depth.
+_LEVELS_PER_TABLE = 8
 
 
 def link_by_token(tokens: DataFrame) -> DataFrame:
@@ -61,17 +66,20 @@ def fewest_hops(edges: DataFrame, start: DataFrame, scratch: Scratch) -> DataFra
     length_type = edges.schema["length"].dataType
     level = start.select("node", F.lit(0).alias("hops"), F.lit(0).cast(length_type).alias("length"))
     outgoing = edges.selectExpr("origin AS node", "destination", "length AS step")
-    levels = []
-    while True:
-        levels.append(scratch.new_path())
+    reached = level.limit(0)
+    for hops in count(1):
         level, size = counted(level)
-        frontier = write_table(level, levels[-1])
-        reached = edges.sparkSession.read.schema(frontier.schema).parquet(*levels)
+        frontier = scratch.keep(level)
         if not size.get["rows"]:
-            return reached
+            break
+        reached = reached.union(frontier)
+        if hops % _LEVELS_PER_TABLE == 0:
+            reached = scratch.keep(reached)
+        shortest = F.expr("min(length + step)").cast(length_type)
         level = (
             outgoing.join(frontier, "node")
             .groupBy(F.col("destination").alias("node"))
-            .agg(F.lit(len(levels)).alias("hops"), F.expr("min(length + step)").cast(length_type).alias("length"))
+            .agg(F.lit(hops).alias("hops"), shortest.alias("length"))
             .join(reached, "node", "left_anti")
         )
+    return reached

@@ -7,7 +7,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from haulhouse.sources.files import Location
-from haulhouse.sources.tables import write_table
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -36,13 +35,12 @@ class Scratch(Location):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, new_folder(spark, "scratch"))
 
-    def new_path(self) -> str:
-        """An unused path inside the folder."""
-        return f"{self.path}/{uuid4().hex}"
-
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and return them as a table, with their lineage cut and their size known."""
-        return write_table(rows, self.new_path())
+        path = f"{self.path}/{uuid4().hex}"
+        # Dictionaries cost a third of the write time, which files that are read once or twice don't earn back.
+        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:
         return self

@@ -248,6 +248,11 @@ class TestGraphs:
         reached = graph.fewest_hops(routes, table(spark, "node string", [("a",)]), scratch)
         assert_rows(reached, [("a", 0, 0), ("b", 1, 1), ("c", 1, 9), ("d", 2, 10)])
 
+    def test_a_search_follows_a_chain_to_its_end(self, spark, scratch):
+        chain = spark.range(10).selectExpr("id AS origin", "id + 1 AS destination", "2 AS length")
+        reached = graph.fewest_hops(chain, spark.range(1).toDF("node"), scratch)
+        assert_rows(reached, [(node, node, 2 * node) for node in range(11)])
+
 
 class TestProfiles:
     def test_null_is_a_distinct_value_but_no_sample(self, spark):
