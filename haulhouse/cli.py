@@ -91,11 +91,11 @@ _FOLDERS = {
     "gold": "Gold folder",
     "logs": "folder for the JSON logs",
     "warehouse": "folder that holds all three layers",
-    "inbox": "folder with a subfolder of arriving Parquet files per feed",
+    "inbox": "folder with a subfolder of arriving files per feed",
     "output": "where to write the result",
 }
 _SWITCHES = {
-    "csv": "Bronze is a folder of CSV files",
+    "csv": "the input is CSV files and not Parquet",
     "empty-as-null": "read a quoted empty CSV cell as null",
     "single-line": "no CSV cell holds a line break, so large files can be split",
     "partial": "don't insist on a file for each of the twelve feeds",
@@ -130,11 +130,11 @@ def _refresh_silver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _write_dictionary(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Profile Silver into a data dictionary and its index, as Parquet and as CSV for spreadsheets."""
+    """Write a data dictionary of Silver and its index to a new folder, as Parquet and as CSV."""
     columns = dictionary.write_dictionary(spark, args.silver, args.output).orderBy("table_name", "ordinal")
     tables = dictionary.write_index(spark, args.silver, args.output).orderBy("ordinal")
-    write_csv(columns.coalesce(1), f"{args.output}/data_dictionary_csv", overwrite=True)
-    write_csv(tables.coalesce(1), f"{args.output}/dictionary_index_csv", overwrite=True)
+    write_csv(columns.coalesce(1), f"{args.output}/data_dictionary_csv")
+    write_csv(tables.coalesce(1), f"{args.output}/dictionary_index_csv")
 
 
 def _load_gold(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -177,7 +177,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job, or restart it from its checkpoint."""
-    writer = STREAMS[args.name](spark, args.output).writer(args.inbox, args.max_files)
+    dialect = _dialect(args) if args.csv else None
+    writer = STREAMS[args.name](spark, args.output).writer(args.inbox, args.max_files, dialect)
     (writer if args.keep_running else writer.trigger(availableNow=True)).start().awaitTermination()
 
 
@@ -220,7 +221,7 @@ def build_parser() -> argparse.ArgumentParser:
     report = command("report", _report, "silver", "output")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--gold", metavar="PATH", help="read the loaded star instead of deriving it from Silver")
-    stream = command("stream", _stream, "inbox", "output", "keep-running")
+    stream = command("stream", _stream, "inbox", "output", "keep-running", "csv", *_CSV_SWITCHES)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--max-files", type=int, help="the most files in one increment")
     return parser

@@ -1,9 +1,10 @@
 """What the supervised models share: the held-out split, robust inputs and the scored result."""
 
-import math
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 from operator import add
 
 from pyspark.ml.functions import array_to_vector
@@ -13,8 +14,8 @@ from pyspark.sql import functions as F
 # Every fifth shipment id is held out, so a shipment stays on its side as the data grows.
 TEST_EVERY = 5
 
-# A positive amount is plausible within this many octaves above the training rows' ninth decile.
-_OCTAVES_ABOVE = 2
+# A positive amount is plausible up to this many times its ninth decile.
+_HEADROOM = 4
 _STEPS_PER_OCTAVE = 8
 
 
@@ -51,22 +52,16 @@ def measure_scales(rows: DataFrame, amounts: Sequence[Column]) -> list[Scale]:
     quantile sketch, doesn't depend on row order.
     """
     steps = [F.floor(F.log2(amount.cast("double")) * _STEPS_PER_OCTAVE) for amount in amounts]
-    bars = rows.select(F.posexplode(F.array(*steps))).dropna().groupBy("pos", "col").count().collect()
-
-    def quantile(histogram: list[tuple[int, int]], fraction: float) -> float:
-        remaining = fraction * sum(count for _, count in histogram)
-        for step, count in histogram:
-            remaining -= count
-            if remaining <= 0:
-                break
-        return math.pow(2, (step + 1) / _STEPS_PER_OCTAVE)
-
-    scales = []
-    for position in range(len(amounts)):
-        histogram = sorted((step, count) for amount, step, count in bars if amount == position)
-        ceiling = 2**_OCTAVES_ABOVE
-        scales.append(Scale(quantile(histogram, 0.5), ceiling * quantile(histogram, 0.9)) if histogram else Scale())
-    return scales
+    found = rows.select(F.posexplode(F.array(*steps))).dropna().groupBy("pos", "col").count().collect()
+    histograms = [sorted((step, count) for at, step, count in found if at == index) for index in range(len(amounts))]
+    return [Scale(_quantile(bars, 0.5), _HEADROOM * _quantile(bars, 0.9)) if bars else Scale() for bars in histograms]
+
+
+def _quantile(histogram: Sequence[tuple[int, int]], fraction: float) -> float:
+    """The upper end of the bar that holds the quantile."""
+    steps, counts = zip(*histogram)
+    so_far = list(accumulate(counts))
+    return 2 ** ((steps[bisect_left(so_far, fraction * so_far[-1])] + 1) / _STEPS_PER_OCTAVE)
 
 
 def indicators(column: str, words: Sequence[str]) -> list[Column]:

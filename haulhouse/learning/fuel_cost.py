@@ -31,23 +31,29 @@ def fit_fuel_costs(hauls: DataFrame) -> Scored:
     """Learn from the train rows of a stored table, and give all its rows an ``estimated_cost_usd``.
 
     The cost is a fixed amount plus a price per mile that depends on engine, weight and cooling.
-    The baseline charges every mile the same.
+    The baseline charges every mile the same, and is used instead if it fits the train rows better.
     """
     cost = F.col("fuel_cost_usd").cast("double")
     hauls = hauls.withColumn("split", split(cost))
     train = hauls.where("split = 'train'")
     size, baseline = _flat_rate(train)
-    estimate = _regression(train, cost) if size >= MIN_TRAINING_ROWS else None
-    estimate = F.round(F.greatest(baseline if estimate is None else estimate, F.lit(0.0)), 2)
-
-    errors = hauls.where("split = 'test'").agg(
-        F.count("*").alias("test_rows"),
-        F.avg(F.abs(cost - estimate)).alias("model_mean_absolute_error"),
-        F.avg(F.abs(cost - baseline)).alias("baseline_mean_absolute_error"),
-    )
-    metrics = errors.first().asDict()
+    regression = _regression(train, cost) if size >= MIN_TRAINING_ROWS else None
+    estimates = {"baseline": baseline}
+    if regression is not None:
+        estimates["regression"] = F.round(F.greatest(regression, F.lit(0.0)), 2)
+
+    mean_errors = [F.avg(F.abs(cost - estimate)).alias(name) for name, estimate in estimates.items()]
+    errors = {row["split"]: row.asDict() for row in hauls.groupBy("split").agg(*mean_errors).collect()}
+    on_train, on_test = errors.get("train", {}), errors.get("test", {})
+    chosen = min(estimates, key=lambda name: on_train.get(name, 0))
+    metrics = {
+        "model": chosen,
+        "model_mean_absolute_error": on_test.get(chosen),
+        "baseline_mean_absolute_error": on_test.get("baseline"),
+    }
     log.info("fuel cost model: %s", metrics)
-    return Scored(hauls.select("shipment_id", "split", "fuel_cost_usd", estimate.alias("estimated_cost_usd")), metrics)
+    estimate = estimates[chosen].alias("estimated_cost_usd")
+    return Scored(hauls.select("shipment_id", "split", "fuel_cost_usd", estimate), metrics)
 
 
 def _flat_rate(train: DataFrame) -> tuple[int, Column]:

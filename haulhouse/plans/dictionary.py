@@ -35,14 +35,14 @@ def write_dictionary(spark: SparkSession, silver_dir: str, output_dir: str) -> D
     descriptions = literal_table(spark, notes, "table_name string, column_name string, description string")
     profile = profile_columns(_as_stored(spark, silver_dir))
     described = profile.join(descriptions, ["table_name", "column_name"], "left").fillna({"description": ""})
-    return write_table(described, f"{output_dir}/data_dictionary", overwrite=True)
+    return write_table(described, f"{output_dir}/data_dictionary")
 
 
 def write_index(spark: SparkSession, silver_dir: str, output_dir: str) -> DataFrame:
     """Store ``dictionary_index``: each Silver table's size and shape."""
     tables = enumerate(_as_stored(spark, silver_dir).items(), start=1)
     shapes = [labelled(table_shape(rows), ordinal=ordinal, table_name=name) for ordinal, (name, rows) in tables]
-    return write_table(union_all(shapes), f"{output_dir}/dictionary_index", overwrite=True)
+    return write_table(union_all(shapes), f"{output_dir}/dictionary_index")
 
 
 def _as_stored(spark: SparkSession, silver_dir: str) -> dict[str, DataFrame]:

@@ -24,7 +24,6 @@ from haulhouse.operators.mapping import (
 )
 from haulhouse.operators.merge import insert_unseen
 from haulhouse.session import configure
-from haulhouse.sources.tables import write_table
 from haulhouse.sources.versioned import VersionedTable
 
 # Order sources write a completed order as C or as F.
@@ -66,11 +65,14 @@ def load_orders(orders: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     columns = {"customer_key": "bigint", "customer_id": "bigint"}
     dimension = VersionedTable(spark, f"{folder}/dim_customer", columns, ["customer_key"], "customer_key")
     seen = apply_mapping(orders, CUSTOMER, grain=["customer_id"]).dropna()
-    insert_unseen(dimension, seen, ["customer_id"], load=dimension.version().load + 1)
+    load = dimension.version().load + 1
+    insert_unseen(dimension, seen, ["customer_id"], load)
 
     customers = dimension.read()
     facts = swap_key(apply_mapping(orders, ORDER), customers, "customer_id", "customer_key")
-    return write_table(facts, f"{folder}/fact_orders"), customers
+    fact = VersionedTable(spark, f"{folder}/fact_orders", dict(facts.dtypes), ["order_key"])
+    fact.overwrite(facts, load)
+    return fact.read(), customers
 
 
 def tender_summary(raw_tenders: DataFrame) -> DataFrame:

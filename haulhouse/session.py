@@ -23,6 +23,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
+# These take effect only when an application starts.
+STARTUP_SETTINGS = {
+    # Above 2000 partitions Spark reports only average block sizes, which would hide a hot key from it.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
+}
+
 MAX_CONCURRENT_JOBS = 16
 
 T = TypeVar("T")
@@ -38,8 +44,9 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def open_session(app_name: str = "haulhouse") -> SparkSession:
-    """Return a configured session; master and resources come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+    """The running session or a new one, configured; master and resources come from ``spark-submit``."""
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+    return configure(SparkSession.getActiveSession() or builder.getOrCreate())
 
 
 def run_concurrently(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:

@@ -168,9 +168,9 @@ class Landing:
         return reader.csv(_literal_paths(files)).selectExpr("*", *added)
 
 
-def write_csv(rows: DataFrame, folder: str, overwrite: bool = False) -> None:
-    """Write rows as headered CSV that reads back unchanged. The folder must be new unless ``overwrite`` is set."""
-    rows.write.mode("overwrite" if overwrite else "errorifexists").options(**_RFC_4180).csv(folder)
+def write_csv(rows: DataFrame, folder: str) -> None:
+    """Write rows to a new folder as headered CSV that reads back unchanged."""
+    rows.write.options(**_RFC_4180).csv(folder)
 
 
 def write_daily_csv(rows: DataFrame, folder: str) -> None:

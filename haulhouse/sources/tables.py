@@ -62,9 +62,9 @@ def read_dated(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Da
     return spark.read.schema(schema_of({**columns, LOAD_DATE: "date"})).parquet(path)
 
 
-def write_table(rows: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
-    """Write a Parquet table and return its stored rows. The path must be new unless ``overwrite`` is set."""
-    rows.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write a Parquet table to a new folder and return its stored rows."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -90,7 +90,7 @@ def replace_days(rows: DataFrame, path: str, days: Collection[date]) -> None:
     writer.partitionBy(LOAD_DATE).parquet(path)
     if stored:
         for day in set(stored) - set(written.get["days"]):
-            write_table(rows.drop(LOAD_DATE).limit(0), _day_folder(path, day), overwrite=True)
+            rows.drop(LOAD_DATE).limit(0).write.mode("overwrite").parquet(_day_folder(path, day))
 
 
 def _day_folder(path: str, day: date) -> str:

@@ -4,20 +4,34 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from haulhouse.model.feeds import Feed
 from haulhouse.session import configure
 from haulhouse.sources.files import Location
+from haulhouse.sources.landing import Dialect
 from haulhouse.sources.tables import LOAD_DATE, counted, empty_table, schema_of
 
 
-def read_inbox(spark: SparkSession, feed: Feed, folder: str, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files that arrive under a folder, with a feed's columns and ``load_date``."""
-    reader = spark.readStream.schema(schema_of({**feed.raw_columns, LOAD_DATE: "date"}))
+def read_inbox(
+    spark: SparkSession, feed: Feed, folder: str, max_files: int | None = None, csv: Dialect | None = None
+) -> DataFrame:
+    """A stream of the files that arrive under a folder, as rows with a feed's columns and ``load_date``.
+
+    Parquet files hold all of those. CSV files take their day from a ``load_date=`` folder, or else
+    from the clock; one whose header differs from the feed's layout stops the stream.
+    """
     # By default Spark ignores a file that is a week older than the newest one.
-    reader = reader.options(recursiveFileLookup=True, maxFileAge="36500d")
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(folder)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    if csv is None:
+        return reader.schema(schema_of({**feed.raw_columns, LOAD_DATE: "date"})).parquet(folder)
+    reader = reader.options(**csv.reader_options(), pathGlobFilter="*.csv", enforceSchema=False)
+    folder_day = F.regexp_extract("_metadata.file_path", f"/{LOAD_DATE}=([^/]+)/[^/]+$", 1).try_cast("date")
+    rows = reader.schema(schema_of(feed.raw_columns)).csv(folder)
+    return rows.withColumn(LOAD_DATE, F.coalesce(folder_day, F.current_date()))
 
 
 class StreamJob(ABC):
@@ -33,9 +47,9 @@ class StreamJob(ABC):
         self.spark = configure(spark)
         self.folder = folder
 
-    def writer(self, inbox_dir: str, max_files: int | None = None) -> DataStreamWriter:
+    def writer(self, inbox_dir: str, max_files: int | None = None, csv: Dialect | None = None) -> DataStreamWriter:
         """The job on ``<inbox_dir>/<feed>``, ready to be given a trigger and started, or restarted."""
-        streams = [read_inbox(self.spark, feed, f"{inbox_dir}/{feed.name}", max_files) for feed in self.feeds]
+        streams = [read_inbox(self.spark, feed, f"{inbox_dir}/{feed.name}", max_files, csv) for feed in self.feeds]
         return self._sink(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
 
     @abstractmethod

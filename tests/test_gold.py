@@ -7,6 +7,7 @@ from haulhouse.model.star import GOLD_TABLES
 from haulhouse.plans.gold.audit import audit_star
 from haulhouse.plans.gold.load import StarLoad
 from haulhouse.plans.gold.store import HELD_SERVICE_EVENTS, NATURAL_KEYS, REJECTED_SHIPMENTS, Star
+from haulhouse.plans.orders import load_orders
 from haulhouse.plans.silver import cleaned
 from haulhouse.plans.warehouse import Warehouse
 from haulhouse.queries.inputs import open_silver
@@ -15,7 +16,7 @@ from haulhouse.reports.mart import GoldMart
 from haulhouse.sources.tables import on_days
 from haulhouse.sources.versioned import VersionedTable
 from tests.archives import DAYS, awkward_rows, write_archive
-from tests.helpers import assert_matches, assert_rows, day, raw_feeds, stated
+from tests.helpers import assert_matches, assert_rows, day, raw_feeds, stated, table
 
 
 def shipment(number: int, **cells) -> dict:
@@ -89,8 +90,8 @@ def test_reports_are_the_same_on_the_stored_star(spark, archive, star, report, s
 def test_published_tables_can_be_queried_in_sql(spark, star):
     for _ in range(2):
         star.publish("freight")
-    for name, table in GOLD_TABLES.items():
-        assert spark.table(f"freight.{name}").columns == table.columns
+    for name, declared in GOLD_TABLES.items():
+        assert spark.table(f"freight.{name}").columns == declared.columns
     assert_rows(spark.table("freight.dim_driver"), star.read("dim_driver").collect())
 
 
@@ -144,6 +145,17 @@ def test_a_full_load_takes_back_an_overwrite_whose_row_was_withdrawn(spark, tmp_
     assert_rows(star.read("dim_client").select("company_name"), [("Ash",)])
 
 
+def test_reloading_orders_replaces_the_fact_and_keeps_customer_keys(spark, tmp_path):
+    def load(*customers: int):
+        schema = "o_orderkey bigint, o_custkey bigint, o_orderdate date, o_totalprice double, o_orderstatus string"
+        return load_orders(table(spark, schema, [(key, key, day(1), None, "C") for key in customers]), str(tmp_path))
+
+    _, first_customers = load(1, 2)
+    facts, customers = load(2, 3)
+    assert_rows(facts.select("order_key", "order_status"), [(2, "Completed"), (3, "Completed")])
+    assert_rows(customers.where("customer_id < 3"), first_customers.collect())
+
+
 def test_days_loaded_in_any_order_give_the_same_star(spark, tmp_path):
     archive = write_archive(tmp_path / "archive", awkward_rows(seed=6))
     silver, star = open_silver(spark, archive), Star(spark, str(tmp_path / "gold"))

@@ -72,6 +72,12 @@ def test_fuel_estimates_ignore_outliers_and_test_costs(hauls):
     assert_rows(fit_fuel_costs(tampered).rows.select("shipment_id", "estimated_cost_usd"), estimates)
 
 
+def test_a_flat_rate_is_used_where_it_is_the_truth(hauls):
+    exact = hauls.withColumn("fuel_cost_usd", F.expr("CAST(distance_miles / 2 AS decimal(10,2))"))
+    metrics = fit_fuel_costs(exact).test_metrics
+    assert (metrics["model"], metrics["model_mean_absolute_error"]) == ("baseline", 0)
+
+
 @pytest.mark.parametrize(
     "change", ["NULL AS fuel_cost_usd", "0 AS fuel_cost_usd", "5 AS fuel_cost_usd", "NULL AS distance_miles"]
 )

@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from haulhouse.model.feeds import SHIPMENT, TENDER
+from haulhouse.model.feeds import INTERNAL_SHIPMENT, SHIPMENT, TENDER
 from haulhouse.plans.archive import open_archive
+from haulhouse.sources.landing import Dialect
 from haulhouse.sources.versioned import VersionedTable
 from haulhouse.streaming.dimensions import DriverDimensionStream
 from haulhouse.streaming.landing import BronzeStream, SilverStream
@@ -16,8 +17,8 @@ from haulhouse.streaming.shipments import DailyDeliveriesStream, DispatchMatchSt
 from tests.helpers import assert_rows, day, raw_feeds, stated
 
 
-def drain(job, inbox) -> None:
-    job.writer(str(inbox), max_files=1).trigger(availableNow=True).start().awaitTermination()
+def drain(job, inbox, csv: Dialect | None = None) -> None:
+    job.writer(str(inbox), max_files=1, csv=csv).trigger(availableNow=True).start().awaitTermination()
 
 
 def fail(*_):
@@ -34,6 +35,20 @@ def test_bronze_gets_each_file_once_with_audit_columns(spark, tmp_path):
     assert_rows(audited.select("distance", "load_date"), [(" x ", day(9)), (" x ", day(2))])
 
 
+def test_a_csv_inbox_is_dated_by_its_folders_and_never_mixes_up_columns(spark, tmp_path):
+    folder = tmp_path / "inbox/internal_shipment/load_date=2026-01-04"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text('Internal_Shipment_ID,Fuel_Costs\n1,"1,250"\n')
+    (folder / "notes.txt").write_text("not a feed")
+    job = BronzeStream(spark, str(tmp_path / "job"), INTERNAL_SHIPMENT)
+    drain(job, tmp_path / "inbox", Dialect())
+
+    (folder / "b.csv").write_text("fuel_costs,internal_shipment_id\n7,2\n")
+    with pytest.raises(StreamingQueryException, match="b.csv"):
+        drain(job, tmp_path / "inbox", Dialect())
+    assert_rows(job.read().drop("ingestion_timestamp"), [(1, "1,250", "a.csv", day(4))])
+
+
 def test_silver_increment_that_fails_after_its_writes_is_not_doubled(spark, tmp_path, monkeypatch):
     raw = raw_feeds(spark, tender=[(day(1), {"tender_id": 1}), (day(1), {"tender_id": 2, "weight": "0"})])
     raw["tender"].write.parquet(str(tmp_path / "inbox/tender"))
