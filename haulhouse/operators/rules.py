@@ -1,4 +1,4 @@
-"""Quality rules that judge one row at a time.
+"""Quality rules that test one row at a time.
 
 A list of rules is enforced, counted and explained by expressions over the same scan, so none of
 this shuffles. Rules see cells as received: a null or unreadable cell breaks no range rule.

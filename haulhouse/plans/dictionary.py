@@ -17,7 +17,7 @@ from haulhouse.operators.summaries import labelled
 from haulhouse.session import configure, run_concurrently
 from haulhouse.sources.tables import LOAD_DATE, Layer, literal_table, schema_of, union_all, write_table
 
-# The references and addresses in which a few values are known to hold many rows.
+# The foreign keys and addresses in which a few values are known to hold many rows.
 _SKEWED_COLUMNS = {
     "shipment": ("tender_id", "pickup_point", "delivery_point"),
     "tender": ("client_id",),

@@ -1,6 +1,8 @@
 """Which shipments enter the fact and with what values, in natural keys."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions.times import date_key
@@ -10,10 +12,9 @@ from haulhouse.operators.latest import current_rows
 from haulhouse.plans.silver import current
 from haulhouse.sources.tables import LOAD_DATE, Layer
 
-# Why a shipment cannot enter the fact. The first reason that applies is reported.
-_REJECTIONS = {
-    "no_tender": "has_tender IS NULL",
-    "no_client": "has_client IS NULL",
+# Why a shipment cannot enter the fact. The first reason that applies is reported, those of its tender first.
+_TENDER_FAULTS = {"no_tender": "has_tender IS NULL", "no_client": "has_client IS NULL"}
+_OWN_FAULTS = {
     "no_date": f"delivery_date IS NULL OR date(delivery_date) NOT BETWEEN DATE'{FIRST_DAY}' AND DATE'{LAST_DAY}'",
     "no_location": "pickup_address IS NULL OR delivery_address IS NULL",
     "no_subtype": "shipment_type = ''",
@@ -43,17 +44,26 @@ def assess_shipments(silver: Layer, with_dispatch: bool = False) -> DataFrame:
         own_fleet = F.col("shipment_type") == "Internal"
         crew = {"driver_id": F.when(own_fleet, F.col("driver_id")), "vehicle_id": F.when(own_fleet, F.col("truck_id"))}
         shipments = shipments.join(crews, "shipment_id", "left").withColumns(crew).drop("truck_id")
+    # Tested before the next shuffle, so that addresses which nobody asks for don't travel through it.
+    shipments = shipments.withColumn("reason", _first_fault(_OWN_FAULTS))
 
     clients = silver["client"].select("client_id").distinct().withColumn("has_client", F.lit(True))
     tenders = current(silver, "tender", "expected_delivery_date", "weight_lbs", "client_id")
     tenders = lookup(tenders, clients, "client_id").withColumn("has_tender", F.lit(True))
 
-    reason = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in _REJECTIONS.items())
-    derived = {"reason": F.expr(f"CASE {reason} END"), "delivery_date_key": date_key(F.to_date("delivery_date"))}
+    derived = {
+        "reason": F.coalesce(_first_fault(_TENDER_FAULTS), "reason"),
+        "delivery_date_key": date_key(F.to_date("delivery_date")),
+    }
     unused = ("has_tender", "has_client", "assigned_driver_id", "brokered_status", LOAD_DATE)
     return lookup(shipments, tenders, "tender_id").withColumns(derived).drop(*unused)
 
 
+def _first_fault(faults: Mapping[str, str]) -> Column:
+    cases = " ".join(f"WHEN {condition} THEN '{name}'" for name, condition in faults.items())
+    return F.expr(f"CASE {cases} END")
+
+
 def accepted(assessed: DataFrame) -> DataFrame:
     """The assessed shipments that enter the fact."""
     return assessed.where("reason IS NULL").drop("reason", "silver_rows")

@@ -1,5 +1,6 @@
 """Session settings that the jobs rely on, and a way to run independent Spark jobs side by side."""
 
+import warnings
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -23,11 +24,12 @@ DEFAULT_SETTINGS = {
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
+# Above this many partitions Spark reports only average block sizes, which hides a hot key from it.
+_MAX_EXACT_PARTITIONS = 2000
+_REPORT_LARGE_BLOCKS = "spark.shuffle.accurateBlockSkewedFactor"
+
 # These take effect only when an application starts.
-STARTUP_SETTINGS = {
-    # Above 2000 partitions Spark reports only average block sizes, which would hide a hot key from it.
-    "spark.shuffle.accurateBlockSkewedFactor": "2",
-}
+STARTUP_SETTINGS = {_REPORT_LARGE_BLOCKS: "2"}
 
 MAX_CONCURRENT_JOBS = 16
 
@@ -40,9 +42,17 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    if _hides_hot_keys(spark):
+        warnings.warn(f"start Spark with {_REPORT_LARGE_BLOCKS}=2, or joins will not split hot keys", stacklevel=1)
     return spark
 
 
+def _hides_hot_keys(spark: SparkSession) -> bool:
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    return partitions > _MAX_EXACT_PARTITIONS and float(spark.conf.get(_REPORT_LARGE_BLOCKS, None) or 0) <= 0
+
+
 def open_session(app_name: str = "haulhouse") -> SparkSession:
     """The running session or a new one, configured; master and resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)

@@ -11,6 +11,7 @@ from haulhouse.queries import quality, reports, silver
 from haulhouse.queries.inputs import open_silver
 from haulhouse.reports.mart import Mart
 from haulhouse.reports.shipments import tender_fulfilment
+from haulhouse.session import configure
 from tests.helpers import final_plan, spark_settings
 
 # Makes small tables behave like large ones: nothing is broadcast, and a few kilobytes count as skew.
@@ -41,6 +42,11 @@ def test_a_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark):
         assert "skew=true" in final_plan(lookup(rows, grouped, "key"))
 
 
+def test_a_session_that_would_hide_hot_keys_is_warned_about(spark):
+    with spark_settings(spark, {"spark.sql.shuffle.partitions": "2001"}), pytest.warns(UserWarning, match="hot keys"):
+        configure(spark)
+
+
 @pytest.mark.parametrize("job", [assess_shipments, lambda tables: tender_fulfilment(Mart(tables))])
 def test_a_standing_tender_is_split_over_tasks(spark, one_hot_tender, job):
     with spark_settings(spark, AS_IF_LARGE):
