@@ -16,10 +16,11 @@ class KeyMap:
         columns = {natural_key: "bigint", surrogate_key: "bigint", "run_number": "int"}
         self.table = VersionedTable(spark, path, columns, [surrogate_key], surrogate_key)
 
-    def extend(self, rows: DataFrame) -> None:
-        """Number the unseen ids of the rows in ascending order, after the largest key so far."""
+    def extend(self, rows: DataFrame, run: int) -> None:
+        """Number the unseen ids in ascending order, after the largest key so far. A finished run is skipped."""
         before = self.table.version()
-        run = before.load + 1
+        if before.load >= run:
+            return
         ids = rows.select(self.natural_key).dropna().distinct()
         unseen = ids.join(self.table.read(before), self.natural_key, "left_anti")
         with Scratch(rows.sparkSession) as scratch:

@@ -149,8 +149,8 @@ def driver_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def surrogate_key_assignment(spark: SparkSession, data_dir: str, cutover: date = CUTOVER) -> DataFrame:
     """Give shipments consecutive keys in two runs."""
     keys = KeyMap(spark, new_folder(spark, "key-map"), "shipment_id", "shipment_key")
-    for batch in split_at(open_silver(spark, data_dir), cutover):
-        keys.extend(batch["shipment"])
+    for run, batch in enumerate(split_at(open_silver(spark, data_dir), cutover), start=1):
+        keys.extend(batch["shipment"], run)
     return keys.read()
 
 

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from haulhouse.model.star import MEASURES
+from haulhouse.model.star import GOLD_TABLES, MEASURES
 from haulhouse.queries import bronze, gold, quality, reports, silver, streams
 from tests.helpers import assert_matches, assert_rows, assert_surrogate, stated
 
@@ -140,6 +140,18 @@ def test_restarted_warehouse_has_all_rows_under_their_old_keys(spark, archive):
     assert_rows(gold.warehouse_restart(spark, archive), expected)
 
 
+def test_the_loaded_star_breaks_only_the_length_limits_that_silver_breaks(spark, archive):
+    audit = {row[:3]: row.violations for row in gold.gold_constraint_audit(spark, archive).collect()}
+    for name, declared in GOLD_TABLES.items():
+        members = stated(archive, name)
+        for field in declared.fields:
+            if field.max_length:
+                too_long = sum(len(member[field.name] or "") > field.max_length for member in members)
+                assert audit.pop((name, "length", field.name)) == too_long
+    assert {constraint for _, constraint, _ in audit} >= {"primary_key", "foreign_key", "not_null", "subtype_null"}
+    assert not any(audit.values())
+
+
 def _action(before, after, words: str) -> str:
     added, removed, changed, kept = words.split()
     return added if before is None else removed if after is None else changed if before != after else kept

@@ -113,6 +113,7 @@ def test_scratch_space_is_shared_and_removes_only_itself(spark):
 
 def test_a_key_map_continues_without_gaps_and_ignores_replays(spark, tmp_path):
     key_map = KeyMap(spark, str(tmp_path / "keys"), "id", "key")
-    for ids in ([30, 10, 10, None], [20, 30, -5], [30, 10]):
-        key_map.extend(table(spark, "id bigint", [(value,) for value in ids]))
+    batches = {1: [30, 10, 10, None], 2: [20, 30, -5], 3: [30, 10]}
+    for run in (1, 1, 2, 3):
+        key_map.extend(table(spark, "id bigint", zip(batches[run])), run)
     assert_rows(key_map.read(), [(10, 1, 1), (30, 2, 1), (-5, 3, 2), (20, 4, 2)])
