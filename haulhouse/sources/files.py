@@ -21,6 +21,10 @@ class Location:
         """Whether anything is at this path."""
         return self._file_system.exists(self._path)
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._file_system.exists(self._path.suffix(f"/{name}"))
+
     def qualified_path(self) -> str:
         """The absolute path with its scheme."""
         return self._file_system.makeQualified(self._path).toString()

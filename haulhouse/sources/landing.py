@@ -50,7 +50,7 @@ _RFC_4180 = {
 _PLACE = re.compile(rf"(?P<dataset>[^/]+?)(?:(?:/{LOAD_DATE}=(?P<day>\d{{4}}-\d\d-\d\d))?/[^/]+)?\.csv")
 
 # Up to this many files are opened one by one for their header. More are compared by a Spark job.
-MAX_FILES_OPENED = 128
+MAX_FILES_OPENED = 512
 
 Header = tuple[str, ...]
 

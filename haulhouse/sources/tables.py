@@ -62,6 +62,15 @@ def read_dated(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Da
     return spark.read.schema(schema_of({**columns, LOAD_DATE: "date"})).parquet(path)
 
 
+def read_days(spark: SparkSession, path: str, columns: Mapping[str, str], days: Iterable[date]) -> DataFrame:
+    """Some days of a table partitioned by ``load_date``. Unlike a filter, this doesn't list the other days' files."""
+    dated = {**columns, LOAD_DATE: "date"}
+    folders = [_day_folder(path, day) for day in _stored_days(spark, path, days)]
+    if not folders:
+        return empty_table(spark, dated)
+    return spark.read.schema(schema_of(dated)).option("basePath", path).parquet(*folders)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table to a new folder and return its stored rows."""
     rows.write.parquet(path)
@@ -80,10 +89,7 @@ def replace_days(rows: DataFrame, path: str, days: Collection[date]) -> None:
     The rows must all belong to those days. A day for which there are none is emptied, and the
     files of all other days stay untouched.
     """
-    spark = rows.sparkSession
-    stored = []
-    if Location(spark, path).exists():
-        stored = [day for day in days if Location(spark, _day_folder(path, day)).exists()]
+    stored = _stored_days(rows.sparkSession, path, days)
     written = Observation()
     observed = rows.observe(written, F.collect_set(LOAD_DATE).alias("days")) if stored else rows
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -93,6 +99,11 @@ def replace_days(rows: DataFrame, path: str, days: Collection[date]) -> None:
             rows.drop(LOAD_DATE).limit(0).write.mode("overwrite").parquet(_day_folder(path, day))
 
 
+def _stored_days(spark: SparkSession, path: str, days: Iterable[date]) -> list[date]:
+    table = Location(spark, path)
+    return [day for day in days if table.has(f"{LOAD_DATE}={day.isoformat()}")] if table.exists() else []
+
+
 def _day_folder(path: str, day: date) -> str:
     return f"{path}/{LOAD_DATE}={day.isoformat()}"
 
