@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections.abc import Sequence
 from contextlib import closing
 
 from py4j.java_gateway import JavaClass
@@ -33,10 +34,13 @@ class Location:
         """Create the folder and its parents if they are absent."""
         self._file_system.mkdirs(self._path)
 
+    def matches(self, pattern: str) -> list[str]:
+        """The names in the folder that match the glob pattern, in order."""
+        return [entry.getPath().getName() for entry in self._glob(pattern)]
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest name in the folder that matches the glob pattern, if there is one."""
-        glob = self._java_class("org.apache.hadoop.fs.Path")(f"{escape_glob(self.path)}/{pattern}")
-        in_order = self._file_system.globStatus(glob)
+        in_order = self._glob(pattern)
         return in_order[-1].getPath().getName() if in_order else None
 
     def move_to(self, path: str) -> None:
@@ -60,8 +64,16 @@ class Location:
 
     def write_json(self, document: dict | list) -> None:
         """Create or overwrite the file; dates and times are written in ISO notation."""
+        self.write_bytes(to_json(document, indent=1).encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Create or overwrite the file."""
         with closing(self._file_system.create(self._path, True)) as stream:
-            stream.write(bytearray(to_json(document, indent=1).encode()))
+            stream.write(bytearray(content))
+
+    def _glob(self, pattern: str) -> Sequence:
+        glob = self._java_class("org.apache.hadoop.fs.Path")(f"{escape_glob(self.path)}/{pattern}")
+        return self._file_system.globStatus(glob) or ()
 
     def _java_class(self, name: str) -> JavaClass:
         return JavaClass(name, self.spark._jvm._gateway_client)
