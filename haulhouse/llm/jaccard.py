@@ -1,8 +1,8 @@
 """An exact Jaccard self-join on word shingles, reported as groups of linked documents.
 
 1. Shingles that recur are counted, so that the token orders can put shared passages last.
-2. Each document posts the prefix of its shingles under the first order. Documents that share none
-   of them cannot be similar to any other, and their texts never move.
+2. Each document posts the prefix of its shingles under the first order. Documents that share too
+   few of them cannot be similar to any other, and their texts never move.
 3. The others are seated in *cells* of bounded size, by the commonest token that they share. In a
    cell, a pair must share prefix tokens under all three orders before it is verified.
 4. A few scouts per token visit each of its cells. That joins a group of copies or near copies of any
@@ -24,10 +24,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.llm.prefix_filter import FREQUENCY_SLOTS, Member, PrefixFilter
+from haulhouse.llm.prefix_filter import FREQUENCY_SLOTS, SPARE_TOKENS, TOKENS_PER_SPARE, Member, PrefixFilter
 from haulhouse.llm.ragged import Ragged, ramps, run_starts
 from haulhouse.llm.runtime import BLOCK_BYTES, column, keep_for_join, prepare, shuffle_partitions, utf8
 from haulhouse.llm.words import mix, shingle_sets
@@ -84,7 +84,7 @@ def similarity_groups(
         shards = max(shuffle_partitions(spark), math.ceil(filters.value.prefix_length(shingles) / _SHARD_POSTINGS))
         postings = _shared_postings(named, filters, words, shards, scratch)
 
-        homes = scratch.keep(_homes(postings, cell_documents))
+        homes = scratch.keep(_homes(postings, percent, cell_documents))
         seated = keep_for_join(homes.select("id"), scratch, F.length(F.col("id").cast("string")) + 16)
         candidates = scratch.keep(lookup(named, seated, "id", "left_semi"))
 
@@ -95,7 +95,7 @@ def similarity_groups(
             return scratch.keep(relabelled)
 
         groups = join_up(homes.withColumn("label", F.col("id")), _first_seats(homes), among_residents=True)
-        groups = join_up(groups, _remaining_seats(postings, groups, scratch), among_residents=False)
+        groups = join_up(groups, _remaining_seats(postings, groups, percent, scratch), among_residents=False)
         result = lookup(sizes, groups, "id").selectExpr(
             "id AS doc_id", "size AS n_shingles", "coalesce(label, id) AS component_id"
         )
@@ -143,7 +143,7 @@ def _survey(texts: DataFrame, words: int, scratch: Scratch) -> tuple[DataFrame,
 
 
 def _shared_postings(texts: DataFrame, filters: Broadcast, words: int, shards: int, scratch: Scratch) -> DataFrame:
-    """The postings that could be the first shared token of a similar pair, with their token's ``scouts``.
+    """The postings that could be among the first shared tokens of a similar pair, with their token's ``scouts``.
 
     The scouts are the member with the fewest rarer tokens of its own, which is the likeliest
     original of the others, and two at random.
@@ -166,13 +166,24 @@ def _shared_postings(texts: DataFrame, filters: Broadcast, words: int, shards: i
     return scratch.keep(shared.where("reach >= smallest AND size <= widest").select(*_POSTING, "members", "scouts"))
 
 
-def _homes(postings: DataFrame, cell_documents: int) -> DataFrame:
-    """Each document's ``cell``: its commonest shared token, salted as much as that token's load requires."""
+def _enough(size: Column, percent: int) -> Column:
+    """Whether a group has as many rows as a set of its least ``size`` shares posted tokens with any similar one."""
+    overlap = F.ceil(F.min(size) * percent / 100)
+    return (F.count("*") >= F.least(overlap, F.floor(overlap / TOKENS_PER_SPARE) + SPARE_TOKENS + 1)).alias("enough")
+
+
+def _homes(postings: DataFrame, percent: int, cell_documents: int) -> DataFrame:
+    """Each candidate's ``cell``: its commonest shared token, salted as much as that token's load requires.
+
+    The cells of a token have consecutive numbers. If it needs only one, its first scout is enough.
+    """
     commonest = F.max(F.struct("members", "token", "size", "scouts")).alias("anchor")
-    anchors = postings.groupBy("id").agg(commonest).select("id", "anchor.*")
+    anchors = postings.groupBy("id").agg(commonest, _enough(F.col("size"), percent))
+    anchors = anchors.where("enough").select("id", "anchor.*")
     parts = F.ceil(F.greatest(F.count("*") / cell_documents, F.sum("size") / _CELL_SHINGLES)).alias("parts")
     salted = lookup(anchors, anchors.groupBy("token").agg(parts), "token")
-    return salted.selectExpr("id", "xxhash64(token, pmod(xxhash64(id), parts)) AS cell", "scouts")
+    scouts = "if(parts > 1, scouts, slice(scouts, 1, 1)) AS scouts"
+    return salted.selectExpr("id", "shiftright(token, 1) + pmod(xxhash64(id), parts) AS cell", scouts)
 
 
 def _first_seats(homes: DataFrame) -> DataFrame:
@@ -182,14 +193,14 @@ def _first_seats(homes: DataFrame) -> DataFrame:
     return seats.groupBy("cell", "id").agg(F.max("resident").alias("resident"), F.col("id").alias("label"))
 
 
-def _remaining_seats(postings: DataFrame, groups: DataFrame, scratch: Scratch) -> DataFrame:
+def _remaining_seats(postings: DataFrame, groups: DataFrame, percent: int, scratch: Scratch) -> DataFrame:
     """The visits that bring together every two documents of different groups that the first order allows.
 
     They are worked out between cells. A cell's documents fall on 64 ``bit``s, and those on the bits
     that a token calls for make the visit.
     """
     groups = groups.withColumn("bit", F.expr("shiftleft(1L, int(pmod(xxhash64(id, cell), 64)))"))
-    parties = lookup(postings.select(*_POSTING), groups, "id").groupBy("token", "cell", "label")
+    parties = lookup(postings.select(*_POSTING), groups, "id", "inner").groupBy("token", "cell", "label")
     bounds = (F.min("size").alias("size"), F.max("reach").alias("reach"))
     parties = scratch.keep(parties.agg(*bounds, F.bit_or("bit").alias("bits"), F.count("*").alias("members")))
 
@@ -205,9 +216,16 @@ def _remaining_seats(postings: DataFrame, groups: DataFrame, scratch: Scratch) -
         AND (guest.cell < host.cell OR guest.cell > host.cell AND host.major)
         AND (guest.only_label = host.only_label) IS NOT TRUE"""
     )
-    trips = cells.where("NOT major").alias("guest").join(cells.alias("host"), worth_a_visit)
-    trips = trips.groupBy("guest.cell", F.col("host.cell").alias("host")).agg(F.bit_or("guest.bits").alias("bits"))
-    trips = scratch.keep(trips)
+    calls = cells.where("NOT major").alias("guest").join(cells.alias("host"), worth_a_visit)
+    # Two cells may have their tokens' calls in both directions, so those are counted together.
+    ends = ("guest.cell", "host.cell")
+    routes = calls.groupBy(F.least(*ends).alias("low"), F.greatest(*ends).alias("high")).agg(
+        F.expr("bit_or(if(guest.cell < host.cell, guest.bits, 0)) AS up"),
+        F.expr("bit_or(if(guest.cell > host.cell, guest.bits, 0)) AS down"),
+        _enough(F.greatest("guest.size", "host.size"), percent),
+    )
+    both_ways = "stack(2, low, high, up, high, low, down) AS (cell, host, bits)"
+    trips = scratch.keep(routes.where("enough").selectExpr(both_ways).where("bits != 0"))
 
     visitors = trips.join(groups, "cell").where("bits & bit != 0").selectExpr("host AS cell", "id", "label")
     residents = groups.join(trips.selectExpr("host AS cell"), "cell", "left_semi").select("cell", "id", "label")
@@ -217,7 +235,9 @@ def _remaining_seats(postings: DataFrame, groups: DataFrame, scratch: Scratch) -
 def _links(seats: DataFrame, filters: Broadcast, words: int, among_residents: bool) -> DataFrame:
     """Edges between labels. Spark sorts the seats, so a task streams them and holds one cell's residents."""
     label_type = dict(seats.dtypes)["label"]
-    in_order = seats.select("cell", "resident", "label", "text").repartition("cell")
+    in_order = seats.select("cell", "resident", "label", "text")
+    tasks = shuffle_partitions(seats.sparkSession)
+    in_order = in_order.repartitionById(tasks, F.pmod("cell", F.lit(tasks)).cast("int"))
     in_order = in_order.sortWithinPartitions("cell", F.desc("resident"))
     compare = partial(_compare, filters, words, among_residents)
     return in_order.mapInArrow(compare, f"node {label_type}, other {label_type}")
@@ -263,7 +283,7 @@ def _post(
 
     def prefixes() -> Iterator[tuple]:
         for rows, sets in _sets(words, batches):
-            chosen = [tokens[rules.rarest(tokens)] for tokens in sets]
+            chosen = [rules.posted(tokens) for tokens in sets]
             yield rows["id"], sets.lengths, list(map(len, chosen)), np.concatenate(chosen)
 
     for ids, *arrays in _gathered(prefixes(), _SHARD_POSTINGS):

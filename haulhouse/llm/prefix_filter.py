@@ -15,6 +15,10 @@ from haulhouse.llm.words import GOLDEN
 
 FREQUENCY_SLOTS = 1 << 22
 
+# A set posts this many tokens beyond its prefix, and one more for so many of its tokens.
+SPARE_TOKENS = 2
+TOKENS_PER_SPARE = 64
+
 
 class Member(NamedTuple):
     """A document's sorted tokens, and the ``label`` that it shares with all that it is known to be connected to."""
@@ -52,13 +56,22 @@ class PrefixFilter:
         """One more than the number of tokens that a similar set can lack."""
         return size * (100 - self.percent) // 100 + 1
 
+    def posted(self, tokens: np.ndarray) -> np.ndarray:
+        """The prefix of sorted tokens under the first order, and a few spare tokens after it.
+
+        With k spare tokens each, similar sets share k + 1 posted tokens (Wang, Li and Feng, 2012),
+        which those that merely meet by chance do not.
+        """
+        return tokens[self.rarest(tokens, SPARE_TOKENS + len(tokens) // TOKENS_PER_SPARE)]
+
     def reach(self, sizes: np.ndarray, positions: np.ndarray) -> np.ndarray:
-        """The size of the largest set that can be similar if the token at ``position`` is the first shared one."""
-        return (sizes - positions) * (100 + self.percent) // self.percent - sizes
+        """The size of the largest set that can be similar if the token at ``position`` is among those k + 1."""
+        lacking = np.maximum(positions - SPARE_TOKENS - sizes // TOKENS_PER_SPARE, 0)
+        return (sizes - lacking) * (100 + self.percent) // self.percent - sizes
 
-    def rarest(self, tokens: np.ndarray) -> np.ndarray:
+    def rarest(self, tokens: np.ndarray, spare: int = 0) -> np.ndarray:
         """Where the prefix of the first order is among sorted tokens: rare before common, then by value."""
-        return np.argsort(self.frequency(tokens), kind="stable")[: self.prefix_length(len(tokens))]
+        return np.argsort(self.frequency(tokens), kind="stable")[: self.prefix_length(len(tokens)) + spare]
 
     def prefixes(self, tokens: np.ndarray) -> tuple[np.ndarray, ...]:
         """The same for all three orders. The second breaks ties the other way round, and the third is a shuffle."""
