@@ -3,12 +3,15 @@
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 from haulhouse.llm.ragged import Ragged
 
 _MIN_SIGNIFICANCE = 3
+_NEGLIGIBLE_WEIGHT = 0.02
+_REFITS = 5
 
 _MEMORY = 8
 _TOLERANCE = 1e-6
@@ -33,6 +36,14 @@ class SparseRows:
         """The sum of the rows, each times its factor."""
         return np.bincount(self.columns.values, np.repeat(factors, self.columns.lengths) * self.values, width)
 
+    def scaled(self, factors: np.ndarray) -> "SparseRows":
+        """Each feature times its factor. Those whose factor is 0 are left out, and the others numbered anew."""
+        used = factors != 0
+        kept = np.flatnonzero(used[self.columns.values])
+        columns = self.columns.values[kept]
+        renumbered = self.columns.regroup(np.cumsum(used)[columns] - 1, kept)
+        return SparseRows(renumbered, self.values[kept] * factors[columns])
+
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
     """By row and threshold, the probability that the grade is above it: ``sigmoid(score - threshold)``."""
@@ -42,20 +53,22 @@ def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray
 def fit(rows: SparseRows, width: int, ranks: np.ndarray, row_weights: np.ndarray, penalty: float) -> tuple:
     """The shared weights and ascending thresholds of greatest penalized likelihood; ``ranks`` count from 0.
 
-    Only telling features get a weight, which keeps the many others from memorizing the sample. Each
-    is scaled by its typical value where it occurs, so that the penalty is no harder on rare words.
+    Only telling features get a weight, and each is measured by its typical value where it occurs.
+    Every refit loosens the squared penalty on those that got large weights and drops those that got
+    next to none. That approaches the lasso, so a few rare words count and the rest cannot memorize.
     """
-    telling = _telling(rows, width, ranks)
-    kept = np.flatnonzero(telling[rows.columns.values])
-    columns, values = (np.cumsum(telling) - 1)[rows.columns.values[kept]], rows.values[kept]
-    scales = np.sqrt(np.bincount(columns) / np.bincount(columns, values**2))
-    narrow = SparseRows(rows.columns.regroup(columns, kept), values * scales[columns])
-
-    start = np.zeros(len(scales) + ranks.max(initial=0))
-    best = _minimize(lambda point: objective(point, narrow, len(scales), ranks, row_weights, penalty), start)
-    weights = np.zeros(width)
-    weights[telling] = best[: len(scales)] * scales
-    return weights, _thresholds(best[len(scales) :])
+    counts = np.bincount(rows.columns.values, minlength=width)
+    units = np.sqrt(counts / np.maximum(np.bincount(rows.columns.values, rows.values**2, width), _TOLERANCE))
+    freedom = _telling(rows, width, ranks).astype(float)
+    for _ in range(_REFITS):
+        used = np.flatnonzero(freedom)
+        narrow = rows.scaled(units * freedom)
+        start = np.zeros(len(used) + ranks.max(initial=0))
+        best = _minimize(partial(objective, narrow, len(used), ranks, row_weights, penalty), start)
+        weights = np.zeros(width)
+        weights[used] = best[: len(used)] * freedom[used]
+        freedom = np.sqrt(np.abs(weights)) * (np.abs(weights) > _NEGLIGIBLE_WEIGHT)
+    return weights * units, _thresholds(best[len(used) :])
 
 
 def _telling(rows: SparseRows, width: int, ranks: np.ndarray) -> np.ndarray:
@@ -74,7 +87,7 @@ def _telling(rows: SparseRows, width: int, ranks: np.ndarray) -> np.ndarray:
 
 
 def objective(
-    point: np.ndarray, rows: SparseRows, width: int, ranks: np.ndarray, row_weights: np.ndarray, penalty: float
+    rows: SparseRows, width: int, ranks: np.ndarray, row_weights: np.ndarray, penalty: float, point: np.ndarray
 ) -> tuple[float, np.ndarray]:
     """The penalized negative log likelihood, and its gradient.
 

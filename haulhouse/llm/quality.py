@@ -60,7 +60,7 @@ def train_quality_model(
     docs: DataFrame,
     ratings: DataFrame,
     max_documents: int = MAX_TRAINING_DOCUMENTS,
-    penalty: float = 0.01,
+    penalty: float = 0.3,
     id_col: str = "doc_id",
     text_col: str = "text",
     grade_col: str = "grade",
