@@ -10,7 +10,9 @@ from typing import NamedTuple
 CONTEXT_CHARACTERS = 48
 
 # Words that, next to a value, suggest a credential; something harmless; or a stand-in for a credential.
-CREDENTIAL_WORDS = "apikey auth authorization bearer credential credentials key passwd password pwd secret token".split()
+CREDENTIAL_WORDS = (
+    "apikey auth authorization bearer credential credentials key passwd password pwd secret token".split()
+)
 HARMLESS_WORDS = "build checksum commit digest etag hash id integrity md order request revision sha trace uuid".split()
 STAND_IN_WORDS = "changeme dummy example insert placeholder redacted replace sample xxxx your".split()
 

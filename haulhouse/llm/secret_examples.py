@@ -79,7 +79,7 @@ class _Maker(Random):
         snippets = (
             lambda: self._assigned(_CREDENTIAL_NAMES, self._stand_in()),
             lambda: self._assigned(_CREDENTIAL_NAMES, self._reference()),
-            lambda: self._assigned(_CREDENTIAL_NAMES, self.choice([*self.choices(self._words, k=9), *_CREDENTIAL_NAMES])),
+            lambda: self._assigned(_CREDENTIAL_NAMES, self.choice(self.choice((self._words, _CREDENTIAL_NAMES)))),
             lambda: self._url(self.choice((self._stand_in, self._reference))()),
             lambda: prefix + self._filler(length).upper(),
             lambda: prefix + self._draw(string.ascii_uppercase, length - len("EXAMPLE")) + "EXAMPLE",
@@ -121,8 +121,8 @@ class _Maker(Random):
 
     def _stand_in(self) -> str:
         words = [self.choice(STAND_IN_WORDS), self.choice(_CREDENTIAL_NAMES), "here"][: self.randint(1, 3)]
-        length = self.randint(8, 40)
-        return self.choice(("_".join(words), "-".join(words), "_".join(words).upper(), self._filler(length), "*" * length))
+        name, length = "_".join(words), self.randint(8, 40)
+        return self.choice((name, "-".join(words), name.upper(), self._filler(length), "*" * length))
 
     def _reference(self) -> str:
         return self.choice(_REFERENCES).format(self.choice((str.lower, str.upper))(self.choice(_CREDENTIAL_NAMES)))
