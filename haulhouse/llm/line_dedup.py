@@ -216,13 +216,18 @@ def _without(docs: DataFrame, lines: DataFrame, common: DataFrame, id_col: str,
     doomed = keep_for_join(doomed, Scratch(docs.sparkSession), F.size("doomed") * 4 + 64)
 
     rows = lookup(docs.select(_key(id_col, text_col), F.struct("*").alias("row")), doomed, "key")
-    rows = rows.withColumn("lines", F.split(F.coalesce(F.col("row")[text_col], F.lit("")), "\n"))
-    return rows.selectExpr(
-        "key.id AS doc_id",
+    lines = F.split(F.coalesce(F.col("row")[text_col], F.lit("")), "\n")
+    numbers = F.coalesce("doomed", F.array())
+
+    def others(parts: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: parts[number]), "\n")
+
+    return rows.select(
+        F.col("key.id").alias("doc_id"),
         "row",
-        "bigint(size(lines)) AS n_lines",
-        "bigint(if(doomed IS NULL, 0, size(doomed))) AS n_dropped",
-        """array_join(
-            transform(array_except(sequence(0, size(lines) - 1), coalesce(doomed, array())), i -> lines[i]), '\\n'
-        ) AS text""",
+        F.size(lines).cast("long").alias("n_lines"),
+        F.size(numbers).cast("long").alias("n_dropped"),
+        # As the argument of a function, the text is split once and not again for each line.
+        F.transform(F.array(lines), others)[0].alias("text"),
     )
