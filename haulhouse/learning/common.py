@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # Every fifth shipment id is held out, so a shipment stays on its side as the data grows.
 TEST_EVERY = 5
 
-# A positive amount is plausible up to this many times its ninth decile.
-_HEADROOM = 4
+# At this many times its median, an amount has half the effect that it would have in proportion.
+_HALF_EFFECT = 8
 _STEPS_PER_OCTAVE = 8
 
 
@@ -27,41 +27,34 @@ class Scored:
     test_metrics: dict
 
 
-@dataclass(frozen=True)
-class Scale:
-    """The typical and the greatest plausible size of a positive amount."""
-
-    typical: float = 1.0
-    ceiling: float = 1.0
-
-    def relative(self, amount: Column) -> Column:
-        """The amount in units of the typical one: capped at the ceiling, and 1 where it is null."""
-        return F.least(F.coalesce(amount.cast("double"), F.lit(self.typical)), F.lit(self.ceiling)) / self.typical
-
-
 def split(label: Column) -> Column:
     """Whether a shipment is ``unlabelled``, or else belongs to the ``test`` or the ``train`` rows."""
     held_out = F.col("shipment_id") % TEST_EVERY == 0
     return F.when(label.isNull(), "unlabelled").when(held_out, "test").otherwise("train")
 
 
-def measure_scales(rows: DataFrame, amounts: Sequence[Column]) -> list[Scale]:
-    """The scale of each amount, which outliers don't move.
+def relative_amounts(rows: DataFrame, amounts: Sequence[Column]) -> list[Column]:
+    """Each positive amount in units of its median over the rows, and 1 where it is null.
 
-    It is read off a histogram of logarithms, which has a few hundred bars at most and, unlike a
-    quantile sketch, doesn't depend on row order.
+    The median is read off a histogram of logarithms, which has a few hundred bars at most and,
+    unlike a quantile sketch, doesn't depend on row order.
     """
     steps = [F.floor(F.log2(amount.cast("double")) * _STEPS_PER_OCTAVE) for amount in amounts]
     found = rows.select(F.posexplode(F.array(*steps))).dropna().groupBy("pos", "col").count().collect()
     histograms = [sorted((step, count) for at, step, count in found if at == index) for index in range(len(amounts))]
-    return [Scale(_quantile(bars, 0.5), _HEADROOM * _quantile(bars, 0.9)) if bars else Scale() for bars in histograms]
+    return [F.coalesce(amount.cast("double") / _median(bars), F.lit(1.0)) for amount, bars in zip(amounts, histograms)]
 
 
-def _quantile(histogram: Sequence[tuple[int, int]], fraction: float) -> float:
-    """The upper end of the bar that holds the quantile."""
-    steps, counts = zip(*histogram)
+def _median(histogram: Sequence[tuple[int, int]]) -> float:
+    """The upper end of the bar that holds the median, or 1 if there is none."""
+    steps, counts = zip(*histogram) if histogram else ([-1], [1])
     so_far = list(accumulate(counts))
-    return 2 ** ((steps[bisect_left(so_far, fraction * so_far[-1])] + 1) / _STEPS_PER_OCTAVE)
+    return 2 ** ((steps[bisect_left(so_far, so_far[-1] / 2)] + 1) / _STEPS_PER_OCTAVE)
+
+
+def diminishing(relative: Column) -> Column:
+    """An input that rises with a relative amount: nearly in proportion around 1, and ever more slowly beyond."""
+    return relative / (1 + relative / _HALF_EFFECT)
 
 
 def indicators(column: str, words: Sequence[str]) -> list[Column]:
@@ -69,9 +62,10 @@ def indicators(column: str, words: Sequence[str]) -> list[Column]:
     return [F.col(column).eqNullSafe(word).cast("double") for word in words]
 
 
-def examples(rows: DataFrame, inputs: Sequence[Column], label: Column) -> DataFrame:
+def examples(rows: DataFrame, inputs: Sequence[Column], label: Column, weight: Column | float = 1.0) -> DataFrame:
     """The rows as Spark ML expects them."""
-    return rows.select(array_to_vector(F.array(*inputs)).alias("features"), label.cast("double").alias("label"))
+    columns = (array_to_vector(F.array(*inputs)), label.cast("double"), F.lit(weight))
+    return rows.select(*columns).toDF("features", "label", "weight")
 
 
 def linear_score(inputs: Sequence[Column], coefficients: Sequence[float], intercept: float) -> Column:

@@ -1,22 +1,27 @@
 """The fuel cost of own-fleet shipments, learned to fill in missing costs and expose implausible ones."""
 
 import logging
+import math
+from itertools import takewhile
+from operator import itemgetter
 
+import numpy as np
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.learning.common import Scored, examples, indicators, linear_score, measure_scales, split
+from haulhouse.learning.common import Scored, diminishing, examples, indicators, linear_score, relative_amounts, split
 from haulhouse.model.vocabulary import COLD, ENGINE_TYPE
 from haulhouse.operators.joins import lookup
 from haulhouse.reports.mart import Mart
 
 log = logging.getLogger(__name__)
 
-# With fewer training rows than this, the baseline is safer than a regression.
-MIN_TRAINING_ROWS = 50
-# The second fit leaves out costs that are off the first fit by more than this factor.
-_OUTLIER_FACTOR = 2
+# An error of this share of the cost halves a row's weight.
+_TOLERATED_ERROR = 0.3
+# Reweighting ends when the coefficients move by less than this share, or after this many fits.
+_SETTLED = 0.01
+_MAX_FITS = 20
 
 
 def estimate_fuel_costs(mart: Mart) -> Scored:
@@ -36,11 +41,10 @@ def fit_fuel_costs(hauls: DataFrame) -> Scored:
     cost = F.col("fuel_cost_usd").cast("double")
     hauls = hauls.withColumn("split", split(cost))
     train = hauls.where("split = 'train'")
-    size, baseline = _flat_rate(train)
-    regression = _regression(train, cost) if size >= MIN_TRAINING_ROWS else None
-    estimates = {"baseline": baseline}
-    if regression is not None:
-        estimates["regression"] = F.round(F.greatest(regression, F.lit(0.0)), 2)
+    hauls, estimates = hauls.withColumn("baseline", _flat_rate(train)), {"baseline": F.col("baseline")}
+    if not train.isEmpty():
+        estimates["regression"] = F.round(_regression(train, cost), 2)
+        hauls = hauls.withColumn("distance_miles", _credible_distance(train, cost, estimates["regression"]))
 
     mean_errors = [F.avg(F.abs(cost - estimate)).alias(name) for name, estimate in estimates.items()]
     errors = {row["split"]: row.asDict() for row in hauls.groupBy("split").agg(*mean_errors).collect()}
@@ -56,35 +60,46 @@ def fit_fuel_costs(hauls: DataFrame) -> Scored:
     return Scored(hauls.select("shipment_id", "split", "fuel_cost_usd", estimate), metrics)
 
 
-def _flat_rate(train: DataFrame) -> tuple[int, Column]:
-    """The number of training rows, and their cost per mile times the distance, or else their mean cost."""
-    size, per_mile, mean = train.selectExpr(
-        "count(1)",
+def _flat_rate(train: DataFrame) -> Column:
+    """The training rows' cost per mile times the distance, or else their mean cost."""
+    per_mile, mean = train.selectExpr(
         "try_divide(double(sum(fuel_cost_usd) FILTER (WHERE distance_miles IS NOT NULL)), sum(distance_miles))",
         "double(avg(fuel_cost_usd))",
     ).first()
-    return size, F.coalesce(F.col("distance_miles") * F.lit(per_mile).cast("double"), F.lit(mean or 0.0))
+    return F.coalesce(F.col("distance_miles") * F.lit(per_mile).cast("double"), F.lit(mean or 0.0))
 
 
-def _regression(train: DataFrame, cost: Column) -> Column | None:
-    """Least squares on the plausible rows, and again without the outliers that the first fit reveals."""
-    distance, weight = F.col("distance_miles"), F.col("weight_lbs")
-    distances, weights, costs = measure_scales(train, [distance, weight, cost])
-    miles = distances.relative(distance)
-    haulage = miles * weights.relative(weight)
+def _credible_distance(train: DataFrame, cost: Column, estimate: Column) -> Column:
+    """The distance, or null in the highest octaves if the training costs show that those are typing errors.
+
+    That is so where ignoring the distance explains the costs better. Real long hauls count in full.
+    """
+    distance, error = F.col("distance_miles"), F.abs(cost - estimate)
+    believed = train.withColumns({"octave": F.floor(F.log2(distance)), "error": error})
+    ignored = believed.withColumn("distance_miles", F.lit(None).cast("double")).dropna(subset="octave")
+    octaves = sorted(ignored.groupBy("octave").agg(F.sum(error) < F.sum("error")).collect(), reverse=True)
+    mistyped = [octave for octave, _ in takewhile(itemgetter(1), octaves)]
+    return F.when(distance < 2.0 ** min(mistyped, default=math.inf), distance)
+
+
+def _regression(train: DataFrame, cost: Column) -> Column:
+    """Fit all rows with the Cauchy loss of their relative error, by reweighted least squares.
+
+    The first weights shrink with a row's distance and cost, so that no absurd one can pull the start.
+    """
+    miles, weight, relative_cost = relative_amounts(train, [F.col("distance_miles"), F.col("weight_lbs"), cost])
     conditions = [F.lit(1.0), *indicators("engine_type", ENGINE_TYPE.words), *indicators("temp_requirements", COLD)]
-    inputs = [condition * amount for condition in conditions for amount in (miles, haulage)]
-
-    def fit(rows: DataFrame) -> Column | None:
-        if rows.isEmpty():
-            return None
-        # The slight penalty keeps the equations solvable when an engine or temperature never occurs.
-        model = LinearRegression(solver="normal", regParam=1e-6).fit(examples(rows, inputs, cost))
-        return linear_score(inputs, model.coefficients, model.intercept)
-
-    plausible = train.where((distance <= distances.ceiling) & (cost <= costs.ceiling))
-    first = fit(plausible)
-    if first is None:
-        return None
-    second = fit(plausible.where(cost.between(first / _OUTLIER_FACTOR, first * _OUTLIER_FACTOR)))
-    return first if second is None else second
+    inputs = [condition * amount for condition in conditions for amount in (miles, miles * diminishing(weight))]
+    # The slight penalty keeps the equations solvable when an engine or temperature never occurs.
+    regression = LinearRegression(solver="normal", regParam=1e-4, weightCol="weight")
+
+    row_weight, coefficients = (1 + miles + relative_cost) ** -2, np.zeros(len(inputs))
+    for _ in range(_MAX_FITS):
+        model = regression.fit(examples(train, inputs, cost, row_weight))
+        estimate = F.greatest(linear_score(inputs, model.coefficients, model.intercept), F.lit(0.0))
+        previous, coefficients = coefficients, model.coefficients.toArray()
+        if np.linalg.norm(coefficients - previous) <= _SETTLED * np.linalg.norm(coefficients):
+            break
+        error = (cost - estimate) / (_TOLERATED_ERROR * (F.least(cost, estimate) + 1))
+        row_weight = 1 / ((1 + miles) ** 2 * (1 + error**2))
+    return estimate

@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haulhouse.learning.common import Scored, examples, indicators, linear_score, measure_scales, split
+from haulhouse.learning.common import Scored, diminishing, examples, indicators, linear_score, relative_amounts, split
 from haulhouse.model.vocabulary import COLD
 from haulhouse.operators.joins import lookup
 from haulhouse.reports.mart import Mart
@@ -15,6 +15,10 @@ log = logging.getLogger(__name__)
 
 # One over the variance that carriers are assumed to have in their log-odds of being late.
 _CARRIER_PRIOR = 2.0
+_OVERALL_PRIOR = 1e-3
+# Shifts are searched in this many halving steps, among log-odds that are rounded to this many decimals.
+_SEARCH_STEPS = 24
+_LOG_ODDS_DECIMALS = 2
 # Scores that agree to about this relative precision count as tied when they are evaluated.
 _SCORE_PRECISION = 1e-4
 
@@ -36,19 +40,19 @@ def fit_late_risk(shipments: DataFrame) -> Scored:
 
     A logistic regression covers distance, weight, cooling and shipment type. Each carrier then
     shifts the log-odds by how much it beat or missed that, less so the fewer loads it had. Carriers
-    are a table and not model inputs, so there may be any number of them. The baseline ranks by distance.
+    are a table and not model inputs, so there may be any number of them. A last shift of all rows
+    makes the train rows' mean probability their late share. The baseline ranks by distance.
     """
+    is_train = "split = 'train'"
     shipments = shipments.withColumn("split", split(F.col("is_late")))
-    shipments = shipments.withColumn("log_odds", _log_odds(shipments.where("split = 'train'")))
+    shipments = shipments.withColumn("log_odds", _log_odds(shipments.where(is_train)))
 
-    expected = _probability(F.col("log_odds"))
-    surprise = F.sum(F.col("is_late").cast("double") - expected)
-    evidence = F.sum(expected * (1 - expected)) + _CARRIER_PRIOR
-    hauled = shipments.where("split = 'train' AND carrier_id IS NOT NULL")
-    carriers = hauled.groupBy("carrier_id").agg((surprise / evidence).alias("shift"))
+    hauled = shipments.where(is_train).where("carrier_id IS NOT NULL")
+    shipments = lookup(shipments, _best_shifts(hauled, ["carrier_id"], _CARRIER_PRIOR), "carrier_id")
+    shipments = shipments.withColumn("log_odds", F.expr("log_odds + coalesce(shift, 0)"))
+    overall = _best_shifts(shipments.where(is_train), [], _OVERALL_PRIOR).first()["shift"]
 
-    probability = _probability(F.col("log_odds") + F.coalesce("shift", F.lit(0.0)))
-    scored = lookup(shipments, carriers, "carrier_id").withColumn("late_probability", F.round(probability, 6))
+    scored = shipments.withColumn("late_probability", F.round(_probability(F.col("log_odds") + overall), 6))
     scores = {"model_auc": F.col("late_probability"), "baseline_auc": F.col("distance_miles").cast("double")}
     metrics = area_under_curve(scored.where("split = 'test'"), "is_late", scores)
     log.info("late delivery model: %s", metrics)
@@ -59,13 +63,30 @@ def _log_odds(train: DataFrame) -> Column:
     late, punctual = train.selectExpr("count_if(is_late)", "count_if(NOT is_late)").first()
     if not late or not punctual:
         return F.log(F.lit((late + 0.5) / (punctual + 0.5)))
-    amounts = [F.col("distance_miles"), F.col("weight_lbs")]
-    inputs = [scale.relative(amount) for scale, amount in zip(measure_scales(train, amounts), amounts)]
+    inputs = list(map(diminishing, relative_amounts(train, [F.col("distance_miles"), F.col("weight_lbs")])))
     inputs += indicators("temp_requirements", COLD) + indicators("shipment_type", ["Brokered"])
     model = LogisticRegression(regParam=1e-4, tol=1e-4).fit(examples(train, inputs, F.col("is_late")))
     return linear_score(inputs, model.coefficients, model.intercept)
 
 
+def _best_shifts(train: DataFrame, by: list[str], prior: float) -> DataFrame:
+    """Per group, the ``shift`` of its log-odds with the greatest penalized likelihood.
+
+    A group is reduced to a histogram of its log-odds, whose size doesn't depend on its rows. The
+    slope of the likelihood only falls with the shift, so bisection finds its zero and cannot overshoot.
+    """
+    bars = train.groupBy(*by, F.round("log_odds", _LOG_ODDS_DECIMALS).alias("at"))
+    bars = bars.agg(F.count("*").alias("rows"), F.count_if("is_late").alias("late"))
+    histograms = bars.groupBy(*by).agg(F.sort_array(F.collect_list(F.struct("at", "rows", "late"))).alias("bars"))
+
+    def closer(shift: Column, step: Column) -> Column:
+        surplus = F.transform("bars", lambda bar: bar["late"] - bar["rows"] * _probability(bar["at"] + shift))
+        return shift + F.signum(F.aggregate(surplus, -prior * shift, lambda total, more: total + more)) * 8 * 0.5**step
+
+    shift = F.aggregate(F.sequence(F.lit(0), F.lit(_SEARCH_STEPS)), F.lit(0.0), closer)
+    return histograms.select(*by, shift.alias("shift"))
+
+
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 

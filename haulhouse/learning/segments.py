@@ -1,5 +1,7 @@
 """Segments of clients whose shipments are alike in weight, distance and cooling."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from haulhouse.model.vocabulary import COLD
 from haulhouse.reports.mart import Mart
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("avg_weight_lbs", "avg_distance_miles", "cold_share")
 
 # k-means can end with an empty segment; it is then started again from other points.
@@ -44,4 +48,6 @@ def assign_segments(profiles: DataFrame, segments: int) -> DataFrame:
         model = KMeans(k=segments, seed=seed, initSteps=segments, maxIter=100).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == segments:
             break
+    else:
+        log.warning("k-means filled fewer than %d segments from each of %d starts", segments, len(_SEEDS))
     return model.transform(points).select(*profiles.columns, F.expr("prediction + 1 AS segment"))

@@ -72,6 +72,28 @@ def test_fuel_estimates_ignore_outliers_and_test_costs(hauls):
     assert_rows(fit_fuel_costs(tampered).rows.select("shipment_id", "estimated_cost_usd"), estimates)
 
 
+@pytest.mark.parametrize("size", [30, 3000])
+def test_rare_long_hauls_are_estimated_in_full_at_any_size(spark, hauls, size):
+    miles = F.expr("if(id % 29 = 10, 2500, 20 + id * 7 % 100)")
+    rows = spark.range(size).select(
+        F.col("id").alias("shipment_id"),
+        miles.cast("decimal(10,2)").alias("distance_miles"),
+        (30 + 0.7 * miles).cast("decimal(10,2)").alias("fuel_cost_usd"),
+    )
+    scored = fit_fuel_costs(hauls.limit(0).unionByName(rows, allowMissingColumns=True))
+    assert scored.test_metrics["model"] == "regression"
+    assert scored.rows.where("shipment_id = 10").first().estimated_cost_usd == pytest.approx(1780, rel=0.02)
+
+
+def test_one_very_late_carrier_gets_its_own_share(spark, hauls):
+    rows = spark.range(60_000).selectExpr(
+        "id AS shipment_id", "id div 5 % 10 AS carrier_id", "pmod(hash(id), 100) < if(carrier_id = 0, 50, 2) AS is_late"
+    )
+    train = fit_late_risk(hauls.limit(0).unionByName(rows, allowMissingColumns=True)).rows.where("split = 'train'")
+    bias, highest = train.selectExpr("avg(late_probability - int(is_late))", "max(late_probability)").first()
+    assert (bias, highest) == (pytest.approx(0, abs=0.002), pytest.approx(0.5, abs=0.02))
+
+
 def test_a_flat_rate_is_used_where_it_is_the_truth(hauls):
     exact = hauls.withColumn("fuel_cost_usd", F.expr("CAST(distance_miles / 2 AS decimal(10,2))"))
     metrics = fit_fuel_costs(exact).test_metrics
