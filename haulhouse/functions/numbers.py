@@ -13,6 +13,7 @@ _UNSIGNED = r"(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _NON_ZERO = r"[0.]*+[1-9]"
 _NUMBER = whole_cell(rf"[+-]?{_UNSIGNED}")
 _NEGATIVE = whole_cell(rf"-(?={_NON_ZERO}){_UNSIGNED}")
+_ZERO = whole_cell(rf"[+-]?+(?!{_NON_ZERO}){_UNSIGNED}")
 _NOT_POSITIVE = whole_cell(rf"(?:-|\+?+(?!{_NON_ZERO})){_UNSIGNED}")
 
 # The words that a flag may be written as, in any letter case.
@@ -53,11 +54,19 @@ def read_decimal(cell: Column, precision: int = 10, scale: int = 2) -> Column:
 def read_integer(cell: Column, data_type: str = "int") -> Column:
     """Read an ``int`` or ``bigint``, cutting off any fraction; null if it doesn't fit."""
     scale = _MAX_PRECISION - _INTEGER_DIGITS[data_type]
-    in_any_notation = read_decimal(cell, _MAX_PRECISION, scale).try_cast(data_type)
+    # A direct cast to int goes through a double, which rounds a long fraction up.
+    in_any_notation = read_decimal(_cut_after(cell, scale), _MAX_PRECISION, scale).try_cast("long").try_cast(data_type)
     # Nearly all cells are bare digits, which read three times faster without the decimal.
     return F.when(F.btrim(cell, F.lit("0123456789")) == "", cell.try_cast(data_type)).otherwise(in_any_notation)
 
 
+def _cut_after(cell: Column, digits: int) -> Column:
+    """The cell with zeros for all but its first significant digits, so that a cast has nothing to round up."""
+    parts = rf"(?s)([^1-9]*+(?:\d\.?){{0,{digits}}})([\d.]*)(.*)"
+    head, tail, rest = (F.regexp_extract(cell, parts, group) for group in (1, 2, 3))
+    return F.when(F.length(cell) > digits, F.concat(head, F.regexp_replace(tail, r"\d", "0"), rest)).otherwise(cell)
+
+
 def read_flag(cell: Column) -> Column:
     """Read a boolean written as a word or as a number, of which only zero is false."""
-    return F.when(cell.rlike(_TRUE), True).when(cell.rlike(_FALSE), False).otherwise(read_double(cell) != 0)
+    return F.when(cell.rlike(_TRUE), True).when(cell.rlike(_FALSE), False).when(is_number(cell), ~cell.rlike(_ZERO))

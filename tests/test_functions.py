@@ -34,6 +34,8 @@ CASES = {
         numbers.read_integer,
         {"01118": 1118, "12.0": 12, "-12.7": -12, "1.25e3": 1250, " 7\t": 7, "2147483647.9": 2**31 - 1},
     ),
+    "long fraction": (numbers.read_integer, {"12." + "9" * 29: 12, "-0." + "9" * 40: 0, "12" + "9" * 30 + "e-30": 12}),
+    "tiny flag": (numbers.read_flag, {"1e-400": True, "-0.0e5": False}),
     "unreadable integer": (numbers.read_integer, dict.fromkeys(["2147483648", "x", "", "01118-0417", "１２", None])),
     "id": (
         lambda cell: numbers.read_integer(cell, "bigint"),
