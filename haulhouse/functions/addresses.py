@@ -9,8 +9,8 @@ from haulhouse.functions.text import decode
 
 _TAIL = r", (([^,]++), ([A-Z]{2})) (\d{5}(?:-\d{4})?)\z"
 
-# Common postal abbreviations of street types and compass points.
-_ABBREVIATIONS = {
+# Common postal abbreviations of street types, and of compass points.
+_STREET_TYPES = {
     "avenue": "ave",
     "boulevard": "blvd",
     "court": "ct",
@@ -21,11 +21,9 @@ _ABBREVIATIONS = {
     "place": "pl",
     "road": "rd",
     "street": "st",
-    "north": "n",
-    "east": "e",
-    "south": "s",
-    "west": "w",
+    "way": "way",
 }
+_ABBREVIATIONS = {**_STREET_TYPES, "north": "n", "east": "e", "south": "s", "west": "w"}
 
 # Each accented lower-case Latin letter with the letter it is built on.
 _BASE_LETTERS = {
@@ -58,3 +56,14 @@ def plain_address(address: Column) -> Column:
     text = F.regexp_replace(text, r"[\u0300-\u036f'\u2019]", "")
     words = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+|,"), 0)
     return F.array_join(F.transform(words, lambda word: decode(word, _ABBREVIATIONS)), " ")
+
+
+def spelled_out(plain: Column) -> Column:
+    """A plain address with its abbreviations written in full."""
+    in_full = {short: word for word, short in _ABBREVIATIONS.items()}
+    return F.array_join(F.transform(F.split(plain, " "), lambda word: decode(word, in_full)), " ")
+
+
+def street_types(plain: Column) -> Column:
+    """The street types that a plain address names."""
+    return F.array_intersect(F.split(plain, " "), F.lit(list(_STREET_TYPES.values())))

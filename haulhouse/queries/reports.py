@@ -107,3 +107,8 @@ def hub_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def location_spelling_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of an address, with the canonical spelling of its location."""
     return locations.match_spellings(open_mart(spark, data_dir))
+
+
+def stop_location_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stop of ``stop_log.parquet`` with the location that its driver meant, and whether that was planned."""
+    return locations.locate_stops(open_mart(spark, data_dir), spark.read.parquet(f"{data_dir}/stop_log.parquet"))

@@ -1,60 +1,79 @@
 """Merging the different spellings of one address, so that lanes and hubs are not split.
 
 Every step groups by a key or looks one up; addresses are never compared in pairs. A step merges
-only where there is no doubt: other house numbers, streets or ZIP codes stay other places.
+only where there is little doubt: other house numbers, street types or ZIP codes stay other places.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haulhouse.functions.addresses import plain_address
+from haulhouse.functions.addresses import plain_address, spelled_out, street_types
 from haulhouse.operators.joins import lookup
+from haulhouse.plans.silver import current
 from haulhouse.reports.mart import Mart
 from haulhouse.sources.scratch import Scratch
 from haulhouse.sources.tables import union_all
 
 _ADDRESS_COLUMNS = {"tender": ("pickup_location", "dropoff_location"), "shipment": ("pickup_point", "delivery_point")}
 
-# House number, street, town and ZIP at the end of a plain address. A dock or remark may come first.
-_POSTAL = r"(?:^|, )(\d\S*) ([^,]+) , ([^,]+ , [a-z]{2})(?: (\d{5})(?: ?\d{4})?)?\z"
-
-# Only such a word can hold a typo: "5th" and "6th", or "N" and "S", differ by one letter for real.
-_LONG_WORD = r"(?<!\S)\p{L}{5,}(?!\S)"
-# How many times more common the right street must be than its misspelling.
+# The house number, the name of street, town and state, and the ZIP at the end of a plain address. With commas,
+# any remark may come first; without, only an entrance.
+_ZIP = r"(?: (\d{5})(?: ?\d{4})?)?\z"
+_WITH_COMMAS = rf"(?:^|, )(\d\S*) ([^,]+ , [^,]+ , \p{{L}}{{1,3}}){_ZIP}"
+_WITHOUT_COMMAS = rf"^(?:(?:building|dock|door|gate|suite|unit) \S+ )?(\d\S*) (\S+ .+ \p{{L}}{{1,4}}){_ZIP}"
+
+# These words are never taken for typos: "5th" and "6th", or "N" and "S", differ by one letter for real.
+_EXACT_WORD = r"(?<!\S)(?:[nesw](?= )|[^\s\d]*+\d\S*)"
+# The most letters that may be lost, added or replaced. Two letters that are swapped count as one.
+MAX_SLIPS = 2
+# How many times more common the right name must be than a misspelling that is on record itself.
 MIN_TYPO_RARITY = 10
 
 
 def match_spellings(mart: Mart) -> DataFrame:
     """One row per address in any tender or shipment, with the location that it stands for."""
-    mentions = union_all(
-        mart.silver[table].select(F.explode(F.array(*columns)).alias("full_address"))
-        for table, columns in _ADDRESS_COLUMNS.items()
-    )
-    return merge_spellings(mentions, mart.scratch)
+    return merge_spellings(_recorded_addresses(mart), mart.scratch)
 
 
-def merge_spellings(mentions: DataFrame, scratch: Scratch) -> DataFrame:
-    """Group the non-null values of ``full_address`` into locations.
+def locate_stops(mart: Mart, stops: DataFrame) -> DataFrame:
+    """Add to each stop the ``location`` that its typed ``address`` stands for, and compare that with the plan.
+
+    ``planned_location`` is that of the shipment's current pickup or delivery point, as ``stop_type``
+    says. ``as_planned`` is null if either is unknown or blank.
+    """
+    spellings = merge_spellings(_recorded_addresses(mart), mart.scratch, typed=stops.select("address"))
+    meanings = mart.scratch.keep(spellings.select("full_address", "canonical_address"))
+    meanings = meanings.where(F.col("full_address").rlike(r"[\p{L}\p{N}]"))
+    routes = current(mart.silver, "shipment", "pickup_point", "delivery_point")
+    kind = F.lower(F.regexp_extract("stop_type", "[A-Za-z]+", 0))
+    point = F.when(kind == "pickup", F.col("pickup_point")).when(kind == "delivery", F.col("delivery_point"))
+
+    located = lookup(stops, routes, "shipment_id").withColumn("point", point)
+    located = lookup(located, meanings.toDF("address", "location"), "address")
+    located = lookup(located, meanings.toDF("point", "planned_location"), "point")
+    return located.drop("point", *routes.columns[1:]).withColumn("as_planned", F.expr("location = planned_location"))
+
+
+def merge_spellings(mentions: DataFrame, scratch: Scratch, typed: DataFrame | None = None) -> DataFrame:
+    """Group the non-null values of ``full_address``, and of a column of addresses ``typed`` by hand, into locations.
 
     Spellings are merged if they differ in case, accents, punctuation, spacing, abbreviations, a
-    prefix such as a dock, a ZIP extension, a missing ZIP, or one mistyped letter in the street.
-    ``canonical_address`` is a location's most used spelling and identifies it. ``mentions`` counts
-    the uses of the spelling; ``location_mentions`` and ``spellings`` describe the whole location.
+    prefix such as a dock, a ZIP extension, a missing ZIP, or a slip or two in street, town or state.
+    ``canonical_address`` identifies a location: its spelling that is most often on record, or else most
+    often typed. ``mentions`` counts the uses of the spelling; ``location_mentions`` and ``spellings``
+    describe the whole location.
     """
-    counted = mentions.dropna().groupBy("full_address").agg(F.count("*").alias("mentions"))
-    plain = counted.withColumn("plain", plain_address(F.col("full_address")))
-    parts = {
-        name: F.regexp_extract("plain", _POSTAL, group)
-        for group, name in enumerate(("house", "street", "town", "zip"), start=1)
-    }
-    # What isn't a postal address, such as a depot's name, is matched as a whole.
-    whole = F.expr("if(town != '', street, if(plain RLIKE '[^, ]', plain, full_address))")
-    spellings = scratch.keep(plain.withColumns(parts).withColumn("street", whole).drop("plain"))
+    mentions = mentions.withColumn("on_record", F.lit(True))
+    if typed is not None:
+        mentions = union_all([mentions, typed.toDF("full_address")])
+    counted = mentions.dropna(subset="full_address").groupBy("full_address")
+    counted = counted.agg(F.count("on_record").alias("recorded"), F.count("*").alias("mentions"))
+    spellings = scratch.keep(_split(counted))
     spellings = scratch.keep(_correct_typos(spellings))
 
-    placed = _complete_zip(spellings).select("full_address", "mentions", F.struct(*parts).alias("place"))
+    placed = _complete_zip(spellings).withColumn("place", F.struct("house", "name", "zip"))
     locations = placed.groupBy("place").agg(
-        F.expr("min(struct(-mentions, full_address)).full_address AS canonical_address"),
+        F.expr("min(struct(-recorded, -mentions, full_address)).full_address AS canonical_address"),
         F.expr("sum(mentions) AS location_mentions"),
         F.expr("count(1) AS spellings"),
     )
@@ -62,23 +81,62 @@ def merge_spellings(mentions: DataFrame, scratch: Scratch) -> DataFrame:
     return matched.select("full_address", "canonical_address", "mentions", "location_mentions", "spellings")
 
 
+def _recorded_addresses(mart: Mart) -> DataFrame:
+    return union_all(
+        mart.silver[table].select(F.explode(F.array(*columns)).alias("full_address"))
+        for table, columns in _ADDRESS_COLUMNS.items()
+    )
+
+
+def _split(spellings: DataFrame) -> DataFrame:
+    """Add ``house``, ``name`` and ``zip``. What isn't a postal address, such as a depot's name, is all ``name``."""
+    plain = spellings.withColumn("plain", plain_address(F.col("full_address")))
+    plain = plain.withColumn("bare", F.trim(F.regexp_replace("plain", " ?,", "")))
+    has_commas = F.col("plain").rlike(_WITH_COMMAS)
+    parts = {
+        name: F.when(has_commas, F.regexp_extract("plain", _WITH_COMMAS, group)).otherwise(
+            F.regexp_extract("bare", _WITHOUT_COMMAS, group)
+        )
+        for group, name in enumerate(("house", "name", "zip"), start=1)
+    }
+    name = F.expr("CASE WHEN house != '' THEN replace(name, ' ,') WHEN bare != '' THEN bare ELSE full_address END")
+    return plain.withColumns(parts).withColumn("name", name).drop("plain", "bare")
+
+
 def _correct_typos(spellings: DataFrame) -> DataFrame:
-    """Replace a rare street by the usual one at the same house number and ZIP, if that is one edit away."""
-    outline = F.regexp_replace("street", _LONG_WORD, "*").alias("outline")
-    doors = spellings.withColumn("door", F.struct("house", "town", "zip", outline))
-    streets = doors.where("zip != ''").groupBy("door", "street").agg(F.sum("mentions").alias("uses"))
-    usual = streets.groupBy("door").agg(F.max(F.struct("uses", "street")).alias("usual"))
+    """Replace a rare name by the usual one at the same house number and ZIP, if a few slips explain it."""
+    exact_words = F.regexp_extract_all("name", F.lit(_EXACT_WORD), 0).alias("exact_words")
+    doors = spellings.withColumn("door", F.struct("house", "zip", exact_words))
+    names = doors.where("zip != ''").groupBy("door", "name")
+    names = names.agg(F.sum("recorded").alias("recorded"), F.sum("mentions").alias("mentions"))
+    usual = names.groupBy("door").agg(F.max(F.struct("recorded", "mentions", "name")).alias("usual"))
     typos = (
-        lookup(streets, usual, "door", "inner")
-        .where(f"uses * {MIN_TYPO_RARITY} <= usual.uses AND levenshtein(street, usual.street, 1) = 1")
-        .selectExpr("struct(door, street) AS written", "usual.street AS meant")
+        lookup(names, usual, "door", "inner")
+        .where(f"recorded * {MIN_TYPO_RARITY} <= usual.recorded")
+        .where(_is_slip(F.col("name"), F.col("usual.name")))
+        .selectExpr("struct(door, name) AS written", "usual.name AS meant")
     )
-    corrected = lookup(doors.withColumn("written", F.struct("door", "street")), typos, "written")
-    return corrected.withColumn("street", F.coalesce("meant", "street")).select(*spellings.columns)
+    corrected = lookup(doors.withColumn("written", F.struct("door", "name")), typos, "written")
+    return corrected.withColumn("name", F.coalesce("meant", "name")).select(*spellings.columns)
+
+
+def _is_slip(written: Column, meant: Column) -> Column:
+    """A mistyped "Street" is not abbreviated, so the names are also compared spelled out."""
+
+    def close(one: Column, other: Column) -> Column:
+        same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+        edits = F.levenshtein(one, other, 2 * MAX_SLIPS)
+        return (edits >= 0) & ((edits <= MAX_SLIPS) | same_letters)
+
+    def names_another_type(one: Column, other: Column) -> Column:
+        return F.size(F.array_except(street_types(one), street_types(other))) > 0
+
+    other_street = names_another_type(written, meant) & names_another_type(meant, written)
+    return (close(written, meant) | close(spelled_out(written), spelled_out(meant))) & ~other_street
 
 
 def _complete_zip(spellings: DataFrame) -> DataFrame:
     """Give a spelling without a ZIP that of the same address, if all other spellings agree on one."""
-    sites = spellings.withColumn("site", F.struct("house", "street", "town"))
+    sites = spellings.withColumn("site", F.struct("house", "name"))
     agreed = sites.where("zip != ''").groupBy("site").agg(F.expr("if(min(zip) = max(zip), min(zip), NULL) AS agreed"))
     return lookup(sites, agreed, "site").withColumn("zip", F.coalesce("agreed", "zip")).select(*spellings.columns)

@@ -1,11 +1,12 @@
 """Merging address spellings. All addresses are made up."""
 
+import re
 from collections import Counter
 
-from haulhouse.queries.reports import location_spelling_match
+from haulhouse.queries.reports import location_spelling_match, stop_location_check
 from haulhouse.reports.locations import merge_spellings
 from haulhouse.sources.scratch import Scratch
-from tests.helpers import assert_rows, stated, table
+from tests.helpers import assert_rows, run_sql, stated, table
 
 # The usual spelling of each location, with the others that should join it.
 LOCATIONS = {
@@ -16,6 +17,10 @@ LOCATIONS = {
         "wait at door 7; use the ramp, not the yard, 12 Harbour Rd, Zoëville, AB 01234",
         "12 Harbour Rd, Zoëville, AB",
         "12 Harbor Rd, Zoëville, AB 01234",
+        "12 Habrour Rd, Zoëville, AB 01234",
+        "12 Harbour Rd, Zoëvlle, AB 01234",
+        "12 Harbour Rd Zoëville AB 01234",
+        "Gate B 12 Harbour Raod Zoeville BA 01234",
     ],
     "14 Harbour Rd, Zoëville, AB 01234": [],
     "12 Harbour Ave, Zoëville, AB 01234": [],
@@ -26,7 +31,7 @@ LOCATIONS = {
     "Depot 4": ["DEPOT  4\t"],
 }
 # Rare addresses that resemble one above, but may well be another place.
-DOUBTFUL = ["3 S Main St, Ash, CD 11111", "7 Miller St, Ash, CD", "Depot 5", "", "?"]
+DOUBTFUL = ["3 S Main St, Ash, CD 11111", "3 N Main Ct, Ash, CD 11111", "7 Miller St, Ash, CD", "Depot 5", "", "?"]
 
 
 def test_spellings_merge_only_where_there_is_no_doubt(spark):
@@ -39,6 +44,19 @@ def test_spellings_merge_only_where_there_is_no_doubt(spark):
     assert ("DEPOT  4\t", "Depot 4", 1, 11, 2) in merged
 
 
+def test_nearly_all_stops_at_the_planned_door_are_recognized_and_no_others(spark, data_dir):
+    def door(address: str) -> list[str]:
+        return re.findall(r"\b(\d+) +[^\W\d]\D*(\d{5})\b", address)
+
+    sample = str(data_dir / "sf0.01")
+    stops = stop_location_check(spark, sample).collect()
+    assert_rows([stop[:4] for stop in stops], run_sql(sample, "FROM stop_log"))
+    compared = [stop for stop in stops if stop.as_planned is not None and door(stop.address)]
+    outcomes = Counter((door(stop.address) == door(stop.planned_location), stop.as_planned) for stop in compared)
+    assert outcomes[True, True] > 50 * outcomes[True, False]
+    assert outcomes[False, False] > outcomes[False, True] == 0
+
+
 def test_every_mention_in_the_feeds_is_accounted_for(spark, archive):
     routes = [row[2:4] for row in stated(archive, "silver_tender")]
     routes += [row[1:3] for row in stated(archive, "silver_shipment")]
