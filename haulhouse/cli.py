@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import SparkSession
@@ -17,7 +18,7 @@ from haulhouse.plans.warehouse import Warehouse, load_gold
 from haulhouse.reports import dispatch, fleet, locations, network, partners, shipments
 from haulhouse.reports.mart import GoldMart, Mart
 from haulhouse.session import open_session, run_concurrently
-from haulhouse.sources.landing import Dialect, Landing, MissingFeedError, write_csv
+from haulhouse.sources.landing import Dialect, Landing, MissingFeedError, UnreadableFileError, write_csv
 from haulhouse.sources.tables import Layer, write_table
 from haulhouse.streaming.dimensions import DriverDimensionStream, VehicleStatusStream
 from haulhouse.streaming.landing import BronzeStream, SilverStream
@@ -97,13 +98,11 @@ _FOLDERS = {
 _SWITCHES = {
     "csv": "the input is CSV files and not Parquet",
     "empty-as-null": "read a quoted empty CSV cell as null",
-    "single-line": "no CSV cell holds a line break, so large files can be split",
     "partial": "don't insist on a file for each of the twelve feeds",
     "skip-unchanged": "don't land days again whose files haven't changed",
     "unknown-members": "give dimensions an N/A member, and store its key in place of null",
     "keep-running": "wait for more files instead of stopping when all are processed",
 }
-_CSV_SWITCHES = ("empty-as-null", "single-line")
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -143,13 +142,13 @@ def _load_gold(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take all CSV files through Bronze, Silver and Gold."""
-    Warehouse(spark, args.warehouse, args.unknown_members, _dialect(args)).rebuild(args.landing)
+    """Take all CSV files through Bronze, Silver and Gold, and audit the star."""
+    _warehouse(spark, args).rebuild(args.landing)
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Take only new and changed CSV files through the layers, resuming a stopped run."""
-    Warehouse(spark, args.warehouse, args.unknown_members, _dialect(args)).update(args.landing)
+    """Take only new and changed CSV files through the layers, resuming a stopped run, and log all checks."""
+    _warehouse(spark, args).update(args.landing, args.day, () if args.partial else FEEDS)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -157,6 +156,13 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     Star(spark, args.gold).publish(args.database)
 
 
+def _list_superseded(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the Gold folders that no recent state of a table uses, so that you can remove them."""
+    for table in Star(spark, args.gold).tables.values():
+        for folder in table.superseded():
+            print(folder)
+
+
 def _check_bronze(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one quality report on Bronze to a new folder."""
     write_table(BRONZE_CHECKS[args.name](_open_bronze(spark, args)), args.output)
@@ -182,8 +188,12 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     (writer if args.keep_running else writer.trigger(availableNow=True)).start().awaitTermination()
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.unknown_members, _dialect(args), args.database)
+
+
 def _dialect(args: argparse.Namespace) -> Dialect:
-    return Dialect(args.empty_as_null, args.single_line)
+    return Dialect(args.empty_as_null)
 
 
 def _open_bronze(spark: SparkSession, args: argparse.Namespace) -> Layer:
@@ -207,21 +217,24 @@ def build_parser() -> argparse.ArgumentParser:
                 added.add_argument(f"--{option}", action="store_true", help=_SWITCHES[option])
         return added
 
-    command("update", _update, "landing", "warehouse", "unknown-members", *_CSV_SWITCHES)
-    command("rebuild", _rebuild, "landing", "warehouse", "unknown-members", *_CSV_SWITCHES)
-    command("ingest", _ingest, "landing", "bronze", "partial", "skip-unchanged", *_CSV_SWITCHES)
-    command("silver", _refresh_silver, "bronze", "silver", "logs", "csv", *_CSV_SWITCHES)
+    update = command("update", _update, "landing", "warehouse", "partial", "unknown-members", "empty-as-null")
+    update.add_argument("--day", type=date.fromisoformat, help="the day of new undated files; by default today")
+    for job in (update, command("rebuild", _rebuild, "landing", "warehouse", "unknown-members", "empty-as-null")):
+        job.add_argument("--database", help="publish the star's tables under this name afterwards")
+    command("ingest", _ingest, "landing", "bronze", "partial", "skip-unchanged", "empty-as-null")
+    command("silver", _refresh_silver, "bronze", "silver", "logs", "csv", "empty-as-null")
     command("gold", _load_gold, "silver", "gold", "unknown-members")
     command("publish", _publish, "gold").add_argument("--database", required=True)
+    command("superseded", _list_superseded, "gold")
     command("dictionary", _write_dictionary, "silver", "output")
-    command("deliveries", _check_deliveries, "landing", "output", *_CSV_SWITCHES)
-    check = command("quality", _check_bronze, "bronze", "output", "csv", *_CSV_SWITCHES)
+    command("deliveries", _check_deliveries, "landing", "output", "empty-as-null")
+    check = command("quality", _check_bronze, "bronze", "output", "csv", "empty-as-null")
     check.add_argument("name", choices=BRONZE_CHECKS)
     command("audit", _audit_silver, "silver", "output").add_argument("name", choices=SILVER_AUDITS)
     report = command("report", _report, "silver", "output")
     report.add_argument("name", choices=REPORTS)
     report.add_argument("--gold", metavar="PATH", help="read the loaded star instead of deriving it from Silver")
-    stream = command("stream", _stream, "inbox", "output", "keep-running", "csv", *_CSV_SWITCHES)
+    stream = command("stream", _stream, "inbox", "output", "keep-running", "csv", "empty-as-null")
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--max-files", type=int, help="the most files in one increment")
     return parser
@@ -234,5 +247,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("haulhouse").setLevel(logging.INFO)
     try:
         args.run(open_session(), args)
-    except MissingFeedError as error:
+    except (MissingFeedError, UnreadableFileError) as error:
         raise SystemExit(f"haulhouse: {error}") from error

@@ -251,7 +251,7 @@ FACT_SHIPMENTS = GoldTable(
     },
     # Whether the shipment names a driver, truck or carrier that its dimension doesn't have yet.
     bookkeeping=(Field("awaits_member", "boolean"),),
-    sort_by=("delivery_date_key",),
+    sort_by=("shipment_id",),
 )
 
 GOLD_TABLES = {

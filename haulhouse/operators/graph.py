@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from haulhouse.operators.joins import lookup
 from haulhouse.sources.scratch import Scratch
-from haulhouse.sources.tables import counted
+from haulhouse.sources.tables import SMALL_PAGES, counted
 
 # A search gathers its levels in one table this often, so that its plans don't grow with its depth.
 _LEVELS_PER_TABLE = 8
+_LANES = 1024
 
 
 def link_by_token(tokens: DataFrame) -> DataFrame:
@@ -60,26 +61,34 @@ def fewest_hops(edges: DataFrame, start: DataFrame, scratch: Scratch) -> DataFra
     """Breadth-first search over one-way edges with ``origin``, ``destination`` and ``length``.
 
     Returns each ``node`` that can be reached from those in ``start``, with the fewest ``hops`` and
-    the least total ``length`` among the routes with that many hops. ``edges`` is read in every
-    step, so it should be a stored table, and its length type must be wide enough for the totals.
+    the least total ``length`` among the routes with that many hops. The length type must be wide
+    enough for the totals.
+
+    Edges are stored in the order of a hash of their origin, so a step reads only the lanes in which
+    its nodes lie. Edges into nodes that have been reached are dropped every few steps.
     """
+
+    def by_lane(outgoing: DataFrame) -> DataFrame:
+        return scratch.keep(outgoing.repartitionByRange("lane").sortWithinPartitions("lane"), **SMALL_PAGES)
+
+    lane = F.pmod(F.hash("node"), F.lit(_LANES))
     length_type = edges.schema["length"].dataType
     level = start.select("node", F.lit(0).alias("hops"), F.lit(0).cast(length_type).alias("length"))
-    outgoing = edges.selectExpr("origin AS node", "destination", "length AS step")
+    outgoing = by_lane(edges.selectExpr("origin AS node", "destination", "length AS step").withColumn("lane", lane))
     reached = level.limit(0)
     for hops in count(1):
-        level, size = counted(level)
+        level, seen = counted(level, F.concat_ws(",", F.collect_set(lane).cast("array<string>")).alias("lanes"))
         frontier = scratch.keep(level)
-        if not size.get["rows"]:
+        if not seen.get["rows"]:
             break
         reached = reached.union(frontier)
         if hops % _LEVELS_PER_TABLE == 0:
             reached = scratch.keep(reached)
-        shortest = F.expr("min(length + step)").cast(length_type)
-        level = (
-            outgoing.join(frontier, "node")
-            .groupBy(F.col("destination").alias("node"))
-            .agg(F.lit(hops).alias("hops"), shortest.alias("length"))
-            .join(reached, "node", "left_anti")
-        )
+            outgoing = by_lane(lookup(outgoing, reached.selectExpr("node AS destination"), "destination", "left_anti"))
+        steps = outgoing.where(f"lane IN ({seen.get['lanes']})").join(frontier, "node")
+        arrivals = steps.selectExpr("destination AS node", f"{hops} AS hops", "length + step AS length")
+        # Nodes that were reached before have fewer hops, so one aggregate also rules those out.
+        best = arrivals.union(reached).groupBy("node")
+        level = best.agg(F.min("hops").alias("hops"), F.min("length").cast(length_type).alias("length"))
+        level = level.where(f"hops = {hops}")
     return reached

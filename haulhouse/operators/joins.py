@@ -9,6 +9,7 @@ from haulhouse.functions.text import quoted
 
 _LOOKUP_KEY = "_lookup_key"
 _COPIES_PER_ROW = 1024
+_TILE_SIDE = 256
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
@@ -28,6 +29,35 @@ def among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     return lookup(rows, keys.toDF(key), key, "left_semi")
 
 
+def join_many(left: DataFrame, right: DataFrame, key: str, salt: str) -> DataFrame:
+    """An inner join in which one key may have very many rows on both sides.
+
+    Adaptive execution goes by the size of a join's input, and such a key is small until it is
+    joined. So each key's pairs are cut into tiles, by a column of random numbers ``salt`` that both
+    sides have, and the tiles are dealt out to the shuffle partitions in turn.
+    """
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def strips(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy(key).agg(F.ceil(F.count("*") / _TILE_SIDE).alias(name))
+
+    # More tiles than a few per task would copy rows without spreading the work any better.
+    shrink = F.greatest(F.sqrt(F.col("_down") / (8 * tasks) * F.col("_across")), F.lit(1))
+    grids = strips(left, "_down").join(strips(right, "_across"), key)
+    grids = grids.withColumns({name: F.ceil(F.col(name) / shrink) for name in ("_down", "_across")})
+
+    def tiled(rows: DataFrame, own: str, other: str, tile: str) -> DataFrame:
+        placed = lookup(rows, grids, key, "inner").withColumn("_own", F.pmod(salt, own))
+        copies = placed.withColumn("_other", F.expr(f"explode(sequence(0, {other} - 1))"))
+        task = F.pmod(F.hash(key) + F.col("_tile"), F.lit(tasks)).cast("int")
+        dealt = copies.withColumn("_tile", F.expr(tile)).withColumn("_task", task)
+        return dealt.drop(salt, own, other, "_own", "_other").repartitionById(tasks, "_task")
+
+    down = tiled(left, "_down", "_across", "_own * _across + _other")
+    across = tiled(right, "_across", "_down", "_other * _across + _own")
+    return down.join(across.hint("merge"), ["_task", "_tile", key]).drop("_task", "_tile")
+
+
 def swap_key(rows: DataFrame, dimension: DataFrame, given: str, wanted: str) -> DataFrame:
     """Replace one key of a dimension by another, such as a natural by a surrogate key; null if unknown."""
     return lookup(rows, dimension.select(given, wanted), given).drop(given)

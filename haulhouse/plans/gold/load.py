@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,8 @@ from haulhouse.model.star import (
     GoldTable,
 )
 from haulhouse.operators.dimensions import SOURCE_DATE, calendar, merged_versions, overwritten_members
-from haulhouse.operators.joins import among, lookup, swap_key
+from haulhouse.operators.joins import among, lookup
+from haulhouse.operators.key_set import KeySet
 from haulhouse.operators.latest import earliest_rows
 from haulhouse.operators.merge import insert_unseen, merge
 from haulhouse.plans.gold import facts
@@ -46,10 +48,24 @@ DIMENSIONS = tuple(name for name in GOLD_TABLES if name != FACT_SHIPMENTS.name)
 FACT_DIMENSIONS = tuple(dict.fromkeys(DIMENSION_OF.values()))
 
 _SHIPMENT_FEEDS = ("shipment", "internal_shipment", "brokered_shipment", "dispatch")
+# The feed and column through which a shipment names the member of another feed.
+_MEMBER_LINKS = (
+    ("tender", "client_id", "client"),
+    ("brokered_shipment", "carrier_id", "third_party_carrier"),
+    ("dispatch", "driver_id", "driver"),
+    ("dispatch", "truck_id", "vehicle"),
+)
 # A step that also sets rows aside writes those last, and is finished only then.
 _WRITTEN_LAST = {FACT_SHIPMENTS.name: REJECTED_SHIPMENTS, DIM_VEHICLE_SERVICE.name: HELD_SERVICE_EVENTS}
 
 
+class _Assessed(NamedTuple):
+    """Rows that wait for their surrogate keys, and the ids that they restate unless those are all or only new ones."""
+
+    rows: DataFrame
+    touched: KeySet | None = None
+
+
 class StarLoad:
     """One load of the star. It writes only rows that differ, so repeating it changes nothing.
 
@@ -60,6 +76,8 @@ class StarLoad:
             Only what they touch is worked out again. Without them, everything is.
         number: From ``Star.begin_load``, to resume that load and skip its finished steps.
         unknown_members: Give the fact's dimensions an N/A member, and store its key in place of null.
+        withdrawn: What redelivered days among the arrivals held before. Whatever these rows or the
+            arrivals touch is restated from ``silver``, even service events, and deleted if it is gone.
     """
 
     def __init__(
@@ -69,12 +87,15 @@ class StarLoad:
         arrivals: Layer | None = None,
         number: int | None = None,
         unknown_members: bool = False,
+        withdrawn: Layer | None = None,
     ):
         self.spark = star.spark
         self.star = star
         self.silver = silver
         self.is_increment = arrivals is not None
         self.arrivals = arrivals or silver
+        self.withdrawn = withdrawn
+        self.changed = self.arrivals.map(lambda name, rows: rows.unionByName(withdrawn[name]) if withdrawn else rows)
         self.number = number or star.begin_load()
         self.unknown_members = unknown_members
 
@@ -95,7 +116,7 @@ class StarLoad:
                 DIM_CARRIER.name: partial(self._overwrite_members, DIM_CARRIER, "third_party_carrier"),
                 DIM_LOCATION.name: self._load_locations,
                 DIM_VEHICLE.name: partial(self._load_vehicles, scratch),
-                DIM_VEHICLE_SERVICE.name: partial(self._unseen_events, scratch),
+                DIM_VEHICLE_SERVICE.name: partial(self._assess_events, scratch),
                 FACT_SHIPMENTS.name: partial(self._assess_shipments, scratch),
             }
             last_steps = {DIM_VEHICLE_SERVICE.name: self._load_events, FACT_SHIPMENTS.name: self._load_fact}
@@ -127,6 +148,11 @@ class StarLoad:
     def _overwrite_members(self, table: GoldTable, feed: str) -> None:
         (key,) = table.natural_key
         stored = self.star.members(table.name)
+        if self.withdrawn:
+            touched = self.changed[feed].select(key).distinct()
+            wanted = overwritten_members(stored.limit(0), among(self.silver[feed], key, touched), key, table.attributes)
+            self._merge(table, wanted, replacing=among(stored, key, touched))
+            return
         if not self.is_increment:
             # All of Silver overrules the stored values, whose day may have been corrected since.
             stored = stored.withColumn(SOURCE_DATE, F.lit(None).cast("date"))
@@ -136,11 +162,12 @@ class StarLoad:
         """Restate the whole history of each touched vehicle, so that a late day is no special case."""
         history, stored = self.silver, self.star.members(DIM_VEHICLE.name)
         if self.is_increment:
-            mentioned = union_all(self.arrivals[name].select("vehicle_id") for name in VEHICLE_FEEDS)
+            mentioned = union_all(self.changed[name].select("vehicle_id") for name in VEHICLE_FEEDS)
             touched = scratch.keep(mentioned.distinct())
             history = history.map(lambda _, rows: among(rows, "vehicle_id", touched))
             stored = among(stored, "vehicle_id", touched)
-        wanted = merged_versions(stored, vehicle_states(history), "vehicle_id", TRACKED_VEHICLE_COLUMNS)
+        standing = stored.limit(0) if self.withdrawn else stored
+        wanted = merged_versions(standing, vehicle_states(history), "vehicle_id", TRACKED_VEHICLE_COLUMNS)
         self._merge(DIM_VEHICLE, wanted, replacing=stored)
 
     def _add_unknown_member(self, name: str) -> None:
@@ -150,69 +177,91 @@ class StarLoad:
             member = literal_table(self.spark, [values | {"is_current": True}], schema_of(stored.columns))
             stored.insert(member, stored.version().load)
 
-    def _unseen_events(self, scratch: Scratch) -> DataFrame:
-        """The arriving and the held service events that the dimension lacks, each as it was first sent."""
-        held = self.star.read(HELD_SERVICE_EVENTS).drop("reason")
-        events = earliest_rows(self.arrivals["service_event"].unionByName(held), "service_event_id")
-        return scratch.keep(events.join(self.star.read(DIM_VEHICLE_SERVICE.name), "service_event_id", "left_anti"))
+    def _orphaned(self, feed: str, column: str, parent: str) -> DataFrame:
+        """The Silver rows of a feed whose column names a member of which every row has been withdrawn."""
+        (key,) = FEEDS[parent].key
+        gone = self.withdrawn[parent].select(key).distinct().join(self.silver[parent], key, "left_anti")
+        return among(self.silver[feed], column, gone)
+
+    def _assess_events(self, scratch: Scratch) -> _Assessed:
+        """The events that the dimension lacks or that a correction touches, each as it was first sent."""
+        key, held = "service_event_id", self.star.read(HELD_SERVICE_EVENTS).drop("reason")
+        events = self.changed["service_event"].unionByName(held)
+        if self.withdrawn:
+            events = events.unionByName(self._orphaned("service_event", "vehicle_id", "vehicle"))
+            touched = KeySet(events.select(key), scratch)
+            history = touched.select(self.silver["service_event"], key)
+            return _Assessed(scratch.keep(earliest_rows(history, key)), touched)
+        unseen = earliest_rows(events, key).join(self.star.read(DIM_VEHICLE_SERVICE.name), key, "left_anti")
+        return _Assessed(scratch.keep(unseen))
 
-    def _load_events(self, unseen: DataFrame) -> None:
-        """Insert events under their vehicle's current version, and hold back those without one."""
+    def _load_events(self, assessed: _Assessed) -> None:
+        """Store events under their vehicle's current version, and hold back those without one."""
         self._leave_removed_versions(DIM_VEHICLE_SERVICE)
-        placed = lookup(unseen, self._current_keys("vehicle_key"), "vehicle_id")
-        self._insert(DIM_VEHICLE_SERVICE, placed.where("vehicle_key IS NOT NULL").drop("vehicle_id", LOAD_DATE))
+        key, (events, touched) = "service_event_id", assessed
+        placed = lookup(events, self._current_keys("vehicle_key"), "vehicle_id")
+        known = placed.where("vehicle_key IS NOT NULL").drop(LOAD_DATE)
+        if touched:
+            stored = touched.select(self.star.read(DIM_VEHICLE_SERVICE.name), key)
+            self._merge(DIM_VEHICLE_SERVICE, self._in_kept_versions(known, stored, key).drop("vehicle_id"), stored)
+        else:
+            self._insert(DIM_VEHICLE_SERVICE, known.drop("vehicle_id"))
         reason = "if(vehicle_id IS NULL, 'no_vehicle_id', 'unknown_vehicle') AS reason"
-        waiting = placed.where("vehicle_key IS NULL").selectExpr(*unseen.columns, reason)
+        waiting = placed.where("vehicle_key IS NULL").selectExpr(*events.columns, reason)
         self.star.tables[HELD_SERVICE_EVENTS].overwrite(waiting, self.number)
 
-    def _assess_shipments(self, scratch: Scratch) -> DataFrame:
+    def _assess_shipments(self, scratch: Scratch) -> _Assessed:
         """Assess all shipments, or those that the arrivals touch, once for both the fact and the rejects."""
-        narrowed = {}
+        narrowed, touched = {}, None
         if self.is_increment:
-            touched = scratch.keep(self._touched_shipments())
-            narrowed = {name: among(self.silver[name], FEEDS[name].key[0], touched) for name in _SHIPMENT_FEEDS}
-            tenders = scratch.keep(narrowed["shipment"].select("tender_id").distinct())
-            narrowed["tender"] = among(self.silver["tender"], "tender_id", tenders)
+            touched = KeySet(self._touched_shipments(scratch), scratch)
+            narrowed = {name: touched.select(self.silver[name], FEEDS[name].key[0]) for name in _SHIPMENT_FEEDS}
+            tenders = KeySet(narrowed["shipment"].select("tender_id"), scratch)
+            narrowed["tender"] = tenders.select(self.silver["tender"], "tender_id")
         history = self.silver.map(lambda name, all_rows: narrowed.get(name, all_rows))
         assessed = facts.assess_shipments(history, with_dispatch=True)
-        return scratch.keep(assessed.drop("delivery_date", "expected_delivery_date"))
+        return _Assessed(scratch.keep(assessed.drop("delivery_date", "expected_delivery_date")), touched)
 
-    def _touched_shipments(self) -> DataFrame:
-        """The facts and earlier rejects that may change: by their own rows, their tender or a late member."""
-        resent = [self.arrivals[name].select(FEEDS[name].key[0]).toDF("shipment_id") for name in _SHIPMENT_FEEDS]
+    def _touched_shipments(self, scratch: Scratch) -> DataFrame:
+        """The facts and earlier rejects that may change: by their own rows, their tender or a member."""
+        resent = {name: self.changed[name] for name in (*_SHIPMENT_FEEDS, "tender")}
+        for feed, column, parent in _MEMBER_LINKS if self.withdrawn else ():
+            resent[feed] = resent[feed].unionByName(self._orphaned(feed, column, parent))
         retried = [
-            among(self.silver["shipment"], "tender_id", self.arrivals["tender"].select("tender_id").distinct()),
+            KeySet(resent.pop("tender").select("tender_id"), scratch).select(self.silver["shipment"], "tender_id"),
             self.star.tables[FACT_SHIPMENTS.name].read().where("awaits_member"),
             self.star.read(REJECTED_SHIPMENTS).where("reason = 'no_client'"),
         ]
-        return union_all(resent + [rows.select("shipment_id") for rows in retried]).dropna().distinct()
+        own = [rows.select(FEEDS[name].key[0]).toDF("shipment_id") for name, rows in resent.items()]
+        return union_all(own + [rows.select("shipment_id") for rows in retried])
 
-    def _load_fact(self, assessed: DataFrame) -> None:
+    def _load_fact(self, assessed: _Assessed) -> None:
         """Store the assessed shipments that pass in the fact, and the others among the rejects."""
         self._leave_removed_versions(FACT_SHIPMENTS)
-        stored, rejects = self.star.tables[FACT_SHIPMENTS.name].read(), facts.rejected(assessed, self.silver)
-        if self.is_increment:
-            stored = among(stored, "shipment_id", assessed.select("shipment_id"))
+        shipments, touched = assessed
+        stored, rejects = self.star.tables[FACT_SHIPMENTS.name].read(), facts.rejected(shipments, self.silver)
+        if touched:
+            stored = touched.select(stored, "shipment_id")
             earlier = self.star.read(REJECTED_SHIPMENTS).where("shipment_id IS NOT NULL")
-            rejects = rejects.unionByName(earlier.join(assessed, "shipment_id", "left_anti"))
-        self._merge(FACT_SHIPMENTS, self._with_surrogate_keys(facts.accepted(assessed), stored), replacing=stored)
+            rejects = rejects.unionByName(touched.omit(earlier, "shipment_id"))
+        self._merge(FACT_SHIPMENTS, self._with_surrogate_keys(facts.accepted(shipments), stored), replacing=stored)
         self.star.tables[REJECTED_SHIPMENTS].overwrite(rejects, self.number)
 
     def _with_surrogate_keys(self, shipments: DataFrame, stored: DataFrame) -> DataFrame:
-        """Resolve natural keys. A stored fact keeps its vehicle version for as long as it keeps its truck."""
         for key, natural in NATURAL_KEYS.items():
             shipments = lookup(shipments, self._current_keys(key), natural)
-        versions = self.star.members(DIM_VEHICLE.name).selectExpr("vehicle_key AS kept_key", "vehicle_id AS kept_id")
-        kept = lookup(stored.selectExpr("shipment_id", "vehicle_key AS kept_key"), versions, "kept_key", "inner")
         unresolved = [f"{key} IS NULL AND {NATURAL_KEYS[key]} IS NOT NULL" for key in OPTIONAL_KEYS]
-        resolved = (
-            shipments.join(kept, "shipment_id", "left")
-            .withColumn("vehicle_key", F.expr("if(kept_id = vehicle_id, kept_key, vehicle_key)"))
-            .withColumn("awaits_member", F.expr(" OR ".join(unresolved)))
-            .drop("kept_key", "kept_id", *NATURAL_KEYS.values())
-        )
+        resolved = self._in_kept_versions(shipments, stored, "shipment_id")
+        resolved = resolved.withColumn("awaits_member", F.expr(" OR ".join(unresolved))).drop(*NATURAL_KEYS.values())
         return resolved.fillna(UNKNOWN_KEY, list(NATURAL_KEYS)) if self.unknown_members else resolved
 
+    def _in_kept_versions(self, rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+        """A stored row keeps its vehicle version for as long as it keeps its vehicle."""
+        versions = self.star.members(DIM_VEHICLE.name).selectExpr("vehicle_key AS kept_key", "vehicle_id AS kept_id")
+        kept = lookup(stored.selectExpr(key, "vehicle_key AS kept_key"), versions, "kept_key", "inner")
+        vehicle_key = F.expr("if(kept_id = vehicle_id, kept_key, vehicle_key)")
+        return rows.join(kept, key, "left").withColumn("vehicle_key", vehicle_key).drop("kept_key", "kept_id")
+
     def _current_keys(self, fact_key: str) -> DataFrame:
         return key_pairs(self.star.current_members(DIMENSION_OF[fact_key]), fact_key)
 
@@ -223,5 +272,5 @@ class StarLoad:
         removed = self.star.tables[DIM_VEHICLE.name].deleted_since(last_load)
         if removed is not None:
             stranded = lookup(stored.read(), key_pairs(removed, "vehicle_key"), "vehicle_key", "inner")
-            current = self._current_keys("vehicle_key")
-            stored.upsert(swap_key(stranded.drop("vehicle_key"), current, "vehicle_id", "vehicle_key"), last_load)
+            moved = lookup(stranded.drop("vehicle_key"), self._current_keys("vehicle_key"), "vehicle_id", "inner")
+            stored.upsert(moved, last_load)

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +33,8 @@ NATURAL_KEYS = {
 DIMENSION_OF = {field.name: field.refers_to for field in FACT_SHIPMENTS.fields if field.refers_to}
 OPTIONAL_KEYS = [field.name for field in FACT_SHIPMENTS.fields if field.refers_to and not field.required]
 
+_PUBLISHED = "Published by haulhouse"
+
 _SET_ASIDE = {
     REJECTED_SHIPMENTS: {"shipment_id": "bigint", "tender_id": "bigint", "reason": "string", "silver_rows": "bigint"},
     HELD_SERVICE_EVENTS: {**SERVICE_EVENT.columns, LOAD_DATE: "date", "reason": "string"},
@@ -124,7 +127,10 @@ class Star:
         )
 
     def publish(self, database: str) -> None:
-        """Compact the eight tables and point catalog tables at them, for readers that speak only SQL."""
+        """Compact the eight tables and point catalog tables at them, for readers that speak only SQL.
+
+        A table or view of another kind that has one of the names is renamed, not dropped.
+        """
         home = self._sql_path(f"{self.folder}/catalog")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {home}")
         run_concurrently(self.spark, [partial(self._publish, table, database) for table in GOLD_TABLES.values()])
@@ -133,7 +139,11 @@ class Star:
         name = f"{quoted(database)}.{table.name}"
         location = self._sql_path(self.tables[table.name].compact())
         columns = schema_of({field.name: field.data_type for field in table.fields})
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet LOCATION {location}")
+        if self.spark.catalog.tableExists(name) and self.spark.catalog.getTable(name).description != _PUBLISHED:
+            kind = "VIEW" if self.spark.catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"ALTER {kind} {name} RENAME TO {name}_replaced_{uuid4().hex}")
+        definition = f"({columns}) USING parquet COMMENT '{_PUBLISHED}' LOCATION {location}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {definition}")
         self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
 
     def _sql_path(self, path: str) -> str:

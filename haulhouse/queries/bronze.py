@@ -7,7 +7,7 @@ from haulhouse.operators.inference import with_inferred_types
 from haulhouse.plans import deliveries
 from haulhouse.plans.archive import export_csv, open_archive
 from haulhouse.plans.bronze import day_counts, ingest, source_columns
-from haulhouse.sources.landing import INGESTION_TIMESTAMP, SOURCE_FILENAME, Dialect, Landing
+from haulhouse.sources.landing import INGESTION_TIMESTAMP, SOURCE_FILENAME, Landing
 from haulhouse.sources.scratch import new_folder
 from haulhouse.sources.tables import LOAD_DATE, write_table
 
@@ -20,10 +20,10 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_verbatim_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the free-text service feed from CSV files and return its stored rows, with empty cells as null."""
+    """Land the free-text service feed from CSV files and return its stored rows, every cell as it was sent."""
     folder, feeds = new_folder(spark, "bronze"), [SERVICE_EVENT.name]
     export_csv(open_archive(spark, data_dir), f"{folder}/landing", feeds)
-    bronze = ingest(spark, f"{folder}/landing", f"{folder}/bronze", feeds, dialect=Dialect(empty_as_null=True))
+    bronze = ingest(spark, f"{folder}/landing", f"{folder}/bronze", feeds)
     audit = (LOAD_DATE, SOURCE_FILENAME, INGESTION_TIMESTAMP)
     return bronze.records(SERVICE_EVENT.name).select(*SERVICE_EVENT.raw_columns, *audit)
 

@@ -2,28 +2,35 @@
 
 from collections.abc import Collection
 from datetime import date
-from functools import cache
+from functools import cache, partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.text import decode
+from haulhouse.model.feeds import FEEDS
 from haulhouse.model.star import DIM_DRIVER, DIM_VEHICLE, FACT_SHIPMENTS, GOLD_TABLES, UNKNOWN_KEY
 from haulhouse.operators.dimensions import change_log
 from haulhouse.operators.joins import lookup
 from haulhouse.operators.merge import compare, last_known
 from haulhouse.plans import orders
 from haulhouse.plans.archive import BATCH_DATE, export_csv, open_archive
+from haulhouse.plans.gold import changes
 from haulhouse.plans.gold.audit import audit_star, key_stability
 from haulhouse.plans.gold.facts import assess_shipments, rejected
 from haulhouse.plans.gold.key_map import KeyMap
 from haulhouse.plans.gold.load import DIMENSIONS, FACT_DIMENSIONS, StarLoad
+from haulhouse.plans.gold.members import VEHICLE_FEEDS
 from haulhouse.plans.gold.store import NATURAL_KEYS, OPTIONAL_KEYS, Star
 from haulhouse.plans.silver import write_silver
 from haulhouse.plans.warehouse import Warehouse, load_gold
 from haulhouse.queries.inputs import CUTOVER, open_silver, split_at
+from haulhouse.reports.published import vehicle_usage
+from haulhouse.session import run_concurrently
+from haulhouse.sources.files import Location
 from haulhouse.sources.scratch import new_folder
-from haulhouse.sources.tables import LOAD_DATE, days_of, write_table
+from haulhouse.sources.tables import LOAD_DATE, days_of, union_all, write_table
 from haulhouse.sources.versioned import CHANGE, DELETE, INSERT, UPDATE
 
 MISSED_WEEK = (date(2026, 1, 12), date(2026, 1, 18))
@@ -59,6 +66,40 @@ def warehouse_restart(spark: SparkSession, data_dir: str, cutover: date = CUTOVE
     return audited.selectExpr("table_name", *counts)
 
 
+def warehouse_daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job on the history and then on each of the last two days, sent undated, and return its log."""
+    folder, raw = new_folder(spark, "warehouse"), open_archive(spark, data_dir)
+    warehouse, landing, outbox = Warehouse(spark, folder), f"{folder}/landing", f"{folder}/outbox"
+    days = dict(zip(FEEDS, run_concurrently(spark, [partial(days_of, raw[name]) for name in FEEDS])))
+    export_csv(raw, outbox, [name for name in FEEDS if days[name]])
+    *_, yesterday, today = None, None, *sorted({day for sent in days.values() for day in sent})
+
+    for name, sent in days.items():
+        Location(spark, f"{landing}/{name}").make_folder()
+        for day in set(sent) - {yesterday, today}:
+            Location(spark, f"{outbox}/{name}/{LOAD_DATE}={day}").move_to(f"{landing}/{name}/{LOAD_DATE}={day}")
+    warehouse.update(landing, required=())
+    for day in (yesterday, today):
+        for name in FEEDS:
+            sent = Location(spark, f"{outbox}/{name}/{LOAD_DATE}={day}")
+            for file in sent.matches("*.csv"):
+                Location(spark, f"{sent.path}/{file}").move_to(f"{landing}/{name}/{uuid4().hex}.csv")
+        warehouse.update(landing, day, required=())
+    return warehouse.run_log.read()
+
+
+def gold_publish(spark: SparkSession, data_dir: str, cutover: date = CUTOVER, database: str = "gold") -> DataFrame:
+    """Load and publish the star twice, and return how readers of the named tables see each vehicle version used."""
+    star, silver = _new_star(spark), open_silver(spark, data_dir)
+    early, late = split_at(silver, cutover)
+    seen = []
+    for run, (received, arrivals) in enumerate([(early, None), (silver, late)], start=1):
+        StarLoad(star, received, arrivals).run().publish(database)
+        usage = vehicle_usage(spark, database).select(F.lit(run).alias("run_number"), "*")
+        seen.append(write_table(usage, new_folder(spark, "vehicle-usage")))
+    return union_all(seen)
+
+
 def gold_star_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store Silver, load the whole star from it, and return each table's rows, keys, members and orphans."""
     return _load_and_audit(spark, data_dir).drop("constraints")
@@ -140,6 +181,23 @@ def vehicle_history_backfill(spark: SparkSession, data_dir: str, missed: tuple[d
     return paired.selectExpr(*DIM_VEHICLE.natural_key, key, "action", status, expiry)
 
 
+def fact_after_vehicle_backfill(
+    spark: SparkSession, data_dir: str, cutover: date = CUTOVER, missed: tuple[date, date] = MISSED_WEEK
+) -> DataFrame:
+    """Load the star twice without some days of the vehicle feeds, then with them, and show how references moved."""
+    star, silver = _new_star(spark), open_silver(spark, data_dir)
+
+    def is_held(name: str) -> Column:
+        return F.col(LOAD_DATE).between(*missed) & F.lit(name in VEHICLE_FEEDS)
+
+    punctual = silver.map(lambda name, rows: rows.where(~is_held(name)))
+    early, late = split_at(punctual, cutover)
+    StarLoad(star, early).run()
+    before = changes.vehicle_references(StarLoad(star, punctual, arrivals=late).run())
+    StarLoad(star, silver, arrivals=silver.map(lambda name, rows: rows.where(is_held(name)))).run()
+    return changes.reference_repairs(before, changes.vehicle_references(star))
+
+
 def driver_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each day's merge does to each driver that it brings."""
     changes = change_log(open_silver(spark, data_dir)["driver"], "driver_id", DIM_DRIVER.attributes)
@@ -156,10 +214,7 @@ def surrogate_key_assignment(spark: SparkSession, data_dir: str, cutover: date =
 
 def fact_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact, and return it with the natural keys that its stored surrogate keys lead to."""
-    star = StarLoad(_new_star(spark), open_silver(spark, data_dir)).run(_FACT_AND_DIMENSIONS)
-    own_keys = ["shipment_key", "shipment_id", "tender_id"]
-    others = [NATURAL_KEYS.get(name, name) for name in FACT_SHIPMENTS.columns if name not in own_keys]
-    return star.shipments(*NATURAL_KEYS.values()).select(*own_keys, *others)
+    return changes.natural_facts(StarLoad(_new_star(spark), open_silver(spark, data_dir)).run(_FACT_AND_DIMENSIONS))
 
 
 def star_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,17 +243,16 @@ def fact_incremental_upsert(spark: SparkSession, data_dir: str, cutover: date =
     before = StarLoad(star, early).run(_FACT_AND_DIMENSIONS).read(FACT_SHIPMENTS.name)
     after = StarLoad(star, silver, arrivals=late).run(_FACT_AND_DIMENSIONS).read(FACT_SHIPMENTS.name)
 
-    actions = {INSERT: "inserted", UPDATE: "updated", DELETE: "deleted"}
-    changes = compare(before, after, FACT_SHIPMENTS.natural_key, ignore=["etl_load_timestamp"]).select(
+    paired = compare(before, after, FACT_SHIPMENTS.natural_key, ignore=["etl_load_timestamp"]).select(
         "shipment_id",
         F.expr("coalesce(after.shipment_key, before.shipment_key) AS shipment_key"),
-        F.coalesce(decode(F.col(CHANGE), actions), F.lit("unchanged")).alias("action"),
+        F.coalesce(decode(F.col(CHANGE), changes.ACTIONS), F.lit("unchanged")).alias("action"),
         F.expr("before.delivery_status AS old_status"),
         F.expr("after.delivery_status AS new_status"),
         "after.vehicle_key",
     )
     versions = star.read("dim_vehicle").selectExpr("vehicle_key", "effective_date AS vehicle_effective_date")
-    return lookup(changes, versions, "vehicle_key").drop("vehicle_key")
+    return lookup(paired, versions, "vehicle_key").drop("vehicle_key")
 
 
 def fact_unknown_members(spark: SparkSession, data_dir: str) -> DataFrame:

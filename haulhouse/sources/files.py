@@ -51,11 +51,13 @@ class Location:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.path} to {path}")
 
-    def first_line(self) -> str | None:
-        """The first line of a UTF-8 file, or None if the file is empty."""
-        with closing(self._file_system.open(self._path)) as stream:
-            text = self._java_class("java.io.InputStreamReader")(stream, "UTF-8")
-            return self._java_class("java.io.BufferedReader")(text).readLine()
+    def move_files(self, pattern: str, folder: str) -> None:
+        """Move the folder's entries that match the glob pattern into another folder, which is created if need be."""
+        target = Location(self.spark, folder)
+        target.make_folder()
+        for entry in self._glob(pattern):
+            if not self._file_system.rename(entry.getPath(), target._path.suffix(f"/{entry.getPath().getName()}")):
+                raise OSError(f"could not move {entry.getPath()} to {folder}")
 
     def read_json(self) -> dict | list:
         """Parse the file as one JSON document."""
@@ -84,6 +86,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def without_scheme(path: str) -> str:
+    """A form in which paths can be compared: Spark spells one file as ``file:/a`` or as ``file:///a``."""
+    return re.sub(r"^[\w+.-]+:/+", "", path)
+
+
 def to_json(document: dict | list, indent: int | None = None) -> str:
     """Render a document that may hold dates and times."""
     return json.dumps(document, indent=indent, default=lambda moment: moment.isoformat())

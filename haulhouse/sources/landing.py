@@ -11,19 +11,25 @@ Files outside a day folder belong to the day of the run. Dataset and column name
 
 import csv
 import hashlib
+import logging
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
+from functools import cached_property
+from typing import Self
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haulhouse.sources.files import Location, escape_glob
+from haulhouse.sources.csv_files import Quoting, has_unclosed_quote, inspect_files, split_records
+from haulhouse.sources.files import Location, escape_glob, without_scheme
 from haulhouse.sources.tables import LOAD_DATE, empty_table, schema_of, union_all
 
+log = logging.getLogger(__name__)
+
 SOURCE_FILENAME = "source_filename"
 INGESTION_TIMESTAMP = "ingestion_timestamp"
 MALFORMED_RECORD = "malformed_record"
@@ -47,10 +53,11 @@ _RFC_4180 = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_PLACE = re.compile(rf"(?P<dataset>[^/]+?)(?:(?:/{LOAD_DATE}=(?P<day>\d{{4}}-\d\d-\d\d))?/[^/]+)?\.csv")
+_PLACE = re.compile(rf"(?P<dataset>[^/]+?)(?:(?P<dated>/{LOAD_DATE}=[^/]*)?/[^/]+)?\.csv")
+_DAY_FOLDER = re.compile(rf"/{LOAD_DATE}=(\d{{4}}-\d\d-\d\d)/[^/]+\Z")
 
-# Up to this many files are opened one by one for their header. More are compared by a Spark job.
-MAX_FILES_OPENED = 512
+# A file with an unclosed quote is cut into records in one piece, which a task must have the memory for.
+MAX_REPAIRED_BYTES = 256 << 20
 
 Header = tuple[str, ...]
 
@@ -59,23 +66,20 @@ class MissingFeedError(FileNotFoundError):
     """A dataset that the job needs has not been delivered."""
 
 
+class UnreadableFileError(ValueError):
+    """A delivered file is too damaged to be landed."""
+
+
 @dataclass(frozen=True)
 class Dialect:
-    """What is known about how a source writes its cells.
-
-    Attributes:
-        empty_as_null: A quoted empty cell means null, like an unquoted one, and not empty text.
-        single_line: No cell holds a line break. Only then can Spark split a large file over tasks.
-    """
+    """How a source writes its cells. With ``empty_as_null``, a quoted empty cell means null and not empty text."""
 
     empty_as_null: bool = False
-    single_line: bool = False
 
     def reader_options(self) -> dict[str, str | bool]:
         """The options for Spark's CSV reader."""
         return {
             **_RFC_4180,
-            "multiLine": not self.single_line,
             # Spark reads a quoted empty cell as null unless null has another spelling.
             "nullValue": "" if self.empty_as_null else f"{_NO_CHARACTER}null",
             "columnNameOfCorruptRecord": MALFORMED_RECORD,
@@ -92,15 +96,35 @@ class LandedFile:
     load_date: date
     in_day_folder: bool
 
+    @classmethod
+    def at(cls, path: str, run_date: date) -> Self:
+        """The file with the day of its folder, or with ``run_date`` if that names no real day."""
+        folder = _DAY_FOLDER.search(path)
+        try:
+            return cls(path, date.fromisoformat(folder[1] if folder else ""), True)
+        except ValueError:
+            return cls(path, run_date, False)
+
 
 class Landing:
-    """The files in a landing folder at the moment it is opened."""
+    """The files in a landing folder at the moment it is opened. Those in ``misplaced`` are logged and not read."""
 
     def __init__(self, spark: SparkSession, folder: str, run_date: date | None = None, dialect: Dialect = Dialect()):
         self.spark = spark
         self.folder = folder
         self.dialect = dialect
-        self.files = _discover(spark, folder, run_date or datetime.now(UTC).date())
+        self.files: dict[str, list[LandedFile]] = {}
+        self.misplaced: list[str] = []
+        location = Location(spark, folder)
+        prefix = without_scheme(location.qualified_path()).rstrip("/") + "/"
+        for path in sorted(map(unquote, self._listing.inputFiles())) if location.exists() else ():
+            place = _PLACE.fullmatch(without_scheme(path).removeprefix(prefix))
+            file = LandedFile.at(path, run_date or datetime.now(UTC).date())
+            if place and bool(place["dated"]) == file.in_day_folder:
+                self.files.setdefault(place["dataset"].lower(), []).append(file)
+            else:
+                self.misplaced.append(path)
+                log.warning("%s is not read: it lies in no dataset's folder, or in that of no real day", path)
 
     def require(self, datasets: Iterable[str]) -> None:
         """Raise ``MissingFeedError`` unless each of the datasets has a file."""
@@ -112,60 +136,57 @@ class Landing:
         """The days for which a dataset has a file, even an empty one."""
         return sorted({file.load_date for file in self.files.get(dataset, ())})
 
-    def fingerprints(self) -> dict[tuple[str, date], str]:
-        """Per dataset and day, a value that changes when one of its files is added, removed or rewritten."""
-        listing = _list_csv_files(self.spark, self.folder)
-        listing = listing.select("path", "length", F.unix_millis("modificationTime"))
-        states = {_without_scheme(path): state for path, *state in listing.collect()}
-        digests = defaultdict(hashlib.sha256)
-        for dataset, files in self.files.items():
-            for file in files:
-                state = file.path, states.get(_without_scheme(file.path))
-                digests[dataset, file.load_date].update(repr(state).encode())
-        return {delivery: digest.hexdigest() for delivery, digest in digests.items()}
-
-    def layouts(self, dataset: str, days: Collection[date] | None = None) -> dict[Header, list[LandedFile]]:
-        """A dataset's files of all or the given days, by header. Files without any content are left out."""
-        files = [file for file in self.files.get(dataset, ()) if days is None or file.load_date in days]
+    def fingerprints(self) -> dict[str, str]:
+        """By path, a value that changes when the file is rewritten."""
+        if not self.files:
+            return {}
+        listing = self._listing.select("path", "length", F.unix_millis("modificationTime"))
+        states = {without_scheme(path): state for path, *state in listing.collect()}
+        paths = (file.path for files in self.files.values() for file in files)
+        return {path: fingerprint([path, states.get(without_scheme(path))]) for path in paths}
+
+    def layouts(self, dataset: str) -> dict[Header, list[LandedFile]]:
+        """A dataset's files by header. Files without any content are left out."""
         layouts = defaultdict(list)
-        for alike in _group_by_first_line(self.spark, files):
-            line = Location(self.spark, alike[0].path).first_line()
-            if line is not None:
-                layouts[_parse_header(line, alike[0].path)] += alike
+        for (header, _), files in _by_shape(self.spark, self.files.get(dataset, ())).items():
+            layouts[header] += files
         return dict(layouts)
 
-    def read(
-        self, dataset: str, columns: Mapping[str, str] | None = None, days: Collection[date] | None = None
-    ) -> DataFrame:
-        """The records of a dataset, with ``load_date``, ``source_filename`` and the file's ``header_fields``.
-
-        Cells are bound by the header of their own file, so columns may move, come and go. They
-        stay text unless ``columns`` gives a type; a column listed there is present even if no file
-        has it. ``malformed_record`` is the text of a record that doesn't fit its header or those
-        types, and null otherwise.
-        """
-        columns = columns or {}
-        added = {MALFORMED_RECORD: "string", LOAD_DATE: "date", SOURCE_FILENAME: "string", HEADER_FIELDS: "int"}
-        parts = [empty_table(self.spark, {**columns, **added})]
-        for header, files in self.layouts(dataset, days).items():
-            by_root = defaultdict(list)
-            for file in files:
-                by_root[file.path.rsplit("/", 2)[0] if file.in_day_folder else None].append(file)
-            layout = {name: columns.get(name, "string") for name in header}
-            parts += [self._read_alike(alike, layout, root) for root, alike in by_root.items()]
-        return union_all(parts)
-
-    def _read_alike(self, files: Sequence[LandedFile], layout: Mapping[str, str], root: str | None) -> DataFrame:
-        """Read files with one header that lie in the day folders of ``root``, or in no day folder."""
-        reader = self.spark.read.options(**self.dialect.reader_options())
-        schema = schema_of({**layout, MALFORMED_RECORD: "string"})
-        added = [f"{FILE_NAME} AS {SOURCE_FILENAME}", f"{len(layout)} AS {HEADER_FIELDS}"]
-        if root:
-            reader = reader.schema(f"{schema}, {LOAD_DATE} date").option("basePath", root)
-        else:
-            reader = reader.schema(schema)
-            added.append(f"DATE'{files[0].load_date}' AS {LOAD_DATE}")
-        return reader.csv(_literal_paths(files)).selectExpr("*", *added)
+    def read(self, dataset: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+        """The records of all files of a dataset, as ``read_files`` gives them."""
+        return read_files(self.spark, self.files.get(dataset, ()), self.dialect, columns)
+
+    @cached_property
+    def _listing(self) -> DataFrame:
+        reader = self.spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+        return reader.load(escape_glob(self.folder))
+
+
+def fingerprint(parts: list) -> str:
+    """A short value that stands for some texts and numbers."""
+    return hashlib.sha256(repr(parts).encode()).hexdigest()[:32]
+
+
+def read_files(
+    spark: SparkSession, files: Sequence[LandedFile], dialect: Dialect, columns: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The records of CSV files, with ``load_date``, ``source_filename`` and the file's ``header_fields``.
+
+    Cells are bound by the header of their own file, so columns may move, come and go. They stay
+    text unless ``columns`` gives a type; a column listed there is present even if no file has it.
+    ``malformed_record`` is the text of a record that doesn't fit its header or those types, or that
+    leaves a quote open, and null otherwise. Files without line breaks in cells are split over tasks.
+    """
+    columns = columns or {}
+    added = {MALFORMED_RECORD: "string", LOAD_DATE: "date", SOURCE_FILENAME: "string", HEADER_FIELDS: "int"}
+    parts = [empty_table(spark, {**columns, **added})]
+    for (header, quoting), shaped in _by_shape(spark, files).items():
+        by_place = defaultdict(list)
+        for file in shaped:
+            by_place[file.path.rsplit("/", 2)[0] if file.in_day_folder else file.load_date].append(file)
+        layout = {name: columns.get(name, "string") for name in header}
+        parts += [_read_alike(spark, alike, place, layout, dialect, quoting) for place, alike in by_place.items()]
+    return union_all(parts)
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -184,47 +205,49 @@ def write_daily_csv(rows: DataFrame, folder: str) -> None:
         rows.drop(LOAD_DATE).limit(0).write.mode("append").options(**_RFC_4180).csv(folder)
 
 
-def _list_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return reader.load(escape_glob(folder))
-
-
-def _discover(spark: SparkSession, folder: str, run_date: date) -> dict[str, list[LandedFile]]:
-    location = Location(spark, folder)
-    if not location.exists():
-        return {}
-    prefix = _without_scheme(location.qualified_path()).rstrip("/") + "/"
-    found = defaultdict(list)
-    for uri in sorted(_list_csv_files(spark, folder).inputFiles()):
-        place = _PLACE.fullmatch(_without_scheme(unquote(uri)).removeprefix(prefix))
-        if place:
-            day = date.fromisoformat(place["day"]) if place["day"] else run_date
-            found[place["dataset"].lower()].append(LandedFile(unquote(uri), day, bool(place["day"])))
-    return dict(found)
-
-
-def _group_by_first_line(spark: SparkSession, files: Sequence[LandedFile]) -> Collection[list[LandedFile]]:
-    """Groups of files that are known to start alike, so that only one file of each has to be opened."""
-    if len(files) <= MAX_FILES_OPENED:
-        return [[file] for file in files]
-    first_lines = (
-        spark.read.text(_literal_paths(files))
-        .where("_metadata.file_block_start = 0")
-        .groupBy(F.col("_metadata.file_path"))
-        .agg(F.first(F.xxhash64("value")))
-    )
-    by_path = {_without_scheme(file.path): file for file in files}
-    groups = defaultdict(list)
-    for uri, fingerprint in first_lines.collect():
-        groups[fingerprint].append(by_path[_without_scheme(unquote(uri))])
-    return groups.values()
-
-
-def _parse_header(line: str, path: str) -> Header:
+def _by_shape(spark: SparkSession, files: Sequence[LandedFile]) -> dict[tuple[Header, Quoting], list[LandedFile]]:
+    shapes, groups = inspect_files(spark, [file.path for file in files]), defaultdict(list)
+    for file in files:
+        if shape := shapes.get(file.path):
+            if shape.quoting is Quoting.UNCLOSED:
+                if shape.size > MAX_REPAIRED_BYTES:
+                    raise UnreadableFileError(f"{file.path} has an unclosed quote; correct it or send it in parts")
+                log.warning("%s has an unclosed quote; that line is marked as malformed", file.path)
+            groups[_parse_header(shape.first_line), shape.quoting].append(file)
+    return groups
+
+
+def _read_alike(
+    spark: SparkSession,
+    files: Sequence[LandedFile],
+    place: str | date,
+    layout: Mapping[str, str],
+    dialect: Dialect,
+    quoting: Quoting,
+) -> DataFrame:
+    """Read files of one shape. Their ``place`` is the parent of their day folders, or else their day."""
+    paths, options = [escape_glob(file.path) for file in files], dialect.reader_options()
+    cells = schema_of({**layout, MALFORMED_RECORD: "string"})
+    schema = "value string" if quoting is Quoting.UNCLOSED else cells
+    added = [f"{FILE_NAME} AS {SOURCE_FILENAME}", f"{len(layout)} AS {HEADER_FIELDS}"]
+    if isinstance(place, date):
+        reader = spark.read.schema(schema)
+        added.append(f"DATE'{place}' AS {LOAD_DATE}")
+    else:
+        reader = spark.read.schema(f"{schema}, {LOAD_DATE} date").option("basePath", place)
+    if quoting is not Quoting.UNCLOSED:
+        return reader.options(**options, multiLine=quoting is Quoting.MULTI_LINE).csv(paths).selectExpr("*", *added)
+
+    origin = (LOAD_DATE, SOURCE_FILENAME, HEADER_FIELDS)
+    contents = reader.text(paths, wholetext=True).selectExpr("*", *added)
+    records = contents.select(*origin, F.posexplode(split_records(F.col("value")))).where("pos > 0")
+    parsed = F.from_csv("col", cells, {name: str(value) for name, value in options.items()})
+    marked = F.when(has_unclosed_quote(F.col("col")), F.col("col")).otherwise(parsed[MALFORMED_RECORD])
+    return records.withColumn("cells", parsed.withField(MALFORMED_RECORD, marked)).select("cells.*", *origin)
+
+
+def _parse_header(line: str) -> Header:
     """Lower-case column names; a blank, repeated or reserved one is numbered by its position."""
-    line = line.removeprefix("\ufeff")
-    if not line.strip():
-        raise ValueError(f"{path} does not start with a header")
     names: list[str] = []
     for position, cell in enumerate(next(csv.reader([line])), start=1):
         name = cell.strip().lower()
@@ -232,12 +255,3 @@ def _parse_header(line: str, path: str) -> Header:
             name = f"{name or 'column'}_{position}"
         names.append(name)
     return tuple(names)
-
-
-def _literal_paths(files: Iterable[LandedFile]) -> list[str]:
-    return [escape_glob(file.path) for file in files]
-
-
-def _without_scheme(path: str) -> str:
-    """Spark spells one file as ``file:/a`` or as ``file:///a``, depending on who is asked."""
-    return re.sub(r"^[\w+.-]+:/+", "", path)

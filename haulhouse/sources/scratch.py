@@ -35,11 +35,11 @@ class Scratch(Location):
     def __init__(self, spark: SparkSession):
         super().__init__(spark, new_folder(spark, "scratch"))
 
-    def keep(self, rows: DataFrame) -> DataFrame:
+    def keep(self, rows: DataFrame, **options: str) -> DataFrame:
         """Compute the rows once and return them as a table, with their lineage cut and their size known."""
         path = f"{self.path}/{uuid4().hex}"
         # Dictionaries cost a third of the write time, which files that are read once or twice don't earn back.
-        rows.write.option("parquet.enable.dictionary", False).parquet(path)
+        rows.write.option("parquet.enable.dictionary", False).options(**options).parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Self:

@@ -13,6 +13,9 @@ from haulhouse.sources.files import Location, to_json
 
 LOAD_DATE = "load_date"
 
+# Options for sorted files that are searched by their order: a filter skips Parquet data page by page.
+SMALL_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 class Layer:
     """The tables of one warehouse layer by name, each opened on first use."""
@@ -83,17 +86,19 @@ def counted(rows: DataFrame, *metrics: Column) -> tuple[DataFrame, Observation]:
     return rows.observe(observation, F.expr("count(1) AS rows"), *metrics), observation
 
 
-def replace_days(rows: DataFrame, path: str, days: Collection[date]) -> None:
+def replace_days(rows: DataFrame, path: str, days: Collection[date], sort_by: str | None = None) -> None:
     """Make ``rows`` the content of the given days of a table partitioned by ``load_date``.
 
     The rows must all belong to those days. A day for which there are none is emptied, and the
-    files of all other days stay untouched.
+    files of all other days stay untouched. With ``sort_by``, files are laid out for lookups by that column.
     """
+    if sort_by:
+        rows = rows.sortWithinPartitions(LOAD_DATE, sort_by)
     stored = _stored_days(rows.sparkSession, path, days)
     written = Observation()
     observed = rows.observe(written, F.collect_set(LOAD_DATE).alias("days")) if stored else rows
     writer = observed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(LOAD_DATE).parquet(path)
+    writer.options(**SMALL_PAGES if sort_by else {}).partitionBy(LOAD_DATE).parquet(path)
     if stored:
         for day in set(stored) - set(written.get["days"]):
             rows.drop(LOAD_DATE).limit(0).write.mode("overwrite").parquet(_day_folder(path, day))

@@ -8,15 +8,16 @@ lists the table's folders. Readers follow the last record and never see a half-w
 import logging
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import takewhile
+from itertools import islice, takewhile
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.functions.text import quoted
+from haulhouse.sources.files import Location
 from haulhouse.sources.ledger import Ledger
-from haulhouse.sources.tables import counted, empty_table, schema_of
+from haulhouse.sources.tables import SMALL_PAGES, counted, empty_table, schema_of
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +52,11 @@ class Version:
         """Whether no row has been written yet."""
         return not self.base and not self.changes
 
+    @property
+    def folders(self) -> list[str]:
+        """All folders that this state is read from."""
+        return [*self.base, *self.changes]
+
     def successor(self, **fields) -> "Version":
         """The next state, with the same folders and no changed rows unless ``fields`` say otherwise."""
         return replace(self, **{"number": self.number + 1, "inserted": 0, "updated": 0, "deleted": 0, **fields})
@@ -159,6 +165,14 @@ class VersionedTable:
             version = self.overwrite(self.read(version), version.load)
         return f"{self.path}/{version.base[0]}"
 
+    def superseded(self, kept_versions: int = 8) -> list[str]:
+        """The folders that only states before the last ``kept_versions`` use; their owner may remove them."""
+        history = self.history()
+        in_use = {folder for version in islice(history, max(kept_versions, 1)) for folder in version.folders}
+        unused = {folder for version in history for folder in version.folders} - in_use
+        present = (f"data/{name}" for name in Location(self.spark, f"{self.path}/data").matches("*"))
+        return [f"{self.path}/{folder}" for folder in present if folder in unused]
+
     def _tidy(self, version: Version) -> None:
         crowded = len(version.changes) > MAX_CHANGE_FOLDERS
         if crowded and version.change_rows < REWRITE_SHARE * version.base_rows:
@@ -187,7 +201,7 @@ class VersionedTable:
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
         rows, observation = counted(rows, *metrics)
-        rows.write.parquet(f"{self.path}/{folder}")
+        rows.write.options(**SMALL_PAGES if self.sort_by else {}).parquet(f"{self.path}/{folder}")
         return folder, observation.get
 
     def _publish(self, version: Version) -> Version:

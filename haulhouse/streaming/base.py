@@ -2,40 +2,24 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from haulhouse.model.feeds import Feed
+from haulhouse.operators.summaries import labelled
 from haulhouse.session import configure
 from haulhouse.sources.files import Location
-from haulhouse.sources.landing import Dialect
-from haulhouse.sources.tables import LOAD_DATE, counted, empty_table, schema_of
+from haulhouse.sources.landing import FILE_NAME, SOURCE_FILENAME, Dialect, LandedFile, read_files
+from haulhouse.sources.tables import LOAD_DATE, counted, empty_table, schema_of, union_all
 
-
-def read_inbox(
-    spark: SparkSession, feed: Feed, folder: str, max_files: int | None = None, csv: Dialect | None = None
-) -> DataFrame:
-    """A stream of the files that arrive under a folder, as rows with a feed's columns and ``load_date``.
-
-    Parquet files hold all of those. CSV files take their day from a ``load_date=`` folder, or else
-    from the clock; one whose header differs from the feed's layout stops the stream.
-    """
-    # By default Spark ignores a file that is a week older than the newest one.
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if csv is None:
-        return reader.schema(schema_of({**feed.raw_columns, LOAD_DATE: "date"})).parquet(folder)
-    reader = reader.options(**csv.reader_options(), pathGlobFilter="*.csv", enforceSchema=False)
-    folder_day = F.regexp_extract("_metadata.file_path", f"/{LOAD_DATE}=([^/]+)/[^/]+$", 1).try_cast("date")
-    rows = reader.schema(schema_of(feed.raw_columns)).csv(folder)
-    return rows.withColumn(LOAD_DATE, F.coalesce(folder_day, F.current_date()))
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class StreamJob(ABC):
-    """A stream into a stored table.
+    """A stream whose state is its stored table, so that it needs no watermark and no row is ever too late.
 
     The checkpoint lies in the job's folder, because the table remembers increments by their
     number and so must never meet a checkpoint other than its own.
@@ -46,31 +30,52 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = configure(spark)
         self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     def writer(self, inbox_dir: str, max_files: int | None = None, csv: Dialect | None = None) -> DataStreamWriter:
-        """The job on ``<inbox_dir>/<feed>``, ready to be given a trigger and started, or restarted."""
-        streams = [read_inbox(self.spark, feed, f"{inbox_dir}/{feed.name}", max_files, csv) for feed in self.feeds]
-        return self._sink(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
+        """The job on the files under ``<inbox_dir>/<feed>``, ready to be given a trigger and started, or restarted.
 
-    @abstractmethod
-    def read(self) -> DataFrame:
-        """What the job has stored so far."""
+        Parquet files hold the feed's columns and ``load_date``. CSV files are read as text like landed
+        ones, and take their day from a ``load_date=`` folder or else from the clock.
+        """
 
-    @abstractmethod
-    def _sink(self, *streams: DataFrame) -> DataStreamWriter:
-        """Where and how the raw streams of ``feeds`` are written."""
+        def step(arrived: DataFrame, batch_id: int) -> None:
+            parts = [arrived.where(F.col("feed") == feed.name).drop("feed") for feed in self.feeds]
+            if csv:
+                parts = [self._records(feed, files, csv) for feed, files in zip(self.feeds, parts)]
+            self.process(self._combine(*parts), batch_id + 1)
 
+        inboxes = (self._inbox(feed, f"{inbox_dir}/{feed.name}", max_files, bool(csv)) for feed in self.feeds)
+        return union_all(inboxes).writeStream.foreachBatch(step).option("checkpointLocation", self.checkpoint)
 
-class MergingJob(StreamJob):
-    """A job whose state is its stored table, so that it needs no watermark and no row is ever too late."""
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """What the job has stored so far."""
 
     @abstractmethod
     def process(self, raw: DataFrame, load: int) -> None:
-        """Store one increment of raw rows. After a failure it comes again under the same number."""
-
-    def _sink(self, *streams: DataFrame) -> DataStreamWriter:
-        (stream,) = streams
-        return stream.writeStream.foreachBatch(lambda raw, batch_id: self.process(raw, batch_id + 1))
+        """Store one increment. After a failure it comes again under the same number."""
+
+    def _combine(self, *raw: DataFrame) -> DataFrame:
+        """What ``process`` gets of the raw rows of ``feeds``."""
+        return union_all(raw)
+
+    def _inbox(self, feed: Feed, folder: str, max_files: int | None, csv: bool) -> DataFrame:
+        """A stream of the rows of Parquet files, or of just the paths of CSV files."""
+        # By default Spark ignores a file that is a week older than the newest one.
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+        if max_files:
+            reader = reader.option("maxFilesPerTrigger", max_files)
+        if csv:
+            stream = reader.load(folder, "binaryFile", _BINARY_FILE, pathGlobFilter="*.csv").select("path")
+        else:
+            stream = reader.schema(schema_of({**feed.raw_columns, LOAD_DATE: "date"})).parquet(folder)
+            stream = stream.selectExpr("*", f"{FILE_NAME} AS {SOURCE_FILENAME}")
+        return labelled(stream, feed=feed.name)
+
+    def _records(self, feed: Feed, paths: DataFrame, dialect: Dialect) -> DataFrame:
+        files = [LandedFile.at(path, datetime.now(UTC).date()) for (path,) in paths.collect()]
+        return read_files(self.spark, files, dialect, dict.fromkeys(feed.raw_columns, "string"))
 
 
 class Increments:
@@ -83,18 +88,12 @@ class Increments:
 
     def append(self, rows: DataFrame, load: int) -> int:
         """Store an increment and return its number of rows."""
-        rows, observation = counted(rows.select(*self.columns))
+        rows, observation = counted(rows.select(*(F.col(name).cast(kind) for name, kind in self.columns.items())))
         rows.write.mode("overwrite").parquet(f"{self.path}/increment={load}")
         return observation.get["rows"]
 
-    def read(self, load: int | None = None) -> DataFrame:
-        """The rows of all increments, or of one."""
-        rows = self.numbered()
-        return (rows if load is None else rows.where(f"increment = {load}")).drop("increment")
-
-    def numbered(self) -> DataFrame:
-        """All rows, each with the number of its ``increment``."""
-        columns = {**self.columns, "increment": "bigint"}
+    def read(self) -> DataFrame:
+        """The rows of all increments."""
         if not Location(self.spark, self.path).exists():
-            return empty_table(self.spark, columns)
-        return self.spark.read.schema(schema_of(columns)).parquet(self.path)
+            return empty_table(self.spark, self.columns)
+        return self.spark.read.schema(schema_of(self.columns)).parquet(self.path).drop("increment")

@@ -1,68 +1,80 @@
 """Streams that keep dimensions up to date from changes that may arrive in any order.
 
 An increment may hold only part of a day, and ties within a day are decided on whole Silver rows.
-So both jobs append their cleaned rows to a history, and work from the part of it that is touched.
+So both jobs remember the rows that have won so far, sorted so that an increment reads only its own.
+Merging the same rows into those twice changes nothing, which makes a retry safe.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from haulhouse.model.feeds import DRIVER, VEHICLE
 from haulhouse.model.star import DIM_DRIVER
 from haulhouse.operators.dimensions import versions
-from haulhouse.operators.joins import among
-from haulhouse.operators.latest import daily_rows
+from haulhouse.operators.key_set import KeySet
+from haulhouse.operators.latest import current_rows, daily_rows
 from haulhouse.operators.merge import merge
-from haulhouse.plans.gold.load import StarLoad
-from haulhouse.plans.gold.store import Star
-from haulhouse.sources.tables import LOAD_DATE, Layer
+from haulhouse.sources.scratch import Scratch
+from haulhouse.sources.tables import LOAD_DATE
 from haulhouse.sources.versioned import VersionedTable
-from haulhouse.streaming.base import Increments, MergingJob
+from haulhouse.streaming.base import StreamJob
 
 
-class DriverDimensionStream(MergingJob):
+class DriverDimensionStream(StreamJob):
     """The type 1 driver dimension. The day of a row decides whether it wins, not when it arrives."""
 
     feeds = (DRIVER,)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._history = Increments(spark, f"{folder}/history", {**DRIVER.columns, LOAD_DATE: "date"})
-        self._star = Star(spark, folder)
+        columns = {"driver_key": "bigint", **DRIVER.columns, LOAD_DATE: "date", "effective_date": "date"}
+        self._drivers = VersionedTable(spark, f"{folder}/dim_driver", columns, DRIVER.key, "driver_key", DRIVER.key)
 
     def read(self) -> DataFrame:
-        return self._star.read(DIM_DRIVER.name)
+        validity = {"expiry_date": F.lit(None).cast("date"), "is_current": F.lit(True)}
+        return self._drivers.read().withColumns(validity).select(*DIM_DRIVER.columns)
 
     def process(self, raw: DataFrame, load: int) -> None:
-        self._history.append(DRIVER.clean(raw), load)
-        touched = among(self._history.read(), "driver_id", self._history.read(load).select("driver_id").distinct())
-        StarLoad(self._star, Layer(self.spark, {DRIVER.name: touched}.get), number=load).run([DIM_DRIVER.name])
+        if self._drivers.has_load(load):
+            return
+        arrived = DRIVER.clean(raw).withColumn("effective_date", F.col(LOAD_DATE))
+        with Scratch(self.spark) as scratch:
+            known = KeySet(arrived.select("driver_id"), scratch).select(self._drivers.read(), "driver_id")
+            rivals = arrived.unionByName(known.drop("driver_key"))
+            winners = current_rows(rivals, "driver_id", F.min("effective_date").alias("first_day"))
+            wanted = winners.drop("effective_date").withColumnRenamed("first_day", "effective_date")
+            merge(self._drivers, wanted, DRIVER.key, load, replacing=known)
 
 
-class VehicleStatusStream(MergingJob):
+class VehicleStatusStream(StreamJob):
     """Each vehicle's periods of one status. A late row may split, join or move periods."""
 
     feeds = (VEHICLE,)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._history = Increments(spark, f"{folder}/history", {**VEHICLE.columns, LOAD_DATE: "date"})
-        columns = {
-            "vehicle_id": "string",
-            "vehicle_status": "string",
-            "effective_date": "date",
-            "expiry_date": "date",
-            "is_current": "boolean",
-        }
-        self._periods = VersionedTable(spark, f"{folder}/status_periods", columns, ["vehicle_id", "effective_date"])
+        day = {**VEHICLE.columns, LOAD_DATE: "date"}
+        period = {"vehicle_id": "string", "vehicle_status": "string", "effective_date": "date", "expiry_date": "date"}
+        self._days = self._by_vehicle("daily_states", day, LOAD_DATE)
+        self._periods = self._by_vehicle("status_periods", {**period, "is_current": "boolean"}, "effective_date")
 
     def read(self) -> DataFrame:
-        return self._periods.read()
+        return self._periods.read().drop("vehicle_hash")
 
     def process(self, raw: DataFrame, load: int) -> None:
         if self._periods.has_load(load):
             return
-        self._history.append(VEHICLE.clean(raw), load)
-        touched = self._history.read(load).select("vehicle_id").distinct()
-        states = daily_rows(among(self._history.read(), "vehicle_id", touched), "vehicle_id")
-        periods = versions(states.select("vehicle_id", LOAD_DATE, "vehicle_status"), "vehicle_id", ["vehicle_status"])
-        merge(self._periods, periods, self._periods.key, load, replacing=among(self.read(), "vehicle_id", touched))
+        arrived = VEHICLE.clean(raw).withColumn("vehicle_hash", F.xxhash64("vehicle_id"))
+        with Scratch(self.spark) as scratch:
+            touched = KeySet(arrived.select("vehicle_hash"), scratch)
+            known, stored = (touched.select(table.read(), "vehicle_hash") for table in (self._days, self._periods))
+            states = scratch.keep(daily_rows(arrived.unionByName(known), "vehicle_id"))
+            merge(self._days, states, self._days.key, load, replacing=known)
+            statuses = states.select(*self._days.key, "vehicle_status")
+            periods = versions(statuses, "vehicle_id", ["vehicle_status"])
+            merge(self._periods, periods, self._periods.key, load, replacing=stored)
+
+    def _by_vehicle(self, name: str, columns: dict[str, str], day: str) -> VersionedTable:
+        """Vehicle ids are text, so their hash is the number by which files are sorted and searched."""
+        key = ["vehicle_hash", "vehicle_id", day]
+        return VersionedTable(self.spark, f"{self.folder}/{name}", {key[0]: "bigint", **columns}, key, sort_by=key)

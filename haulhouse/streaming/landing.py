@@ -3,46 +3,43 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from haulhouse.model.feeds import Feed
 from haulhouse.operators.rules import dropped_rows
+from haulhouse.plans.bronze import Bronze
 from haulhouse.plans.silver import reconciliation_status
 from haulhouse.session import run_concurrently
-from haulhouse.sources.landing import FILE_NAME, INGESTION_TIMESTAMP, SOURCE_FILENAME
 from haulhouse.sources.ledger import Ledger
-from haulhouse.sources.tables import LOAD_DATE, counted, read_dated
-from haulhouse.streaming.base import Increments, MergingJob, StreamJob
+from haulhouse.sources.tables import LOAD_DATE, counted
+from haulhouse.streaming.base import Increments, StreamJob
 
 
 class BronzeStream(StreamJob):
-    """Appends every row of a feed, unchanged and exactly once, to ``load_date`` folders with audit columns."""
+    """Appends every record of a feed to a Bronze folder, unchanged and exactly once. Feeds may share the folder."""
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
         super().__init__(spark, folder)
         self.feeds = (feed,)
-        self._path = f"{folder}/{feed.name}"
+        self.bronze = Bronze(spark, folder)
+        self.checkpoint = f"{folder}/_checkpoints/{feed.name}"
 
     def read(self) -> DataFrame:
-        audit = {SOURCE_FILENAME: "string", INGESTION_TIMESTAMP: "timestamp"}
-        return read_dated(self.spark, self._path, self.feeds[0].raw_columns | audit)
+        self.bronze.expect(self.feeds[0].name)
+        return self.bronze.records(self.feeds[0].name)
 
-    def _sink(self, *streams: DataFrame) -> DataStreamWriter:
-        audited = streams[0].selectExpr(
-            "*", f"{FILE_NAME} AS {SOURCE_FILENAME}", f"current_timestamp() AS {INGESTION_TIMESTAMP}"
-        )
-        return audited.writeStream.format("parquet").partitionBy(LOAD_DATE).option("path", self._path)
+    def process(self, raw: DataFrame, load: int) -> None:
+        self.bronze.append(self.feeds[0].name, raw, load)
 
 
-class SilverStream(MergingJob):
+class SilverStream(StreamJob):
     """Cleans a feed into Silver, quarantines what the rules drop, and reconciles each increment."""
 
     def __init__(self, spark: SparkSession, folder: str, feed: Feed):
         super().__init__(spark, folder)
         self.feeds = (feed,)
-        reason = dict.fromkeys(("column_name", "rule", "bad_value"), "string")
+        dropped = dict.fromkeys((*feed.raw_columns, "column_name", "rule", "bad_value"), "string")
         self.silver = Increments(spark, f"{folder}/{feed.name}", {**feed.columns, LOAD_DATE: "date"})
-        self.quarantine = Increments(spark, f"{folder}/quarantine", {**feed.raw_columns, LOAD_DATE: "date", **reason})
+        self.quarantine = Increments(spark, f"{folder}/quarantine", {**dropped, LOAD_DATE: "date"})
         self.reconciliation = Ledger(spark, f"{folder}/reconciliation")
 
     def read(self) -> DataFrame:

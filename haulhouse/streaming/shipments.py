@@ -4,16 +4,16 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from haulhouse.model.feeds import DISPATCH, SHIPMENT
-from haulhouse.operators.joins import among
+from haulhouse.operators.joins import join_many
+from haulhouse.operators.key_set import KeySet
 from haulhouse.operators.latest import current_rows
 from haulhouse.operators.summaries import labelled
 from haulhouse.sources.scratch import Scratch
-from haulhouse.sources.tables import LOAD_DATE, days_of, on_days, union_all
+from haulhouse.sources.tables import LOAD_DATE, days_of, read_days, union_all
 from haulhouse.sources.versioned import VersionedTable
-from haulhouse.streaming.base import Increments, MergingJob
+from haulhouse.streaming.base import Increments, StreamJob
 
 # A delivery that is first reported more than this many days after it took place is reported late.
 REPORTING_DAYS = 3
@@ -21,7 +21,7 @@ REPORTING_DAYS = 3
 MATCHING_DAYS = 7
 
 
-class ShipmentStatusStream(MergingJob):
+class ShipmentStatusStream(StreamJob):
     """Each shipment's latest status, and when it was first seen, last seen and first delivered."""
 
     feeds = (SHIPMENT,)
@@ -32,7 +32,8 @@ class ShipmentStatusStream(MergingJob):
         super().__init__(spark, folder)
         columns = {name: SHIPMENT.columns[name] for name in self._DECIDING}
         days = dict.fromkeys((LOAD_DATE, "first_seen", "first_delivered"), "date")
-        self._status = VersionedTable(spark, f"{folder}/shipment_status", columns | days, ["shipment_id"])
+        key = SHIPMENT.key
+        self._status = VersionedTable(spark, f"{folder}/shipment_status", columns | days, key, sort_by=key)
 
     def read(self) -> DataFrame:
         return self._status.read().selectExpr(
@@ -54,14 +55,15 @@ class ShipmentStatusStream(MergingJob):
             f"{LOAD_DATE} AS first_seen",
             f"if(delivery_status = 'Delivered', {LOAD_DATE}, NULL) AS first_delivered",
         )
-        # A stored row sums up its shipment's past, so it competes like any row that has just arrived.
-        known = among(self._status.read(), "shipment_id", arrived.select("shipment_id").distinct())
         firsts = F.expr("struct(min(first_seen) AS first_seen, min(first_delivered) AS first_delivered) AS firsts")
-        latest = current_rows(arrived.unionByName(known), "shipment_id", firsts)
-        self._status.upsert(latest.select(*self._DECIDING, LOAD_DATE, "firsts.*"), load)
+        with Scratch(self.spark) as scratch:
+            # A stored row sums up its shipment's past, so it competes like any row that has just arrived.
+            known = KeySet(arrived.select("shipment_id"), scratch).select(self._status.read(), "shipment_id")
+            latest = current_rows(arrived.unionByName(known), "shipment_id", firsts)
+            self._status.upsert(latest.select(*self._DECIDING, LOAD_DATE, "firsts.*"), load)
 
 
-class DailyDeliveriesStream(MergingJob):
+class DailyDeliveriesStream(StreamJob):
     """Per day: the distinct shipments reported as delivered on it, and how many were reported late."""
 
     feeds = (SHIPMENT,)
@@ -70,7 +72,8 @@ class DailyDeliveriesStream(MergingJob):
         super().__init__(spark, folder)
         report = {"shipment_id": "bigint", "delivery_day": "date", "is_late": "boolean"}
         count = {"delivery_day": "date", "shipments": "bigint", "reported_late": "bigint"}
-        self._reports = VersionedTable(spark, f"{folder}/reports", report, ["shipment_id", "delivery_day"])
+        key = ["shipment_id", "delivery_day"]
+        self._reports = VersionedTable(spark, f"{folder}/reports", report, key, sort_by=key)
         self._counts = VersionedTable(spark, f"{folder}/daily_counts", count, ["delivery_day"])
 
     def read(self) -> DataFrame:
@@ -81,7 +84,7 @@ class DailyDeliveriesStream(MergingJob):
         if self._reports.has_load(load):
             return
         with Scratch(self.spark) as scratch:
-            news = scratch.keep(self._news(raw))
+            news = scratch.keep(self._news(raw, scratch))
             if not self._counts.has_load(load):
                 steps = news.selectExpr(
                     "delivery_day",
@@ -92,7 +95,7 @@ class DailyDeliveriesStream(MergingJob):
                 self._counts.overwrite(by_day.agg(*(F.sum(name).alias(name) for name in steps.columns[1:])), load)
             self._reports.upsert(news.drop("was_late"), load)
 
-    def _news(self, raw: DataFrame) -> DataFrame:
+    def _news(self, raw: DataFrame, scratch: Scratch) -> DataFrame:
         """The reports that are new, or that turn out to have been made in time after all."""
         delivered = SHIPMENT.clean(raw).where("delivery_status = 'Delivered' AND shipment_id IS NOT NULL")
         reports = (
@@ -101,17 +104,17 @@ class DailyDeliveriesStream(MergingJob):
             .selectExpr(*self._reports.key, f"datediff(reported_on, delivery_day) > {REPORTING_DAYS} AS is_late")
             .where("is_late IS NOT NULL")
         )
-        known = among(self._reports.read(), "shipment_id", raw.select("shipment_id").distinct())
+        known = KeySet(delivered.select("shipment_id"), scratch).select(self._reports.read(), "shipment_id")
         paired = reports.join(known.withColumnRenamed("is_late", "was_late"), self._reports.key, "left")
         return paired.where("was_late IS NULL OR (was_late AND NOT is_late)")
 
 
-class DispatchMatchStream(MergingJob):
+class DispatchMatchStream(StreamJob):
     """Pairs of a shipment row and a dispatch row, to see whether the assigned driver is the one sent.
 
     A stream-stream join would keep all rows of one shipment id in the state of one task, and drop
-    rows behind its watermark. Here arrivals are stored, and each increment is joined in batch with
-    the stored days around it, where a hot id is split and lateness costs nothing.
+    rows behind its watermark. Here arrivals are stored by day, and an increment's own rows are joined
+    in batch with the stored days around them. The pairs of a hot id are made in tiles by many tasks.
     """
 
     feeds = (SHIPMENT, DISPATCH)
@@ -119,37 +122,38 @@ class DispatchMatchStream(MergingJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         crew = {"assigned_driver_id": "bigint", "driver_id": "bigint", "truck_id": "string"}
-        arrival = {"feed": "string", "shipment_id": "bigint", LOAD_DATE: "date", **crew}
         days = {"shipment_batch": "date", "dispatch_batch": "date"}
         match = {"shipment_id": "bigint", **days, **crew, "driver_matches": "boolean"}
-        self._arrivals = Increments(spark, f"{folder}/arrivals", arrival)
+        self._arrival = {"feed": "string", "shipment_id": "bigint", **crew, "salt": "bigint", "increment": "bigint"}
         self._matches = Increments(spark, f"{folder}/matches", match)
 
     def read(self) -> DataFrame:
         return self._matches.read()
 
-    def process(self, rows: DataFrame, load: int) -> None:
-        self._arrivals.append(rows, load)
-        days = days_of(self._arrivals.read(load))
-        near = {day + timedelta(apart) for day in days for apart in range(-MATCHING_DAYS, MATCHING_DAYS + 1)}
-        stored = self._arrivals.numbered().where(on_days(near))
-        shipments, dispatches = (stored.where(f"feed = '{feed.name}'").alias(feed.name) for feed in self.feeds)
+    def process(self, raw: DataFrame, load: int) -> None:
+        path = f"{self.folder}/arrivals"
+        # The salt is stored, so a retried task deals out the rows as its first attempt did.
+        numbered = raw.withColumns({"salt": F.xxhash64(F.monotonically_increasing_id()), "increment": F.lit(load)})
+        writer = numbered.select(*self._arrival, LOAD_DATE).write.partitionBy(LOAD_DATE, "increment")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite")
+
+        near = {day + timedelta(apart) for day in days_of(raw) for apart in range(-MATCHING_DAYS, MATCHING_DAYS + 1)}
+        stored = read_days(self.spark, path, self._arrival, near)
+        new, old = stored.where(f"increment = {load}"), stored.where(f"increment < {load}")
         # A pair belongs to the increment in which the later of its two rows arrived.
-        pairs = shipments.join(dispatches, "shipment_id").where(
-            f"""greatest(shipment.increment, dispatch.increment) = {load}
-                AND abs(datediff(shipment.{LOAD_DATE}, dispatch.{LOAD_DATE})) <= {MATCHING_DAYS}"""
+        self._matches.append(self._pairs(new, stored).union(self._pairs(old, new)), load)
+
+    def _combine(self, *raw: DataFrame) -> DataFrame:
+        return union_all(labelled(feed.clean(rows), feed=feed.name) for feed, rows in zip(self.feeds, raw))
+
+    @staticmethod
+    def _pairs(with_shipments: DataFrame, with_dispatches: DataFrame) -> DataFrame:
+        shipments = with_shipments.where(f"feed = '{SHIPMENT.name}'").selectExpr(
+            "shipment_id", "salt", f"{LOAD_DATE} AS shipment_batch", "assigned_driver_id"
         )
-        matches = pairs.selectExpr(
-            "shipment_id",
-            f"shipment.{LOAD_DATE} AS shipment_batch",
-            f"dispatch.{LOAD_DATE} AS dispatch_batch",
-            "shipment.assigned_driver_id",
-            "dispatch.driver_id",
-            "dispatch.truck_id",
-            "shipment.assigned_driver_id = dispatch.driver_id AS driver_matches",
+        dispatches = with_dispatches.where(f"feed = '{DISPATCH.name}'").selectExpr(
+            "shipment_id", "salt", f"{LOAD_DATE} AS dispatch_batch", "driver_id", "truck_id"
         )
-        self._matches.append(matches, load)
-
-    def _sink(self, *streams: DataFrame) -> DataStreamWriter:
-        cleaned = [labelled(feed.clean(stream), feed=feed.name) for feed, stream in zip(self.feeds, streams)]
-        return super()._sink(union_all(cleaned).select(*self._arrivals.columns))
+        pairs = join_many(shipments, dispatches, "shipment_id", "salt")
+        in_time = pairs.where(f"abs(datediff(shipment_batch, dispatch_batch)) <= {MATCHING_DAYS}")
+        return in_time.withColumn("driver_matches", F.expr("assigned_driver_id = driver_id"))

@@ -38,11 +38,12 @@ def raw_feeds(spark: SparkSession, **feeds: Iterable[tuple[date, dict]]) -> Laye
 
 
 def run_sql(archive: str, sql: str, where: str = "true") -> list[Row]:
-    """Run DuckDB SQL on an archive, whose feeds are first filtered by ``where``."""
+    """Run DuckDB SQL on an archive, whose feeds are first filtered by ``where``, which may ask for the ``feed``."""
     with duckdb.connect() as connection:
         for file in Path(archive).glob("*.parquet"):
             condition = where if file.stem.startswith("raw_") else "true"
-            connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}' WHERE {condition}")
+            named = f"'{file}' AS sent, (SELECT '{file.stem.removeprefix('raw_')}' AS feed)"
+            connection.execute(f"CREATE VIEW {file.stem} AS SELECT sent.* FROM {named} WHERE {condition}")
         result = connection.execute(sql)
         row = Row(*(column[0] for column in result.description))
         return [row(*values) for values in result.fetchall()]

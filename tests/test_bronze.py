@@ -9,9 +9,10 @@ from hypothesis import strategies as st
 
 from haulhouse.model.feeds import DISPATCH
 from haulhouse.plans import deliveries
-from haulhouse.plans.bronze import file_counts, ingest, redeliver
+from haulhouse.plans.bronze import csv_tables, file_counts, ingest, redeliver
+from haulhouse.plans.silver import SilverLog, refresh_silver
 from haulhouse.sources import landing
-from haulhouse.sources.landing import Dialect, Landing, MissingFeedError, write_csv
+from haulhouse.sources.landing import Landing, MissingFeedError, UnreadableFileError, write_csv
 from tests.helpers import assert_rows, day, spark_settings, table
 
 RUN_TIME = datetime(2026, 1, 9, 6, tzinfo=UTC)
@@ -62,9 +63,7 @@ def test_any_text_survives_the_way_through_csv(spark, tmp_path_factory, rows):
     assert_rows(Landing(spark, str(folder)).read("texts").select("a", "b"), rows)
 
 
-@pytest.mark.parametrize("files_opened", [landing.MAX_FILES_OPENED, 0])
-def test_each_file_is_read_by_its_own_header(spark, folder, monkeypatch, files_opened):
-    monkeypatch.setattr(landing, "MAX_FILES_OPENED", files_opened)
+def test_each_file_is_read_by_its_own_header(spark, folder):
     files = {
         "d/load_date=2026-01-01/a.csv": "id,name,fax\n1,a,f\n",
         "d/load_date=2026-01-01/b b.csv": "id,name,fax\n2,b,g\n",
@@ -88,8 +87,7 @@ def test_each_file_is_read_by_its_own_header(spark, folder, monkeypatch, files_o
     )
 
 
-def test_headers_are_found_in_files_that_span_many_splits(spark, folder, monkeypatch):
-    monkeypatch.setattr(landing, "MAX_FILES_OPENED", 0)
+def test_headers_are_found_in_files_that_span_many_splits(spark, folder):
     headers = {"1.csv": "a,b", "2.csv": "b,a", "3.csv": "a,b"}
     deliver(folder, {f"d/{name}": header + "\n1,2" * 2000 for name, header in headers.items()})
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
@@ -98,20 +96,51 @@ def test_headers_are_found_in_files_that_span_many_splits(spark, folder, monkeyp
     assert_rows(found, headers.items())
 
 
-def test_a_large_file_without_quoted_line_breaks_is_split_over_tasks(spark, folder):
-    deliver(folder, {"d.csv": "a,b\n" + "".join(f"{number},x\n" for number in range(2000))})
+def test_a_large_file_is_split_over_tasks_beside_one_with_quoted_line_breaks(spark, folder):
+    cells = {"plain": "x, y", "broken": 'x\n""y""'}
+    files = {f"{name}.csv": "a,b\n" + "".join(f'{at},"{cell}"\n' for at in range(2000)) for name, cell in cells.items()}
     with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}):
-        records = Landing(spark, str(folder), dialect=Dialect(single_line=True)).read("d", {"a": "int"})
-        assert records.selectExpr("spark_partition_id()").distinct().count() > 4
-        assert_rows(records.select("a"), zip(range(2000)))
+        found = Landing(spark, deliver(folder, files))
+        assert found.read("plain").selectExpr("spark_partition_id()").distinct().count() > 4
+        for name, cell in cells.items():
+            expected = [(number, cell.replace('""', '"')) for number in range(2000)]
+            assert_rows(found.read(name, {"a": "int"}).select("a", "b"), expected)
 
 
-@pytest.mark.parametrize("single_line", [False, True])
-def test_malformed_records_are_kept_in_bronze_but_not_passed_on(spark, folder, single_line):
-    bronze = land(spark, folder, {"d.csv": "a,b\n1,2\n3\n4,5,6\n"}, dialect=Dialect(single_line=single_line))
-    assert_rows(bronze.records("d").select("malformed_record"), [(None,), ("3",), ("4,5,6",)])
-    assert_rows(bronze.tables()["d"], [("1", "2", day(9))])
-    assert_rows(file_counts(bronze, ["d"]).select("source_filename", "row_count"), [("d.csv", 3)])
+def test_malformed_records_are_marked_and_counted_alike_on_both_ways_to_silver(spark, folder, tmp_path):
+    name = "internal_shipment"
+    bronze = land(spark, folder, {f"{name}.csv": "\ninternal_shipment_id,fuel_costs\n1,2\n3\n4,5,6\n7,-1\n"})
+    assert_rows(bronze.records(name).select("malformed_record"), [(None,), ("3",), ("4,5,6",), (None,)])
+    assert_rows(file_counts(bronze, [name]).select("source_filename", "row_count"), [(f"{name}.csv", 4)])
+    for raw in (bronze.tables(), csv_tables(spark, str(folder))):
+        silver = refresh_silver(raw, str(tmp_path / "silver"), str(tmp_path / "logs"), [name])
+        assert_rows(silver[name].select("internal_shipment_id"), [(1,), (3,), (4,)])
+        assert_rows(SilverLog(spark, str(tmp_path / "logs")).reconciliation().drop("logged_at"), [(name, 4, 3, "FAIL")])
+
+
+@pytest.mark.parametrize("later_cell", ["t", '"two\nlines"'])
+def test_an_unclosed_quote_harms_only_its_own_record(spark, folder, tmp_path, later_cell):
+    cells = {1: '"open', 50: later_cell}
+    lines = [",".join(DISPATCH.raw_columns), *(f"{number},2,T,{cells.get(number, 't')}" for number in range(100))]
+    records = land(spark, folder, {"dispatch/load_date=2026-01-01/a.csv": "\n".join(lines)}).records("dispatch")
+    sound = [(str(number), cells.get(number, "t").strip('"')) for number in range(100) if number != 1]
+    assert_rows(records.where("malformed_record IS NULL").select("shipment_id", "trailer_id"), sound)
+    assert_rows(records.select("malformed_record").dropna(), [('1,2,T,"open',)])
+    counts = deliveries.check_format(Landing(spark, str(folder)), DISPATCH, str(tmp_path / "quarantine"))
+    assert_rows(counts, [(day(1), 100, 0, 0, 1, 99)])
+
+
+def test_a_file_that_is_too_large_to_repair_is_rejected_by_name(spark, folder, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_REPAIRED_BYTES", 5)
+    with pytest.raises(UnreadableFileError, match="big.csv"):
+        land(spark, folder, {"big.csv": 'a,b\n1,"2\n3,4\n'})
+
+
+def test_misplaced_files_are_logged(spark, folder, caplog):
+    names = ["d/load_date=2026-02-30/a.csv", "d/load_date=2026-1-5/a.csv", "d/old/a.csv"]
+    found = Landing(spark, deliver(folder, dict.fromkeys([*names, "d/a.csv"], "a\n1\n")), day(9))
+    assert (found.days("d"), len(found.misplaced)) == ([day(9)], 3)
+    assert all(name in caplog.text for name in names)
 
 
 def test_format_faults_are_told_apart_and_quarantined(spark, folder, tmp_path):
@@ -152,6 +181,14 @@ def test_an_undated_file_that_stays_in_the_folder_is_landed_once(spark, folder):
     assert list(bronze.deliveries("d")) == [day(9)]
 
 
+def test_undated_files_keep_their_day_and_their_rows_when_others_come_and_they_go(spark, folder):
+    land(spark, folder, {"d/mon.csv": "a\nold\n"}, skip_unchanged=True, run_date=day(5))
+    land(spark, folder, {"d/tue.csv": "a\nnew\n"}, skip_unchanged=True, run_date=day(6))
+    (folder / "d/tue.csv").unlink()
+    bronze = land(spark, folder, {"d/tue-evening.csv": "a\nlate\n"}, skip_unchanged=True, run_date=day(6))
+    assert_rows(bronze.tables()["d"], [("old", day(5)), ("new", day(6)), ("late", day(6))])
+
+
 def test_missing_deliveries_are_logged(spark, folder, tmp_path):
     files = ["a/load_date=2026-01-01/x.csv", "a/load_date=2026-01-02/x.tmp", "b/load_date=2026-01-02/x.csv"]
     calendar = deliveries.delivery_calendar(Landing(spark, deliver(folder, dict.fromkeys(files, ""))), ["a", "b"])

@@ -7,6 +7,7 @@ import pytest
 from haulhouse.cli import main
 from haulhouse.model.feeds import FEEDS
 from haulhouse.plans.gold.store import Star
+from haulhouse.plans.run_log import RunLog
 from tests.helpers import assert_rows, day, raw_feeds
 
 SHIPMENT = "1,Depot 1,Depot 2,{status},2026-01-02,ambient,,10,1"
@@ -56,6 +57,11 @@ def test_daily_updates(spark, tmp_path, run):
     star = Star(spark, str(tmp_path / "warehouse/gold"))
     assert_rows(star.read("fact_shipments").select("shipment_id", "delivery_status"), [(1, "Delivered")])
     assert star.merged_silver_run() == 2
+    log = RunLog(spark, str(tmp_path / "warehouse/logs/runs"))
+    shipments = log.read().where("subject = 'shipment' AND check_name LIKE '%_rows'").drop("subject")
+    added = enumerate((1, 2, 0), start=1)
+    assert_rows(shipments, [(run, check, rows) for run, rows in added for check in ("bronze_rows", "silver_rows")])
+    assert_rows(log.read("missing"), [(2, name, day(2)) for name in FEEDS if name != "shipment"])
 
     run("deliveries --landing @/landing --output @/checks")
     assert spark.read.parquet(str(tmp_path / "checks/missing_deliveries")).count() == 11

@@ -1,13 +1,16 @@
 """Every query against its SQL statement, or against a plain computation from such statements."""
 
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from datetime import date
 from decimal import Decimal
+from itertools import pairwise
 
 import pytest
 
 from haulhouse.model.star import GOLD_TABLES, MEASURES
 from haulhouse.queries import bronze, gold, quality, reports, silver, streams
+from haulhouse.reports.published import service_events
 from tests.helpers import assert_matches, assert_rows, assert_surrogate, stated
 
 EARLY = "batch_date < DATE '2026-02-01'"
@@ -83,8 +86,9 @@ FULLY_STATED = [
 
 
 @pytest.mark.parametrize("query", FULLY_STATED)
-def test_query_equals_its_statement(spark, archive, query):
+def test_query_equals_its_statement(spark, archive, query, request):
     result, expected = query(spark, archive), stated(archive, query.__name__)
+    assert expected or request.config.getoption("--archive")
     assert not expected or result.columns == list(expected[0].__fields__)
     assert_rows(result, expected)
 
@@ -195,6 +199,76 @@ def test_upsert_leads_to_the_fact_of_all_rows(spark, archive):
     assert_surrogate(result, "shipment_key")
 
 
+def _versions_in_use(archive: str, runs: tuple[str, ...]) -> Iterator[dict]:
+    """After each run, the vehicle version of every fact and service event that has one."""
+    held = {}
+    for run in runs:
+        versions = {(row.vehicle_id, row.effective_date): row.is_current for row in stated(archive, "dim_vehicle", run)}
+        current = {version[0]: version for version, is_current in versions.items() if is_current}
+        earlier, held = held, {}
+        for name, key in (("fact_shipments", "shipment_id"), ("dim_vehicle_service", "service_event_id")):
+            for row in stated(archive, name, run):
+                if row.vehicle_id is not None:
+                    old = earlier.get((name, row[key]))
+                    survives = old in versions and old[0] == row.vehicle_id
+                    held[name, row[key]] = old if survives else current[row.vehicle_id]
+        yield held
+
+
+def test_references_follow_a_backfill_of_vehicles(spark, archive):
+    held = "batch_date BETWEEN '2026-01-12' AND '2026-01-18' AND feed IN ('vehicle', 'trucks', 'trailers')"
+    _, before, after = _versions_in_use(archive, (f"{EARLY} AND NOT ({held})", f"NOT ({held})", "true"))
+    expected = []
+    for record, (vehicle, opened) in after.items():
+        old = before.get(record)
+        action = _action(old, after[record], "linked - repointed kept")
+        expected.append((*record, vehicle, action, old and old[1], opened))
+    assert_rows(gold.fact_after_vehicle_backfill(spark, archive), expected)
+
+
+def test_published_names_show_each_run_whatever_they_held(spark, archive):
+    spark.sql("CREATE DATABASE IF NOT EXISTS gold")
+    spark.sql("CREATE TABLE gold.dim_vehicle USING parquet AS SELECT 1 AS other")
+    expected = []
+    for number, (run, held) in enumerate(zip((EARLY, "true"), _versions_in_use(archive, (EARLY, "true"))), start=1):
+        uses = Counter((name, version) for (name, _), version in held.items())
+        events = defaultdict(list)
+        for event in stated(archive, "dim_vehicle_service", run):
+            events[held["dim_vehicle_service", event.service_event_id]].append(event)
+        for row in stated(archive, "dim_vehicle", run):
+            version = row.vehicle_id, row.effective_date
+            latest = max(filter(None, (event.service_date for event in events[version])), default=None)
+            costs = [event.mechanic_cost_usd for event in events[version] if event.mechanic_cost_usd is not None]
+            services = len(events[version]), latest, sum(costs) if costs else None
+            expected.append((number, *version, row.is_current, *services, uses["fact_shipments", version]))
+    result = gold.gold_publish(spark, archive)
+    assert_rows(result.drop("vehicle_key"), expected)
+    assert_surrogate(result.select("vehicle_key", "vehicle_id", "effective_date").distinct(), "vehicle_key")
+    for row in result.where("run_number = 2").orderBy("service_events").tail(1):
+        assert service_events(spark, "gold", row.vehicle_key).count() == row.service_events
+
+
+def test_the_daily_log_has_what_each_run_added(spark, archive):
+    missing = stated(archive, "file_existence_check")
+    *_, second, third = date.max, date.max, *sorted({row.load_date for row in missing if row.status == "present"})
+    expected, missed = [], Counter()
+    for number, (first, end) in enumerate(pairwise([date.min, second, third, date.max]), start=1):
+        so_far, own = f"batch_date < '{end}'", f"batch_date >= '{first}' AND batch_date < '{end}'"
+        calendar = stated(archive, "file_existence_check", so_far)
+        earlier, missed = missed, Counter(row.dataset for row in calendar if row.status == "missing")
+        drift = Counter(row.dataset for row in stated(archive, "schema_drift_log", so_far) if row.load_date >= first)
+        for name, read, kept, *_ in stated(archive, "silver_refresh", own):
+            totals = {"bronze_rows": read, "silver_rows": kept, "missing_days": missed[name] - earlier[name]}
+            expected += [(number, check, name, total) for check, total in (totals | {"drift": drift[name]}).items()]
+        conflicts = len(stated(archive, "temperature_consistency", f"if(feed = 'tender', {so_far}, {own})"))
+        for line in stated(archive, "quality_rule_counts", own):
+            total = conflicts if line.rule == "mismatch" else line.violations
+            expected.append((number, "rule_violations", ".".join(line[:3]), total))
+        for name, rows, *_ in stated(archive, "gold_star_load", so_far):
+            expected += [(number, "gold_rows", name, rows), (number, "constraint_violations", name, 0)]
+    assert_rows(gold.warehouse_daily_update(spark, archive), expected)
+
+
 def test_hub_reach_equals_a_plain_search(spark, archive):
     shipments = stated(archive, "current_shipments")
     legs = [leg for leg in shipments if leg.pickup_point and leg.delivery_point and leg.distance_miles is not None]

@@ -87,9 +87,9 @@ def test_a_daily_load_that_fails_after_writing_resumes_without_doubling(spark, t
             [(day(1), 1, 1, 1, "PASS"), (day(2), 2, 1, 1, "PASS"), (day(3), 2, 1, 0, "FAIL")],
         )
     assert_rows(silver.tables(after_run=1)["client"].select("client_id"), [(2,)])
-    assert not silver.replaced_days(after_run=1)
+    assert silver.withdrawn(after_run=1) is None
 
     load(raw.where(F.lit(False)), all_days | {day(2): 2})
-    assert silver.replaced_days(after_run=2)
+    assert_rows(silver.withdrawn(after_run=2)["client"].select("client_id"), [(2,)])
     assert_rows(silver.tables()["client"].select("client_id"), [(1,)])
     assert set((tmp_path / "silver/client/load_date=2026-01-01").iterdir()) == first_files

@@ -2,12 +2,14 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from haulhouse.model.feeds import INTERNAL_SHIPMENT, SHIPMENT, TENDER
 from haulhouse.plans.archive import open_archive
+from haulhouse.plans.silver import refresh_silver
 from haulhouse.sources.landing import Dialect
 from haulhouse.sources.versioned import VersionedTable
 from haulhouse.streaming.dimensions import DriverDimensionStream
@@ -35,18 +37,49 @@ def test_bronze_gets_each_file_once_with_audit_columns(spark, tmp_path):
     assert_rows(audited.select("distance", "load_date"), [(" x ", day(9)), (" x ", day(2))])
 
 
-def test_a_csv_inbox_is_dated_by_its_folders_and_never_mixes_up_columns(spark, tmp_path):
-    folder = tmp_path / "inbox/internal_shipment/load_date=2026-01-04"
+def test_a_csv_inbox_lands_verbatim_by_its_headers_in_a_bronze_that_silver_reads(spark, tmp_path):
+    name = INTERNAL_SHIPMENT.name
+    folder = tmp_path / f"inbox/{name}/load_date=2026-01-04"
     folder.mkdir(parents=True)
-    (folder / "a.csv").write_text('Internal_Shipment_ID,Fuel_Costs\n1,"1,250"\n')
+    (folder / "a b.csv").write_text('Internal_Shipment_ID,Fuel_Costs\n12.0,"1,250"\n 13,1,extra\n')
+    (folder / "b.csv").write_text("fuel_costs,internal_shipment_id\n7,A7\n")
     (folder / "notes.txt").write_text("not a feed")
-    job = BronzeStream(spark, str(tmp_path / "job"), INTERNAL_SHIPMENT)
+    job = BronzeStream(spark, str(tmp_path / "bronze"), INTERNAL_SHIPMENT)
     drain(job, tmp_path / "inbox", Dialect())
 
-    (folder / "b.csv").write_text("fuel_costs,internal_shipment_id\n7,2\n")
-    with pytest.raises(StreamingQueryException, match="b.csv"):
-        drain(job, tmp_path / "inbox", Dialect())
-    assert_rows(job.read().drop("ingestion_timestamp"), [(1, "1,250", "a.csv", day(4))])
+    records = [("12.0", "1,250", "a b.csv", None), (" 13", "1", "a b.csv", " 13,1,extra"), ("A7", "7", "b.csv", None)]
+    assert_rows(job.read().drop("ingestion_timestamp"), [(*record, day(4)) for record in records])
+    silver = refresh_silver(job.bronze.tables(), str(tmp_path / "silver"), str(tmp_path / "logs"), [name])
+    assert_rows(silver[name].select("internal_shipment_id"), [(12,), (13,), (None,)])
+
+
+def test_a_bronze_increment_that_fails_after_moving_its_files_is_not_doubled(spark, tmp_path, monkeypatch):
+    job = BronzeStream(spark, str(tmp_path), SHIPMENT)
+    raw = raw_feeds(spark, shipment=[(day(1), {"shipment_id": 1}), (day(2), {"shipment_id": 2})])["shipment"]
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
+        patch.setattr(job.bronze, "_acknowledge", fail)
+        job.process(raw, 1)
+    for _ in range(2):
+        job.process(raw, 1)
+    assert_rows(job.read().select("shipment_id", "load_date"), [("1", day(1)), ("2", day(2))])
+
+
+def test_the_pairs_of_a_hot_shipment_are_spread_over_all_tasks(spark, tmp_path):
+    def arrivals(size: int):
+        rows = spark.range(2 * size).selectExpr(
+            "if(id % 2 = 0, 'shipment', 'dispatch') AS feed", "7L AS shipment_id", "DATE'2026-01-01' AS load_date", "id"
+        )
+        return rows.selectExpr("*", "id AS assigned_driver_id", "id AS driver_id", "'T' AS truck_id")
+
+    def written(load: int) -> list[int]:
+        return [pq.read_metadata(file).num_rows for file in tmp_path.glob(f"matches/increment={load}/*.parquet")]
+
+    job = DispatchMatchStream(spark, str(tmp_path))
+    job.process(arrivals(2000), 1)
+    assert sum(written(1)) == 2000**2
+    assert max(written(1)) < 1.5 * 2000**2 / int(spark.conf.get("spark.sql.shuffle.partitions"))
+    job.process(arrivals(1), 2)
+    assert sum(written(2)) == 2001**2 - 2000**2
 
 
 def test_silver_increment_that_fails_after_its_writes_is_not_doubled(spark, tmp_path, monkeypatch):
@@ -59,7 +92,7 @@ def test_silver_increment_that_fails_after_its_writes_is_not_doubled(spark, tmp_
     drain(job, tmp_path / "inbox")
 
     assert_rows(job.read().select("tender_id"), [(1,)])
-    assert_rows(job.quarantine.read().select("tender_id", "weight", "rule"), [(2, "0", "non_positive")])
+    assert_rows(job.quarantine.read().select("tender_id", "weight", "rule"), [("2", "0", "non_positive")])
     (logged,) = (tmp_path / "job/reconciliation").glob("0*.json")
     counts = {"bronze_count": 2, "silver_count": 1, "quarantined": 1}
     assert json.loads(logged.read_text()) == {"increment": 1, **counts, "status": "FAIL"}
