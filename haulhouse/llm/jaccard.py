@@ -42,10 +42,12 @@ SIMILARITY_PERCENT = 80
 # What a cell is expected to hold at most. A longer document has a cell nearly to itself.
 CELL_DOCUMENTS = 128
 _CELL_SHINGLES = 1 << 20
+_SITTING_BITS = 64
 
-# A task counts this many shingles together, and sends or receives about this many postings at once.
+# A task counts this many shingles together, sends this many postings or links at once, and receives this many.
 _COUNTED_SHINGLES = 1 << 22
-_SHARD_POSTINGS = 1 << 19
+_SENT_AT_ONCE = 1 << 19
+_SHARD_POSTINGS = 1 << 21
 
 # Tokens of about 2 ** 6 documents or more are spread over all shards, if they fill no more than this share of slots.
 _HOT_FREQUENCY = 6
@@ -151,7 +153,8 @@ def _shared_postings(texts: DataFrame, filters: Broadcast, words: int, shards: i
     types = dict(zip(_POSTING, ("long", texts.dtypes[0][1], "long", "long")))
     hot = max(_HOT_FREQUENCY, int(np.quantile(filters.value.frequencies, 1 - _HOT_SHARE)) + 1)
     packed_schema = ", ".join(["shard int", *(f"{name} array<{kind}>" for name, kind in types.items())])
-    packed = texts.mapInArrow(partial(_post, filters, words, hot, shards), packed_schema)
+    salted = texts.withColumn("salt", F.xxhash64("id"))
+    packed = salted.mapInArrow(partial(_post, filters, words, hot, shards), packed_schema)
     schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
     postings = scratch.keep(packed.repartitionById(shards, "shard").mapInArrow(partial(_sift, filters, hot), schema))
 
@@ -197,7 +200,8 @@ def _remaining_seats(postings: DataFrame, groups: DataFrame, percent: int, scrat
     """The visits that bring together every two documents of different groups that the first order allows.
 
     They are worked out between cells. A cell's documents fall on 64 ``bit``s, and those on the bits
-    that a token calls for make the visit.
+    that a token calls for make the visit. A cell with many visitors receives them in several sittings,
+    each of which is a cell of its own.
     """
     groups = groups.withColumn("bit", F.expr("shiftleft(1L, int(pmod(xxhash64(id, cell), 64)))"))
     parties = lookup(postings.select(*_POSTING), groups, "id", "inner").groupBy("token", "cell", "label")
@@ -227,9 +231,11 @@ def _remaining_seats(postings: DataFrame, groups: DataFrame, percent: int, scrat
     both_ways = "stack(2, low, high, up, high, low, down) AS (cell, host, bits)"
     trips = scratch.keep(routes.where("enough").selectExpr(both_ways).where("bits != 0"))
 
-    visitors = trips.join(groups, "cell").where("bits & bit != 0").selectExpr("host AS cell", "id", "label")
-    residents = groups.join(trips.selectExpr("host AS cell"), "cell", "left_semi").select("cell", "id", "label")
-    return residents.withColumn("resident", F.lit(True)).union(visitors.withColumn("resident", F.lit(False)))
+    hosts = trips.groupBy("host").agg(F.ceil(F.sum(F.bit_count("bits")) / _SITTING_BITS).alias("sittings"))
+    visits = lookup(trips, hosts, "host").selectExpr("cell", "host", "pmod(cell, sittings) AS sitting", "bits")
+    at_home = hosts.selectExpr("host AS cell", "host", "explode(sequence(0, sittings - 1)) AS sitting", "-1L AS bits")
+    seats = visits.union(at_home).join(groups, "cell").where("bits & bit != 0")
+    return seats.selectExpr("xxhash64(host, sitting) AS cell", "id", "label", "cell = host AS resident")
 
 
 def _links(seats: DataFrame, filters: Broadcast, words: int, among_residents: bool) -> DataFrame:
@@ -284,12 +290,12 @@ def _post(
     def prefixes() -> Iterator[tuple]:
         for rows, sets in _sets(words, batches):
             chosen = [rules.posted(tokens) for tokens in sets]
-            yield rows["id"], sets.lengths, list(map(len, chosen)), np.concatenate(chosen)
+            yield rows["id"], rows["salt"].to_numpy(), sets.lengths, list(map(len, chosen)), np.concatenate(chosen)
 
-    for ids, *arrays in _gathered(prefixes(), _SHARD_POSTINGS):
-        sizes, lengths, tokens = map(np.concatenate, arrays)
+    for ids, *arrays in _gathered(prefixes(), _SENT_AT_ONCE):
+        salts, sizes, lengths, tokens = map(np.concatenate, arrays)
         owners = np.repeat(np.arange(len(sizes)), lengths)
-        salt = np.where(rules.frequency(tokens) >= hot, owners, 0).astype(np.uint64)
+        salt = np.where(rules.frequency(tokens) >= hot, salts[owners], 0).view(np.uint64)
         shard = (mix(tokens + salt) % np.uint64(shards)).astype(np.int32)
         order = np.argsort(shard, kind="stable")
         starts, owners = run_starts(shard[order]), owners[order]
@@ -327,7 +333,7 @@ def _compare(
     )
     cells = groupby(seats, itemgetter(0))
     links = chain.from_iterable(filters.value.connect(*_parties(cell), among_residents) for _, cell in cells)
-    while found := list(islice(links, _SHARD_POSTINGS)):
+    while found := list(islice(links, _SENT_AT_ONCE)):
         yield pa.RecordBatch.from_struct_array(pa.array(found, link_type))
 
 
