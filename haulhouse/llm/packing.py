@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from haulhouse.llm.ragged import Ragged, ramps, run_starts
-from haulhouse.llm.runtime import column, prepare, utf8
+from haulhouse.llm.runtime import column, prepare, shuffle_partitions, utf8
 from haulhouse.llm.tokens import ENCODING_BLOCK_BYTES, ID_TYPE, WordCache, read_vocabulary
 from haulhouse.sources.scratch import Scratch
 from haulhouse.sources.tables import counted
@@ -71,8 +71,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
     are all placed. A piece whose ``length`` is null or not from 1 to ``capacity`` gets nulls.
     """
     pieces = pieces.drop(*_PLACE)
-    names = list(map(column, pieces.columns))
-    narrow = pieces.select(F.struct(*names).alias("row"), "length", F.xxhash64(*names).alias("draw"))
+    hashable = [column(name) for name, kind in pieces.dtypes if "map<" not in kind and "variant" not in kind]
+    narrow = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64(*hashable).alias("draw"))
     observed, size = counted(narrow)
     stored = Scratch(prepare(pieces.sparkSession)).keep(observed)
     shards = max(math.ceil(size.get["rows"] / shard_pieces), 1)
@@ -86,7 +86,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, shard_pieces
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
     schema = StructType([stored.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     dealt = stored.where(fits).withColumn("shard", F.pmod("draw", F.lit(shards)))
-    placed = dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(place, schema)
+    tasks = min(shards, shuffle_partitions(pieces.sparkSession))
+    placed = dealt.repartition(tasks, "shard").groupBy("shard").applyInArrow(place, schema)
     return placed.unionByName(stored.where(~fits).select("row"), allowMissingColumns=True).select("row.*", *_PLACE)
 
 
