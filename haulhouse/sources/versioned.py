@@ -66,7 +66,8 @@ class VersionedTable:
     """A table with one row per ``key``, changed by numbered loads.
 
     If the key is a generated number, ``surrogate`` names it. The largest one ever stored is then
-    remembered, so the keys of deleted rows are not given again. Files are sorted by ``sort_by``.
+    remembered, so the keys of deleted rows are not given again. Files are sorted by ``sort_by``,
+    and those of a first load or a compaction hold one range of it each.
     """
 
     def __init__(
@@ -125,6 +126,8 @@ class VersionedTable:
     def apply(self, changes: DataFrame, load: int) -> Version:
         """Store rows marked in ``_change`` as inserted, updated or deleted, at most one per key."""
         before = self.version()
+        if before.is_empty:
+            changes = self._in_ranges(changes)
         metrics = [F.expr(f"count_if({CHANGE} = '{kind}') AS `{kind}`") for kind in (INSERT, UPDATE, DELETE)]
         metrics.append(F.expr(f"max({self.surrogate or 0}) AS last_key"))
         folder, seen = self._write(changes.withColumn(_VERSION, F.lit(before.number + 1)), *metrics)
@@ -154,7 +157,7 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame, load: int) -> Version:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
-        folder, seen = self._write(rows)
+        folder, seen = self._write(self._in_ranges(rows))
         contents = {"base": [folder], "base_rows": seen["rows"], "changes": [], "change_rows": 0}
         return self._publish(self.version().successor(load=load, **contents))
 
@@ -196,6 +199,10 @@ class VersionedTable:
     def _scan_changes(self, folders: Sequence[str]) -> DataFrame:
         return self._scan(folders, {**self.columns, CHANGE: "string", _VERSION: "int"})
 
+    def _in_ranges(self, rows: DataFrame) -> DataFrame:
+        """The key breaks ties, so that a hot value of ``sort_by`` is spread over several files."""
+        return rows.repartitionByRange(*dict.fromkeys([*self.sort_by, *self.key])) if self.sort_by else rows
+
     def _write(self, rows: DataFrame, *metrics: Column) -> tuple[str, dict]:
         folder = f"data/{uuid4().hex}"
         if self.sort_by:

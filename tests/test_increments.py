@@ -15,6 +15,13 @@ from tests.helpers import assert_rows, day, raw_feeds, spark_settings, table
 
 SIZES = (5_000, 50_000)
 
+# Hadoop doesn't count the bytes of vectored reads, and its usual buffer is larger than the small files here.
+COUNTED_READS = {
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "io.file.buffer.size": "512",
+    "fs.file.impl.disable.cache": "true",
+}
+
 # For each feed, SQL for its cells from a number ``id``.
 CELLS = {
     "shipment": [
@@ -28,7 +35,7 @@ CELLS = {
     "internal_shipment": ["id AS internal_shipment_id"],
     "tender": ["id AS tender_id", "0L AS client_id"],
     "client": ["0L AS client_id"],
-    "driver": ["id AS driver_id"],
+    "driver": ["id AS driver_id", "md5(string(id)) AS license_number"],
     "vehicle": ["string(id) AS vehicle_id"],
 }
 
@@ -42,8 +49,7 @@ def bytes_read(spark, job: Callable[[], object]) -> int:
     def so_far() -> int:
         return spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file").getLong("bytesRead")
 
-    # Hadoop doesn't count the bytes of vectored reads.
-    with spark_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+    with spark_settings(spark, COUNTED_READS):
         before = so_far()
         job()
         return so_far() - before

@@ -30,6 +30,14 @@ def keys(people: VersionedTable) -> dict[int, int]:
     return dict(people.read().select("id", "key").collect())
 
 
+def test_superseded_folders_are_listed_but_stay(people):
+    first = restate(people, [(1, "a")])
+    people.overwrite(people.read(), load=2)
+    assert people.superseded() == []
+    assert people.superseded(kept_versions=1) == [f"{people.path}/{first.base[0]}"]
+    assert people.read(first).count() == 1
+
+
 def test_a_merge_writes_only_what_differs_and_keeps_keys(people):
     restate(people, [(1, "a"), (2, "b"), (3, None)])
     earlier, first_keys = people.read(), keys(people)

@@ -156,6 +156,7 @@ ANSWERS = {
     quality.check_unique: [
         ("vehicle", "primary_key", 4, 0, 2, 1, 2),
         ("vehicle", "registration_number", 2, 0, 1, 1, 1),
+        ("service_event", "primary_key", 4, 0, 3, 1, 1),
         ("shipment", "primary_key", 5, 0, 4, 1, 1),
     ],
 }
