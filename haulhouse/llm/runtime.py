@@ -5,6 +5,9 @@ import zipfile
 from collections.abc import Callable, Iterator
 from importlib.resources import files
 from importlib.resources.abc import Traversable
+from queue import SimpleQueue
+from threading import Semaphore, Thread
+from typing import TypeVar
 from weakref import WeakSet
 
 import pyarrow as pa
@@ -29,6 +32,8 @@ BLOCK_BYTES = 1 << 19
 
 MAX_BROADCAST_BYTES = 16 << 20
 
+T = TypeVar("T")
+
 _PACKAGE = __name__.partition(".")[0]
 _supplied: WeakSet = WeakSet()
 
@@ -81,7 +86,38 @@ def per_text(
     def in_blocks(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([function(block) for _, block in Ragged.of_binary(texts).blocks(block_bytes)])
 
-    return F.arrow_udf(in_blocks, result_type)(utf8(text))
+    def in_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(in_blocks, read_ahead(batches))
+
+    # Binary results are about as large as the texts.
+    return F.arrow_udf(in_batches if result_type == "binary" else in_blocks, result_type)(utf8(text))
+
+
+def read_ahead(batches: Iterator[T], patience: float = 3.0) -> Iterator[T]:
+    """A task's input, of which one more batch is fetched whenever the task stays away for long.
+
+    A worker that writes a large result while its input socket is overfull can wait for ever: Linux
+    then drops the acknowledgements from the JVM until the worker reads again. The wait doubles with
+    each batch in stock, so few are ever held.
+    """
+    stock, wanted = SimpleQueue(), Semaphore(0)
+
+    def fetch() -> None:
+        try:
+            for batch in batches:
+                stock.put(batch)
+                wanted.acquire(timeout=patience * 2 ** (stock.qsize() - 1))
+            stock.put(None)
+        except Exception as error:
+            stock.put(error)
+
+    Thread(target=fetch, daemon=True).start()
+    while (batch := stock.get()) is not None:
+        if isinstance(batch, Exception):
+            raise batch
+        yield batch
+        if stock.empty():
+            wanted.release()
 
 
 def struct_of(**fields) -> pa.StructArray:
