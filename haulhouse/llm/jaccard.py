@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.llm.prefix_filter import FREQUENCY_SLOTS, SPARE_TOKENS, TOKENS_PER_SPARE, Member, PrefixFilter
 from haulhouse.llm.ragged import Ragged, ramps, run_starts
-from haulhouse.llm.runtime import BLOCK_BYTES, column, keep_for_join, prepare, shuffle_partitions, utf8
+from haulhouse.llm.runtime import BLOCK_BYTES, column, keep_for_join, prepare, read_ahead, shuffle_partitions, utf8
 from haulhouse.llm.words import mix, shingle_sets
 from haulhouse.operators.graph import connected_components
 from haulhouse.operators.joins import lookup
@@ -42,6 +42,8 @@ SIMILARITY_PERCENT = 80
 # What a cell is expected to hold at most. A longer document has a cell nearly to itself.
 CELL_DOCUMENTS = 128
 _CELL_SHINGLES = 1 << 20
+
+# A sitting takes about as many visitors as a full cell has residents.
 _SITTING_BITS = 64
 
 # A task counts this many shingles together, sends this many postings or links at once, and receives this many.
@@ -80,7 +82,7 @@ def similarity_groups(
     texts = docs.select(column(id_col).alias("id"), utf8(text_col).alias("text"))
     named = texts.where("id IS NOT NULL")
     with Scratch(spark) as scratch:
-        sizes, frequencies, shingles = _survey(texts, words, scratch)
+        sizes, frequencies, shingles = _census(texts, words, scratch)
         # One byte per slot, whatever the size of the corpus.
         filters = spark.sparkContext.broadcast(PrefixFilter(percent, frequencies))
         shards = max(shuffle_partitions(spark), math.ceil(filters.value.prefix_length(shingles) / _SHARD_POSTINGS))
@@ -129,19 +131,19 @@ def drop_near_duplicates(
     return kept.select("row.*")
 
 
-def _survey(texts: DataFrame, words: int, scratch: Scratch) -> tuple[DataFrame, np.ndarray, int]:
+def _census(texts: DataFrame, words: int, scratch: Scratch) -> tuple[DataFrame, np.ndarray, int]:
     """From one pass: each row's set ``size``, the table of token frequencies, and the sum of the sizes."""
     schema = f"id array<{texts.dtypes[0][1]}>, size array<long>, token array<long>, documents array<long>"
     total = F.expr("coalesce(sum(aggregate(size, 0L, (total, size) -> total + size)), 0) AS shingles")
     observed, measured = counted(texts.mapInArrow(partial(_count_shingles, words), schema), total)
-    surveyed = scratch.keep(observed)
+    tallies = scratch.keep(observed)
 
-    counts = surveyed.select(F.inline(F.arrays_zip("token", "documents"))).groupBy("token").sum("documents")
+    counts = tallies.select(F.inline(F.arrays_zip("token", "documents"))).groupBy("token").sum("documents")
     slots = counts.groupBy(F.pmod("token", F.lit(FREQUENCY_SLOTS)).cast("int").alias("slot"))
     found = slots.agg(F.log2(F.max("sum(documents)")).cast("tinyint").alias("frequency")).toArrow()
     frequencies = np.zeros(FREQUENCY_SLOTS, np.uint8)
     frequencies[found["slot"].to_numpy()] = found["frequency"].to_numpy()
-    return surveyed.select(F.inline(F.arrays_zip("id", "size"))), frequencies, measured.get["shingles"]
+    return tallies.select(F.inline(F.arrays_zip("id", "size"))), frequencies, measured.get["shingles"]
 
 
 def _shared_postings(texts: DataFrame, filters: Broadcast, words: int, shards: int, scratch: Scratch) -> DataFrame:
@@ -271,7 +273,7 @@ def _gathered(parts: Iterator[tuple], size: int) -> Iterator[Iterator[tuple]]:
 
 def _count_shingles(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Only tokens that recur within a stretch of documents are reported, which every common one does."""
-    parts = ((rows["id"], sets.lengths, sets.values) for rows, sets in _sets(words, batches))
+    parts = ((rows["id"], sets.lengths, sets.values) for rows, sets in _sets(words, read_ahead(batches)))
     for ids, sizes, tokens in _gathered(parts, _COUNTED_SHINGLES):
         tokens = np.concatenate(tokens).view(np.int64)
         tokens.sort()
@@ -288,7 +290,7 @@ def _post(
     rules: PrefixFilter = filters.value
 
     def prefixes() -> Iterator[tuple]:
-        for rows, sets in _sets(words, batches):
+        for rows, sets in _sets(words, read_ahead(batches)):
             chosen = [rules.posted(tokens) for tokens in sets]
             yield rows["id"], rows["salt"].to_numpy(), sets.lengths, list(map(len, chosen)), np.concatenate(chosen)
 

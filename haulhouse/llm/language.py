@@ -102,7 +102,7 @@ def train_language_model(
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Fit the network on the driver by backpropagation through time.
+    """Fit the network in this process by backpropagation through time.
 
     It sees at most ``max_documents``, about equally many of each language, and of each one stretch
     of ``EXCERPT_BYTES`` from anywhere in the text. The choice depends on the texts alone. Rows with a

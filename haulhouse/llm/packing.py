@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from tokenizers import Tokenizer
 
 from haulhouse.llm.ragged import Ragged, ramps, run_starts
-from haulhouse.llm.runtime import column, prepare, shuffle_partitions, utf8
+from haulhouse.llm.runtime import column, prepare, read_ahead, shuffle_partitions, utf8
 from haulhouse.llm.tokens import ENCODING_BLOCK_BYTES, ID_TYPE, WordCache, read_vocabulary
 from haulhouse.sources.scratch import Scratch
 from haulhouse.sources.tables import counted
@@ -160,7 +160,7 @@ def _cut(
     tokenizer: Broadcast, separator_id: int, capacity: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     encode = _encoder(tokenizer.value)
-    for batch in batches:
+    for batch in read_ahead(batches):
         for rows, texts in Ragged.of_binary(batch["text"]).blocks(ENCODING_BLOCK_BYTES):
             ids = encode(texts)
             totals = ids.lengths + 1

@@ -65,7 +65,7 @@ def train_quality_model(
     text_col: str = "text",
     grade_col: str = "grade",
 ) -> QualityModel:
-    """Fit the model on the driver, from ``ratings`` with an id and a numeric grade; higher is better.
+    """Fit the model in this process, from ``ratings`` with an id and a numeric grade; higher is better.
 
     At most ``max_documents`` ratings are used, about equally many of each grade, and weighted back to
     their true shares. Ratings with a null, or without a document, are ignored. A repeated rating

@@ -62,7 +62,7 @@ HINT_PATTERN = "|".join([_PRIVATE_KEY, _ISSUED_TOKEN, "://[^/]*@", _NAME, f"{_TO
 
 _WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[^\W\dA-Z_]+")
 _HEX = re.compile("[0-9a-f]+|[0-9A-F]+")
-_REFERENCE = re.compile(r"[$%<{\[]|\w+\.\w+[.(\[]|\w+\(")
+_VARIABLE = re.compile(r"[$%<{\[]|\w+\.\w+[.(\[]|\w+\(")
 
 SHORTEST_WORD, LONGEST_WORD = 4, 14
 
@@ -107,7 +107,7 @@ class Describer:
             *_characters(value),
             self._coverage(value.lower()),
             any(word in value.lower() for word in STAND_IN_WORDS),
-            bool(_REFERENCE.match(value)),
+            bool(_VARIABLE.match(value)),
             *(any(word in telling for word in in_path) for telling in PATH_WORDS),
             *_neighbours(before, after),
         ]

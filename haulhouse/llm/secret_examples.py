@@ -1,4 +1,4 @@
-"""Labelled findings to start from, until a team has reviewed findings of its own.
+"""Labelled findings to start from, until a team has labelled findings of its own.
 
 Every value is drawn at random in the shape of a credential, or of something that is often mistaken
 for one. None of them grants access to anything.
@@ -28,7 +28,7 @@ _ISSUED = (
 )
 _CREDENTIAL_NAMES = "access_token api_key client_secret db_password passwd password secret secret_key token".split()
 _ASSIGNMENTS = ("{}={}", "{} = {}", '{} = "{}"', "{}='{}'", "{}: {}", '"{}": "{}",')
-_REFERENCES = ("${{{}}}", "${}", "%{}%", "<{}>", "{{{{{}}}}}", "config.get({})", "process.env.{}", "read_{}()")
+_VARIABLES = ("${{{}}}", "${}", "%{}%", "<{}>", "{{{{{}}}}}", "config.get({})", "process.env.{}", "read_{}()")
 
 _LIVE_PATHS = ("", "", "", "", ".env", "app/main.py", "config/production.yml", "deploy/settings.ini")
 _TEST_PATHS = ("docs/setup.md", "examples/quickstart.py", "spec/mock.js", "tests/fixtures/login.json")
@@ -78,9 +78,9 @@ class _Maker(Random):
         prefix, _, length = self.choice(_ISSUED)
         snippets = (
             lambda: self._assigned(_CREDENTIAL_NAMES, self._stand_in()),
-            lambda: self._assigned(_CREDENTIAL_NAMES, self._reference()),
+            lambda: self._assigned(_CREDENTIAL_NAMES, self._variable()),
             lambda: self._assigned(_CREDENTIAL_NAMES, self.choice(self.choice((self._words, _CREDENTIAL_NAMES)))),
-            lambda: self._url(self.choice((self._stand_in, self._reference))()),
+            lambda: self._url(self.choice((self._stand_in, self._variable))()),
             lambda: prefix + self._filler(length).upper(),
             lambda: prefix + self._draw(string.ascii_uppercase, length - len("EXAMPLE")) + "EXAMPLE",
             lambda: f"{self.choice(CREDENTIAL_WORDS)} {self.choice((self._identifier, self._number))()}",
@@ -124,8 +124,8 @@ class _Maker(Random):
         name, length = "_".join(words), self.randint(8, 40)
         return self.choice((name, "-".join(words), name.upper(), self._filler(length), "*" * length))
 
-    def _reference(self) -> str:
-        return self.choice(_REFERENCES).format(self.choice((str.lower, str.upper))(self.choice(_CREDENTIAL_NAMES)))
+    def _variable(self) -> str:
+        return self.choice(_VARIABLES).format(self.choice((str.lower, str.upper))(self.choice(_CREDENTIAL_NAMES)))
 
     def _assigned(self, names: list[str], value: str) -> str:
         return self.choice(_ASSIGNMENTS).format(self.choice((str.lower, str.upper))(self.choice(names)), value)

@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from haulhouse.llm.forest import RandomForest
 from haulhouse.llm.ragged import Ragged
-from haulhouse.llm.runtime import column, prepare, replace_column, struct_of, utf8
+from haulhouse.llm.runtime import column, prepare, read_ahead, replace_column, struct_of, utf8
 from haulhouse.llm.sampling import balanced_sample, class_sizes
 from haulhouse.llm.secret_candidates import HINT_PATTERN, LONGEST_WORD, SHORTEST_WORD, Describer, find_candidates
 from haulhouse.llm.secret_examples import starter_findings
@@ -30,7 +30,7 @@ REDACTION = "[REDACTED]"
 
 MAX_DICTIONARY_WORDS = 200_000
 
-# The forest is fitted on at most this many of the reviewed findings.
+# The forest is fitted on at most this many of the hand-labelled findings.
 MAX_TRAINING_FINDINGS = 50_000
 
 _FINDING = ("kind", "value", "before", "after", "path")
@@ -92,7 +92,7 @@ def corpus_dictionary(docs: DataFrame, max_words: int = MAX_DICTIONARY_WORDS, te
 def list_candidates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None
 ) -> DataFrame:
-    """One row per candidate, for review: add a boolean ``is_secret`` and pass them to ``train_secret_scanner``.
+    """One row per candidate, for labelling: add a boolean ``is_secret`` and pass them to ``train_secret_scanner``.
 
     The rows hold the candidates' values in clear. Their columns are ``doc_id``, ``path``, ``start``,
     ``end``, ``kind``, ``value``, ``before`` and ``after``.
@@ -114,7 +114,7 @@ def train_secret_scanner(
     max_findings: int = MAX_TRAINING_FINDINGS,
     seed: int = 0,
 ) -> SecretScanner:
-    """Fit the forest on the driver, from the starter findings and at most ``max_findings`` reviewed ``findings``.
+    """Fit the forest in this process, from the starter findings and at most ``max_findings`` labelled ``findings``.
 
     Findings with a null label are ignored, other nulls are empty, and repeated findings count once.
     """
@@ -177,7 +177,7 @@ def _redact(text: str, secrets: Iterable[tuple]) -> str:
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Runs of letters that touch a digit are no words, so a key that is copied often does not become one."""
-    for batch in batches:
+    for batch in read_ahead(batches):
         for _, texts in Ragged.of_binary(batch["text"]).blocks(_COUNTED_BYTES):
             data = ascii_lower(texts).values
             inside = is_word_byte(data)

@@ -19,9 +19,9 @@ ODD_TEXTS = [
     "x",
     "12 34 -- !!",
     "It's THEY'RE we'Ve 'tis",
-    "two  spaces, no-break   em 　\n  indent\r\n",
+    "two  spaces,\u00a0no-break \u2003 em \u3000\n  indent\r\n",
     "Ärger ÉCOLE İstanbul ß",
-    "日本語のテキスト 🚚🚚 é",
+    "日本語のテキスト 🚚🚚 e\u0301",
     "nul\0byte and <|endoftext|> inside",
     "a" * 3000,
 ]

@@ -17,7 +17,7 @@ from haulhouse.llm.tokens import SPLIT_PATTERN, WordCache
 from tests.helpers import assert_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS, block, documents, prose, vocabulary_path
 
-TRICKY = st.text("as'tre1٣ \t\n\r\x1c\x85\xa0   　.é語🚚́", max_size=24)
+TRICKY = st.text("as'tre1٣ \t\n\r\x1c\x85\xa0\u1680\u2003\u205f\u3000.é語🚚\u0301", max_size=24)
 
 
 @pytest.fixture(scope="module")

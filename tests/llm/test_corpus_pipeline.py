@@ -13,6 +13,11 @@ from tests.llm.test_secret_scan import MADE_UP_HEX
 SYLLABLES = {"aa": "ka lo mi ra tu", "bb": "sch ung ei ver zu"}
 
 
+def test_an_empty_corpus_gives_no_pieces(spark, sample, tmp_path):
+    pq.write_table(pq.read_schema(f"{sample}/documents.parquet").empty_table(), tmp_path / "documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, monkeypatch):
     languages = {number: ("aa", "bb")[number % 2] for number in range(40)}
     clean = {number: prose(number, 60 + 40 * number, SYLLABLES[name]) for number, name in languages.items()}

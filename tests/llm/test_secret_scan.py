@@ -78,13 +78,13 @@ def test_secrets_are_redacted_and_everything_else_is_unchanged(spark, scanner):
     assert secret_scan.scan_documents(documents(spark, []), scanner).isEmpty()
 
 
-def test_reviewed_findings_teach_it_about_paths(spark):
+def test_labelled_findings_teach_it_about_paths(spark):
     docs = spark.range(300).selectExpr(
         "id AS doc_id", "'token=' || md5(string(id)) AS text", "CASE id % 2 WHEN 0 THEN 'tests/a.py' END AS file"
     )
-    reviewed = secret_scan.list_candidates(docs.where("doc_id < 200"), path_col="file")
-    reviewed = reviewed.withColumn("is_secret", F.expr("if(doc_id > 0, path = '', NULL)"))
-    taught = secret_scan.train_secret_scanner([], reviewed, with_starter_findings=False)
+    labelled = secret_scan.list_candidates(docs.where("doc_id < 200"), path_col="file")
+    labelled = labelled.withColumn("is_secret", F.expr("if(doc_id > 0, path = '', NULL)"))
+    taught = secret_scan.train_secret_scanner([], labelled, with_starter_findings=False)
     found = secret_scan.scan_documents(docs.where("doc_id >= 200"), taught, path_col="file")
     assert_rows(found.select("doc_id", "n_secrets"), [(number, number % 2) for number in range(200, 300)])
 
