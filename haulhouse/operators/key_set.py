@@ -10,7 +10,7 @@ from haulhouse.operators.joins import among, lookup
 from haulhouse.sources.scratch import Scratch
 from haulhouse.sources.tables import counted
 
-# The driver sees the keys as at most 2 ** 12 + 1 cells, and covers those with at most this many ranges.
+# The keys are collected as at most 2 ** 12 + 1 cells, which are covered with at most this many ranges.
 _CELL_BITS = 12
 _MAX_RANGES = 32
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from haulhouse.sources.files import escape_glob, without_scheme
 
 _IN_QUOTES = '"(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = rf'\A﻿?(?:(?:{_IN_QUOTES}"|(?!"))[^,]*+,)*+{_IN_QUOTES}\z'
+_ENDS_IN_QUOTES = rf'\A\ufeff?(?:(?:{_IN_QUOTES}"|(?!"))[^,]*+,)*+{_IN_QUOTES}\z'
 _CLOSED_TOO_EARLY = rf'\A{_IN_QUOTES}"[^,]'
 _FIELD = rf'(?:{_IN_QUOTES}"|(?!")[^,\r\n]*+)'
 _RECORD_OR_LINE = rf"{_FIELD}(?:,{_FIELD})*+(?![^\r\n])|[^\r\n]++"
@@ -40,7 +40,7 @@ class Shape:
 
 
 def inspect_files(spark: SparkSession, paths: Collection[str]) -> dict[str, Shape]:
-    """The shape of each file that has any content. The driver gets one row per file or input split."""
+    """The shape of each file that has any content. One row per file or input split is collected."""
     if not paths:
         return {}
     path_of = {without_scheme(path): path for path in paths}
