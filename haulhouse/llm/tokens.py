@@ -17,7 +17,8 @@ ID_TYPE = "<u4"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Remembered words are hashed again with each block, so blocks of this size keep that cost small.
-ENCODING_BLOCK_BYTES = 8 << 20
+ENCODING_BLOCK_BYTES = 4 << 20
+_WORDS_AT_ONCE = 20_000
 
 # The next to last byte of each white-space character outside ASCII.
 _MAY_PRECEDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
@@ -57,15 +58,23 @@ class WordCache:
 
     def encode(self, texts: Ragged) -> Ragged:
         """The token ids of each text."""
+        ids = self._encode(texts)
+        # Arrow would keep the memory of its hash table, in a worker that may live as long as the application.
+        pa.default_memory_pool().release_unused()
+        return ids
+
+    def _encode(self, texts: Ragged) -> Ragged:
         starts = word_starts(texts)
         known = len(self._words)
         words = Ragged(texts.values, np.append(starts, len(texts.values))).to_binary()
         # A dictionary lists values in the order of their first use, so it begins with the known words.
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode_words(coded.dictionary[known:].to_pylist()).to_binary()])
+        distinct = coded.dictionary
+        fresh = (distinct.slice(first, _WORDS_AT_ONCE) for first in range(known, len(distinct), _WORDS_AT_ONCE))
+        ids = pa.concat_arrays([self._ids, *(self._encode_words(some.to_pylist()).to_binary() for some in fresh)])
 
-        room = int(np.searchsorted(Ragged.of_binary(coded.dictionary).offsets[1:], self._max_bytes, "right"))
-        self._words, self._ids = coded.dictionary[:room], ids[:room]
+        room = int(np.searchsorted(Ragged.of_binary(distinct).offsets[1:], self._max_bytes, "right"))
+        self._words, self._ids = distinct[:room], ids[:room]
 
         by_word = Ragged.of_binary(ids.take(coded.indices[known:]), ID_TYPE)
         return Ragged(by_word.values, by_word.offsets[np.searchsorted(starts, texts.offsets)])
