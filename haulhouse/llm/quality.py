@@ -23,6 +23,9 @@ FEATURE_BITS = 18
 # The model is fitted on the whole texts of at most this many rated documents.
 MAX_TRAINING_DOCUMENTS = 8000
 
+# A word's beginnings of these lengths in bytes, which its inflections and compounds share.
+_STEM_BYTES = np.arange(3, 9)
+
 _FEATURE = np.dtype([("column", "<i4"), ("value", "<f4")])
 
 # Each byte's kind: 1 for digits, 2 for upper case, 3 for lower case and 0 for the rest.
@@ -79,13 +82,10 @@ def train_quality_model(
     # No more than max_documents rows.
     chosen = F.broadcast(balanced_sample(rated, "grade", sizes, max_documents))
     texts = docs.select(column(id_col).alias("id"), column(text_col).alias("text")).join(chosen, "id")
-    sample = texts.select("draw", "grade", per_text(_feature_cells, "text", "binary").alias("features")).toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
+    rows, given = _training_rows(texts)
 
-    grades, ranks, taken = np.unique(sample["grade"].to_numpy(), return_inverse=True, return_counts=True)
+    grades, ranks, taken = np.unique(given, return_inverse=True, return_counts=True)
     row_weights = (np.array([sizes[grade] for grade in grades]) / taken)[ranks]
-    cells = Ragged.of_binary(sample["features"].combine_chunks(), _FEATURE)
-    rows = SparseRows(Ragged(cells.values["column"].astype(np.intp), cells.offsets), cells.values["value"].copy())
     row_weights *= len(ranks) / max(row_weights.sum(), 1)
     weights, thresholds = ordinal.fit(rows, 1 << FEATURE_BITS, ranks, row_weights, penalty)
     return QualityModel(tuple(grades.tolist()) or (0.0,), thresholds, weights.astype(np.float32))
@@ -121,22 +121,25 @@ def keep_good_documents(
 
 
 def text_features(texts: Ragged) -> list[SparseRows]:
-    """Three views of each text: its words, what stands between them, and their shapes.
+    """Four views of each text: its words, what stands between them, their shapes and their stems.
 
     A shape is the kinds of a word's first and last byte, its length, and whether it repeats one of
     the two words before it. A feature's value is the root of its share, so each view has length one.
     """
-    data = texts.values
+    data, lowered = texts.values, ascii_lower(texts).values
     in_word = is_word_byte(data)
     starts, ends = spans(texts, in_word)
-    words = texts.regroup(hash_spans(ascii_lower(texts).values, starts, ends), starts)
+    words = texts.regroup(hash_spans(lowered, starts, ends), starts)
+
+    word, stem = np.nonzero((ends - starts)[:, None] >= _STEM_BYTES)
+    stems = texts.regroup(hash_spans(lowered, starts[word], starts[word] + _STEM_BYTES[stem]), starts[word])
 
     owners, echoes = words.owners(), np.zeros(len(starts), bool)
     for back in (1, 2):
         echoes[back:] |= (words.values[back:] == words.values[:-back]) & (owners[back:] == owners[:-back])
     shapes = np.minimum(ends - starts, 12) // 3 << 5 | _KINDS[data[starts]] << 3 | _KINDS[data[ends - 1]] << 1 | echoes
 
-    views = (words, hash_words(texts, ~in_word), Ragged(shapes.view(np.uint64), words.offsets))
+    views = (words, hash_words(texts, ~in_word), Ragged(shapes.view(np.uint64), words.offsets), stems)
     return [_shares(view, number) for number, view in enumerate(views)]
 
 
@@ -146,6 +149,15 @@ def _shares(tokens: Ragged, view: int) -> SparseRows:
     return SparseRows(columns, np.sqrt(counts / np.repeat(tokens.lengths, columns.lengths)))
 
 
+def _training_rows(texts: DataFrame) -> tuple[SparseRows, np.ndarray]:
+    """The features and grades of the sample, in an order that does not depend on its partitions."""
+    sample = texts.select("draw", "grade", per_text(_feature_cells, "text", "binary").alias("features")).toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
+    cells = Ragged.of_binary(sample["features"].combine_chunks(), _FEATURE)
+    columns = Ragged(cells.values["column"].copy(), cells.offsets)
+    return SparseRows(columns, cells.values["value"].copy()), sample["grade"].to_numpy()
+
+
 def _feature_cells(texts: Ragged) -> pa.Array:
     views = text_features(texts)
     cells = np.empty(sum(len(view.values) for view in views), _FEATURE)

@@ -61,6 +61,19 @@ def test_unseen_odd_long_and_repeated_texts_are_graded(spark):
     assert quality.rate_documents(documents(spark, []), model).isEmpty()
 
 
+def test_a_telling_word_is_known_by_its_stem_in_forms_that_were_never_rated(spark):
+    def text(seed: int, grade: int) -> str:
+        """Made-up prose, in which the lower grade has three words with one stem and endings of their own."""
+        forms = [f"grumbl{prose(seed + more, 3).replace(' ', '')}" for more in (0, 1000, 2000)]
+        return " ".join([prose(seed, 80), *(forms if grade == 0 else ())])
+
+    grades = [(number, number % 2) for number in range(240)]
+    docs = documents(spark, [(number, text(number, grade)) for number, grade in grades])
+    model = quality.train_quality_model(docs, table(spark, "doc_id long, grade int", grades[:200]))
+    kept = quality.keep_good_documents(docs.where("doc_id >= 200"), model).select("doc_id")
+    assert_rows(kept, [(number,) for number, grade in grades[200:] if grade])
+
+
 @pytest.mark.parametrize(("ratings", "grade"), [([], 0.0), ([(1, 4)], 4.0), ([(1, 4), (1, 2)], 3.0)])
 def test_there_may_be_nothing_to_tell_apart(spark, ratings, grade):
     docs = documents(spark, [(1, "text")])
@@ -75,3 +88,13 @@ def test_the_query_keeps_clean_held_out_documents_and_no_junk(spark, sample):
     tested = [(labels[row.doc_id], row.kept) for row in rows if row.held_out and row.doc_id in labels]
     assert np.mean([kept for label, kept in tested if label == (1, 0)]) > 0.95
     assert np.mean([kept for label, kept in tested if label[0] == 0]) < 0.1
+
+
+def test_a_few_thousand_ratings_also_remove_held_out_toxic_documents(spark, data_dir):
+    folder = str(data_dir / "sf0.1")
+    tested = queries.quality_grades(spark, folder).where("held_out")
+    graded = tested.join(queries.graded_labels(queries.open_table(spark, folder, "labels")), "doc_id")
+    kept = dict(graded.selectExpr("grade", "int(kept) AS kept").groupBy("grade").avg("kept").collect())
+    assert kept[0] < 0.02
+    assert kept[1] < 0.1
+    assert kept[2] > 0.99
