@@ -14,7 +14,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.llm.quotient_filter import CountingQuotientFilter
@@ -49,13 +49,14 @@ def find_exact_duplicates(
         "id", F.col("id").alias("keep"), F.lit(1).cast("long").alias("group_size"), "digest"
     )
 
-    compared = scratch.keep(lookup(texts, suspects, "id", "left_semi").select("id", _lowered("text")))
-    groups = compared.groupBy("lowered").agg(F.max("id.value").alias("keep"), F.count("*").alias("group_size"))
-    verified = lookup(compared, groups, "lowered", "inner").select(
-        "id", F.struct(F.col("keep").alias("value")).alias("keep"), "group_size", F.sha2("lowered", 256).alias("digest")
+    doubtful = lookup(texts, suspects, "id", "left_semi").select("id", _lowered("text"))
+    # The serial tells repeated rows apart. It is stored before it is used, so retried tasks agree on it.
+    compared = scratch.keep(doubtful.withColumn("serial", F.monotonically_increasing_id()))
+    winner = F.max(F.struct("id", "serial")).alias("winner")
+    groups = compared.groupBy("lowered").agg(winner, F.count("*").alias("group_size"))
+    verified = lookup(compared, groups, "lowered", "inner").selectExpr(
+        "id", "winner.id AS keep", "group_size", "sha2(lowered, 256) AS digest", "serial = winner.serial AS kept"
     )
-    first_of_repeats = F.row_number().over(Window.partitionBy("id", "digest").orderBy("group_size")) == 1
-    verified = verified.withColumn("kept", (F.col("id") == F.col("keep")) & first_of_repeats)
 
     return verified.unionByName(unique.withColumn("kept", F.lit(True))).selectExpr(
         "id.value AS doc_id", "keep.value AS keep_id", "group_size", "kept", "digest AS text_sha256"

@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from haulhouse.llm import exact_dedup, queries
+from haulhouse.llm import exact_dedup, queries, runtime
 from haulhouse.llm.quotient_filter import CountingQuotientFilter
-from tests.helpers import assert_rows, run_sql
+from tests.helpers import assert_rows, final_plan, run_sql, spark_settings
 from tests.llm.corpus import documents, prose, with_extras
 
 FINGERPRINTS = st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1))
@@ -61,6 +61,17 @@ def test_groups_are_exact_even_if_fingerprints_collide(spark, bits):
     assert_rows(found, [(case[0], *case[2:], digest) for case, digest in zip(CASES, digests)])
 
 
+def test_a_row_that_fills_a_third_of_the_table_stays_once_without_a_window_or_a_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MAX_BROADCAST_BYTES", -1)
+    docs = spark.range(9000, numPartitions=6).selectExpr("if(id % 3 = 0, -1, id) AS doc_id", "string(doc_id) AS text")
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = exact_dedup.find_exact_duplicates(docs).groupBy("group_size", "kept").count()
+        assert_rows(found, [(1, True, 6000), (3000, True, 1), (3000, False, 2999)])
+        plan = final_plan(found)
+    assert "Window" not in plan
+    assert "Broadcast" not in plan
+
+
 def test_the_rows_that_stay_are_unchanged(spark):
     kept = exact_dedup.drop_exact_duplicates(documents(spark, CASES))
     assert_rows(kept, with_extras(case[:2] for case in CASES if case[-1]))
