@@ -242,10 +242,18 @@ class StarLoad:
         stored, rejects = self.star.tables[FACT_SHIPMENTS.name].read(), facts.rejected(shipments, self.silver)
         if touched:
             stored = touched.select(stored, "shipment_id")
-            earlier = self.star.read(REJECTED_SHIPMENTS).where("shipment_id IS NOT NULL")
-            rejects = rejects.unionByName(touched.omit(earlier, "shipment_id"))
         self._merge(FACT_SHIPMENTS, self._with_surrogate_keys(facts.accepted(shipments), stored), replacing=stored)
-        self.star.tables[REJECTED_SHIPMENTS].overwrite(rejects, self.number)
+        self._store_rejects(rejects, touched)
+
+    def _store_rejects(self, rejects: DataFrame, touched: KeySet | None) -> None:
+        """An increment restates its own shipments, and the one row that counts those without an id."""
+        table = self.star.tables[REJECTED_SHIPMENTS]
+        if touched:
+            earlier = table.read()
+            restated = touched.select(earlier, "shipment_id").unionByName(earlier.where("shipment_id IS NULL"))
+            table.restate(restated, rejects, self.number)
+        else:
+            table.overwrite(rejects, self.number)
 
     def _with_surrogate_keys(self, shipments: DataFrame, stored: DataFrame) -> DataFrame:
         for key, natural in NATURAL_KEYS.items():

@@ -49,7 +49,7 @@ class Star:
         self.folder = folder
         self.tables = {name: self._open(table) for name, table in GOLD_TABLES.items()}
         for name, columns in _SET_ASIDE.items():
-            self.tables[name] = VersionedTable(spark, f"{folder}/{name}", columns, key=list(columns)[:1])
+            self.tables[name] = VersionedTable(spark, f"{folder}/{name}", columns, list(columns)[:1], null_is_key=True)
         self._loads = Ledger(spark, f"{folder}/loads")
 
     def _open(self, table: GoldTable) -> VersionedTable:

@@ -67,7 +67,8 @@ class VersionedTable:
 
     If the key is a generated number, ``surrogate`` names it. The largest one ever stored is then
     remembered, so the keys of deleted rows are not given again. Files are sorted by ``sort_by``,
-    and those of a first load or a compaction hold one range of it each.
+    and those of a first load or a compaction hold one range of it each. With ``null_is_key``, a row
+    whose key is null can be changed like any other.
     """
 
     def __init__(
@@ -78,6 +79,7 @@ class VersionedTable:
         key: Sequence[str],
         surrogate: str | None = None,
         sort_by: Sequence[str] = (),
+        null_is_key: bool = False,
     ):
         self.spark = spark
         self.path = path
@@ -85,6 +87,7 @@ class VersionedTable:
         self.key = list(key)
         self.surrogate = surrogate
         self.sort_by = list(sort_by)
+        self.null_is_key = null_is_key
         self._ledger = Ledger(spark, f"{path}/versions")
 
     def create(self) -> None:
@@ -111,7 +114,7 @@ class VersionedTable:
         base = self._scan(version.base, self.columns)
         if not version.changes:
             return base
-        untouched = base.join(self._scan_changes(version.changes), self.key, "left_anti")
+        untouched = self._without(base, self._scan_changes(version.changes))
         changed = self._latest_changes(version).where(f"{CHANGE} != '{DELETE}'").drop(CHANGE, _VERSION)
         return changed.unionByName(untouched)
 
@@ -155,6 +158,11 @@ class VersionedTable:
         """Store rows in place of any with the same key, without looking whether there are such rows."""
         return self.apply(rows.withColumn(CHANGE, F.lit(INSERT if self.version().is_empty else UPDATE)), load)
 
+    def restate(self, stored: DataFrame, rows: DataFrame, load: int) -> Version:
+        """Put ``rows`` in place of the part ``stored`` of the table, writing only the rows that differ."""
+        changed = rows.select(stored.columns).subtract(stored).withColumn(CHANGE, F.lit(UPDATE))
+        return self.apply(changed.unionByName(self._without(stored, rows).withColumn(CHANGE, F.lit(DELETE))), load)
+
     def overwrite(self, rows: DataFrame, load: int) -> Version:
         """Make ``rows`` the whole table. They may be computed from the table itself."""
         folder, seen = self._write(self._in_ranges(rows))
@@ -184,6 +192,11 @@ class VersionedTable:
         elif crowded or len(version.base) > MAX_BASE_FOLDERS:
             self.compact()
 
+    def _without(self, rows: DataFrame, others: DataFrame) -> DataFrame:
+        equals = "<=>" if self.null_is_key else "="
+        same_key = [F.expr(f"own.{name} {equals} other.{name}") for name in map(quoted, self.key)]
+        return rows.alias("own").join(others.alias("other"), same_key, "left_anti")
+
     def _latest_changes(self, version: Version) -> DataFrame:
         changes = self._scan_changes(version.changes)
         if len(version.changes) == 1:

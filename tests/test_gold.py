@@ -202,6 +202,7 @@ def test_a_warehouse_survives_a_failure_and_takes_late_members_and_corrections(s
 
     with monkeypatch.context() as patch, pytest.raises(OSError, match="lost"):
         patch.setattr(VersionedTable, "overwrite", fail)
+        patch.setattr(VersionedTable, "restate", fail)
         run(6)
     versions = {name: star.tables[name].version().number for name in GOLD_TABLES}
     second = facts(run(6))

@@ -61,7 +61,6 @@ def test_a_key_set_selects_exactly_its_keys(spark):
     with Scratch(spark) as scratch:
         chosen = KeySet(table(spark, "id bigint", zip(keys * 2)), scratch)
         assert_rows(chosen.select(rows, "id"), zip(keys[1:] * 2))
-        assert_rows(chosen.omit(rows, "id"), zip([None, None, 1, 8, 2**62]))
         assert KeySet(rows.limit(0), scratch).select(rows, "id").isEmpty()
 
 

@@ -53,6 +53,17 @@ def test_a_merge_writes_only_what_differs_and_keeps_keys(people):
     assert (replayed.base, replayed.changes) == (version.base, version.changes)
 
 
+def test_restating_a_part_writes_only_what_differs_also_under_a_null_key(spark, tmp_path):
+    counts = VersionedTable(spark, str(tmp_path), {"id": "int", "n": "int"}, ["id"], null_is_key=True)
+    first = counts.overwrite(table(spark, "id int, n int", [(None, 1), (1, 1), (2, 1), (9, 1)]), load=1)
+    steps = [([(None, 2), (1, 1), (3, 1)], (2, 1)), ([(None, 2), (1, 1), (3, 1)], (0, 0)), ([(1, 1), (2, 5)], (1, 2))]
+    for load, (rows, written) in enumerate(steps, start=2):
+        part = counts.read().where("id IS NULL OR id < 9")
+        version = counts.restate(part, table(spark, "id int, n int", rows).select("n", "id"), load)
+        assert ((version.updated, version.deleted), version.base) == (written, first.base)
+        assert_rows(counts.read(), [*rows, (9, 1)])
+
+
 def test_the_key_of_a_deleted_row_is_not_given_again_even_after_compaction(people):
     restate(people, [(1, "a")])
     first_key = keys(people)[1]
