@@ -7,6 +7,7 @@ texts run side by side, so time and memory per byte are the same for short and v
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import cycle
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +29,11 @@ WINDOW_BYTES = 128
 MAX_TRAINING_DOCUMENTS = 4096
 EXCERPT_BYTES = 1024
 
+# Training steps take these window widths in turn; the narrow ones teach the network to judge a word or two.
+_TRAINING_WIDTHS = (8, 16, 32, WINDOW_BYTES)
+_STEP_BYTES = 4096
+
 _LANES = 1024
-_TRAINING_LANES = 64
 _LEARNING_RATE = 0.03
 _BLOCK_BYTES = 4 << 20
 
@@ -97,7 +101,7 @@ def train_language_model(
     docs: DataFrame,
     max_documents: int = MAX_TRAINING_DOCUMENTS,
     units: int | None = None,
-    steps: int = 300,
+    steps: int = 600,
     seed: int = 0,
     text_col: str = "text",
     lang_col: str = "lang",
@@ -151,9 +155,9 @@ def keep_languages(
     return docs.where(found["lang"].isin(wanted) & (found["score"] >= min_score))
 
 
-def _windows(texts: Ragged, owners: np.ndarray, skips: np.ndarray) -> np.ndarray:
+def _windows(texts: Ragged, owners: np.ndarray, skips: np.ndarray, width: int = WINDOW_BYTES) -> np.ndarray:
     """One lane per entry: the bytes of text ``owner`` after its first ``skip``, filled up with padding."""
-    positions = texts.offsets[owners] + skips + np.arange(WINDOW_BYTES)[:, None]
+    positions = texts.offsets[owners] + skips + np.arange(width)[:, None]
     windows = _SYMBOLS[texts.values.take(positions, mode="clip")]
     windows[positions >= texts.offsets[owners + 1]] = PADDING
     return windows
@@ -164,9 +168,9 @@ def _training_batches(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Endless windows from anywhere in the texts, in which every language is equally likely."""
     odds = 1 / np.bincount(labels)[labels]
-    while True:
-        owners = random.choice(len(texts), _TRAINING_LANES, p=odds / odds.sum())
-        yield _windows(texts, owners, random.integers(texts.lengths[owners])), labels[owners]
+    for width in cycle(_TRAINING_WIDTHS):
+        owners = random.choice(len(texts), _STEP_BYTES // width, p=odds / odds.sum())
+        yield _windows(texts, owners, random.integers(texts.lengths[owners]), width), labels[owners]
 
 
 def _has_letter(text: np.ndarray) -> bool:

@@ -79,3 +79,12 @@ def test_the_query_is_right_on_held_out_documents(spark, sample):
     assert_rows([row[:2] for row in rows], [(number, zlib.crc32(b"%d" % number) % 3 == 1) for number in truth])
     assert all(0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98
+
+
+def test_two_words_are_mostly_enough_to_be_kept_under_the_right_language(spark, sample):
+    docs = queries.open_table(spark, sample)
+    trained = language.train_language_model(docs.where(~queries.held_out()))
+    short = docs.where(queries.held_out()).withColumn("text", F.substring_index("text", " ", 2))
+    kept = language.keep_languages(short, trained).select(trained.predict("text")["lang"] == F.col("lang")).collect()
+    assert len(kept) > 0.94 * short.count()
+    assert np.mean(kept) > 0.94
