@@ -1,6 +1,6 @@
 """Merging the different spellings of one address, so that lanes and hubs are not split.
 
-Every step groups by a key or looks one up; addresses are never compared in pairs. A step merges
+Every step groups by a key or looks one up; only names that share a key are compared. A step merges
 only where there is little doubt: other house numbers, street types or ZIP codes stay other places.
 """
 
@@ -23,7 +23,10 @@ _WITH_COMMAS = rf"(?:^|, )(\d\S*) ([^,]+ , [^,]+ , \p{{L}}{{1,3}}){_ZIP}"
 _WITHOUT_COMMAS = rf"^(?:(?:building|dock|door|gate|suite|unit) \S+ )?(\d\S*) (\S+ .+ \p{{L}}{{1,4}}){_ZIP}"
 
 # These words are never taken for typos: "5th" and "6th", or "N" and "S", differ by one letter for real.
-_EXACT_WORD = r"(?<!\S)(?:[nesw](?= )|[^\s\d]*+\d\S*)"
+_NUMBERED_WORD = r"(?<!\S)[^\s\d]*+\d\S*"
+_COMPASS_POINT = r"(?<!\S)[nesw](?= )"
+# Nor is the label that tells "Yard A 4" from "Yard B 4".
+_LABEL = r"(?<!\S)\p{L}{1,2}(?!\S)"
 # The most letters that may be lost, added or replaced. Two letters that are swapped count as one.
 MAX_SLIPS = 2
 # How many times more common the right name must be than a misspelling that is on record itself.
@@ -69,7 +72,7 @@ def merge_spellings(mentions: DataFrame, scratch: Scratch, typed: DataFrame | No
     counted = mentions.dropna(subset="full_address").groupBy("full_address")
     counted = counted.agg(F.count("on_record").alias("recorded"), F.count("*").alias("mentions"))
     spellings = scratch.keep(_split(counted))
-    spellings = scratch.keep(_correct_typos(spellings))
+    spellings = scratch.keep(_correct_typos(_complete_zip(spellings), scratch))
 
     placed = _complete_zip(spellings).withColumn("place", F.struct("house", "name", "zip"))
     locations = placed.groupBy("place").agg(
@@ -103,36 +106,120 @@ def _split(spellings: DataFrame) -> DataFrame:
     return plain.withColumns(parts).withColumn("name", name).drop("plain", "bare")
 
 
-def _correct_typos(spellings: DataFrame) -> DataFrame:
-    """Replace a rare name by the usual one at the same house number and ZIP, if a few slips explain it."""
-    exact_words = F.regexp_extract_all("name", F.lit(_EXACT_WORD), 0).alias("exact_words")
-    doors = spellings.withColumn("door", F.struct("house", "zip", exact_words))
-    names = doors.where("zip != ''").groupBy("door", "name")
+def _correct_typos(spellings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Replace a rare name by the closest one on record at its house number and ZIP, if a few slips explain it.
+
+    A missing ZIP fits any. Typed names that resemble none on record are matched with each other.
+    A depot's number serves as its house number; text without any number, such as "?", stays as it is.
+    """
+    entries = spellings.withColumn("written", F.struct("house", "zip", "name"))
+    names = entries.where("house != '' OR name RLIKE '[0-9]'").groupBy("written")
     names = names.agg(F.sum("recorded").alias("recorded"), F.sum("mentions").alias("mentions"))
-    usual = names.groupBy("door").agg(F.max(F.struct("recorded", "mentions", "name")).alias("usual"))
-    typos = (
-        lookup(names, usual, "door", "inner")
-        .where(f"recorded * {MIN_TYPO_RARITY} <= usual.recorded")
-        .where(_is_slip(F.col("name"), F.col("usual.name")))
-        .selectExpr("struct(door, name) AS written", "usual.name AS meant")
-    )
-    corrected = lookup(doors.withColumn("written", F.struct("door", "name")), typos, "written")
-    return corrected.withColumn("name", F.coalesce("meant", "name")).select(*spellings.columns)
+    names = names.withColumn("in_full", spelled_out(F.col("written.name")))
+    names = scratch.keep(names.withColumn("keys", _search_keys(F.col("written"), F.col("in_full"))))
 
+    # A name without a ZIP that is on record with one is its own closest match, however rare it is.
+    rare = F.expr(f"recorded * {MIN_TYPO_RARITY} <= other.recorded OR written.name = other.written.name")
+    on_record = scratch.keep(_near_names(names, names.where("recorded > 0"), rare))
+    unknown = names.where("recorded = 0").join(on_record, "written", "left_anti")
+    less_typed = F.expr("mentions < other.mentions OR mentions = other.mentions AND written < other.written")
+    typos = _meant_names(on_record.unionByName(_near_names(unknown, unknown, less_typed)), scratch)
+    return lookup(entries, typos, "written").withColumn("name", F.coalesce("meant", "name")).select(*spellings.columns)
 
-def _is_slip(written: Column, meant: Column) -> Column:
-    """A mistyped "Street" is not abbreviated, so the names are also compared spelled out."""
 
-    def close(one: Column, other: Column) -> Column:
-        same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
-        edits = F.levenshtein(one, other, 2 * MAX_SLIPS)
-        return (edits >= 0) & ((edits <= MAX_SLIPS) | same_letters)
+def _search_keys(address: Column, in_full: Column) -> Column:
+    """Keys of which two names at one house number share at least one, if ``_slips`` can explain their difference.
+
+    The alphabet is dealt into groups, and each key stands for the name's letters of one group, in any
+    order. A slip changes two groups at most and a swap none, so one group always stays as it was.
+    """
+    groups = 2 * MAX_SLIPS + 1
+    door = F.xxhash64(address["house"], F.regexp_extract_all(address["name"], F.lit(_NUMBERED_WORD), 0))
+
+    def key(name: Column, group: int) -> Column:
+        letters = F.filter(F.split(name, ""), lambda letter: F.ascii(letter) % groups == group)
+        return F.xxhash64(door, F.lit(group), F.sort_array(letters))
+
+    keys = (key(name, group) for name in (address["name"], in_full) for group in range(groups))
+    return F.array_distinct(F.array(*keys))
+
+
+def _near_names(names: DataFrame, others: DataFrame, eligible: Column) -> DataFrame:
+    """Each ``written`` name with every ``candidate`` that it may be a typo of, and the ``slips`` between them.
+
+    ``eligible`` is a condition on a row of ``names`` and on ``other``, a row of ``others``.
+    """
 
-    def names_another_type(one: Column, other: Column) -> Column:
-        return F.size(F.array_except(street_types(one), street_types(other))) > 0
+    def keyed(rows: DataFrame, zips: str) -> DataFrame:
+        spread = rows.withColumn("zip", F.explode(F.expr(zips))).withColumn("key", F.explode("keys"))
+        return spread.withColumn("key", F.xxhash64("key", "zip")).drop("keys", "zip")
 
-    other_street = names_another_type(written, meant) & names_another_type(meant, written)
-    return (close(written, meant) | close(spelled_out(written), spelled_out(meant))) & ~other_street
+    wanted = keyed(names, "if(written.zip = '', array('any'), array(written.zip, ''))")
+    offered = keyed(others, "array(written.zip, 'any')")
+    offered = offered.select("key", F.struct(*offered.drop("key").columns).alias("other"))
+    pairs = lookup(wanted, offered, "key", "inner").where("written != other.written").where(eligible)
+    pairs = pairs.selectExpr("written", "other.written AS candidate", "in_full", "other.in_full AS candidate_in_full")
+    measured = pairs.distinct().select("written", "candidate", _slips_to_candidate().alias("slips"))
+    # Dropping the nulls in an array keeps Spark from measuring in the join, once for each shared key.
+    return measured.withColumn("slips", F.explode(F.array_compact(F.array("slips"))))
+
+
+def _slips_to_candidate() -> Column:
+    """The slips between ``written`` and ``candidate``, or null if they are different places.
+
+    A mistyped "Street" or "East" is not abbreviated, so the names are also compared spelled out.
+    A wholly different state counts as mistyped only if both have the ZIP.
+    """
+
+    def conflict(one: Column, other: Column) -> Column:
+        return (F.size(F.array_except(one, other)) > 0) & (F.size(F.array_except(other, one)) > 0)
+
+    names = F.col("written.name"), F.col("candidate.name")
+    points = [F.regexp_extract_all(name, F.lit(_COMPASS_POINT), 0) for name in names]
+    labels = [F.regexp_extract_all(name, F.lit(_LABEL), 0) for name in names]
+    states = [F.split(F.substring_index(name, " ", -1), "") for name in names]
+    other_state = F.expr("'' IN (written.zip, candidate.zip)") & ~F.arrays_overlap(*states)
+    other_depot = F.expr("written.house = ''") & conflict(*labels)
+    elsewhere = conflict(*map(street_types, names)) | conflict(*points) | other_state | other_depot
+    abbreviated = F.when(points[0] == points[1], _slips(*names))
+    return F.when(~elsewhere, F.least(abbreviated, _slips(F.col("in_full"), F.col("candidate_in_full"))))
+
+
+def _slips(one: Column, other: Column) -> Column:
+    """How many slips lie between two texts, or null if there are too many."""
+
+    def close_after_swap(at: Column) -> Column:
+        swapped = F.overlay(one, F.reverse(F.substring(one, at, 2)), at)
+        return F.levenshtein(swapped, other, MAX_SLIPS - 1) >= 0
+
+    same_letters = F.sort_array(F.split(one, "")) == F.sort_array(F.split(other, ""))
+    edits = F.levenshtein(one, other, 2 * MAX_SLIPS)
+    return (
+        F.when(edits < 0, None)
+        .when(same_letters, F.ceil(edits / 2))
+        .when(edits <= MAX_SLIPS, edits)
+        .when(F.exists(F.sequence(F.lit(1), F.length(one)), close_after_swap), MAX_SLIPS)
+    )
+
+
+def _meant_names(near: DataFrame, scratch: Scratch) -> DataFrame:
+    """For each ``written`` name, the name ``meant`` by its closest candidates; null if they disagree.
+
+    A candidate may be a typo itself, and is then followed on. Each step leads to a name of higher
+    rank, so this comes to an end.
+    """
+    ranked = near.withColumn("fewest", F.expr("min(slips) OVER (PARTITION BY written)"))
+    closest = scratch.keep(ranked.where("slips = fewest AND slips > 0").select("written", "candidate"))
+
+    def agreed(candidates: DataFrame, name: Column) -> DataFrame:
+        return candidates.groupBy("written").agg(F.when(F.min(name) == F.max(name), F.min(name)).alias("meant"))
+
+    known = agreed(closest, F.col("candidate.name"))
+    while True:
+        followed = lookup(closest, known.toDF("candidate", "meant"), "candidate")
+        before, known = known, scratch.keep(agreed(followed, F.coalesce("meant", "candidate.name")))
+        if known.subtract(before).isEmpty():
+            return known
 
 
 def _complete_zip(spellings: DataFrame) -> DataFrame:

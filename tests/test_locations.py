@@ -2,6 +2,8 @@
 
 import re
 from collections import Counter
+from random import Random
+from string import ascii_lowercase
 
 from haulhouse.queries.reports import location_spelling_match, stop_location_check
 from haulhouse.reports.locations import merge_spellings
@@ -44,6 +46,76 @@ def test_spellings_merge_only_where_there_is_no_doubt(spark):
     assert ("DEPOT  4\t", "Depot 4", 1, 11, 2) in merged
 
 
+def assert_typed_as(spark, recorded: dict[str, int], meanings: dict[str, str]) -> None:
+    """With addresses that are on record so many times each, the typed ones stand for the given locations."""
+    mentions = table(spark, "full_address string", zip(Counter(recorded).elements()))
+    with Scratch(spark) as scratch:
+        merged = merge_spellings(mentions, scratch, table(spark, "address string", zip(meanings))).collect()
+    assert_rows([row[:2] for row in merged if row.full_address in meanings], meanings.items())
+
+
+def test_a_slip_finds_the_closest_of_the_streets_that_share_a_number_and_zip(spark):
+    uses = {"Juniper": 40, "Harbour": 20, "Harbor": 1, "Miller": 9, "Millar": 5, "Marble": 9, "Mabeel": 9, "Marlow": 1}
+    meanings = {
+        "Junipr": "Juniper",
+        "Habrour": "Harbour",
+        "Harbor": "Harbour",
+        "Harbur": "Harbour",
+        "Hrbr": "Harbour",
+        "Milar": "Millar",
+        "Millor": "Millor",
+        "Marbel": "Marble",
+        "Marloww": "Marlow",
+        "Quarry": "Quarry",
+        "Qurary": "Quarry",
+    }
+    address = "7 {} St, Ash, CD 11111".format
+    recorded = {address(street): count for street, count in uses.items()}
+    assert_typed_as(spark, recorded, {address(typed): address(meant) for typed, meant in meanings.items()})
+
+
+def test_a_slip_is_found_where_a_zip_is_missing(spark):
+    recorded = {
+        "7 Harbour Rd, Ash, CD 11111": 3,
+        "7 Juniper St, Elm, EF": 3,
+        "7 Miller St, Ash, CD 11111": 1,
+        "7 Miller St, Ash, CD 22222": 1,
+        "7 Miller St, Ash, CD": 1,
+        "7 Millar St, Ash, CD 33333": 30,
+        "Depot A 4": 1,
+    }
+    meanings = {
+        "7 Harbour Rd, Assh, CD": "7 Harbour Rd, Ash, CD 11111",
+        "7 Junipr St Elm EF": "7 Juniper St, Elm, EF",
+        "7 Jnuiper St, Elm, EF 44444": "7 Juniper St, Elm, EF",
+        "7 Miler St, Ash, CD": "7 Miller St, Ash, CD",
+        "Depoot A 4": "Depot A 4",
+        "Depot B 4": "Depot B 4",
+    }
+    apart = ["7 Miller St, Ash, CD", "7 Harbour Rd, Ash, XY", "8 Harbor Rd, Ash, CD", "7 Harbor Rd, Ash, CD 22222"]
+    assert_typed_as(spark, recorded, meanings | dict(zip(apart, apart)))
+
+
+def test_a_compass_point_may_be_mistyped_but_not_changed_or_lost(spark):
+    address = "7 {}Main St, Ash, CD 11111".format
+    meanings = {"Eaat ": "East ", "West ": "West ", "NE ": "NE ", "": ""}
+    assert_typed_as(spark, {address("East "): 1}, {address(typed): address(meant) for typed, meant in meanings.items()})
+
+
+def test_any_two_slips_are_traced_back(spark):
+    random = Random(1)
+
+    def slip(word: str) -> str:
+        at, letter = random.randrange(len(word) - 1), random.choice(ascii_lowercase)
+        pair = word[at : at + 2]
+        return word[:at] + random.choice([pair[1], letter + pair[1], letter + pair, pair[::-1]]) + word[at + 2 :]
+
+    streets = ["".join(random.choices(ascii_lowercase, k=10)) for _ in range(50)]
+    address = "7 {} St, Ash, CD 11111".format
+    meanings = {address(slip(slip(street))): address(street) for street in streets * 10}
+    assert_typed_as(spark, dict.fromkeys(map(address, streets), 1), meanings)
+
+
 def test_nearly_all_stops_at_the_planned_door_are_recognized_and_no_others(spark, data_dir):
     def door(address: str) -> list[str]:
         return re.findall(r"\b(\d+) +[^\W\d]\D*(\d{5})\b", address)
