@@ -19,8 +19,6 @@ from haulhouse.llm.ragged import Ragged
 from haulhouse.llm.runtime import column, per_text, struct_of
 from haulhouse.llm.words import distinct_rows, hash_spans
 
-SKETCH_SIZE = 64
-
 # Unrelated texts of one language share many shorter phrases.
 MIN_PHRASE_BYTES = 16
 
@@ -39,26 +37,29 @@ class Phrases:
     names: np.ndarray
 
 
-def fingerprint(text: Column | str, sketch_size: int = SKETCH_SIZE) -> Column:
+def fingerprint(text: Column | str, sketch_size: int | None = None) -> Column:
     """A text's fingerprint in hex: the name of its top phrase, a colon, and a sketch of its phrases.
 
-    The sketch holds the ``sketch_size`` smallest 32-bit names of the phrases that have at least
-    ``MIN_PHRASE_BYTES`` or an eighth of the text. It depends on the text alone and needs no shuffle,
-    so equal texts and repeated rows get equal fingerprints. A null text is empty; its sketch is too.
+    The sketch holds the 32-bit names of all phrases that have at least ``MIN_PHRASE_BYTES`` or an
+    eighth of the text, so it grows with the text; a ``sketch_size`` keeps only so many of the smallest.
+    It depends on the text alone and needs no shuffle, so equal texts and repeated rows get equal
+    fingerprints. A null text is empty; its sketch is too.
     """
-    return per_text(partial(_fingerprints, sketch_size), text, "string")
+    return per_text(partial(_fingerprints, sketch_size), text, "binary").cast("string")
 
 
-def likeness(left: Column | str, right: Column | str, sketch_size: int = SKETCH_SIZE) -> Column:
-    """From two fingerprints, the estimated Jaccard similarity of their texts' phrases; null if one is null.
+def likeness(left: Column | str, right: Column | str, sketch_size: int | None = None) -> Column:
+    """From two fingerprints, the Jaccard similarity of their texts' phrase names; null if one is null.
 
-    Equal fingerprints give 1, also those of empty texts. The standard error is at most
-    ``0.5 / sqrt(sketch_size)``.
+    Equal fingerprints give 1, also those of empty texts. For fingerprints that were made with a
+    ``sketch_size``, pass it here too: the result then has a standard error of at most ``0.5 / sqrt(sketch_size)``.
     """
     left, right = (column(side) if isinstance(side, str) else side for side in (left, right))
     names = [F.regexp_extract_all(F.substring_index(side, ":", -1), F.lit(".{8}"), 0) for side in (left, right)]
-    sample = F.slice(F.sort_array(F.array_union(*names)), 1, sketch_size)
-    shared = F.array_intersect(sample, F.array_intersect(*names))
+    sample, shared = F.array_union(*names), F.array_intersect(*names)
+    if sketch_size is not None:
+        sample = F.slice(F.sort_array(sample), 1, sketch_size)
+        shared = F.array_intersect(sample, shared)
     return F.when(left == right, 1.0).when(left != right, F.size(shared) / F.greatest(F.size(sample), F.lit(1)))
 
 
@@ -136,13 +137,13 @@ def _levels(texts: Ragged) -> Iterator[tuple[Ragged, np.ndarray, np.ndarray]]:
         starts, ends = starts[going_on], ends[going_on]
 
 
-def _fingerprints(sketch_size: int, texts: Ragged) -> pa.Array:
+def _fingerprints(sketch_size: int | None, texts: Ragged) -> pa.Array:
     phrases = parse(texts, np.minimum(texts.lengths // 8, MIN_PHRASE_BYTES))
     names = Ragged.of_lengths(phrases.names, np.bincount(phrases.owners, minlength=len(texts)))
     tops = [int(row[-1]) if len(row) else 0 for row in names]
     sketches, _ = distinct_rows(Ragged((names.values >> 32).astype(np.uint32), names.offsets))
     hexes = (sketch[:sketch_size].astype(">u4").tobytes().hex() for sketch in sketches)
-    return pa.array([f"{top:016x}:{sketch}" for top, sketch in zip(tops, hexes)], pa.string())
+    return pa.array([f"{top:016x}:{sketch}" for top, sketch in zip(tops, hexes)], pa.binary())
 
 
 def _signatures(min_bytes: int, texts: Ragged) -> pa.Array:

@@ -75,3 +75,16 @@ def test_likeness_follows_the_shared_part(spark):
     for found, expected in pairs.select(fingerprints.likeness(*sketches, 256), "expected").collect():
         assert found == pytest.approx(expected, abs=0.08)
     assert table(spark, "a string, b string", [(None, "0:")]).select(fingerprints.likeness("a", "b")).first() == (None,)
+
+
+def test_a_small_overlap_of_long_texts_is_measured_exactly(spark):
+    def names(text: str) -> set[int]:
+        return set(fingerprints.parse(block([text]), np.array([fingerprints.MIN_PHRASE_BYTES])).names >> 32)
+
+    texts = [prose(seed, 10_000) + prose(0, 200) for seed in range(1, 10)]
+    cases = [(a, b, len(names(a) & names(b)) / len(names(a) | names(b))) for a, b in pairwise(texts)]
+    pairs = table(spark, "a string, b string, expected double", cases)
+    likeness = fingerprints.likeness(*map(fingerprints.fingerprint, "ab"))
+    for found, expected in pairs.select(likeness, "expected").collect():
+        assert 0 < expected < 0.02
+        assert found == pytest.approx(expected)
