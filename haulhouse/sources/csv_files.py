@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from enum import Enum, auto
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from haulhouse.sources.files import escape_glob, without_scheme
@@ -20,6 +20,8 @@ _ENDS_IN_QUOTES = rf'\A\ufeff?(?:(?:{_IN_QUOTES}"|(?!"))[^,]*+,)*+{_IN_QUOTES}\z
 _CLOSED_TOO_EARLY = rf'\A{_IN_QUOTES}"[^,]'
 _FIELD = rf'(?:{_IN_QUOTES}"|(?!")[^,\r\n]*+)'
 _RECORD_OR_LINE = rf"{_FIELD}(?:,{_FIELD})*+(?![^\r\n])|[^\r\n]++"
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+[\r\n]*+\z"
+_OPEN_RECORD = rf"\A(?:{_FIELD},)*+{_IN_QUOTES}\z"
 
 
 class Quoting(Enum):
@@ -66,9 +68,72 @@ def has_unclosed_quote(record: Column) -> Column:
     return record.contains('"') & record.rlike(_ENDS_IN_QUOTES)
 
 
-def split_records(content: Column) -> Column:
-    """A file's records. A line whose quote is not closed in due form is a record on its own."""
-    return F.filter(F.regexp_extract_all(content, F.lit(_RECORD_OR_LINE), 0), lambda record: F.trim(record) != "")
+def split_records(text: DataFrame, *kept: str) -> DataFrame:
+    """Each ``record`` after the headers of files that are read as text with ``lineSep="\\n"``, and columns ``kept``.
+
+    Only the lines that a quoted cell may span are brought together, also across input splits.
+    A line whose quote is not closed in due form is a record on its own.
+    """
+    lines = _with_spans(text, kept)
+    single = lines.where("span IS NULL").select(*kept, "leading", F.col("line").alias("text"))
+    joined = lines.where("span IS NOT NULL").groupBy("path", "span", *kept).agg(
+        F.expr("some(leading) AS leading"),
+        F.expr("array_join(sort_array(collect_list(struct(split, position, line))).line, '') AS text"),
+    )
+    records = F.filter(F.regexp_extract_all("text", F.lit(_RECORD_OR_LINE), 0), lambda record: F.trim(record) != "")
+    pieces = single.unionByName(joined.drop("path", "span"))
+    numbered = pieces.select(*kept, "leading", F.posexplode(records).alias("number", "record"))
+    return numbered.where("number > 0 OR NOT leading").select(*kept, "record")
+
+
+def _with_spans(text: DataFrame, kept: Collection[str]) -> DataFrame:
+    """Each ``line`` with its line break. It is ``leading`` if only blank ones come before it in its file.
+
+    The lines from an open quote to one that closes it in due form share a ``span``; others have none.
+    """
+    pieces = F.explode(F.regexp_extract_all(F.concat("value", F.lit("\n")), F.lit(r"[^\r\n]*+(?:\r\n?|\n)"), 0))
+    place = F.expr("_metadata.file_path AS path"), F.expr("_metadata.file_block_start AS split")
+    lines = text.select(*kept, *place, pieces.alias("line")).withColumn("position", F.monotonically_increasing_id())
+
+    # "closes" is null where a cell that is open before the line stays open; "opens" is then true or null.
+    line = F.col("line")
+    continued = F.concat(F.lit('"'), line)
+    lines = lines.withColumn("closes", F.when(~continued.rlike(_OPEN_RECORD), continued.rlike(_WHOLE_RECORD)))
+    lines = lines.withColumn("opens", F.when(line.rlike(_OPEN_RECORD), True).when(F.isnotnull("closes"), False))
+    earlier = {
+        "open": lambda value: F.last(value, ignorenulls=True),
+        "filled": F.max,
+        "breaks": F.sum,
+    }
+    own = {
+        "open": F.col("opens"),
+        "filled": line.rlike(r"[^ \r\n]"),
+        "breaks": F.expr("int(closes <=> false) + int(opens <=> false)"),
+    }
+
+    # One row per split hands these facts on, so that no task has to see a whole file.
+    splits = lines.groupBy("path", "split").agg(
+        F.expr("max_by(opens, if(opens IS NULL, NULL, position)) AS open"),
+        F.expr("min_by(closes, if(closes IS NULL, NULL, position)) AS closes"),
+        *(earlier[name](own[name]).alias(name) for name in ("filled", "breaks")),
+    )
+
+    def sides(window: WindowSpec, order: str) -> list[WindowSpec]:
+        return [window.orderBy(way(order)).rowsBetween(Window.unboundedPreceding, -1) for way in (F.asc, F.desc)]
+
+    before, after = sides(Window.partitionBy("path"), "split")
+    facts = [combine(name).over(before).alias(name) for name, combine in earlier.items()]
+    outside = F.struct(*facts, F.last("closes", ignorenulls=True).over(after).alias("closes"))
+    lines = lines.join(splits.select("path", "split", outside.alias("outside")), ["path", "split"])
+
+    before, after = sides(Window.partitionBy("path", "split"), "position")
+    lines = lines.withColumns({name: combine(own[name]).over(before) for name, combine in earlier.items()})
+    lines = lines.withColumn("closes_later", F.last("closes", ignorenulls=True).over(after))
+    continues = F.expr("coalesce(open, outside.open) AND coalesce(closes, closes_later, outside.closes)")
+    begins = F.expr("opens AND coalesce(closes_later, outside.closes)")
+    span = F.expr("coalesce(outside.breaks, 0) + coalesce(breaks, 0) + int(closes <=> false)")
+    leading = F.expr("NOT coalesce(filled OR outside.filled, false)")
+    return lines.withColumns({"span": F.when(begins | continues, span), "leading": leading})
 
 
 def _lines(spark: SparkSession, paths: Collection[str]) -> DataFrame:

@@ -56,7 +56,7 @@ _RFC_4180 = {
 _PLACE = re.compile(rf"(?P<dataset>[^/]+?)(?:(?P<dated>/{LOAD_DATE}=[^/]*)?/[^/]+)?\.csv")
 _DAY_FOLDER = re.compile(rf"/{LOAD_DATE}=(\d{{4}}-\d\d-\d\d)/[^/]+\Z")
 
-# A file with an unclosed quote is cut into records in one piece, which a task must have the memory for.
+# An unclosed quote may pair with one much later, and a task must have the memory for all lines between them.
 MAX_REPAIRED_BYTES = 256 << 20
 
 Header = tuple[str, ...]
@@ -239,10 +239,9 @@ def _read_alike(
         return reader.options(**options, multiLine=quoting is Quoting.MULTI_LINE).csv(paths).selectExpr("*", *added)
 
     origin = (LOAD_DATE, SOURCE_FILENAME, HEADER_FIELDS)
-    contents = reader.text(paths, wholetext=True).selectExpr("*", *added)
-    records = contents.select(*origin, F.posexplode(split_records(F.col("value")))).where("pos > 0")
-    parsed = F.from_csv("col", cells, {name: str(value) for name, value in options.items()})
-    marked = F.when(has_unclosed_quote(F.col("col")), F.col("col")).otherwise(parsed[MALFORMED_RECORD])
+    records = split_records(reader.text(paths, lineSep="\n").selectExpr("*", "_metadata", *added), *origin)
+    parsed = F.from_csv("record", cells, {name: str(value) for name, value in options.items()})
+    marked = F.when(has_unclosed_quote(F.col("record")), F.col("record")).otherwise(parsed[MALFORMED_RECORD])
     return records.withColumn("cells", parsed.withField(MALFORMED_RECORD, marked)).select("cells.*", *origin)
 
 

@@ -130,6 +130,20 @@ def test_an_unclosed_quote_harms_only_its_own_record(spark, folder, tmp_path, la
     assert_rows(counts, [(day(1), 100, 0, 0, 1, 99)])
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_file_with_an_unclosed_quote_is_split_over_tasks(spark, folder, end):
+    cells = [f"x{end}{end}y\rz" if number % 7 == 0 else "x, y" for number in range(2000)]
+    cells[900] = f"longer than a split{end}" * 400
+    lines = ["", "a,b", '-1,"open', *(f'{number},"{cell}"' for number, cell in enumerate(cells))]
+    small_tasks = {"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with spark_settings(spark, small_tasks):
+        records = Landing(spark, deliver(folder, {"d.csv": end.join(lines)})).read("d", {"a": "int"})
+        rows = records.selectExpr("a", "b", "malformed_record", "spark_partition_id() AS task").collect()
+    assert_rows([row[:2] for row in rows if not row.malformed_record], enumerate(cells))
+    assert [row.malformed_record for row in rows if row.malformed_record] == ['-1,"open']
+    assert len({row.task for row in rows}) > 4
+
+
 def test_a_file_that_is_too_large_to_repair_is_rejected_by_name(spark, folder, monkeypatch):
     monkeypatch.setattr(landing, "MAX_REPAIRED_BYTES", 5)
     with pytest.raises(UnreadableFileError, match="big.csv"):
