@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from haulhouse.llm.runtime import column, keep_for_join, prepare, utf8
+from haulhouse.llm.runtime import column, keep_for_join, prepare, read_ahead, utf8
 from haulhouse.llm.warc_format import EMPTY_MEMBER, DamagedRecordError, Record, encode_record, read_records, sha1_digest
 from haulhouse.operators.joins import lookup
 from haulhouse.sources.files import Location
@@ -139,7 +139,7 @@ def _source(record_id: str) -> Column:
 
 
 def _encode(date: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in read_ahead(batches):
         members = (_page_record(date, **row) for row in batch.to_pylist())
         # The writer ends each row with a zero byte. So does every member below 16 MiB; larger ones get padding.
         cells = [(member if member.endswith(b"\0") else member + EMPTY_MEMBER)[:-1] for member in members]
@@ -184,7 +184,7 @@ def _decode(
     strict: bool, with_payload: bool, max_record_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
-    for batch in batches:
+    for batch in read_ahead(batches):
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
             with _open(path, content) as stream:
                 for record in read_records(stream, max_record_bytes):

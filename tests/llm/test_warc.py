@@ -3,7 +3,9 @@
 import gzip
 import hashlib
 import io
+from functools import partial
 from random import Random
+from threading import Event
 
 import pyarrow as pa
 import pytest
@@ -112,3 +114,22 @@ def test_the_query_equals_its_sql(spark, sample, tmp_path):
     expected = run_sql(str(tmp_path), queries.WARC_ROUND_TRIP_SQL)
     assert any(row.record_type == "revisit" for row in expected)
     assert_rows(queries.warc_round_trip(spark, str(tmp_path)), expected)
+
+
+@pytest.mark.parametrize("writing", [True, False])
+def test_input_is_still_read_while_a_result_waits_to_be_sent(writing):
+    page = {"page": {"unnamed": False, "id": 1, "url": b"a:"}, "payload": b"x", "content": b"x", "original": None}
+    fetched_more = Event()
+
+    def source():
+        batch = pa.RecordBatch.from_pylist([page if writing else {"path": "a.warc.gz", "content": large}])
+        yield batch
+        fetched_more.set()
+        yield batch
+
+    large = encode_record({"WARC-Type": "resource"}, bytes(8 << 20))
+    task = partial(warc._encode, "2026-01-01T00:00:00Z") if writing else partial(warc._decode, True, True, 1 << 30)
+    results = task(source())
+    assert next(results).num_rows == 1
+    assert fetched_more.wait(10)
+    assert sum(batch.num_rows for batch in results) == 1
