@@ -28,14 +28,14 @@ def open_archive(spark: SparkSession, folder: str) -> Layer:
     return Layer(configure(spark), open_feed)
 
 
-def export_csv(raw: Layer, folder: str, feeds: Iterable[str] = FEEDS, by_day: bool = True) -> None:
+def export_csv(raw: Layer, folder: str, feeds: Iterable[str] = FEEDS, by_day: bool = True, gzip: bool = False) -> None:
     """Write feeds to a new landing folder as CSV: by day, or undated as one delivery each."""
 
     def export(name: str) -> None:
         if by_day:
-            write_daily_csv(raw[name], f"{folder}/{name}")
+            write_daily_csv(raw[name], f"{folder}/{name}", gzip)
         else:
-            write_csv(raw[name].drop(LOAD_DATE), f"{folder}/{name}")
+            write_csv(raw[name].drop(LOAD_DATE), f"{folder}/{name}", gzip)
 
     run_concurrently(raw.spark, [partial(export, name) for name in feeds])
 

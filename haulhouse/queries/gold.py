@@ -71,7 +71,7 @@ def warehouse_daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     folder, raw = new_folder(spark, "warehouse"), open_archive(spark, data_dir)
     warehouse, landing, outbox = Warehouse(spark, folder), f"{folder}/landing", f"{folder}/outbox"
     days = dict(zip(FEEDS, run_concurrently(spark, [partial(days_of, raw[name]) for name in FEEDS])))
-    export_csv(raw, outbox, [name for name in FEEDS if days[name]])
+    export_csv(raw, outbox, [name for name in FEEDS if days[name]], gzip=True)
     *_, yesterday, today = None, None, *sorted({day for sent in days.values() for day in sent})
 
     for name, sent in days.items():
@@ -82,8 +82,8 @@ def warehouse_daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     for day in (yesterday, today):
         for name in FEEDS:
             sent = Location(spark, f"{outbox}/{name}/{LOAD_DATE}={day}")
-            for file in sent.matches("*.csv"):
-                Location(spark, f"{sent.path}/{file}").move_to(f"{landing}/{name}/{uuid4().hex}.csv")
+            for file in sent.matches("*.csv.gz"):
+                Location(spark, f"{sent.path}/{file}").move_to(f"{landing}/{name}/{uuid4().hex}.csv.gz")
         warehouse.update(landing, day, required=())
     return warehouse.run_log.read()
 

@@ -34,7 +34,7 @@ class Quoting(Enum):
 
 @dataclass(frozen=True)
 class Shape:
-    """A file's first line that is not blank, its quoting and its size in bytes."""
+    """A file's first line that is not blank, its quoting and its size in bytes when uncompressed."""
 
     first_line: str
     quoting: Quoting
@@ -48,9 +48,11 @@ def inspect_files(spark: SparkSession, paths: Collection[str]) -> dict[str, Shap
     path_of = {without_scheme(path): path for path in paths}
     # A collected set, unlike some(), lets Spark keep a text per group without sorting the lines.
     summaries = _lines(spark, paths).groupBy("path", "size").agg(
-        F.expr("min_by(value, struct(split, position))"), F.collect_set(has_unclosed_quote(F.col("value")))
+        F.expr("greatest(size, sum(octet_length(value)))"),
+        F.expr("min_by(value, struct(split, position))"),
+        F.collect_set(has_unclosed_quote(F.col("value"))),
     )
-    found = {path_of[without_scheme(unquote(uri))]: summary for uri, *summary in summaries.collect()}
+    found = {path_of[without_scheme(unquote(uri))]: summary for uri, *summary in summaries.drop("size").collect()}
 
     states = {path: "o" for path, (_, _, open_lines) in found.items() if any(open_lines)}
     for uri, _, moves in sorted(_quote_moves(_lines(spark, states)).collect()) if states else ():

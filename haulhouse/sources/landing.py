@@ -7,6 +7,7 @@ A dataset may arrive in any of three places::
     <folder>/<dataset>.csv
 
 Files outside a day folder belong to the day of the run. Dataset and column names ignore case.
+A file may be compressed with gzip, and then ends in ``.csv.gz``.
 """
 
 import csv
@@ -21,12 +22,12 @@ from functools import cached_property
 from typing import Self
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from haulhouse.sources.csv_files import Quoting, has_unclosed_quote, inspect_files, split_records
 from haulhouse.sources.files import Location, escape_glob, without_scheme
-from haulhouse.sources.tables import LOAD_DATE, empty_table, schema_of, union_all
+from haulhouse.sources.tables import LOAD_DATE, empty_table, scatters_days, schema_of, union_all
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ _RFC_4180 = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-_PLACE = re.compile(rf"(?P<dataset>[^/]+?)(?:(?P<dated>/{LOAD_DATE}=[^/]*)?/[^/]+)?\.csv")
+_PLACE = re.compile(rf"(?P<dataset>[^/]+?)(?:(?P<dated>/{LOAD_DATE}=[^/]*)?/[^/]+)?\.csv(?:\.gz)?")
 _DAY_FOLDER = re.compile(rf"/{LOAD_DATE}=(\d{{4}}-\d\d-\d\d)/[^/]+\Z")
 
 # An unclosed quote may pair with one much later, and a task must have the memory for all lines between them.
@@ -158,7 +159,7 @@ class Landing:
 
     @cached_property
     def _listing(self) -> DataFrame:
-        reader = self.spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+        reader = self.spark.read.format("binaryFile").options(pathGlobFilter="*.{csv,csv.gz}", recursiveFileLookup=True)
         return reader.load(escape_glob(self.folder))
 
 
@@ -189,20 +190,25 @@ def read_files(
     return union_all(parts)
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def write_csv(rows: DataFrame, folder: str, gzip: bool = False) -> None:
     """Write rows to a new folder as headered CSV that reads back unchanged."""
-    rows.write.options(**_RFC_4180).csv(folder)
+    _csv_writer(rows, gzip).csv(folder)
 
 
-def write_daily_csv(rows: DataFrame, folder: str) -> None:
+def write_daily_csv(rows: DataFrame, folder: str, gzip: bool = False) -> None:
     """Write rows to a new folder as headered CSV files per ``load_date``.
 
-    A file with quoted line breaks is read by a single task, so a large day is split over many
-    files. A feed without rows leaves a file with just its header, which shows that it was sent.
+    A file with quoted line breaks or in ``gzip`` is read by a single task, so a large day is split over
+    many files. A feed without rows leaves a file with just its header, which shows that it was sent.
     """
-    rows.hint("rebalance", LOAD_DATE).write.options(**_RFC_4180).partitionBy(LOAD_DATE).csv(folder)
+    arranged = rows.hint("rebalance", LOAD_DATE) if scatters_days(rows) else rows
+    _csv_writer(arranged, gzip).partitionBy(LOAD_DATE).csv(folder)
     if not Location(rows.sparkSession, folder).last_match(f"{LOAD_DATE}=*"):
-        rows.drop(LOAD_DATE).limit(0).write.mode("append").options(**_RFC_4180).csv(folder)
+        _csv_writer(rows.drop(LOAD_DATE).limit(0), gzip).mode("append").csv(folder)
+
+
+def _csv_writer(rows: DataFrame, gzip: bool) -> DataFrameWriter:
+    return rows.write.options(**_RFC_4180, compression="gzip" if gzip else "none")
 
 
 def _by_shape(spark: SparkSession, files: Sequence[LandedFile]) -> dict[tuple[Header, Quoting], list[LandedFile]]:
