@@ -41,7 +41,7 @@ _FACT_AND_DIMENSIONS = (*FACT_DIMENSIONS, FACT_SHIPMENTS.name)
 def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take daily CSV files through Bronze, Silver and Gold, and total the fact by month and shipment type."""
     folder = new_folder(spark, "warehouse")
-    export_csv(open_archive(spark, data_dir), f"{folder}/landing")
+    export_csv(open_archive(spark, data_dir), f"{folder}/landing", gzip=True)
     star = Warehouse(spark, folder).rebuild(f"{folder}/landing")
     return star.totals({"year": "delivery_date.year", "month": "delivery_date.month", "shipment_type": "shipment_type"})
 

@@ -20,6 +20,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike the INT96 default, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Every row is stored once per layer, and this codec leaves far smaller files than Snappy.
+    "spark.sql.parquet.compression.codec": "zstd",
     # A few months of day folders are listed faster directly than by a listing job.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # A task keeps a file open for each of as many days, in place of sorting and spilling its rows by day.
