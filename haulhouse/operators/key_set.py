@@ -60,13 +60,15 @@ class KeySet:
         self._sieve = Sieve(self._keys, scratch) if seen.get["rows"] > _FEW_KEYS else None
 
     def select(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows with one of the keys. Of Parquet files that are sorted by it, only nearby pages are read.
+        """The rows with one of the keys. Of Parquet files that are sorted by it, only nearby pages are read."""
+        near = self.near(rows, key)
+        return among(near, key, self._keys) if self._sieve else near
 
-        Where the keys are too many to broadcast, most other rows are dropped before the join shuffles them.
-        """
+    def near(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows of ``select`` and maybe some others, found where they lie however many the keys are."""
         ranges = " OR ".join(f"{quoted(key)} >= {low}L AND {quoted(key)} <= {high}L" for low, high in self._ranges)
         nearby = rows.where(ranges or "false")
-        return among(self._sieve.select(nearby, key) if self._sieve else nearby, key, self._keys)
+        return self._sieve.select(nearby, key) if self._sieve else among(nearby, key, self._keys)
 
     def _cover(self, lowest: int, highest: int) -> list[tuple[int, int]]:
         """Ranges that hold all keys and leave out the widest gaps between them."""

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions.text import quoted
+from haulhouse.operators.key_set import Sieve
+from haulhouse.sources.scratch import Scratch
 from haulhouse.sources.tables import LOAD_DATE
 
 
@@ -31,6 +33,16 @@ def daily_rows(history: DataFrame, key: str) -> DataFrame:
     return _choose(history, [key, LOAD_DATE], "0")
 
 
+def blank_unless_tied(history: DataFrame, key: str, columns: Sequence[str], scratch: Scratch) -> DataFrame:
+    """Empty columns that serve only to break ties, where a whole-number key has no two rows of one day.
+
+    The same rows are chosen from the result, and long texts stay out of the shuffle that chooses them.
+    """
+    tied = Sieve(history.groupBy(key, LOAD_DATE).count().where("count > 1").select(key), scratch)
+    blanked = {name: F.when(F.col("_tied"), F.col(quoted(name))) for name in columns}
+    return tied.mark(history, key, "_tied").withColumns(blanked).drop("_tied")
+
+
 def _choose(history: DataFrame, by: Sequence[str], rank: str, aggregates: Sequence[Column] = ()) -> DataFrame:
     columns = history.columns
     values = [quoted(name) for name in columns if name not in by]

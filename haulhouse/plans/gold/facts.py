@@ -12,6 +12,9 @@ from haulhouse.operators.latest import current_rows
 from haulhouse.plans.silver import current
 from haulhouse.sources.tables import LOAD_DATE, Layer
 
+# The fact takes none of these from a tender, but they decide between its rows of one day.
+TENDER_TEXTS = ("product_description", "pickup_location", "dropoff_location", "temp_requirements")
+
 # Why a shipment cannot enter the fact. The first reason that applies is reported, those of its tender first.
 _TENDER_FAULTS = {"no_tender": "has_tender IS NULL", "no_client": "has_client IS NULL"}
 _OWN_FAULTS = {

@@ -27,7 +27,7 @@ from haulhouse.model.star import (
 from haulhouse.operators.dimensions import SOURCE_DATE, calendar, merged_versions, overwritten_members
 from haulhouse.operators.joins import among, lookup
 from haulhouse.operators.key_set import KeySet
-from haulhouse.operators.latest import earliest_rows
+from haulhouse.operators.latest import blank_unless_tied, earliest_rows
 from haulhouse.operators.merge import insert_unseen, merge
 from haulhouse.plans.gold import facts
 from haulhouse.plans.gold.members import TRACKED_VEHICLE_COLUMNS, VEHICLE_FEEDS, locations, vehicle_states
@@ -212,12 +212,14 @@ class StarLoad:
 
     def _assess_shipments(self, scratch: Scratch) -> _Assessed:
         """Assess all shipments, or those that the arrivals touch, once for both the fact and the rejects."""
-        narrowed, touched = {}, None
+        lighten = partial(blank_unless_tied, key="tender_id", columns=facts.TENDER_TEXTS, scratch=scratch)
         if self.is_increment:
             touched = KeySet(self._touched_shipments(scratch), scratch)
             narrowed = {name: touched.select(self.silver[name], FEEDS[name].key[0]) for name in _SHIPMENT_FEEDS}
             tenders = KeySet(narrowed["shipment"].select("tender_id"), scratch)
-            narrowed["tender"] = tenders.select(self.silver["tender"], "tender_id")
+            narrowed["tender"] = lighten(tenders.near(self.silver["tender"], "tender_id"))
+        else:
+            narrowed, touched = {"tender": lighten(self.silver["tender"])}, None
         history = self.silver.map(lambda name, all_rows: narrowed.get(name, all_rows))
         assessed = facts.assess_shipments(history, with_dispatch=True)
         return _Assessed(scratch.keep(assessed.drop("delivery_date", "expected_delivery_date")), touched)
