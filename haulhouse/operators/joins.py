@@ -24,6 +24,18 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return rows.join(table.withColumnRenamed(key, _LOOKUP_KEY), same_key, how).drop(_LOOKUP_KEY)
 
 
+def lookup_apart(rows: DataFrame, row_id: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """A ``lookup`` in each of several tables, by key, for stored rows with a unique ``row_id`` that is never null.
+
+    In a chain of lookups the whole rows are shuffled for every table that is too large to broadcast.
+    Here only the id and one key travel to each table, and the rows are shuffled once to meet the answers.
+    """
+    widened = rows
+    for key, table in tables.items():
+        widened = widened.join(lookup(rows.select(row_id, key), table, key, "inner").drop(key), row_id, "left")
+    return widened.select(*map(quoted, dict.fromkeys([*rows.columns, *widened.columns])))
+
+
 def among(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
     """The rows whose key is in a one-column table of distinct keys."""
     return lookup(rows, keys.toDF(key), key, "left_semi")

@@ -9,6 +9,8 @@ from haulhouse.functions.text import quoted
 from haulhouse.operators.keys import fresh_key
 from haulhouse.sources.versioned import CHANGE, DELETE, INSERT, UPDATE, Version, VersionedTable
 
+_NEW_KEY = "_new_key"
+
 
 def compare(
     before: DataFrame, after: DataFrame, key: Sequence[str], ignore: Sequence[str] = (), how: str = "full"
@@ -32,6 +34,16 @@ def last_known(column: str) -> str:
     return f"if(after._exists, after.{quoted(column)}, before.{quoted(column)})"
 
 
+def new_keys(table: VersionedTable, wanted_keys: DataFrame, stored: DataFrame) -> DataFrame:
+    """Those of a table of natural keys that the ``stored`` rows lack, with the surrogate key that each is to get.
+
+    Joined to the rows for ``merge``, these spare it a shuffle of the whole rows to number them.
+    """
+    key = wanted_keys.columns
+    unseen = wanted_keys.join(_regular_rows(table, stored), key, "left_anti")
+    return unseen.withColumn(_NEW_KEY, fresh_key(*key, after=table.version().last_key))
+
+
 def merge(
     table: VersionedTable,
     wanted: DataFrame,
@@ -50,9 +62,9 @@ def merge(
     if version.is_empty:
         return insert_unseen(table, wanted, key, load, defaults)
     stored = _regular_rows(table, table.read(version) if replacing is None else replacing)
-    paired = compare(stored, wanted, key, how="left" if replacing is None else "full")
+    paired = compare(stored, wanted, key, [_NEW_KEY], how="left" if replacing is None else "full")
 
-    values = {name: quoted(name) if name in key else last_known(name) for name in wanted.columns}
+    values = {name: quoted(name) if name in (*key, _NEW_KEY) else last_known(name) for name in wanted.columns}
     if table.surrogate:
         values[table.surrogate] = f"before.{table.surrogate}"
     return _store(table, paired.where(f"{CHANGE} IS NOT NULL"), {**(defaults or {}), **values}, key, load)
@@ -76,9 +88,12 @@ def _store(
     table: VersionedTable, changed: DataFrame, values: Mapping[str, str], key: Sequence[str], load: int
 ) -> Version:
     """Write changed rows in the table's layout, given SQL for their columns, and number those without a key."""
+    numbered = _NEW_KEY in values
+    if numbered:
+        values = {**values, table.surrogate: f"coalesce({values.get(table.surrogate, 'NULL')}, {values[_NEW_KEY]})"}
     row = [f"CAST({values.get(name, 'NULL')} AS {kind}) AS {quoted(name)}" for name, kind in table.columns.items()]
     changed = changed.selectExpr(*row, CHANGE)
-    if table.surrogate:
+    if table.surrogate and not numbered:
         new_key = fresh_key(*key, after=table.version().last_key, among=F.isnull(table.surrogate))
         changed = changed.withColumn(table.surrogate, F.coalesce(table.surrogate, new_key))
     return table.apply(changed, load)

@@ -34,6 +34,11 @@ def assess_shipments(silver: Layer, with_dispatch: bool = False) -> DataFrame:
     Everything keyed by shipment is joined first, on the partitioning that choosing the current
     rows has left. Only the join to the tender, where a standing order is a hot key, shuffles again.
     """
+    return with_tenders(hauled_shipments(silver, with_dispatch), silver)
+
+
+def hauled_shipments(silver: Layer, with_dispatch: bool) -> DataFrame:
+    """The first half of ``assess_shipments``: the values and the ``reason`` that don't depend on the tender."""
     shipments = current_rows(silver["shipment"], "shipment_id", F.count("*").alias("silver_rows"))
     haulage = {
         subtype: current(silver, table).withColumnRenamed(f"{table}_id", "shipment_id")
@@ -48,18 +53,18 @@ def assess_shipments(silver: Layer, with_dispatch: bool = False) -> DataFrame:
         crew = {"driver_id": F.when(own_fleet, F.col("driver_id")), "vehicle_id": F.when(own_fleet, F.col("truck_id"))}
         shipments = shipments.join(crews, "shipment_id", "left").withColumns(crew).drop("truck_id")
     # Tested before the next shuffle, so that addresses which nobody asks for don't travel through it.
-    shipments = shipments.withColumn("reason", _first_fault(_OWN_FAULTS))
+    derived = {"reason": _first_fault(_OWN_FAULTS), "delivery_date_key": date_key(F.to_date("delivery_date"))}
+    return shipments.withColumns(derived).drop("assigned_driver_id", "brokered_status", LOAD_DATE)
 
+
+def with_tenders(shipments: DataFrame, silver: Layer) -> DataFrame:
+    """The second half of ``assess_shipments``, which needs only the ``tender_id`` and ``reason`` of the first."""
     clients = silver["client"].select("client_id").distinct().withColumn("has_client", F.lit(True))
     tenders = current(silver, "tender", "expected_delivery_date", "weight_lbs", "client_id")
     tenders = lookup(tenders, clients, "client_id").withColumn("has_tender", F.lit(True))
 
-    derived = {
-        "reason": F.coalesce(_first_fault(_TENDER_FAULTS), "reason"),
-        "delivery_date_key": date_key(F.to_date("delivery_date")),
-    }
-    unused = ("has_tender", "has_client", "assigned_driver_id", "brokered_status", LOAD_DATE)
-    return lookup(shipments, tenders, "tender_id").withColumns(derived).drop(*unused)
+    reason = F.coalesce(_first_fault(_TENDER_FAULTS), "reason")
+    return lookup(shipments, tenders, "tender_id").withColumn("reason", reason).drop("has_tender", "has_client")
 
 
 def _first_fault(faults: Mapping[str, str]) -> Column:
