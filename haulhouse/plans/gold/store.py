@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from haulhouse.functions.text import quoted
 from haulhouse.model.feeds import SERVICE_EVENT
 from haulhouse.model.star import FACT_SHIPMENTS, GOLD_TABLES, MEASURES, UNKNOWN_KEY, GoldTable
-from haulhouse.operators.joins import lookup
+from haulhouse.operators.joins import lookup, lookup_apart
 from haulhouse.session import configure, run_concurrently
 from haulhouse.sources.files import Location
 from haulhouse.sources.ledger import Ledger
@@ -33,6 +33,9 @@ NATURAL_KEYS = {
 DIMENSION_OF = {field.name: field.refers_to for field in FACT_SHIPMENTS.fields if field.refers_to}
 OPTIONAL_KEYS = [field.name for field in FACT_SHIPMENTS.fields if field.refers_to and not field.required]
 
+# Up to this many lookups, taking the whole rows along moves no more than sending out their keys apart.
+_MAX_CHAINED_LOOKUPS = 2
+
 _PUBLISHED = "Published by haulhouse"
 
 _SET_ASIDE = {
@@ -158,7 +161,10 @@ def with_natural_keys(
 ) -> DataFrame:
     """Widen rows of the fact with some of the ``NATURAL_KEYS``, given the dimensions by name."""
     # Addresses come last, so that the widest columns pass through the fewest joins.
-    for key, natural in reversed(NATURAL_KEYS.items()):
-        if natural in natural_keys:
-            facts = lookup(facts, key_pairs(dimension(DIMENSION_OF[key]), key), key)
+    keys = [key for key, natural in reversed(NATURAL_KEYS.items()) if natural in natural_keys]
+    members = {key: key_pairs(dimension(DIMENSION_OF[key]), key) for key in keys}
+    if len(members) > _MAX_CHAINED_LOOKUPS:
+        return lookup_apart(facts, "shipment_id", members)
+    for key, pairs in members.items():
+        facts = lookup(facts, pairs, key)
     return facts

@@ -1,7 +1,7 @@
 """What loading and reading the fact shuffle when no dimension can be broadcast."""
 
 from haulhouse.plans.gold.load import StarLoad
-from haulhouse.plans.gold.store import Star
+from haulhouse.plans.gold.store import NATURAL_KEYS, Star, with_natural_keys
 from tests.volume.meter import ONE_PASS, ROWS, long_text, shuffled_bytes, sound_shipments
 
 
@@ -10,3 +10,15 @@ def test_addresses_do_not_follow_a_shipment_to_its_tender(spark, tmp_path):
     load = StarLoad(star, silver, arrivals=silver)
     assert ONE_PASS / 2 < shuffled_bytes(spark, lambda: load.run(["fact_shipments"])) < 1.5 * ONE_PASS
     assert star.read("fact_shipments").select("shipment_key").distinct().count() == ROWS
+
+
+def test_facts_are_shuffled_once_for_all_their_natural_keys(spark):
+    keys = [f"id % 10 AS {key}" for key in NATURAL_KEYS]
+    facts = spark.range(ROWS).selectExpr("id AS shipment_id", f"{long_text('id')} AS delivery_status", *keys)
+    names = (*NATURAL_KEYS, *NATURAL_KEYS.values(), "location_key", "full_address")
+    members, found = spark.range(9).selectExpr(*(f"id AS {name}" for name in names)), []
+    widened = with_natural_keys(facts, lambda _: members, NATURAL_KEYS.values())
+    assert shuffled_bytes(spark, lambda: found.extend(widened.collect())) < 1.5 * ONE_PASS
+    assert widened.columns == [*facts.columns, *reversed(NATURAL_KEYS.values())]
+    expected = [(number, *[number % 10 if number % 10 < 9 else None] * 6) for number in range(ROWS)]
+    assert sorted((row.shipment_id, *row[-6:]) for row in found) == expected
