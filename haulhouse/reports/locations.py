@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.addresses import plain_address, spelled_out, street_types
 from haulhouse.operators.joins import lookup
+from haulhouse.operators.key_set import Sieve
 from haulhouse.plans.silver import current
 from haulhouse.reports.mart import Mart
 from haulhouse.sources.scratch import Scratch
@@ -47,7 +48,9 @@ def locate_stops(mart: Mart, stops: DataFrame) -> DataFrame:
     spellings = merge_spellings(_recorded_addresses(mart), mart.scratch, typed=stops.select("address"))
     meanings = mart.scratch.keep(spellings.select("full_address", "canonical_address"))
     meanings = meanings.where(F.col("full_address").rlike(r"[\p{L}\p{N}]"))
-    routes = current(mart.silver, "shipment", "pickup_point", "delivery_point")
+    visited = Sieve(stops.selectExpr("try_cast(shipment_id AS bigint)"), mart.scratch)
+    sifted = mart.silver.map(lambda _, rows: visited.select(rows, "shipment_id"))
+    routes = current(sifted, "shipment", "pickup_point", "delivery_point")
     kind = F.lower(F.regexp_extract("stop_type", "[A-Za-z]+", 0))
     point = F.when(kind == "pickup", F.col("pickup_point")).when(kind == "delivery", F.col("delivery_point"))
 
@@ -120,10 +123,10 @@ def _correct_typos(spellings: DataFrame, scratch: Scratch) -> DataFrame:
 
     # A name without a ZIP that is on record with one is its own closest match, however rare it is.
     rare = F.expr(f"recorded * {MIN_TYPO_RARITY} <= other.recorded OR written.name = other.written.name")
-    on_record = scratch.keep(_near_names(names, names.where("recorded > 0"), rare))
+    on_record = scratch.keep(_near_names(names, names.where("recorded > 0"), rare, scratch))
     unknown = names.where("recorded = 0").join(on_record, "written", "left_anti")
     less_typed = F.expr("mentions < other.mentions OR mentions = other.mentions AND written < other.written")
-    typos = _meant_names(on_record.unionByName(_near_names(unknown, unknown, less_typed)), scratch)
+    typos = _meant_names(on_record.unionByName(_near_names(unknown, unknown, less_typed, scratch)), scratch)
     return lookup(entries, typos, "written").withColumn("name", F.coalesce("meant", "name")).select(*spellings.columns)
 
 
@@ -144,14 +147,18 @@ def _search_keys(address: Column, in_full: Column) -> Column:
     return F.array_distinct(F.array(*keys))
 
 
-def _near_names(names: DataFrame, others: DataFrame, eligible: Column) -> DataFrame:
+def _near_names(names: DataFrame, others: DataFrame, eligible: Column, scratch: Scratch) -> DataFrame:
     """Each ``written`` name with every ``candidate`` that it may be a typo of, and the ``slips`` between them.
 
-    ``eligible`` is a condition on a row of ``names`` and on ``other``, a row of ``others``.
+    ``eligible`` is a condition on a row of ``names`` and on ``other``, a row of ``others``, which are among the ``names``.
     """
+    # Most keys belong to one name alone. Finding the others first keeps most texts out of the join.
+    owners = names.select(F.explode("keys").alias("key")).groupBy("key").count()
+    shared = Sieve(owners.where("count > 1").select("key"), scratch)
 
     def keyed(rows: DataFrame, zips: str) -> DataFrame:
-        spread = rows.withColumn("zip", F.explode(F.expr(zips))).withColumn("key", F.explode("keys"))
+        spread = shared.select(rows.withColumn("key", F.explode("keys")), "key")
+        spread = spread.withColumn("zip", F.explode(F.expr(zips)))
         return spread.withColumn("key", F.xxhash64("key", "zip")).drop("keys", "zip")
 
     wanted = keyed(names, "if(written.zip = '', array('any'), array(written.zip, ''))")
@@ -226,4 +233,5 @@ def _complete_zip(spellings: DataFrame) -> DataFrame:
     """Give a spelling without a ZIP that of the same address, if all other spellings agree on one."""
     sites = spellings.withColumn("site", F.struct("house", "name"))
     agreed = sites.where("zip != ''").groupBy("site").agg(F.expr("if(min(zip) = max(zip), min(zip), NULL) AS agreed"))
-    return lookup(sites, agreed, "site").withColumn("zip", F.coalesce("agreed", "zip")).select(*spellings.columns)
+    completed = lookup(sites.where("zip = ''"), agreed, "site").withColumn("zip", F.coalesce("agreed", "zip"))
+    return spellings.where("zip != ''").unionByName(completed.select(*spellings.columns))
