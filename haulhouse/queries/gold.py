@@ -29,6 +29,7 @@ from haulhouse.queries.inputs import CUTOVER, open_silver, split_at
 from haulhouse.reports.published import vehicle_usage
 from haulhouse.session import run_concurrently
 from haulhouse.sources.files import Location
+from haulhouse.sources.landing import Dialect
 from haulhouse.sources.scratch import new_folder
 from haulhouse.sources.tables import LOAD_DATE, days_of, union_all, write_table
 from haulhouse.sources.versioned import CHANGE, DELETE, INSERT, UPDATE
@@ -42,7 +43,7 @@ def warehouse_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take daily CSV files through Bronze, Silver and Gold, and total the fact by month and shipment type."""
     folder = new_folder(spark, "warehouse")
     export_csv(open_archive(spark, data_dir), f"{folder}/landing", gzip=True)
-    star = Warehouse(spark, folder).rebuild(f"{folder}/landing")
+    star = Warehouse(spark, folder, dialect=Dialect(gzip=True)).rebuild(f"{folder}/landing")
     return star.totals({"year": "delivery_date.year", "month": "delivery_date.month", "shipment_type": "shipment_type"})
 
 
@@ -69,7 +70,8 @@ def warehouse_restart(spark: SparkSession, data_dir: str, cutover: date = CUTOVE
 def warehouse_daily_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job on the history and then on each of the last two days, sent undated, and return its log."""
     folder, raw = new_folder(spark, "warehouse"), open_archive(spark, data_dir)
-    warehouse, landing, outbox = Warehouse(spark, folder), f"{folder}/landing", f"{folder}/outbox"
+    warehouse = Warehouse(spark, folder, dialect=Dialect(gzip=True))
+    landing, outbox = f"{folder}/landing", f"{folder}/outbox"
     days = dict(zip(FEEDS, run_concurrently(spark, [partial(days_of, raw[name]) for name in FEEDS])))
     export_csv(raw, outbox, [name for name in FEEDS if days[name]], gzip=True)
     *_, yesterday, today = None, None, *sorted({day for sent in days.values() for day in sent})

@@ -12,11 +12,12 @@ def test_compressed_files_give_the_same_cells(spark, tmp_path):
     rows = [(1, "two\nlines", day(1)), (2, "", day(1)), (3, None, day(2)), (4, ' "a", b ', day(2))]
     landing.write_daily_csv(table(spark, "id int, note string, load_date date", rows), f"{tmp_path}/notes", gzip=True)
     assert len(list(tmp_path.glob("notes/*/*.csv.gz"))) == 2
-    assert_rows(landing.Landing(spark, str(tmp_path)).read("notes").selectExpr("int(id)", "note", "load_date"), rows)
+    found = landing.Landing(spark, str(tmp_path), dialect=landing.Dialect(gzip=True))
+    assert_rows(found.read("notes").selectExpr("int(id)", "note", "load_date"), rows)
 
 
 def test_a_damaged_file_is_judged_by_its_uncompressed_size(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "MAX_REPAIRED_BYTES", 1000)
     (tmp_path / "notes.csv.gz").write_bytes(gzip.compress(b'id,note\n1,"open\n' + b"2,fine\n" * 1000))
     with pytest.raises(landing.UnreadableFileError):
-        landing.Landing(spark, str(tmp_path)).read("notes")
+        landing.Landing(spark, str(tmp_path), dialect=landing.Dialect(gzip=True)).read("notes")
