@@ -1,11 +1,12 @@
 """The joins of a star schema: lookups, subtypes, bridges and versions as of a day."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haulhouse.functions.text import quoted
+from haulhouse.operators.ranges import join_in_ranges
 
 _LOOKUP_KEY = "_lookup_key"
 _COPIES_PER_ROW = 1024
@@ -24,15 +25,27 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> Da
     return rows.join(table.withColumnRenamed(key, _LOOKUP_KEY), same_key, how).drop(_LOOKUP_KEY)
 
 
-def lookup_apart(rows: DataFrame, row_id: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+def lookup_apart(
+    rows: DataFrame,
+    row_id: str,
+    tables: Mapping[str, DataFrame],
+    along: Sequence[DataFrame] = (),
+    in_ranges: bool = False,
+) -> DataFrame:
     """A ``lookup`` in each of several tables, by key, for stored rows with a unique ``row_id`` that is never null.
 
     In a chain of lookups the whole rows are shuffled for every table that is too large to broadcast.
     Here only the id and one key travel to each table, and the rows are shuffled once to meet the answers.
+    The tables ``along`` have one row per id and are left-joined there too. With ``in_ranges``, each
+    partition of the result holds one range of the ids, which must then be whole numbers.
     """
-    widened = rows
-    for key, table in tables.items():
-        widened = widened.join(lookup(rows.select(row_id, key), table, key, "inner").drop(key), row_id, "left")
+    answers = [lookup(rows.select(row_id, key), table, key, "inner").drop(key) for key, table in tables.items()]
+    if in_ranges:
+        widened = join_in_ranges(rows, row_id, [*answers, *along])
+    else:
+        widened = rows
+        for other in (*answers, *along):
+            widened = widened.join(other, row_id, "left")
     return widened.select(*map(quoted, dict.fromkeys([*rows.columns, *widened.columns])))
 
 

@@ -51,16 +51,18 @@ def merge(
     load: int,
     replacing: DataFrame | None = None,
     defaults: Mapping[str, str] | None = None,
+    in_ranges: bool = False,
 ) -> Version:
     """Insert and update so that the table holds ``wanted``, which has one row per non-null ``key``.
 
     ``replacing`` is the part of the stored table that ``wanted`` restates in full; those of its
     rows that aren't wanted any more are deleted. Stored rows keep their surrogate key and new rows
     get a fresh one. In written rows, a column that ``wanted`` lacks is null or its SQL ``defaults``.
+    Rows that come ``in_ranges`` of the table's order fill an empty table without another shuffle.
     """
     version = table.version()
     if version.is_empty:
-        return insert_unseen(table, wanted, key, load, defaults)
+        return insert_unseen(table, wanted, key, load, defaults, in_ranges)
     stored = _regular_rows(table, table.read(version) if replacing is None else replacing)
     paired = compare(stored, wanted, key, [_NEW_KEY], how="left" if replacing is None else "full")
 
@@ -71,12 +73,17 @@ def merge(
 
 
 def insert_unseen(
-    table: VersionedTable, rows: DataFrame, key: Sequence[str], load: int, defaults: Mapping[str, str] | None = None
+    table: VersionedTable,
+    rows: DataFrame,
+    key: Sequence[str],
+    load: int,
+    defaults: Mapping[str, str] | None = None,
+    in_ranges: bool = False,
 ) -> Version:
     """Like ``merge``, for a table whose rows never change: add only the rows whose ``key`` it lacks."""
     unseen = rows.join(_regular_rows(table, table.read()), list(key), "left_anti")
     values = {**(defaults or {}), **{name: quoted(name) for name in rows.columns}}
-    return _store(table, unseen.withColumn(CHANGE, F.lit(INSERT)), values, key, load)
+    return _store(table, unseen.withColumn(CHANGE, F.lit(INSERT)), values, key, load, in_ranges)
 
 
 def _regular_rows(table: VersionedTable, stored: DataFrame) -> DataFrame:
@@ -85,7 +92,12 @@ def _regular_rows(table: VersionedTable, stored: DataFrame) -> DataFrame:
 
 
 def _store(
-    table: VersionedTable, changed: DataFrame, values: Mapping[str, str], key: Sequence[str], load: int
+    table: VersionedTable,
+    changed: DataFrame,
+    values: Mapping[str, str],
+    key: Sequence[str],
+    load: int,
+    in_ranges: bool = False,
 ) -> Version:
     """Write changed rows in the table's layout, given SQL for their columns, and number those without a key."""
     numbered = _NEW_KEY in values
@@ -96,4 +108,5 @@ def _store(
     if table.surrogate and not numbered:
         new_key = fresh_key(*key, after=table.version().last_key, among=F.isnull(table.surrogate))
         changed = changed.withColumn(table.surrogate, F.coalesce(table.surrogate, new_key))
-    return table.apply(changed, load)
+        in_ranges = False
+    return table.apply(changed, load, in_ranges)

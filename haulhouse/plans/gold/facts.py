@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from haulhouse.functions.addresses import address_hash
 from haulhouse.functions.times import date_key
+from haulhouse.model.feeds import FEEDS
 from haulhouse.model.star import FIRST_DAY, LAST_DAY
 from haulhouse.operators.joins import first_link, lookup, merge_subtypes
 from haulhouse.operators.latest import blank_unless_tied, current_rows
@@ -15,7 +16,7 @@ from haulhouse.sources.scratch import Scratch
 from haulhouse.sources.tables import LOAD_DATE, Layer
 
 # The fact takes none of these from a tender, but they decide between its rows of one day.
-TENDER_TEXTS = ("product_description", "pickup_location", "dropoff_location", "temp_requirements")
+TENDER_TIE_BREAKERS = [name for name in FEEDS["tender"].columns if name not in ("tender_id", "weight_lbs", "client_id")]
 _ADDRESS_HASHES = {"_pickup_hash": "pickup_point", "_delivery_hash": "delivery_point"}
 
 # Why a shipment cannot enter the fact. The first reason that applies is reported, those of its tender first.
@@ -71,9 +72,14 @@ def hauled_shipments(shipments: DataFrame, silver: Layer, with_dispatch: bool) -
     return shipments.withColumns(derived).drop("assigned_driver_id", "brokered_status", LOAD_DATE)
 
 
-def with_tenders(shipments: DataFrame, silver: Layer) -> DataFrame:
-    """The second half of ``assess_shipments``, which needs only the ``tender_id`` and ``reason`` of the first."""
+def with_tenders(shipments: DataFrame, silver: Layer, client_keys: DataFrame | None = None) -> DataFrame:
+    """The second half of ``assess_shipments``, which needs only the ``tender_id`` and ``reason`` of the first.
+
+    ``client_keys``, with one row per ``client_id``, reach the shipments by way of their tenders.
+    """
     clients = silver["client"].select("client_id").distinct().withColumn("has_client", F.lit(True))
+    if client_keys is not None:
+        clients = clients.join(client_keys, "client_id", "left")
     tenders = current(silver, "tender", "expected_delivery_date", "weight_lbs", "client_id")
     tenders = lookup(tenders, clients, "client_id").withColumn("has_tender", F.lit(True))
 

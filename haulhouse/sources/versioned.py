@@ -126,10 +126,13 @@ class VersionedTable:
             return None
         return self._scan_changes(folders).where(f"{CHANGE} = '{DELETE}'").drop(CHANGE, _VERSION)
 
-    def apply(self, changes: DataFrame, load: int) -> Version:
-        """Store rows marked in ``_change`` as inserted, updated or deleted, at most one per key."""
+    def apply(self, changes: DataFrame, load: int, in_ranges: bool = False) -> Version:
+        """Store rows marked in ``_change`` as inserted, updated or deleted, at most one per key.
+
+        ``in_ranges`` says that each of their partitions already holds one range of ``sort_by``.
+        """
         before = self.version()
-        if before.is_empty:
+        if before.is_empty and not in_ranges:
             changes = self._in_ranges(changes)
         metrics = [F.expr(f"count_if({CHANGE} = '{kind}') AS `{kind}`") for kind in (INSERT, UPDATE, DELETE)]
         metrics.append(F.expr(f"max({self.surrogate or 0}) AS last_key"))
