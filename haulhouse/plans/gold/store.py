@@ -119,10 +119,13 @@ class Star:
             dimension = GOLD_TABLES[DIMENSION_OF[key]]
             members = self.read(dimension.name).selectExpr(f"{dimension.primary_key} AS {key}", *attributes)
             facts = lookup(facts, members, key)
-        return facts.groupBy(*(F.col(quoted("_" + name)).alias(name) for name in by)).agg(
-            F.count("*").alias("shipments"),
-            F.count_distinct("client_key").alias("clients"),
-            *(F.sum(measure).alias(measure) for measure in MEASURES),
+        # Each fact gives one row for its client and one for its measures. In one row, the measures
+        # would be shuffled per group and client; apart, each task adds them up per group first.
+        halves, is_measured = facts.withColumn("is_measured", F.explode(F.lit([True, False]))), F.col("is_measured")
+        return halves.groupBy(*(F.col(quoted("_" + name)).alias(name) for name in by)).agg(
+            F.count_if(is_measured).alias("shipments"),
+            F.count_distinct(F.when(~is_measured, F.col("client_key"))).alias("clients"),
+            *(F.sum(F.when(is_measured, F.col(measure))).alias(measure) for measure in MEASURES),
         )
 
     def publish(self, database: str) -> None:
